@@ -111,12 +111,14 @@ class History:
 
 def _trace_gathered(deliveries: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """The common case, in one shuffle: each key's few rows are gathered and compared in place."""
-    gathered = deliveries.groupBy(key).agg(F.collect_list(F.struct("load_ts", *values)).alias("_rows"))
-    spans = F.expr(f"transform(_rows, own -> {_span('own', '_rows', values)})")
+    # Gathering before the shuffle would shrink nothing, so the rows are shuffled as they are.
+    rows = deliveries.select(key, F.struct("load_ts", *values).alias("_row")).repartition(key)
     return (
-        gathered.withColumn("_spans", spans)
+        rows.groupBy(key)
+        .agg(F.collect_list("_row").alias("_rows"))
+        .withColumn("_spans", F.expr(f"transform(_rows, own -> {_span('own', '_rows', values)})"))
         .withColumn("_inserting", _inserting_loads(F.col("_spans")))
-        .select(key, "_spans", "_inserting", F.posexplode("_rows").alias("_index", "_row"))
+        .select(key, "_spans", "_inserting", F.posexplode_outer("_rows").alias("_index", "_row"))
         .select(key, "_row.*", *_verdict(F.get("_spans", "_index")))
     )
 

@@ -100,7 +100,8 @@ def _inspect(headers: DataFrame) -> tuple[dict[str, int], int]:
 
     One row per column name is fetched, however many files there are.
     """
-    fields = headers.select("file_path", "names", F.posexplode("names").alias("position", "name"))
+    # For a plain explode Spark adds a filter on the array, and would split every line to evaluate it.
+    fields = headers.select("file_path", "names", F.posexplode_outer("names").alias("position", "name"))
     is_first = F.col("position") == 0
     is_repeat = F.array_position("names", F.col("name")) <= F.col("position")
     summary = fields.groupBy("name").agg(
