@@ -4,7 +4,7 @@ The house account for walk-ins counts like any patient. Windows over a patient t
 which the calendar bounds, or over slices of the patient's rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.money import total
@@ -20,7 +20,8 @@ PATIENT = ("patientid", "hospital")
 FOLLOW_UP_DAYS = 30
 
 
-def is_admission():
+def is_admission() -> Column:
+    """Whether an encounter is an inpatient stay, however its type is spelled."""
     return folded("encountertype") == "inpatient"
 
 
@@ -85,7 +86,7 @@ def provider_referral_rank(
         F.datediff("encounterdate", "previous.encounterdate") <= FOLLOW_UP_DAYS
     )
 
-    def node(provider: str):
+    def node(provider: str) -> Column:
         return F.concat(provider, F.lit("@"), "hospital")
 
     ends = {"source": F.when(is_handover, node("previous.providerid")), "target": node("providerid")}

@@ -80,7 +80,8 @@ def payor_performance(spark: SparkSession, source: Source) -> DataFrame:
     )
     timed = F.sum(F.when(F.col("lag").isNotNull(), F.col("lines")))
     per_payor = Window.partitionBy(*payor)
-    cumulative = histogram.withColumns({"reached": timed.over(per_payor.orderBy("lag")), "timed": timed.over(per_payor)})
+    reached = timed.over(per_payor.orderBy("lag"))
+    cumulative = histogram.withColumns({"reached": reached, "timed": timed.over(per_payor)})
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") * 100 >= F.col("timed") * percent, F.col("lag")))

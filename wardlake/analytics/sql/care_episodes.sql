@@ -9,7 +9,8 @@ placed AS (
         AS start_date
     FROM spaced
 )
-SELECT hospital, placed.patientid, start_date, max(encounterdate) AS end_date, count(DISTINCT encounterid) AS encounters,
+SELECT hospital, placed.patientid, start_date, max(encounterdate) AS end_date,
+       count(DISTINCT encounterid) AS encounters,
        coalesce(sum(amount), 0)::DOUBLE AS charged, coalesce(sum(paidamount), 0)::DOUBLE AS paid
 FROM placed LEFT JOIN charges USING (hospital, encounterid)
 GROUP BY ALL

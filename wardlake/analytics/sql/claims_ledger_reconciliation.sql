@@ -1,6 +1,7 @@
 -- uses: claims, charges
 WITH filed AS (
-    SELECT datasource AS hospital, claim_id AS claimid, claim_amount, outcome FROM claims WHERE original_claim_id IS NULL
+    SELECT datasource AS hospital, claim_id AS claimid, claim_amount, outcome
+    FROM claims WHERE original_claim_id IS NULL
 )
 SELECT hospital, claimid, max(claim_amount)::DOUBLE AS claimed, count(transactionid) AS charge_lines,
        coalesce(sum(amount), 0)::DOUBLE AS charged,

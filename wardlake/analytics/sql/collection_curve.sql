@@ -7,7 +7,8 @@ WITH billed AS (
     WHERE servicedate IS NOT NULL AND amount IS NOT NULL
 )
 SELECT hospital, service_month, months_after, sum(amount)::DOUBLE AS charged,
-       coalesce(sum(paidamount) FILTER (paiddate < service_month + to_months(months_after + 1)), 0)::DOUBLE AS collected,
+       coalesce(sum(paidamount) FILTER (paiddate < service_month + to_months(months_after + 1)), 0)::DOUBLE
+           AS collected,
        CASE WHEN charged > 0 THEN collected / charged END AS collected_share
 FROM billed
 GROUP BY hospital, service_month, months_after

@@ -17,7 +17,8 @@ differences AS (
     GROUP BY ALL
 )
 SELECT hospital, load_ts, providerid,
-       CASE WHEN was_listed IS NULL THEN 'added' WHEN is_listed IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+       CASE WHEN was_listed IS NULL THEN 'added' WHEN is_listed IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_type,
        rows_added, rows_removed
 FROM differences
 NATURAL LEFT JOIN (SELECT DISTINCT hospital, load_ts, providerid, true AS was_listed FROM earlier)

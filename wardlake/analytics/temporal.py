@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import moment, parse_date
-from wardlake.operators.joins import as_of_join
+from wardlake.operators.joins import as_of_join, lookup
 from wardlake.operators.ranking import greatest_row
 from wardlake.plans.conform import PATIENT_HISTORY
 from wardlake.plans.star import PATIENT_COLUMNS, read_silver
@@ -98,8 +98,7 @@ def providers_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
 
     is_later = F.col("load_ts") == F.col("compared_at")
     variants = (
-        rows.where(F.col("providerid").isNotNull())
-        .join(F.broadcast(lists), ["hospital", "load_ts"])
+        lookup(rows.where(F.col("providerid").isNotNull()), materialize(lists), ["hospital", "load_ts"], "inner")
         .withColumn("compared_at", F.explode(F.array_compact("comparisons")))
         .groupBy("hospital", "compared_at", *PROVIDERS.columns)
         .agg(F.bool_or(~is_later).alias("earlier"), F.bool_or(is_later).alias("later"))

@@ -1,6 +1,6 @@
 """Finding providers who bill unlike their peers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.keys import cpt_code
@@ -34,7 +34,7 @@ def provider_billing_anomalies(
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in SIGNALS]
     peers = signals.groupBy(*_PEERS).agg(F.count("*").alias("peer_count"), *quartiles)
 
-    def z_score(name: str):
+    def z_score(name: str) -> Column:
         low, median, high = (F.col(f"{name}_quartiles")[index] for index in range(3))
         return (F.col(name) - median) / F.greatest((high - low) / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_SPREAD))
 

@@ -24,7 +24,14 @@ MODEL_TABLE = "models.patient_match"
 FIELDS = {"firstname": 2, "lastname": 2, "dob": 1, "ssn": 1, "phonenumber": 1, "address": 3}
 LEVELS = ("same", "close", "different", "missing")
 # Records that are equal in all fields of one of these blocks are compared.
-BLOCKS = (("ssn",), ("phonenumber",), ("address",), ("dob", "firstname"), ("dob", "lastname"), ("firstname", "lastname"))
+BLOCKS = (
+    ("ssn",),
+    ("phonenumber",),
+    ("address",),
+    ("dob", "firstname"),
+    ("dob", "lastname"),
+    ("firstname", "lastname"),
+)
 
 _NAME_EDITS = 2
 _FIT_ITERATIONS = 200

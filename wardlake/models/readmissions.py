@@ -63,7 +63,8 @@ def admission_features(spark: SparkSession, source: Source) -> DataFrame:
         recent("admissions", 30).alias("admissions_last_month"),
         recent("encounters", 182).alias("encounters_last_half_year"),
     )
-    patients = read_last_delivered(spark, source, "patients", "gender", "dob").withColumn("dob", known_birth_date("dob"))
+    records = read_last_delivered(spark, source, "patients", "gender", "dob")
+    patients = records.withColumn("dob", known_birth_date("dob"))
     labelled = with_readmissions(encounters.where("is_admission"))
     described = lookup(labelled, use.join(patients, list(PATIENT), "left"), [*PATIENT, "encounterdate"])
     age = F.floor((age_on("dob", "encounterdate") - _TYPICAL_AGE) / 5) / 2

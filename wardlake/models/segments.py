@@ -70,7 +70,7 @@ def assign_segments(patients: DataFrame, model: DataFrame) -> DataFrame:
     def distance(centre: list[float]) -> Column:
         return sum((coordinate - middle) ** 2 for coordinate, middle in zip(point, centre))
 
-    choices = [F.struct(distance(row.centre).alias("distance"), F.lit(row.segment).alias("segment")) for row in segments]
+    choices = [F.struct(distance(row.centre), F.lit(row.segment).alias("segment")) for row in segments]
     return patients.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.parsing import moment
 from wardlake.operators.joins import lookup
 from wardlake.operators.shaping import union_all
-from wardlake.storage.scratch import materialize
+from wardlake.storage.scratch import materialize, materialize_counting
 
 # Keys with more deliveries than this are never gathered in one place. Both ways give the same result.
 CROWDED_KEY_ROWS = 128
@@ -31,15 +31,15 @@ def trace_changes(deliveries: DataFrame, key: str, crowded_rows: int = CROWDED_K
     never match, so such rows are always inserted and never closed.
     """
     values = [name for name in deliveries.columns if name not in (key, "load_ts")]
-    keyed = deliveries.where(F.col(key).isNotNull())
+    keyed = deliveries.where(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key))
     unkeyed = deliveries.where(F.col(key).isNull())
     traced = [unkeyed.withColumns({"is_version": F.lit(True), "closed_at": moment(None)})]
 
-    crowded = keyed.groupBy(key).count().where(F.col("count") > crowded_rows).select(key)
-    if not crowded.isEmpty():
-        crowded = materialize(crowded)
-        traced.append(_trace_crowded(lookup(keyed, crowded, [key], "left_semi"), key, values))
-        keyed = lookup(keyed, crowded, [key], "left_anti")
+    # Hashes are cheaper to count than keys, and a collision merely sends a small key the long way.
+    crowded, found = materialize_counting(keyed.groupBy("_hash").count().where(F.col("count") > crowded_rows))
+    if found:
+        traced.append(_trace_crowded(materialize(lookup(keyed, crowded, ["_hash"], "left_semi")), key, values))
+        keyed = lookup(keyed, crowded, ["_hash"], "left_anti")
     traced.append(_trace_gathered(keyed, key, values))
     return union_all(traced)
 
@@ -130,15 +130,14 @@ def _trace_crowded(deliveries: DataFrame, key: str, values: Sequence[str]) -> Da
     rows of extremes therefore stand in for all rows of a key in a load.
     """
     extremes = [F.struct("load_ts", *[pick(name).alias(name) for name in values]) for pick in (F.min, F.max)]
-    stand_ins = (
+    stand_ins = materialize(
         deliveries.groupBy(key, "load_ts")
         .agg(F.array(*extremes).alias("_rows"))
         .groupBy(key)
         .agg(F.flatten(F.collect_list("_rows")).alias("_rows"))
     )
     rows = deliveries.select(key, F.struct("load_ts", *values).alias("_row"))
-    compared = lookup(rows, materialize(stand_ins), [key])
-    spanned = materialize(compared.withColumn("_span", F.expr(_span("_row", "_rows", values))).drop("_rows"))
+    spanned = lookup(rows, stand_ins, [key]).withColumn("_span", F.expr(_span("_row", "_rows", values)))
     inserting = spanned.groupBy(key).agg(_inserting_loads(F.collect_set("_span")).alias("_inserting"))
     return lookup(spanned, materialize(inserting), [key]).select(key, "_row.*", *_verdict(F.col("_span")))
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The largest measured size at which a side is broadcast by hand.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+_BYTES_PER_KEY_HASH = 16
+
 
 def lookup(
     rows: DataFrame,
@@ -34,6 +36,21 @@ def lookup(
     return rows.join(F.broadcast(table) if broadcast else table, same_key, how).drop(*aliases.values())
 
 
+def split_by_arrivals(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], incoming_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split a table into the rows that may share a key with ``incoming`` and those that surely do not.
+
+    A merge need only shuffle the first. The split itself shuffles nothing: the hashes of the incoming keys
+    are broadcast if ``incoming_rows``, their counted number, allows it. Otherwise any row may share a key.
+    """
+    if incoming_rows * _BYTES_PER_KEY_HASH > BROADCAST_BYTES:
+        return stored, stored.limit(0)
+    arriving = F.broadcast(incoming.select(F.xxhash64(*keys).alias("_arriving")))
+    may_match = F.xxhash64(*keys) == F.col("_arriving")
+    return stored.join(arriving, may_match, "left_semi"), stored.join(arriving, may_match, "left_anti")
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], on: str, since: str) -> DataFrame:
     """Give each row the columns of its key's latest version that starts on or before the row's date.
 
@@ -61,7 +78,7 @@ def within_days_join(
     key, so a row meets only the starts of two periods, however many its key has.
     """
 
-    def period(name: str, offset: int = 0):
+    def period(name: str, offset: int = 0) -> Column:
         return F.floor((F.unix_date(name) + offset) / (days + 1))
 
     reach = starts.withColumn("_period", F.explode(F.sequence(period(since), period(since, days))))

@@ -5,6 +5,7 @@ row per run, whatever the size of the table.
 """
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from wardlake.functions.logic import any_of
 from wardlake.functions.parsing import moment
 
 
+def load_name(time: str) -> str:
+    """The name of the load at an ISO date or time, which is how Spark writes that timestamp."""
+    seconds, _, fraction = str(datetime.fromisoformat(time)).partition(".")
+    return f"{seconds}.{fraction.rstrip('0')}" if fraction else seconds
+
+
 def load_sizes(rows: DataFrame) -> dict[str, int]:
     """The number of rows in each load, oldest load first."""
     sizes = rows.groupBy("load_ts").count().select(F.col("load_ts").cast("string"), "count")

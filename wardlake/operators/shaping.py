@@ -21,6 +21,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Adaptive execution would pack them by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def net_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
     """Each row that occurs more often on one side, with ``copies``: times added minus times removed."""
     signed = removed.withColumn("copies", F.lit(-1)).unionByName(added.withColumn("copies", F.lit(1)))
@@ -35,5 +40,5 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     chunk_starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.where(F.col(copies) > 0).withColumn("_start", F.explode(chunk_starts))
     size = F.least(F.col(copies) - F.col("_start"), F.lit(_COPIES_PER_CHUNK)).cast("int")
-    spread = chunks.repartition(*chunks.columns)
-    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(copies, "_start", "_copy")
+    repeated = spread(chunks, *chunks.columns).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
+    return repeated.drop(copies, "_start", "_copy")

@@ -6,12 +6,14 @@ extends the partition scheme of Li et al., "PASS-JOIN", 2011, to any number of s
 """
 
 import json
+from collections.abc import Callable
 from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
+from wardlake.operators.shaping import spread
 
 # Blocks with more different texts than this use more segments: more signatures, but far more selective
 # ones. Both ways find every pair.
@@ -31,7 +33,7 @@ def similar_texts(
     Both sides have a ``block`` and a ``text``; only texts of the same block are paired. An edit inserts,
     deletes or replaces one code point.
     """
-    left, right = (side.select("block", "text").dropna().distinct() for side in (left, right))
+    left, right = (spread(side.select("block", "text").dropna().distinct(), "text", "block") for side in (left, right))
     sizes = right.groupBy("block").count()
     crowded = sizes.where(F.col("count") > crowded_texts).select("block", F.lit(True).alias("crowded"))
 
@@ -70,7 +72,7 @@ def _edited_layouts(segments: int, max_edits: int) -> list[_Layout]:
     return list(dict.fromkeys(layouts))
 
 
-def _signatures(texts: DataFrame, layouts, max_edits: int) -> DataFrame:
+def _signatures(texts: DataFrame, layouts: Callable[[int, int], list[_Layout]], max_edits: int) -> DataFrame:
     """One ``signature`` per text and layout: a hash of the original length and the kept segments."""
 
     def constant(kept: int) -> Column:

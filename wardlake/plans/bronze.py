@@ -1,6 +1,6 @@
 """Bronze: everything that was delivered, stored as Parquet without judging or changing a value."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.logic import mapped
@@ -10,8 +10,8 @@ from wardlake.operators.shaping import no_rows, union_all
 from wardlake.session import concurrently
 from wardlake.sources.drops import CLAIM_COLUMNS, CPT_COLUMNS, read_claim_drop, read_cpt_drop
 from wardlake.sources.extracts import read_extract
-from wardlake.sources.inputs import read_input, verify_columns
-from wardlake.sources.landing import read_landed, write_landed
+from wardlake.sources.inputs import is_landed, read_input, verify_columns
+from wardlake.sources.landing import write_landed
 from wardlake.sources.registries import ICD_ROOT_URL, read_icd_crawl, read_npi_entries
 from wardlake.sources.schemas import EXTRACTS, Extract
 from wardlake.storage.lake import Lake
@@ -21,29 +21,35 @@ _EVOLUTION_REPORT = """load_ts timestamp_ntz, column_name string, first_load_ts
     files_with_column bigint, row_count bigint, filled_values bigint"""
 
 
-def store_extract(lake: Lake, extract: Extract, rows: DataFrame) -> DataFrame:
-    """Store one Parquet set per hospital and load. A set that is delivered again is replaced."""
-    return lake.table(f"bronze.{extract.table}").put(rows, F.concat_ws("-", "hospital", load_label()))
-
-
-def copy_extract(spark: SparkSession, input_dir: str, lake: Lake, *, extract: Extract) -> DataFrame:
-    """Land one extract's input table in bronze, provided that it has the declared columns."""
+def copy_new_sets(spark: SparkSession, input_dir: str, lake: Lake, *, extract: Extract) -> DataFrame:
+    """Land the hospital loads of an extract that bronze lacks, provided that it has the declared columns."""
     verify_columns(spark, input_dir, extract.table)
-    return store_extract(lake, extract, read_extract(spark, input_dir, extract))
+    table = lake.table(f"bronze.{extract.table}")
+    rows = read_extract(spark, input_dir, extract)
+    if table.parts:
+        new = rows.where(~_set_name().isin(list(table.parts)))
+        rows = new.where(in_loads(load_sizes(new)))
+    return table.put(rows, _set_name())
 
 
 def bronze_emr_extracts(spark: SparkSession, input_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Land both hospitals' extracts in bronze by way of CSV files, and describe what was stored.
+    """Land both hospitals' CSV extracts in bronze, and describe what was stored.
+
+    Each hospital and load is one Parquet set, which a rerun replaces. Extracts that are given as Parquet are
+    first put into a landing folder as CSV files.
 
     The description has one row per entity, hospital, load and column. It is taken from the stored sets, so
     it can be compared with the sender's figures to prove that no value changed on the way.
     """
     lake = lake or Lake.scratch(spark)
-    landing_dir = new_folder(spark, "landing")
 
     def land(extract: Extract) -> DataFrame:
-        write_landed(read_extract(spark, input_dir, extract), landing_dir, extract)
-        stored = store_extract(lake, extract, read_landed(spark, landing_dir, extract))
+        landing_dir = input_dir
+        if not is_landed(spark, input_dir, extract.table):
+            verify_columns(spark, input_dir, extract.table)
+            landing_dir = new_folder(spark, "landing")
+            write_landed(read_extract(spark, input_dir, extract), f"{landing_dir}/{extract.table}")
+        stored = lake.table(f"bronze.{extract.table}").put(read_extract(spark, landing_dir, extract), _set_name())
         cells = stored.unpivot(["hospital", "load_ts"], list(extract.columns), "column_name", "value")
         return cells.withColumn("tablename", F.lit(extract.entity))
 
@@ -131,5 +137,9 @@ def bronze_npi_extract(spark: SparkSession, input_dir: str, lake: Lake | None =
     return entries.drop("load_ts")
 
 
+def _set_name() -> Column:
+    return F.concat_ws("-", "hospital", load_label())
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -1,64 +1,50 @@
-"""Getting data to the lake's doorstep: from the databases into a landing folder."""
+"""Getting data to the lake's doorstep: from the hospitals' databases into the landing folder."""
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.money import MONEY
 from wardlake.functions.parsing import moment
+from wardlake.operators.loads import in_loads, load_name
 from wardlake.operators.shaping import union_all
-from wardlake.plans.loading import DEFAULT_RUN_TIME
 from wardlake.session import concurrently
-from wardlake.sources.databases import RecordSystem, Replica
-from wardlake.sources.landing import read_landed, write_landed
-from wardlake.sources.schemas import EXTRACTS, HOSPITALS, Extract
-from wardlake.storage.scratch import new_folder
-
-
-def emr_database_extract(
-    spark: SparkSession,
-    input_dir: str,
-    *,
-    landing_dir: str | None = None,
-    since: str | None = None,
-    run_time: str = DEFAULT_RUN_TIME,
-) -> DataFrame:
-    """Pull the five entities of both hospitals from their Parquet replica into a landing folder.
+from wardlake.sources.landing import landed_loads, load_folder, read_landed, write_landed
+from wardlake.sources.schemas import EXTRACTS, Extract, Kind
 
-    See ``extract_to_landing``, which does the same from live databases.
-    """
-    replicas = {hospital: Replica(input_dir, hospital) for hospital in HOSPITALS}
-    return extract_to_landing(spark, replicas, landing_dir or new_folder(spark, "landing"), run_time, since)
+Database = Callable[[Extract, Column], DataFrame]
+"""Gives the rows of one hospital's table that meet a condition, as ``JdbcDatabase.read`` does."""
 
 
 def extract_to_landing(
-    spark: SparkSession,
-    systems: Mapping[str, RecordSystem],
-    landing_dir: str,
-    run_time: str,
-    since: str | None = None,
+    spark: SparkSession, databases: Mapping[str, Database], landing_dir: str, run_time: str, *, full: bool = False
 ) -> DataFrame:
-    """Write each hospital's entities to a new landing folder as the CSV extracts of the load ``run_time``.
+    """Pull the five entities from both hospitals' databases into the landing folder, as the load ``run_time``.
+
+    An entity with a change date brings only the rows changed since its last landed load, unless ``full`` is
+    set. Change dates are whole days, so the day of that load is pulled again: silver passes over rows that it
+    already has, whereas a missed row would be lost. A load that has already landed is refused.
 
-    With ``since``, entities that have a change date bring only the rows changed after it; the others always
-    come in full. Returns, per entity and hospital with rows, the files and rows found in the landing folder.
+    Returns, per entity and hospital with rows, the files and rows that the landing folder now has for the load.
     """
-    watermark = datetime.fromisoformat(since) if since else None
+    load = load_name(run_time)
 
     def land(extract: Extract) -> DataFrame:
+        is_incremental = extract.watermark and not full
+        since = max(landed_loads(spark, landing_dir, extract.table), default=None) if is_incremental else None
         rows = union_all(
-            systems[hospital].read(spark, extract, watermark).withColumn("hospital", F.lit(hospital))
+            _as_text(databases[hospital](extract, _changed(extract, since)), extract, hospital)
             for hospital in extract.hospitals
         )
-        write_landed(rows.withColumn("load_ts", moment(run_time)), landing_dir, extract)
-        applied = watermark if extract.watermark else None
-        return read_landed(spark, landing_dir, extract).select(
+        write_landed(rows, load_folder(landing_dir, extract.table, load))
+        landed = read_landed(spark.read, landing_dir, extract.table).where(in_loads([load]))
+        return landed.select(
             F.lit(extract.entity).alias("tablename"),
             "hospital",
             "load_ts",
-            F.lit("incremental" if applied else "full").alias("load_type"),
-            moment(applied).alias("watermark"),
+            F.lit("incremental" if since else "full").alias("load_type"),
+            moment(since).alias("watermark"),
             F.col("_metadata.file_path"),
         )
 
@@ -67,3 +53,21 @@ def extract_to_landing(
     return files.groupBy(*landed.drop("file_path").columns).agg(
         F.count("*").alias("files"), F.sum("count").alias("rows_extracted")
     )
+
+
+def _changed(extract: Extract, since: str | None) -> Column:
+    """Whether a row may have changed since a load. Without a change date, it always may."""
+    if since is None:
+        return F.lit(True)
+    changed_on = F.col(extract.watermark)
+    return changed_on.isNull() | (changed_on >= moment(since).cast("date"))
+
+
+def _as_text(rows: DataFrame, extract: Extract, hospital: str) -> DataFrame:
+    """Amounts are floats in the databases; as decimals they are written to the cent and without an exponent."""
+
+    def text(name: str) -> Column:
+        value = F.col(name).cast(MONEY) if extract.columns[name] is Kind.AMOUNT else F.col(name)
+        return value.cast("string").alias(name)
+
+    return rows.select(*map(text, extract.columns), F.lit(hospital).alias("hospital"))

@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.loads import label_of
+from wardlake.operators.loads import label_of, load_name
 from wardlake.operators.shaping import union_all
 from wardlake.plans import audit, bronze, gold, silver
 from wardlake.plans.loading import DEFAULT_RUN_TIME
 from wardlake.session import concurrently
 from wardlake.sources.schemas import EXTRACTS
 from wardlake.storage.files import Folder
-from wardlake.storage.lake import Lake
+from wardlake.storage.lake import RUNS, Lake
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def lakehouse_full_run(
     failures are raised together at the end.
     """
     lake = lake or Lake.scratch(spark)
-    progress = Folder(spark, f"{lake.root}/runs/{label_of(run_time)}")
+    progress = Folder(spark, f"{lake.root}/{RUNS}/{label_of(load_name(run_time))}")
     finished = set(progress.names())
     failures: list[Exception] = []
 
@@ -57,6 +57,7 @@ def lakehouse_full_run(
         else:
             progress.create(step.table, "")
             finished.add(step.table)
+            logger.info("%s is up to date", step.table)
 
     layers = _layers(run_time)
     for layer in layers:
@@ -79,7 +80,7 @@ def _layers(run_time: str) -> list[list[Step]]:
             Step("bronze.icd_codes", bronze.bronze_icd_codes),
             Step("bronze.claims", bronze.bronze_claims),
             Step("bronze.npi_extract", bronze.bronze_npi_extract),
-            *[Step(f"bronze.{one.table}", partial(bronze.copy_extract, extract=one)) for one in EXTRACTS[::-1]],
+            *[Step(f"bronze.{one.table}", partial(bronze.copy_new_sets, extract=one)) for one in EXTRACTS[::-1]],
             Step("bronze.cpt_codes", bronze.bronze_cpt_codes),
         ],
         [

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.history import History
-from wardlake.operators.joins import BROADCAST_BYTES
+from wardlake.operators.joins import split_by_arrivals
 from wardlake.operators.loads import in_loads, load_sizes
 from wardlake.storage.lake import Lake, Source, Staged, Table
 
 DEFAULT_RUN_TIME = "2025-01-01 00:00:00"
 CURRENT_PART = "current"
 
-_BYTES_PER_KEY_HASH = 16
-
 
 def upstream(job: Callable, table: str, spark: SparkSession, source: Source, lake: Lake, **options) -> DataFrame:
     """The stored table that another job maintains. If ``source`` is raw input, that job is run first."""
@@ -22,10 +20,12 @@ def upstream(job: Callable, table: str, spark: SparkSession, source: Source, lak
 
 
 def applied_loads(table: Table) -> list[str]:
+    """The loads that a table holds, in the order in which it took them."""
     return table.notes.get("loads", [])
 
 
 def withdrawn_loads(table: Table) -> list[str]:
+    """The loads that were taken out of a table and must not be applied again."""
     return table.notes.get("withdrawn", [])
 
 
@@ -59,16 +59,8 @@ def stage_merge(table: Table, history: History, deliveries: DataFrame, loads: di
     if not table.exists:
         return stage_versions(table, history.build(incoming), history.current)
 
-    current = table.read([CURRENT_PART])
-    if sum(loads.values()) * _BYTES_PER_KEY_HASH > BROADCAST_BYTES:
-        return stage_versions(table, history.merge(current, incoming), history.current)
-
-    # Small loads: the stored rows whose key they cannot touch are copied over without a shuffle.
-    arriving = F.broadcast(incoming.select(F.xxhash64(history.key).alias("key_hash")))
-    may_match = F.xxhash64(history.key) == F.col("key_hash")
-    merged = history.merge(current.join(arriving, may_match, "left_semi"), incoming)
-    untouched = current.join(arriving, may_match, "left_anti")
-    return stage_versions(table, merged.unionByName(untouched), history.current)
+    touched, untouched = split_by_arrivals(table.read([CURRENT_PART]), incoming, [history.key], sum(loads.values()))
+    return stage_versions(table, history.merge(touched, incoming).unionByName(untouched), history.current)
 
 
 def stage_versions(table: Table, versions: DataFrame, current_flag: str) -> Staged:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.parsing import moment
 from wardlake.operators.history import History
 from wardlake.operators.joins import lookup
-from wardlake.operators.loads import in_loads
+from wardlake.operators.loads import in_loads, load_name
 from wardlake.operators.shaping import union_all
 from wardlake.plans import conform
 from wardlake.plans.loading import (
@@ -55,7 +55,7 @@ def encounters_load_rollback(
     known = sorted([*applied_loads(table), *withdrawn_loads(table)])
     if load is None and len(known) < 2:
         return table.read()
-    return withdraw_load(table, conform.ENCOUNTER_HISTORY, deliveries, load or known[1])
+    return withdraw_load(table, conform.ENCOUNTER_HISTORY, deliveries, load_name(load or known[1]))
 
 
 def transactions_merge_restart(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The star schema: how each gold table follows from its silver table, and how reports get at it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,31 +40,38 @@ FOREIGN_KEYS = {
 
 
 def dim_patient(silver: DataFrame) -> DataFrame:
+    """The current, clean patient rows."""
     return _clean(silver).where("is_current").select(*PATIENT_COLUMNS)
 
 
 def dim_provider(silver: DataFrame) -> DataFrame:
+    """The clean provider rows, with their department's global key."""
     department = global_key("deptid").alias("deptid")
     return _clean(silver).select("providerid", "firstname", "lastname", department, "npi", "datasource")
 
 
 def dim_department(silver: DataFrame) -> DataFrame:
+    """The distinct clean department rows."""
     return _clean(silver).drop("is_quarantined").distinct()
 
 
 def dim_cpt_code(silver: DataFrame) -> DataFrame:
+    """The procedure codes that have a code and a description."""
     return _clean(silver).where("is_current").select(*CPT_COLUMNS)
 
 
 def dim_icd(silver: DataFrame) -> DataFrame:
+    """The distinct diagnosis codes that no rewording has retired."""
     return silver.where("is_current_flag").select("icd_code", "icd_code_type", "code_description").distinct()
 
 
 def dim_npi(silver: DataFrame) -> DataFrame:
+    """The current registry entries."""
     return silver.where("is_current_flag").select(*NPI_COLUMNS)
 
 
 def fact_transactions(silver: DataFrame) -> DataFrame:
+    """The current, clean charge lines with their foreign keys."""
     return fact_rows(silver.where("is_current"))
 
 
@@ -89,6 +98,7 @@ def fact_rows(versions: DataFrame) -> DataFrame:
 
 
 def refreshed(rows: DataFrame, run_time: str) -> DataFrame:
+    """Stamp rows with the run that publishes them."""
     return rows.withColumn("refreshed_at", moment(run_time))
 
 
@@ -104,12 +114,18 @@ GOLD_TABLES = {
 }
 
 
-def read_star(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The fact table and the dimensions that it refers to, by name."""
-    names = ["fact_transactions", *(dimension for dimension, _ in FOREIGN_KEYS.values())]
+def read_star(spark: SparkSession, source: Source, foreign_keys: Iterable[str] = FOREIGN_KEYS) -> dict[str, DataFrame]:
+    """The fact table and the dimensions that its ``foreign_keys`` refer to, by name."""
+    names = ["fact_transactions", *(FOREIGN_KEYS[column][0] for column in foreign_keys)]
     return dict(zip(names, concurrently(spark, lambda name: read_gold(spark, source, name), names)))
 
 
+def dimension_keys(star: dict[str, DataFrame], foreign_key: str) -> DataFrame:
+    """The values that a foreign key can find, one per dimension row, as ``fk_column`` and ``fk_value``."""
+    dimension, key = FOREIGN_KEYS[foreign_key]
+    return star[dimension].select(F.lit(foreign_key).alias("fk_column"), F.col(key).alias("fk_value")).dropna()
+
+
 def read_gold(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A gold table for a report: as published in a lake, or derived from raw input without storing it."""
     if isinstance(source, Lake):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import day, parse_date
 from wardlake.operators.history import trace_states
+from wardlake.operators.joins import split_by_arrivals
 from wardlake.operators.loads import in_loads, load_label
 from wardlake.operators.upserts import validity_periods
 from wardlake.plans import conform
@@ -83,9 +84,11 @@ def transactions_upsert_newest(spark: SparkSession, source: Source, lake: Lake |
     deliveries = rows.where(has_id).withColumns(counters)
     if not table.exists:
         table.create(deliveries.schema)
-    for load in pending:
-        contenders = table.read().unionByName(deliveries.where(in_loads([load])))
-        table.replace(_newest_per_transaction(contenders), loads=[*applied_loads(table), load])
+    for load, size in pending.items():
+        incoming = deliveries.where(in_loads([load]))
+        touched, untouched = split_by_arrivals(table.read(), incoming, ["transactionid", "hospital"], size)
+        merged = _newest_per_transaction(touched.unionByName(incoming))
+        table.replace(merged.unionByName(untouched), loads=[*applied_loads(table), load])
 
     shown = ["patientid", "servicedate", "paiddate", "amount", "paidamount", "modifieddate", "load_ts"]
     winners = table.read().select("hospital", "transactionid", *shown, *counters)

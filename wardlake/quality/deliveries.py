@@ -75,9 +75,10 @@ def quarantine_report(spark: SparkSession, source: Source, lake: Lake | None = N
         raw = F.map_from_arrays(F.lit(list(extract.columns)), F.array(*extract.columns))
         typed = with_types(rows.withColumn("raw_values", raw), extract)
         record = [F.lit(extract.entity).alias("tablename"), *_LOAD, F.col(extract.key).alias("src_id")]
-        reasons = F.array(*[F.when(fails, name) for name, fails in failed_checks(extract.entity).items()])
+        checks = [F.when(fails, name) for name, fails in failed_checks(extract.entity).items()]
+        reasons = F.array_compact(F.array(*checks)).alias("failed_columns")
         is_bad = is_quarantined(extract.entity)
-        failing.append(typed.where(is_bad).select(*record, F.array_compact(reasons).alias("failed_columns"), "raw_values"))
+        failing.append(typed.where(is_bad).select(*record, reasons, "raw_values"))
         passing.append(typed.where(~is_bad).select(*record))
 
     failed = (lake or Lake.scratch(spark)).table("quarantine.failed_rows").replace(union_all(failing))
@@ -113,7 +114,8 @@ def claims_file_audit(spark: SparkSession, input_dir: str, lake: Lake | None = N
     )
     records = lines.where(is_record)
 
-    measured = lookup(records.withColumn("fields", field_count), files.select("file_path", "header_fields"), ["file_path"])
+    headers = files.select("file_path", "header_fields")
+    measured = lookup(records.withColumn("fields", field_count), headers, ["file_path"])
     surplus = F.col("fields") - F.col("header_fields")
     rejects = (lake or Lake.scratch(spark)).table("quarantine.claim_rejects").replace(measured.where(surplus != 0))
     ragged = rejects.groupBy("file_path").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.people import folded
 from wardlake.operators.joins import lookup
 from wardlake.operators.shaping import union_all
-from wardlake.plans.star import FOREIGN_KEYS, read_gold, read_star
+from wardlake.plans.star import FOREIGN_KEYS, dimension_keys, read_gold, read_star
 from wardlake.storage.lake import Source
 from wardlake.storage.scratch import materialize
 
@@ -19,10 +19,7 @@ def star_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = read_star(spark, source)
     used = star["fact_transactions"].unpivot([], list(FOREIGN_KEYS), "fk_column", "fk_value")
-    offered = union_all(
-        star[dimension].select(F.lit(column).alias("fk_column"), F.col(key).alias("fk_value")).dropna()
-        for column, (dimension, key) in FOREIGN_KEYS.items()
-    )
+    offered = union_all(dimension_keys(star, column) for column in FOREIGN_KEYS)
     sides = used.withColumn("in_fact", F.lit(True)).union(offered.withColumn("in_fact", F.lit(False)))
     matches = F.count_if(~F.col("in_fact"))
     problem = F.when(F.col("fk_value").isNull(), "missing").when(matches == 0, "orphan").otherwise("ambiguous")

@@ -14,14 +14,14 @@ from wardlake.storage.lake import Source
 def report_patient_key_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the stored versions of each patient key, most first, to spot duplicates and churn."""
     versions = read_silver(spark, source, "patients")
-    return versions.groupBy("patient_key").agg(F.count("*").alias("version_count")).orderBy(F.desc("version_count"))
+    return _largest_first(versions.groupBy("patient_key").agg(F.count("*").alias("version_count")))
 
 
 def report_encounter_patient_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count each source encounter's stored rows that name a patient, most first, to spot fan-out."""
     versions = read_silver(spark, source, "encounters")
     counts = versions.groupBy("src_encounterid", "datasource").agg(F.count("patientid").alias("patient_count"))
-    return counts.orderBy(F.desc("patient_count"))
+    return _largest_first(counts)
 
 
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,5 +72,11 @@ def silver_history_audit(spark: SparkSession, source: Source) -> DataFrame:
     return keys.fillna(False).where((F.col("current_rows") > 1) | F.col("missed_change") | F.col("fell_back"))
 
 
+def _largest_first(counts: DataFrame) -> DataFrame:
+    """Sort by the last column. Most counts are equal, so without the keys one task would sort most rows."""
+    *keys, count = counts.columns
+    return counts.orderBy(F.desc(count), *keys)
+
+
 def _traced_transactions(spark: SparkSession, source: Source) -> DataFrame:
     return trace_changes(conform.transactions(read_entity(spark, source, "transactions")), "transactionid")

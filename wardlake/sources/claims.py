@@ -1,6 +1,6 @@
 """Claims as a whole, put together from the status records that the senders drop."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import parse_amount, parse_date
@@ -8,28 +8,32 @@ from wardlake.sources.drops import read_claim_drop
 from wardlake.sources.inputs import read_input
 from wardlake.storage.lake import Lake, Source
 
+_TEXTS = ("Original_Claim_ID", "Encounter_ID", "Patient_ID", "Payor_ID", "Procedure_Code", "Denial_Reason")
+_DATES = ("Service_Date", "Claim_Date")
+_AMOUNTS = ("Claim_Amount", "Paid_Amount")
+
 
 def read_claims(spark: SparkSession, source: Source) -> DataFrame:
     """One row per ``datasource`` and ``claim_id``; each attribute is its greatest well-formed value.
 
-    The ``outcome`` is 'denied' if any record says so, else 'paid' if any says so, else 'open'. Records that
-    lack a claim id, or whose file names no hospital, belong to no claim.
+    The ``outcome`` is 'denied' if any record says so, else 'paid' if any says so, else 'open', and
+    ``decided_on`` is the first day on which a record said so. Records that lack a claim id, or whose file
+    names no hospital, belong to no claim.
     """
     if isinstance(source, Lake):
         records = source.read("bronze.claims")
     else:
         records = read_claim_drop(read_input(spark, source, "claim_lines")).records
 
-    status = F.lower("Claim_Status")
-    outcome = F.when(F.bool_or(status == "denied"), "denied").when(F.bool_or(status == "paid"), "paid")
+    def first_day(says: Column) -> Column:
+        return F.min(F.when(says, parse_date("Status_Date")))
+
+    denied, paid = (F.lower("Claim_Status") == status for status in ("denied", "paid"))
     claims = records.groupBy(F.col("Claim_ID").alias("claim_id"), "datasource").agg(
-        F.max("Original_Claim_ID").alias("original_claim_id"),
-        F.max("Payor_ID").alias("payor_id"),
-        F.max("Procedure_Code").alias("procedure_code"),
-        F.max(parse_date("Service_Date")).alias("service_date"),
-        F.max(parse_date("Claim_Date")).alias("claim_date"),
-        F.max(parse_amount("Claim_Amount")).alias("claim_amount"),
-        F.max("Denial_Reason").alias("denial_reason"),
-        outcome.otherwise("open").alias("outcome"),
+        *[F.max(name).alias(name.lower()) for name in _TEXTS],
+        *[F.max(parse_date(name)).alias(name.lower()) for name in _DATES],
+        *[F.max(parse_amount(name)).alias(name.lower()) for name in _AMOUNTS],
+        F.when(F.bool_or(denied), "denied").when(F.bool_or(paid), "paid").otherwise("open").alias("outcome"),
+        F.when(F.bool_or(denied), first_day(denied)).otherwise(first_day(paid)).alias("decided_on"),
     )
     return claims.dropna(subset=["claim_id", "datasource"])

@@ -1,75 +1,38 @@
-"""The hospitals' record systems as a source: over JDBC, or from a Parquet replica of their tables."""
+"""The hospitals' record systems, read over JDBC."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
-from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.parsing import day, parse_date
-from wardlake.operators.loads import newest_load
-from wardlake.operators.ranking import greatest_row
-from wardlake.sources.extracts import read_extract
 from wardlake.sources.schemas import Extract
 
 
-class RecordSystem(Protocol):
-    """One hospital's database."""
-
-    def read(self, spark: SparkSession, extract: Extract, since: datetime | None) -> DataFrame:
-        """An entity's source columns as text; with ``since``, only rows whose change date is a later day."""
-
-
 @dataclass(frozen=True)
 class JdbcDatabase:
-    """A database that Spark reaches over JDBC. ``options`` go to Spark's JDBC reader as they are.
-
-    Entities with a change date are read over up to ``connections`` parallel ranges of that date.
-    """
+    """One hospital's database. ``options``, such as the login, go to Spark's JDBC reader as they are."""
 
-    url: str
+    spark: SparkSession
+    url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: str = "dbo"
     connections: int = 16
 
-    def read(self, spark: SparkSession, extract: Extract, since: datetime | None) -> DataFrame:
-        rows = self.load(spark, extract)
-        if extract.watermark:
-            changed = F.lit(True) if since is None else F.col(extract.watermark) > day(since.date())
-            first, last = rows.where(changed).agg(F.min(extract.watermark), F.max(extract.watermark)).first()
-            if first != last:
-                ranges = {"lowerBound": str(first), "upperBound": str(last), "numPartitions": self.connections}
-                rows = self.load(spark, extract, partitionColumn=extract.watermark, **ranges)
-            rows = rows.where(changed)
-        return rows.select(*[F.col(name).cast("string").alias(name) for name in extract.columns])
-
-    def load(self, spark: SparkSession, extract: Extract, **partitioning) -> DataFrame:
-        """The entity's table with the database's own types. Spark pushes filters on it down."""
-        reader = spark.read.format("jdbc").options(**self.options, **partitioning)
-        return reader.load(url=self.url, dbtable=f"{self.schema}.{extract.entity}")
-
+    def read(self, extract: Extract, wanted: Column) -> DataFrame:
+        """The ``wanted`` rows of an entity, with the database's own types; the database does the filtering.
 
-@dataclass(frozen=True)
-class Replica:
-    """A hospital's database as the deliveries in ``input_dir`` last showed it.
-
-    A list that comes in full is its newest load. Any other entity has the last delivered row of each id,
-    and the rows without an id.
-    """
-
-    input_dir: str
-    hospital: str
-
-    def read(self, spark: SparkSession, extract: Extract, since: datetime | None) -> DataFrame:
-        rows = read_extract(spark, self.input_dir, extract).where(F.col("hospital") == self.hospital)
+        An entity with a change date is read over up to ``connections`` ranges of that date at once.
+        """
+        rows = self._table(extract).where(wanted)
         if not extract.watermark:
-            return newest_load(rows).select(*extract.columns)
-
-        key, *others = extract.columns
-        has_id = F.col(key).isNotNull()
-        state = greatest_row(rows.where(has_id), [key], ["load_ts", *others]).union(rows.where(~has_id))
-        if since is not None:
-            state = state.where(parse_date(extract.watermark.lower()) > day(since.date()))
-        return state.select(*extract.columns)
+            return rows
+        first, last = rows.agg(F.min(extract.watermark), F.max(extract.watermark)).first()
+        if first == last:
+            return rows
+        ranges = {"lowerBound": str(first), "upperBound": str(last), "numPartitions": self.connections}
+        return self._table(extract, partitionColumn=extract.watermark, **ranges).where(wanted)
+
+    def _table(self, extract: Extract, **partitioning) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(**self.options, **partitioning)
+        return reader.load(url=self.url, dbtable=f"{self.schema}.{extract.entity}")

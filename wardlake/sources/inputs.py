@@ -1,28 +1,45 @@
-"""The raw input tables, each ``<input_dir>/<table>.parquet``: one file or a folder of files."""
+"""The raw input tables of an input folder.
+
+Each is either ``<table>.parquet``, one file or a folder of files, or a folder ``<table>`` of files as they
+were delivered (see ``landing``).
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.sources.landing import read_landed, with_line_numbers
 from wardlake.sources.schemas import INPUT_TABLES, ddl
+from wardlake.storage.files import Folder
 
 
 def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(input_path(input_dir, table))
+    if is_landed(spark, input_dir, table):
+        rows = read_landed(spark.read, input_dir, table)
+        return with_line_numbers(rows) if "line_text" in rows.columns else rows
+    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{input_dir}/{table}.parquet")
 
 
 def stream_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """An input table as a stream of the files added to it."""
+    """An input table as a stream of the files added to it. Pass a batch of lines to ``with_line_numbers``."""
+    if is_landed(spark, input_dir, table):
+        return read_landed(spark.readStream, input_dir, table)
     # The file source refuses the path of a single file, but accepts a pattern that matches one.
-    return spark.readStream.schema(ddl(INPUT_TABLES[table])).parquet(input_path(input_dir, f"{{{table}}}"))
+    return spark.readStream.schema(ddl(INPUT_TABLES[table])).parquet(f"{input_dir}/{{{table}}}.parquet")
+
+
+def is_landed(spark: SparkSession, input_dir: str, table: str) -> bool:
+    """Whether a table lies there as delivered files instead of Parquet."""
+    return Folder(spark, f"{input_dir}/{table}").exists
 
 
 def verify_columns(spark: SparkSession, input_dir: str, table: str) -> None:
-    """Refuse a table whose columns are not the declared ones: a missing one would be read as all null."""
-    stored = spark.read.option("mergeSchema", True).parquet(input_path(input_dir, table))
+    """Refuse a table whose columns are not the declared ones: a missing one would be read as all null.
+
+    Delivered CSV files need no such pass, since each header is checked when its file is read.
+    """
+    if is_landed(spark, input_dir, table):
+        return
+    stored = spark.read.option("mergeSchema", True).parquet(f"{input_dir}/{table}.parquet")
     found, declared = {name.lower() for name in stored.columns}, set(INPUT_TABLES[table])
     if found != declared:
         raise ValueError(f"{table} lacks {sorted(declared - found)} and has extra {sorted(found - declared)}")
-
-
-def input_path(input_dir: str, table: str) -> str:
-    return f"{input_dir}/{table}.parquet"

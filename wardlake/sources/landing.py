@@ -1,31 +1,78 @@
-"""Hospital extracts as headed CSV files: ``<landing_dir>/<table>/hospital=<name>/load_ts=<time>/``."""
+"""Deliveries as the files that they arrive in, with one folder per input table::
 
-from pyspark.sql import DataFrame, SparkSession
+    emr_<entity>/load_ts=<time>/hospital=<name>/*.csv    extracts, each with a header
+    claim_lines/load_ts=<time>/*.csv                     claim files, named by their sender
+    cpt_lines/*.csv                                      the procedure code list
+    <registry>_responses/load_ts=<time>/*.json           saved calls, one JSON object per line
 
-from wardlake.sources.schemas import Extract, ddl
+A time is written the way Spark names partitions, with ``%3A`` for each colon.
+"""
+
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from wardlake.operators.running import running_total
+from wardlake.sources.schemas import EXTRACTS, INPUT_TABLES, ddl
+from wardlake.storage.files import Folder
+from wardlake.storage.scratch import materialize
 
 # Quotes are doubled, a backslash is an ordinary character, and outer spaces belong to the value.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 # Values may hold line breaks, so a file cannot be split between tasks and must stay small enough for one.
 RECORDS_PER_FILE = 1_000_000
 
+_LOAD_FOLDER = "load_ts="
+_EXTRACTS = {extract.table: extract for extract in EXTRACTS}
+
+
+def load_folder(landing_dir: str, table: str, load: str) -> str:
+    """Where the files of one load belong."""
+    return f"{landing_dir}/{table}/{_LOAD_FOLDER}{quote(load, safe=' ')}"
 
-def write_landed(rows: DataFrame, landing_dir: str, extract: Extract) -> None:
-    """Write an extract's rows as CSV files. A folder that already holds that extract is refused."""
-    writer = rows.write.partitionBy("hospital", "load_ts").options(**CSV_DIALECT)
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(f"{landing_dir}/{extract.table}", lineSep="\n")
 
+def landed_loads(spark: SparkSession, landing_dir: str, table: str) -> list[str]:
+    """The loads of a table that have files, oldest first."""
+    names = Folder(spark, f"{landing_dir}/{table}").names()
+    loads = [unquote(name.removeprefix(_LOAD_FOLDER)) for name in names]
+    return [load for load in loads if Folder(spark, load_folder(landing_dir, table, load)).names()]
 
-def read_landed(spark: SparkSession, landing_dir: str, extract: Extract, line_end: str = "\n") -> DataFrame:
-    """An extract's CSV files with every column as text; empty text is null.
 
-    Each file's header is compared with the declared columns as it is read, and a mismatch fails the job.
+def write_landed(rows: DataFrame, folder: str) -> None:
+    """Write an extract's rows as CSV files to a new folder, with subfolders for their loads and hospitals."""
+    writer = rows.write.partitionBy([name for name in ("load_ts", "hospital") if name in rows.columns])
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+
+
+def read_landed(reader: DataFrameReader | DataStreamReader, landing_dir: str, table: str) -> DataFrame:
+    """The files of an input table under its declared schema, as a batch or a stream.
+
+    In an extract empty text is null, and a file whose header is not the declared one fails the job. Dropped
+    files come as lines that still need ``with_line_numbers``.
     """
-    columns = dict.fromkeys([*extract.columns, "hospital"], "string") | {"load_ts": "timestamp_ntz"}
-    reader = spark.read.schema(ddl(columns)).options(**CSV_DIALECT)
-    return reader.csv(f"{landing_dir}/{extract.table}", multiLine=True, enforceSchema=False, lineSep=line_end)
+    folder, columns = f"{landing_dir}/{table}", INPUT_TABLES[table]
+    if table in _EXTRACTS:
+        layout = dict.fromkeys([*_EXTRACTS[table].columns, "hospital"], "string") | {"load_ts": "timestamp_ntz"}
+        files = reader.schema(ddl(layout)).options(**CSV_DIALECT).csv(folder, multiLine=True, enforceSchema=False)
+        return files.select(*layout)
+    if "line_text" in columns:
+        layout = {name: kind for name, kind in columns.items() if name in ("line_text", "load_ts")}
+        return reader.schema(ddl(layout)).text(folder).select("_metadata.file_path", "_metadata.file_block_start", "*")
+    return reader.schema(ddl(columns)).json(folder, mode="FAILFAST")
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines that come straight from files. A large file stays split between tasks."""
+    if "line_no" in lines.columns:
+        return lines
+    in_order = lines.withColumns({"position": F.monotonically_increasing_id(), "line_no": F.lit(1)})
+    numbered = running_total(in_order, ["file_path"], ["position"], "line_no", "line_no", F.col("file_block_start"))
+    return materialize(numbered.drop("position", "file_block_start"))

@@ -175,4 +175,5 @@ def layouts(entity: str) -> list[Extract]:
 
 
 def ddl(columns: dict[str, str]) -> str:
+    """Columns and their types as a schema string."""
     return ", ".join(f"{name} {spark_type}" for name, spark_type in columns.items())

@@ -19,9 +19,13 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._folder.toString()
 
+    @property
+    def exists(self) -> bool:
+        return self._fs.exists(self._folder)
+
     def names(self) -> list[str]:
         """The entries in order of name, without the hidden ones that Spark's readers also skip."""
-        if not self._fs.exists(self._folder):
+        if not self.exists:
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -44,5 +48,9 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        self._fs.delete(self._folder, True)
+
     def _child(self, name: str):
         return self._path_type(self._folder, name)

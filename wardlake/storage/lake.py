@@ -19,6 +19,9 @@ from wardlake.operators.shaping import no_rows
 from wardlake.storage.files import Folder
 from wardlake.storage.scratch import new_folder
 
+# The folders of a lake that hold no tables: the progress of its runs and of its streams.
+RUNS, CHECKPOINTS = "runs", "checkpoints"
+
 _PART_COLUMN = "lake_part"
 
 
@@ -43,8 +46,15 @@ class Lake:
         return Table(self, name)
 
     def read(self, name: str) -> DataFrame:
+        """The published rows of a table."""
         return self.table(name).read()
 
+    def tables(self) -> list[Table]:
+        """All published tables, in order of name."""
+        layers = [layer for layer in Folder(self.spark, self.root).names() if layer not in (RUNS, CHECKPOINTS)]
+        names = [f"{layer}.{name}" for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names()]
+        return [table for table in map(self.table, names) if table.exists]
+
 
 Source = str | Lake
 """What a job reads: the folder of raw input tables, or a lake that they were loaded into."""
@@ -135,6 +145,15 @@ class Table:
         self._register()
         return self.read()
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the published version does not name: replaced rows and abandoned writes.
+
+        They can be deleted once no job is writing the table and no query is reading an older version.
+        """
+        used = {folder.split("/")[1] for folder in self.parts.values()}
+        data = Folder(self.lake.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.lake.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.lake.spark, schema)
@@ -145,7 +164,7 @@ class Table:
         layer, short_name = self.name.split(".")
         namespace = f"`{self.lake.catalog_prefix}{layer}`"
         table = f"{namespace}.`{short_name}`"
-        folders = ",".join(self.parts.values())
+        folders = ",".join(self.parts.values()) or "empty"
         location = _quoted(f"{self.path}/{{{folders}}}" if len(self.parts) > 1 else f"{self.path}/{folders}")
 
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(f'{self.lake.root}/{layer}')}")

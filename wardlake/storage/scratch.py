@@ -1,14 +1,21 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.storage.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has made in this process.
+_steps: list[str] = []
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that the cluster shares.
@@ -31,6 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    _steps.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -41,6 +49,20 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return materialize(rows.observe(observed, counter)), observed.get["rows"]
 
 
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete what this process materialized meanwhile.
+
+    Store or fetch results inside the block, since a returned frame may still read from those folders.
+    """
+    earlier = len(_steps)
+    try:
+        yield
+    finally:
+        while len(_steps) > earlier:
+            Folder(spark, _steps.pop()).remove()
+
+
 @cache
 def _temporary_folder() -> str:
     return tempfile.mkdtemp(prefix="wardlake-")

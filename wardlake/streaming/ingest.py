@@ -9,6 +9,7 @@ from wardlake.plans import conform
 from wardlake.plans.loading import merge_into_history
 from wardlake.sources.drops import read_claim_drop
 from wardlake.sources.inputs import stream_input
+from wardlake.sources.landing import with_line_numbers
 from wardlake.sources.schemas import TRANSACTIONS
 from wardlake.storage.lake import Lake
 from wardlake.streaming.runner import Batch, catch_up
@@ -23,7 +24,7 @@ def stream_claims_ingest(spark: SparkSession, input_dir: str, lake: Lake | None
     table = "bronze.claims_feed"
 
     def append_records(batch: Batch) -> None:
-        batch.append(table, read_claim_drop(batch.rows).records)
+        batch.append(table, read_claim_drop(with_line_numbers(batch.rows)).records)
 
     catch_up(stream_input(spark, input_dir, "claim_lines"), lake, "claims_ingest", append_records)
     return (

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardlake.operators.shaping import no_rows
-from wardlake.storage.lake import Lake
+from wardlake.storage.lake import CHECKPOINTS, Lake
 
 
 @dataclass(frozen=True)
@@ -50,4 +50,4 @@ def catch_up(stream: DataFrame, lake: Lake, name: str, handle: Callable[[Batch],
         handle(Batch(rows, number, lake))
 
     writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{lake.root}/checkpoints/{name}").start().awaitTermination()
+    writer.option("checkpointLocation", f"{lake.root}/{CHECKPOINTS}/{name}").start().awaitTermination()

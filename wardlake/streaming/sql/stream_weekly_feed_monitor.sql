@@ -1,7 +1,10 @@
 -- uses: typed_transactions
-WITH events AS (SELECT *, CASE WHEN modifieddate <= load_ts THEN modifieddate END AS event_date FROM typed_transactions),
+WITH events AS (
+    SELECT *, CASE WHEN modifieddate <= load_ts THEN modifieddate END AS event_date FROM typed_transactions
+),
 judged AS (
-    SELECT *, coalesce(event_date < (SELECT max(event_date) - 30 FROM events earlier WHERE earlier.load_ts < events.load_ts),
+    SELECT *, coalesce(event_date < (SELECT max(event_date) - 30 FROM events earlier
+                                     WHERE earlier.load_ts < events.load_ts),
                        false) AS late
     FROM events
 )
