@@ -17,6 +17,7 @@ from wardlake.storage.lake import Source
 from wardlake.storage.scratch import materialize
 
 PATIENT = ("patientid", "hospital")
+PATIENT_DAY = (*PATIENT, "encounterdate")
 FOLLOW_UP_DAYS = 30
 
 
@@ -31,20 +32,22 @@ def dated_encounters(spark: SparkSession, source: Source, *columns: str) -> Data
     return read_encounters(spark, source, *required, *columns).dropna(subset=required)
 
 
-def with_readmissions(admissions: DataFrame) -> DataFrame:
-    """Add the days to the patient's next admission on a later day, and whether that is a readmission."""
-    days = admissions.select(*PATIENT, "encounterdate").distinct()
+def with_readmissions(days: DataFrame) -> DataFrame:
+    """To one row per patient and day of admission, add the days to the next and whether that is a readmission."""
     next_day = F.lead("encounterdate").over(Window.partitionBy(*PATIENT).orderBy("encounterdate"))
-    gaps = days.withColumn("days_to_next", F.datediff(next_day, "encounterdate"))
     readmitted = F.coalesce(F.col("days_to_next") <= FOLLOW_UP_DAYS, F.lit(False))
-    return lookup(admissions, gaps, [*PATIENT, "encounterdate"]).withColumn("readmitted", readmitted)
+    return days.withColumn("days_to_next", F.datediff(next_day, "encounterdate")).withColumn("readmitted", readmitted)
 
 
 def readmissions_30_days(spark: SparkSession, source: Source) -> DataFrame:
-    """Mark each inpatient admission that is followed by another within thirty days."""
-    admissions = dated_encounters(spark, source, "encountertype", "departmentid").where(is_admission())
+    """Mark each inpatient admission that is followed by another within thirty days.
+
+    Admissions on the same day do not follow each other.
+    """
+    encounters = dated_encounters(spark, source, "encountertype", "departmentid")
     columns = ["hospital", "encounterid", "patientid", "departmentid", "encounterdate"]
-    return with_readmissions(materialize(admissions.select(*columns)))
+    admissions = materialize(encounters.where(is_admission()).select(*columns))
+    return lookup(admissions, with_readmissions(admissions.select(*PATIENT_DAY).distinct()), PATIENT_DAY)
 
 
 def care_episodes(spark: SparkSession, source: Source) -> DataFrame:

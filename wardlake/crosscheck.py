@@ -11,6 +11,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_sql(name: str) -> bool:
+    """Whether a job has such a statement. Estimates and models have none."""
+    return name in _FILES
+
+
 def expected_sql(name: str) -> str:
     """The named query as one self-contained statement."""
     text = _FILES[name].read_text(encoding="utf-8")

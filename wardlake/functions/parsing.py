@@ -39,5 +39,4 @@ def day(value: str | date) -> Column:
 
 
 def _parse(name: str, pattern: str, as_type: str) -> Column:
-    text = F.col(name)
-    return F.when(text.rlike(pattern), text.try_cast(as_type))
+    return F.expr(f"if(`{name}` RLIKE r'{pattern}', try_cast(`{name}` AS {as_type}), NULL)")

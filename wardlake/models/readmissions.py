@@ -5,7 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.analytics.care import FOLLOW_UP_DAYS, PATIENT, dated_encounters, is_admission, with_readmissions
+from wardlake.analytics.care import (
+    FOLLOW_UP_DAYS,
+    PATIENT,
+    PATIENT_DAY,
+    dated_encounters,
+    is_admission,
+    with_readmissions,
+)
 from wardlake.functions.parsing import day
 from wardlake.functions.people import age_on, gender_code, known_birth_date
 from wardlake.models.classifier import Classifier
@@ -47,9 +54,9 @@ def readmission_risk_model(
 
 def admission_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each admission with its label and the model's inputs, which look only at earlier days."""
-    columns = ["encounterid", *PATIENT, "encounterdate", "departmentid", is_admission().alias("is_admission")]
+    columns = ["encounterid", *PATIENT_DAY, "departmentid", is_admission().alias("is_admission")]
     encounters = materialize(dated_encounters(spark, source, "encountertype", "departmentid").select(*columns))
-    days = encounters.groupBy(*PATIENT, "encounterdate").agg(
+    days = encounters.groupBy(*PATIENT_DAY).agg(
         F.count("*").alias("encounters"), F.count_if("is_admission").alias("admissions")
     )
 
@@ -57,15 +64,12 @@ def admission_features(spark: SparkSession, source: Source) -> DataFrame:
         before = Window.partitionBy(*PATIENT).orderBy(F.unix_date("encounterdate")).rangeBetween(-span, -1)
         return F.round(F.log1p(F.zeroifnull(F.sum(counted).over(before))), 1)
 
-    use = days.select(
-        *PATIENT,
-        "encounterdate",
-        recent("admissions", 30).alias("admissions_last_month"),
-        recent("encounters", 182).alias("encounters_last_half_year"),
+    use = days.withColumns(
+        {"admissions_last_month": recent("admissions", 30), "encounters_last_half_year": recent("encounters", 182)}
     )
     records = read_last_delivered(spark, source, "patients", "gender", "dob")
     patients = records.withColumn("dob", known_birth_date("dob"))
-    labelled = with_readmissions(encounters.where("is_admission"))
-    described = lookup(labelled, use.join(patients, list(PATIENT), "left"), [*PATIENT, "encounterdate"])
+    admission_days = with_readmissions(use.where(F.col("admissions") > 0)).join(patients, list(PATIENT), "left")
+    described = lookup(encounters.where("is_admission"), admission_days, PATIENT_DAY)
     age = F.floor((age_on("dob", "encounterdate") - _TYPICAL_AGE) / 5) / 2
     return described.withColumns({"age_in_decades": age, "gender": gender_code("gender")})

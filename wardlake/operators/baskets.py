@@ -22,7 +22,8 @@ def frequent_pairs(baskets: DataFrame, key: Sequence[str], min_baskets: int) ->
     basket = F.struct(*key).alias("basket")
     keyed = baskets.select(basket, "items")
     largest = keyed.orderBy(F.size("items").desc(), "basket").limit(min_baskets - 1)
-    marked = lookup(keyed, largest.select("basket", F.lit(True).alias("large")), ["basket"], broadcast=True)
+    # The limit bounds this broadcast.
+    marked = lookup(keyed, F.broadcast(largest.select("basket", F.lit(True).alias("large"))), ["basket"])
 
     large_basket = F.when(F.col("large"), F.col("basket"))
     items = (

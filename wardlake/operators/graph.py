@@ -61,9 +61,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     into_pool = receivers.groupBy("source").agg(pool.alias("target"), F.sum(F.col("rate") * evenly))
     rates = materialize(flows.union(into_pool).withColumnRenamed("source", "node"))
 
-    # Starting with everything in the pool, one extra step gives the equal scores.
-    scores = nodes.sparkSession.range(1).select(pool.alias("node"), F.lit(1.0).alias("score"))
-    for step in range(1, iterations + 2):
+    # The equal scores to start from are what a full pool hands out.
+    scores = rates.where(F.col("node").isNull()).select("target", "rate").toDF("node", "score")
+    for step in range(1, iterations + 1):
         passed = lookup(rates, scores, ["node"], "inner", match_nulls=True)
         scores = passed.groupBy("target").agg(F.expr("sum(score * rate)")).toDF("node", "score")
         if step % _ITERATIONS_PER_PASS == 0:

@@ -137,9 +137,10 @@ def _trace_crowded(deliveries: DataFrame, key: str, values: Sequence[str]) -> Da
         .agg(F.flatten(F.collect_list("_rows")).alias("_rows"))
     )
     rows = deliveries.select(key, F.struct("load_ts", *values).alias("_row"))
-    spanned = lookup(rows, stand_ins, [key]).withColumn("_span", F.expr(_span("_row", "_rows", values)))
-    inserting = spanned.groupBy(key).agg(_inserting_loads(F.collect_set("_span")).alias("_inserting"))
-    return lookup(spanned, materialize(inserting), [key]).select(key, "_row.*", *_verdict(F.col("_span")))
+    span = F.expr(_span("_row", "_rows", values))
+    inserting_loads = _inserting_loads(F.collect_set(span)).alias("_inserting")
+    summaries = materialize(lookup(rows, stand_ins, [key]).groupBy(key).agg(inserting_loads).join(stand_ins, key))
+    return lookup(rows, summaries, [key]).withColumn("_span", span).select(key, "_row.*", *_verdict(F.col("_span")))
 
 
 def _span(row: str, others: str, values: Sequence[str]) -> str:

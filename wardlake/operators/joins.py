@@ -12,28 +12,21 @@ _BYTES_PER_KEY_HASH = 16
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    match_nulls: bool = False,
-    broadcast: bool = False,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` with few rows per key.
 
     Adaptive execution splits an oversized key only if both sides are shuffled for that join alone. A plain
     equality would reuse the partitioning of an aggregation before or after it and leave the hot key in one
     task; comparing with ``<=>`` does not. Null keys still match nothing unless ``match_nulls`` is set.
-
-    Spark broadcasts a side that it finds small. Pass ``broadcast`` only for a size that was measured.
+    Two lookups in a row by the same keys do share a shuffle, so join their tables first instead.
     """
     if not match_nulls:
         table = table.dropna(subset=list(keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
     table = table.withColumnsRenamed(aliases)
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(F.broadcast(table) if broadcast else table, same_key, how).drop(*aliases.values())
+    return rows.join(table, same_key, how).drop(*aliases.values())
 
 
 def split_by_arrivals(

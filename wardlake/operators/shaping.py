@@ -13,7 +13,7 @@ _COPIES_PER_CHUNK = 100_000
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so joins and unions with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").where(F.lit(False))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
 from wardlake.operators.shaping import spread
+from wardlake.storage.scratch import materialize
 
 # Blocks with more different texts than this use more segments: more signatures, but far more selective
 # ones. Both ways find every pair.
@@ -33,12 +34,11 @@ def similar_texts(
     Both sides have a ``block`` and a ``text``; only texts of the same block are paired. An edit inserts,
     deletes or replaces one code point.
     """
-    left, right = (spread(side.select("block", "text").dropna().distinct(), "text", "block") for side in (left, right))
-    sizes = right.groupBy("block").count()
-    crowded = sizes.where(F.col("count") > crowded_texts).select("block", F.lit(True).alias("crowded"))
+    left, right = (side.select("block", "text").dropna().distinct() for side in (left, right))
+    crowded = materialize(right.groupBy("block").agg((F.count("*") > crowded_texts).alias("crowded")).where("crowded"))
 
-    probes = _signatures(lookup(left, crowded, ["block"]), _edited_layouts, max_edits)
-    index = _signatures(lookup(right, crowded, ["block"]), _unedited_layouts, max_edits)
+    probes = _signatures(spread(lookup(left, crowded, ["block"]), "text", "block"), _edited_layouts, max_edits)
+    index = _signatures(spread(lookup(right, crowded, ["block"]), "text", "block"), _unedited_layouts, max_edits)
     # Spark's size estimates ignore that each text has become many signatures, so rule out a broadcast.
     met = lookup(
         probes.withColumnRenamed("text", "left_text"),

@@ -93,6 +93,6 @@ def gold_dim_patient_masked(
     sizes = coarse.groupBy("datasource", *traits).count()
     groups = sizes.select("datasource", *traits, (F.col("count") < min_group).alias("suppressed"))
     # Two hospitals, three gender codes and four-digit years make at most 6,000 groups.
-    judged = lookup(coarse, groups, ["datasource", *traits], broadcast=True)
+    judged = lookup(coarse, F.broadcast(groups), ["datasource", *traits])
     masked = judged.withColumns({name: F.when(~F.col("suppressed"), F.col(name)) for name in traits})
     return (lake or Lake.scratch(spark)).table("masked.dim_patient").replace(masked.distinct())

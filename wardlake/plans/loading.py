@@ -1,6 +1,7 @@
 """What the jobs of all layers share: finding their input table, and applying each load exactly once."""
 
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from wardlake.operators.joins import split_by_arrivals
 from wardlake.operators.loads import in_loads, load_sizes
 from wardlake.storage.lake import Lake, Source, Staged, Table
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_RUN_TIME = "2025-01-01 00:00:00"
 CURRENT_PART = "current"
 
@@ -19,9 +22,9 @@ def upstream(job: Callable, table: str, spark: SparkSession, source: Source, lak
     return source.read(table) if isinstance(source, Lake) else job(spark, source, lake, **options)
 
 
-def applied_loads(table: Table) -> list[str]:
-    """The loads that a table holds, in the order in which it took them."""
-    return table.notes.get("loads", [])
+def applied_loads(table: Table) -> dict[str, int]:
+    """The sizes of the loads that a table holds, in the order in which it took them."""
+    return table.notes.get("loads", {})
 
 
 def withdrawn_loads(table: Table) -> list[str]:
@@ -32,11 +35,17 @@ def withdrawn_loads(table: Table) -> list[str]:
 def pending_loads(table: Table, deliveries: DataFrame, any_order: bool = False) -> dict[str, int]:
     """The sizes of the delivered loads that are neither applied nor withdrawn, oldest first.
 
-    A history cannot take a load that is older than one it already holds, so that is refused.
+    A history cannot take a load that is older than one it already holds, so that is refused. Rows that join
+    a load after it was applied are passed over with a warning; they must come again as a new load.
     """
-    known = {*applied_loads(table), *withdrawn_loads(table)}
-    pending = {load: size for load, size in load_sizes(deliveries).items() if load not in known}
-    newest = max(applied_loads(table), default="")
+    applied, delivered = applied_loads(table), load_sizes(deliveries)
+    for load, size in applied.items():
+        if delivered.get(load, size) != size:
+            logger.warning("%s took load %s with %d rows; now it has %d", table.name, load, size, delivered[load])
+
+    known = {*applied, *withdrawn_loads(table)}
+    pending = {load: size for load, size in delivered.items() if load not in known}
+    newest = max(applied, default="")
     if pending and min(pending) < newest and not any_order:
         raise ValueError(f"{table.name} already holds the load of {newest}; it cannot take {min(pending)}")
     return pending
@@ -68,6 +77,6 @@ def stage_versions(table: Table, versions: DataFrame, current_flag: str) -> Stag
     return table.stage(versions, F.when(F.col(current_flag), CURRENT_PART).otherwise(f"closed-{table.version}"))
 
 
-def publish_merge(table: Table, staged: Staged, loads: Iterable[str]) -> DataFrame:
+def publish_merge(table: Table, staged: Staged, loads: dict[str, int]) -> DataFrame:
     """Show the closed rows, the new current rows and the record of the applied loads in one step."""
-    return table.publish(staged, drop=[CURRENT_PART], loads=[*applied_loads(table), *loads])
+    return table.publish(staged, drop=[CURRENT_PART], loads=applied_loads(table) | loads)

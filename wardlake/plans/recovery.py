@@ -31,9 +31,9 @@ def withdraw_load(table: Table, history: History, deliveries: DataFrame, load: s
     if load in withdrawn_loads(table):
         return table.read()
     if load not in applied_loads(table):
-        raise ValueError(f"{table.name} holds no load of {load}, only {applied_loads(table)}")
+        raise ValueError(f"{table.name} holds no load of {load}, only {list(applied_loads(table))}")
 
-    remaining = [other for other in applied_loads(table) if other != load]
+    remaining = {other: size for other, size in applied_loads(table).items() if other != load}
     affected = deliveries.where(in_loads([load])).select(history.key).distinct()
     retraced = history.build(lookup(deliveries.where(in_loads(remaining)), affected, [history.key], "left_semi"))
     others = table.read().where(F.col(history.inserted) != moment(load).cast(history.stamp_type))
@@ -74,7 +74,7 @@ def transactions_merge_restart(spark: SparkSession, source: Source, lake: Lake |
     for load, size in pending.items():
         staged = stage_merge(table, history, deliveries, {load: size})
         if load not in newest:
-            publish_merge(table, staged, [load])
+            publish_merge(table, staged, {load: size})
 
     merge_into_history(lake.table(name), history, deliveries)
     versions = merge_into_history(lake.table(name), history, deliveries.where(in_loads(newest)))

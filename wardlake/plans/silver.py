@@ -73,7 +73,7 @@ def silver_icd_codes(spark: SparkSession, source: Source, lake: Lake | None = No
     incoming = crawls.where(in_loads(pending))
     lake.table("audit.icd_conflicts").put(_conflicting_wordings(incoming), load_label())
     merged = conform.icd_codes(incoming, table.read() if table.exists else None)
-    return table.replace(merged, loads=[*applied_loads(table), *pending])
+    return table.replace(merged, loads=applied_loads(table) | pending)
 
 
 def silver_npi_extract(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def icd_codes_versioned(spark: SparkSession, source: Source, lake: Lake | None =
     if table.exists and not pending:
         return table.read()
 
-    crawl_dates = [load.split()[0] for load in [*applied_loads(table)[-1:], *pending]]
+    crawl_dates = [load.split()[0] for load in [*list(applied_loads(table))[-1:], *pending]]
     sightings = (
         crawls.where(in_loads(pending))
         .groupBy("icd_code", F.col("inserted_date").alias("valid_from"))
@@ -88,7 +88,7 @@ def transactions_upsert_newest(spark: SparkSession, source: Source, lake: Lake |
         incoming = deliveries.where(in_loads([load]))
         touched, untouched = split_by_arrivals(table.read(), incoming, ["transactionid", "hospital"], size)
         merged = _newest_per_transaction(touched.unionByName(incoming))
-        table.replace(merged.unionByName(untouched), loads=[*applied_loads(table), load])
+        table.replace(merged.unionByName(untouched), loads=applied_loads(table) | {load: size})
 
     shown = ["patientid", "servicedate", "paiddate", "amount", "paidamount", "modifieddate", "load_ts"]
     winners = table.read().select("hospital", "transactionid", *shown, *counters)

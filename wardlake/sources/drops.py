@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.keys import claim_sender
-from wardlake.operators.joins import BROADCAST_BYTES, lookup
+from wardlake.operators.joins import lookup
+from wardlake.storage.scratch import materialize
 
 CLAIM_COLUMNS = (
     "Claim_ID",
@@ -66,21 +67,19 @@ def read_drop(lines: DataFrame, expected: Sequence[str] = (), lower_case: bool =
     the header are dropped. Names that collide after renaming are refused.
     """
     spelled = F.lower("line_text") if lower_case else F.col("line_text")
-    names = F.transform(split_fields(F.translate(spelled, " ", "_")), _unquoted)
-    headers = lines.where(F.col("line_no") == 1).select("file_path", names.alias("names"))
-    files_with_column, header_bytes = _inspect(headers)
+    first_lines = lines.where(F.col("line_no") == 1).withColumn("fields", split_fields(F.translate(spelled, " ", "_")))
+    names = F.expr(f"transform(fields, field -> {_unquoted('field')})").alias("names")
+    headers = materialize(first_lines.select("file_path", names))
+    files_with_column = _files_with_column(headers)
     columns = list(dict.fromkeys([*expected, *sorted(files_with_column)]))
     _refuse_collisions([*columns, *_PROVENANCE_COLUMNS])
 
-    positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
-    layouts = headers.select("file_path", positions.alias("positions"))
+    positions = F.transform(F.lit(columns).cast("array<string>"), lambda name: F.array_position("names", name))
+    layouts = headers.select("file_path", positions.cast("array<int>").alias("positions"))
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    placed = lookup(records, layouts, ["file_path"], "inner", broadcast=header_bytes <= BROADCAST_BYTES)
-    values = [
-        _unquoted(F.get("fields", F.col("positions")[index])).alias(name) for index, name in enumerate(columns)
-    ]
-    parsed = placed.withColumn("fields", split_fields(F.col("line_text"))).select(*values, "file_path")
-    return Drop(parsed, files_with_column)
+    placed = lookup(records, layouts, ["file_path"], "inner").withColumn("fields", split_fields(F.col("line_text")))
+    values = [_unquoted(f"get(fields, positions[{index}] - 1)") for index in range(len(columns))]
+    return Drop(placed.selectExpr(*values, "file_path").toDF(*columns, "file_path"), files_with_column)
 
 
 def split_fields(line: Column) -> Column:
@@ -89,34 +88,24 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    """The value that a field stands for; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+def _unquoted(field: str) -> str:
+    """SQL for the value that a field stands for; null if it is empty."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%"' THEN {inner} ELSE {field} END"""
 
 
-def _inspect(headers: DataFrame) -> tuple[dict[str, int], int]:
-    """Count the files that name each column, and bound the bytes needed to say where they have them.
+def _files_with_column(headers: DataFrame) -> dict[str, int]:
+    """Count the files that name each column, and refuse a header that names one twice.
 
     One row per column name is fetched, however many files there are.
     """
-    # For a plain explode Spark adds a filter on the array, and would split every line to evaluate it.
-    fields = headers.select("file_path", "names", F.posexplode_outer("names").alias("position", "name"))
-    is_first = F.col("position") == 0
+    fields = headers.select("file_path", "names", F.posexplode("names").alias("position", "name")).dropna()
     is_repeat = F.array_position("names", F.col("name")) <= F.col("position")
-    summary = fields.groupBy("name").agg(
-        F.count("*").alias("files"),
-        F.min(F.when(is_repeat, F.col("file_path"))).alias("repeated_in"),
-        F.count_if(is_first).alias("files_begun"),
-        F.sum(F.when(is_first, F.octet_length("file_path")).otherwise(0)).alias("path_bytes"),
-    )
-    columns = summary.collect()
-    for column in columns:
-        if column.repeated_in is not None:
-            raise ValueError(f"header names collide as {column.name!r} in {column.repeated_in}")
-    bytes_per_file = 128 + 4 * len(columns)
-    size = sum(column.path_bytes + column.files_begun * bytes_per_file for column in columns)
-    return {column.name: column.files for column in columns if column.name is not None}, size
+    columns = fields.groupBy("name").agg(F.count("*"), F.min(F.when(is_repeat, F.col("file_path")))).collect()
+    for name, _, repeated_in in columns:
+        if repeated_in is not None:
+            raise ValueError(f"header names collide as {name!r} in {repeated_in}")
+    return {name: files for name, files, _ in columns}
 
 
 def _refuse_collisions(columns: Sequence[str]) -> None:

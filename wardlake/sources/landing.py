@@ -23,7 +23,6 @@ from wardlake.storage.scratch import materialize
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -49,13 +48,14 @@ def landed_loads(spark: SparkSession, landing_dir: str, table: str) -> list[str]
 def write_landed(rows: DataFrame, folder: str) -> None:
     """Write an extract's rows as CSV files to a new folder, with subfolders for their loads and hospitals."""
     writer = rows.write.partitionBy([name for name in ("load_ts", "hospital") if name in rows.columns])
-    writer.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder, lineSep="\n")
 
 
 def read_landed(reader: DataFrameReader | DataStreamReader, landing_dir: str, table: str) -> DataFrame:
     """The files of an input table under its declared schema, as a batch or a stream.
 
-    In an extract empty text is null, and a file whose header is not the declared one fails the job. Dropped
+    In an extract empty text is null, and a file whose header is not the declared one fails the job. Where a
+    file ends its lines the Windows way, such a line end inside a value is read as a plain line feed. Dropped
     files come as lines that still need ``with_line_numbers``.
     """
     folder, columns = f"{landing_dir}/{table}", INPUT_TABLES[table]

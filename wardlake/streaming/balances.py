@@ -40,7 +40,7 @@ def _update_balances(batch: Batch) -> None:
         return
 
     named = batch.rows.select(*_CHARGE).distinct()
-    known = batch.earlier(STATES_TABLE, batch.rows).join(named, _CHARGE, "left_semi")
+    known = batch.earlier(STATES_TABLE, _CHARGE, like=batch.rows).join(named, _CHARGE, "left_semi")
     before = greatest_row(known, _CHARGE, _PRECEDENCE)
     after = batch.append(STATES_TABLE, greatest_row(known.unionByName(batch.rows), _CHARGE, _PRECEDENCE))
 

@@ -67,8 +67,8 @@ def stream_transactions_dedup(spark: SparkSession, input_dir: str, lake: Lake |
     def append_unseen(batch: Batch) -> None:
         distinct = batch.rows.groupBy(*content).agg(F.min("load_ts").alias("first_load_ts"))
         versions = distinct.withColumn("digest", F.unhex(F.sha2(F.to_json(F.array(*content)), 256)))
-        unseen = versions.join(batch.earlier(table, versions), "digest", "left_anti")
-        batch.append(table, unseen)
+        seen = batch.earlier(table, ["transactionid", "hospital"], like=versions)
+        batch.append(table, versions.join(seen, "digest", "left_anti"))
 
     catch_up(stream_input(spark, input_dir, "emr_transactions"), lake, "transactions_dedup", append_unseen)
     return (

@@ -37,7 +37,7 @@ def stream_encounter_charge_join(spark: SparkSession, input_dir: str, lake: Lake
 
 def _append_pairs(batch: Batch) -> None:
     arrived = batch.rows.groupBy(*_IDENTITY).agg(F.min("load_ts").alias("load_ts"))
-    known = batch.earlier(SEEN_TABLE, arrived)
+    known = batch.earlier(SEEN_TABLE, _ENCOUNTER, like=arrived)
     new = batch.append(SEEN_TABLE, lookup(arrived, known, _IDENTITY, "left_anti", match_nulls=True))
     batch.append(PAIRS_TABLE, _pairs(visits=new, charges=known).union(_pairs(visits=new.union(known), charges=new)))
 

@@ -8,11 +8,12 @@ What a stream must remember is kept in lake tables, not in Spark's state store.
 being late, so no watermark could ever clear that store, and it would grow as large as the feed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wardlake.operators.joins import split_by_arrivals
 from wardlake.operators.shaping import no_rows
 from wardlake.storage.lake import CHECKPOINTS, Lake
 
@@ -35,12 +36,17 @@ class Batch:
         stored.put(rows, self.part, widen=True, **notes)
         return stored.read([self.part])
 
-    def earlier(self, table: str, like: DataFrame) -> DataFrame:
-        """What earlier batches appended to a table that has the columns of ``like``."""
+    def earlier(self, table: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
+        """What earlier batches appended to a table with the columns of ``like``.
+
+        All rows that share their ``keys`` with this batch are returned; the others may be left out.
+        """
         stored = self.lake.table(table)
-        if not stored.exists:
+        parts = [part for part in stored.parts if part != self.part]
+        if not parts:
             return no_rows(self.lake.spark, like.schema)
-        return stored.read(part for part in stored.parts if part != self.part)
+        touched, _ = split_by_arrivals(stored.read(parts), self.rows, keys, self.rows.count())
+        return touched
 
 
 def catch_up(stream: DataFrame, lake: Lake, name: str, handle: Callable[[Batch], object]) -> None:
