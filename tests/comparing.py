@@ -1,6 +1,7 @@
-"""Comparing a job's result with its DuckDB statement."""
+"""Comparing results with expected rows and with DuckDB statements."""
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -15,10 +16,20 @@ def duck(input_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the input tables as views."""
     connection = duckdb.connect()
     for table in INPUT_TABLES:
-        connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{input_dir}/{table}.parquet')")
+        path = Path(input_dir, f"{table}.parquet")
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     return connection
 
 
+def query(input_dir: str, statement: str, *using: str) -> list[tuple]:
+    """The rows of a statement over the input tables and the library's SQL files named in ``using``."""
+    with duck(input_dir) as connection:
+        for name in using:
+            connection.sql(f"CREATE VIEW {name} AS {expected_sql(name)}")
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, name: str, input_dir: str) -> None:
     """Same columns, same types and the same rows, each as often."""
     with duck(input_dir) as connection:
