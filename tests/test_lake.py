@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from wardlake import Lake
-from wardlake.storage import scratch
+from wardlake.storage import catalog, scratch
 
 
 def ids(rows):
@@ -74,6 +74,30 @@ def test_columns_are_added_only_on_request_and_never_retyped(spark, lake):
         table.put(wider.withColumn("note", F.lit(1)), "third", widen=True)
 
 
+def test_a_table_with_too_many_parts_for_a_location_is_shown_as_a_view(spark, lake, monkeypatch):
+    table = lake.table("bronze.numbers")
+    monkeypatch.setattr(catalog, "MAX_LOCATION_LENGTH", len(table.path) + 20)
+    for number in range(3):
+        table.put(spark.range(number, number + 1).withColumn(f"new_{number}", F.lit(1)), str(number), widen=True)
+        assert_same_rows(in_catalog(lake, table.name).select(table.schema.names), table.read())
+    assert spark.catalog.getTable(lake.catalog_prefix + table.name).tableType == "VIEW"
+    table.replace(spark.range(7, 8))
+    assert ids(in_catalog(lake, table.name)) == [7]
+
+
+def test_tables_are_registered_again_but_never_over_someone_elses(spark, lake):
+    name = f"{lake.catalog_prefix}gold.numbers"
+    lake.table("gold.numbers").replace(spark.range(2))
+    spark.sql(f"DROP TABLE {name}")
+    lake.register_tables()
+    assert ids(spark.table(name)) == [0, 1]
+
+    spark.range(5, 6).write.saveAsTable(f"{lake.catalog_prefix}gold.theirs")
+    with pytest.raises(ValueError, match="not the lake's"):
+        lake.table("gold.theirs").create(spark.range(1).schema)
+    assert ids(in_catalog(lake, "gold.theirs")) == [5]
+
+
 def test_a_missing_table_is_named(lake):
     with pytest.raises(LookupError, match="gold.nothing"):
         lake.read("gold.nothing")
@@ -92,8 +116,8 @@ def test_a_lake_lists_its_tables_and_their_unused_folders(spark, tmp_path):
 def test_steps_lie_in_the_shared_folder_and_only_those_of_the_block_are_discarded(spark):
     kept = folder_of(scratch.materialize(spark.range(3)))
     with scratch.discarding_steps(spark):
-        rows, even = scratch.materialize_counting(spark.range(5), F.col("id") % 2 == 0)
-        assert (ids(rows), even) == ([0, 1, 2, 3, 4], 3)
+        rows = scratch.materialize(spark.range(5))
+        assert ids(rows) == [0, 1, 2, 3, 4]
     assert kept.is_relative_to(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     assert kept.exists() and not folder_of(rows).exists()
 

@@ -113,6 +113,12 @@ def test_segments_are_tight_and_can_be_assigned_again_from_the_stored_model(spar
     assert_same_rows(segments.assign_segments(result.drop("segment"), lake.read(segments.MODEL_TABLE)), result)
 
 
+def test_fewer_patients_than_segments_are_numbered_by_their_charges(spark, inputs):
+    inputs.add("emr_transactions", [charge("T1"), charge("T2", patientid="P2", amount="5")])
+    patients = segments.patient_segments(spark, inputs.path)
+    assert_same_rows(patients.select("patientid", "segment"), [("P1", 1), ("P2", 0)])
+
+
 def test_every_known_department_is_forecast_for_every_day(spark, tables):
     expected = """
         SELECT hospital, departmentid, day::DATE, count(*) FILTER (encounterdate = day), true
@@ -168,6 +174,14 @@ def test_record_linkage_tells_a_second_registration_from_a_housemate(spark, inpu
     assert len(pairs) < 2 * len(of_b)
 
 
+def test_record_linkage_agrees_with_the_clear_cases_in_the_samples(spark, large):
+    pairs = as_pandas(linkage.patient_match_model(spark, large))
+    one_person = pairs[(pairs.ssn_agreement == "same") & (pairs.dob_agreement == "same")]
+    two_people = pairs[(pairs.firstname_agreement == "different") & (pairs.dob_agreement == "different")]
+    assert (one_person.match_probability >= 0.9).mean() >= 0.99
+    assert (two_people.match_probability <= 0.1).mean() >= 0.99
+
+
 def test_providers_who_stand_out_are_flagged_for_the_right_reason(spark, inputs):
     chance = random.Random(7)
     odd_ones = {"dear": "price", "busy": "volume", "exotic": "mix"}

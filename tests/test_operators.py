@@ -15,7 +15,7 @@ from wardlake.operators.hierarchy import chain_roots, closure, path_ends
 from wardlake.operators.joins import as_of_join, lookup, split_by_arrivals, within_days_join
 from wardlake.operators.ranking import greatest_row
 from wardlake.operators.running import previous_row, running_total
-from wardlake.operators.shaping import net_changes, repeat_rows
+from wardlake.operators.shaping import fingerprint, net_changes, repeat_rows
 from wardlake.operators.similarity import similar_texts
 
 KEYS = ["hot", "hot", "hot", "a", "b", None]
@@ -121,6 +121,14 @@ def test_net_changes_count_copies_and_treat_nulls_as_equal(spark):
     assert_same_rows(net_changes(before, after), [(1, -2), (3, 1)])
 
 
+def test_a_fingerprint_ignores_order_but_not_copies_or_the_place_of_a_null(spark):
+    def of(*rows):
+        return fingerprint(spark.createDataFrame(list(rows), "a string, b string"))
+
+    left, right = ("x", None), (None, "x")
+    assert of(left, left, right) == of(right, left, left) != of(left, right, right)
+
+
 def test_rows_are_repeated_exactly_even_beyond_one_chunk(spark):
     counts = [("none", 0), ("one", 1), ("many", 250_001)]
     repeated = repeat_rows(spark.createDataFrame(counts, "name string, copies long"), "copies")

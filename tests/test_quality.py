@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.rows import Q1, Q2, charge, file_lines, icd_crawl, in_second_layout, patient
-from wardlake.plans import gold, marts
+from wardlake.plans import gold, lakehouse, marts
 from wardlake.quality import deliveries
 from wardlake.sources.schemas import INCREMENTAL_EXTRACTS
 
@@ -19,13 +19,14 @@ def extracts(inputs):
     return inputs
 
 
-def test_strict_mode_accepts_copies_but_refuses_rows_that_disagree(spark, extracts):
+def test_strict_mode_accepts_copies_but_refuses_rows_that_disagree(spark, extracts, lake):
     extracts.add("emr_transactions", [charge("T1"), charge("T1"), charge("T1", Q2, amount="1")])
     copies = deliveries.merge_source_conflicts(spark, extracts.path, strict=True)
     assert_same_rows(copies, [("transactions", "hosa", Q1, "T1", 2, 1, "")])
     extracts.add("emr_transactions", [charge("T1", Q2, payorid=None)])
     with pytest.raises(deliveries.ConflictingLoadError, match="T1 disagree in amount,payorid"):
-        deliveries.merge_source_conflicts(spark, extracts.path, strict=True)
+        lakehouse.lakehouse_full_run(spark, extracts.path, lake, strict=True)
+    assert lake.tables() == []
 
 
 def test_failing_rows_are_kept_with_their_raw_values_and_reasons(spark, extracts, lake):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import LOADS, Q2, charge, encounter, patient
 from wardlake.analytics.receivables import receivables_aging
+from wardlake.functions.logic import mapped
 from wardlake.functions.parsing import moment
 from wardlake.models.readmissions import admission_features
 from wardlake.operators.history import trace_changes
@@ -86,6 +87,10 @@ def test_a_join_with_no_rows_is_not_run(spark, skewed):
     assert "Join" not in plan_of(skewed.join(no_rows(spark, "key long"), "key", "left_anti"))
 
 
+def test_a_constant_mapping_is_parsed_once_and_not_for_every_row(skewed):
+    assert "json" not in plan_of(skewed.select(mapped(F.col("key"), {"0": "hot"}).alias("name"))).lower()
+
+
 def test_all_loads_reach_the_fact_table_in_one_shuffle(spark, inputs):
     inputs.add("emr_transactions", [charge("T1", load) for load in LOADS])
     assert plan_of(read_gold(spark, inputs.path, "fact_transactions")).count("Exchange") == 1

@@ -11,7 +11,7 @@ from wardlake.sources.extracts import read_charges
 from wardlake.sources.inputs import read_input
 from wardlake.sources.registries import icd_documents, npi_listings
 from wardlake.storage.lake import Source
-from wardlake.storage.scratch import materialize, materialize_counting
+from wardlake.storage.scratch import materialize
 
 
 def icd_hierarchy_closure(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -36,10 +36,10 @@ def diagnosis_pairs(spark: SparkSession, source: Source, *, min_visits: int = 3)
     coded = charges.where(F.col("encounterid").isNotNull() & (F.col("code") != ""))
     # However many lines a visit has, its different diagnoses are bounded by the code set.
     diagnoses = F.sort_array(F.collect_set("code")).alias("items")
-    visits, visit_count = materialize_counting(coded.groupBy(*visit).agg(diagnoses))
+    visits = materialize(coded.groupBy(*visit).agg(diagnoses))
 
     pairs = frequent_pairs(visits, visit, min_visits).toDF("code_a", "code_b", "visits_both", "visits_a", "visits_b")
-    together = F.col("visits_both").cast("double") * visit_count
+    together = F.col("visits_both").cast("double") * visits.count()
     return pairs.withColumn("lift", together / (F.col("visits_a").cast("double") * F.col("visits_b")))
 
 

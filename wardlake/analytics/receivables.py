@@ -33,6 +33,25 @@ def receivables_aging(spark: SparkSession, source: Source, *, report_date: str =
     return bands.withColumns({"open_balance": balance.cast("double"), "balance_share": share(balance, owed)})
 
 
+def credit_balances(spark: SparkSession, source: Source, *, report_date: str = "2024-12-31") -> DataFrame:
+    """List the accounts, by patient and payor, that hold money paid beyond a charge.
+
+    Aging shows only what is owed to the hospital. An overpayment is first set off against what is open on the
+    same account, adjustments included; what is left is ``refundable``. ``days_held`` counts from the oldest one.
+    """
+    charges = read_charges(spark, source, "patientid", "payorid", *_BILLING).dropna(subset="amount")
+    excess = F.zeroifnull("paidamount") - F.col("amount")
+    is_overpaid = (excess > 0) & (F.col("paidamount") > 0)
+    overpaid = F.sum(F.when(is_overpaid, excess))
+    accounts = charges.groupBy("hospital", "patientid", "payorid").agg(
+        F.count_if(is_overpaid).alias("overpaid_charges"),
+        overpaid.cast("double").alias("overpaid"),
+        F.least(overpaid, F.greatest(F.sum(excess), F.lit(0))).cast("double").alias("refundable"),
+        F.datediff(day(report_date), F.min(F.when(is_overpaid, F.col("paiddate")))).alias("days_held"),
+    )
+    return accounts.where(F.col("overpaid_charges") > 0)
+
+
 def days_in_receivables(spark: SparkSession, source: Source) -> DataFrame:
     """Track each hospital's receivables day by day, and how many days of recent charges they amount to."""
     bookings = _billed_charges(spark, source).select(

@@ -1,5 +1,6 @@
 """Conditions over many columns, and small constant mappings."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -15,5 +16,5 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def mapped(key: Column, values: Mapping[str, object]) -> Column:
     """The text of the value that a small mapping holds for ``key``; null if it holds none."""
-    entries = [F.lit(str(item)) for entry in values.items() if entry[1] is not None for item in entry]
-    return F.try_element_at(F.create_map(*entries).cast("map<string,string>"), key.cast("string"))
+    entries = json.dumps({str(name): str(value) for name, value in values.items() if value is not None})
+    return F.try_element_at(F.from_json(F.lit(entries), "map<string,string>"), key.cast("string"))

@@ -80,6 +80,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
         revenue.procedure_price_comparison,
         revenue.revenue_by_icd_hierarchy,
         receivables.receivables_aging,
+        receivables.credit_balances,
         receivables.days_in_receivables,
         receivables.payor_performance,
         receivables.collection_curve,
@@ -90,6 +91,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
         billing.billing_audit_sample,
         claims.claims_ledger_reconciliation,
         claims.claim_denial_rates,
+        claims.claim_status_durations,
         claims.claim_resubmission_chains,
     ),
     "Patients, care and codes": (

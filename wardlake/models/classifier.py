@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.operators.shaping import constant_rows
 from wardlake.storage.lake import Lake
 from wardlake.storage.scratch import materialize
 
@@ -53,8 +54,7 @@ class Classifier:
         table = lake.table(f"models.{self.name}")
         folder = f"fits/{uuid4().hex[:12]}"
         model.save(f"{table.path}/{folder}")
-        summary = lake.spark.range(1, numPartitions=1).select(F.lit(example_count).cast("long").alias("examples"))
-        table.replace(summary, fit=folder)
+        table.replace(constant_rows(lake.spark, [{"examples": example_count}], "examples bigint"), fit=folder)
 
     def score(self, lake: Lake, rows: DataFrame, name: str) -> DataFrame:
         """Add the stored model's probability of a true label."""

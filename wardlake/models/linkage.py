@@ -1,10 +1,14 @@
 """Learning, without labels, how likely two patient records are one person.
 
-This is the model of Fellegi and Sunter (1969): pairs are a mixture of matches and non-matches, and within
-each class the fields agree independently. It is fitted by expectation maximisation. Spark finds and compares
-the pairs; the fit needs only how often each pattern of agreements occurs, and there are at most 4^6 of those.
+This is the model of Fellegi and Sunter (1969) with Winkler's third class: a pair of records is a match, two
+members of one household, or strangers, and within each class the fields agree independently. It is fitted by
+expectation maximisation. Spark finds, compares and scores the pairs; the fit needs only how often each
+pattern of agreements occurs, and there are at most 4^6 of those.
 """
 
+from math import comb, prod
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from wardlake.functions.logic import mapped
 from wardlake.functions.people import folded, full_name, known_birth_date, known_phone, known_ssn
 from wardlake.operators.graph import star_links
 from wardlake.operators.joins import lookup
+from wardlake.operators.shaping import constant_rows
 from wardlake.operators.similarity import similar_texts
 from wardlake.sources.extracts import read_last_delivered
 from wardlake.storage.lake import Lake, Source
@@ -22,7 +27,8 @@ from wardlake.storage.scratch import materialize
 MODEL_TABLE = "models.patient_match"
 # The compared fields, each with the most edits at which two values are still 'close'.
 FIELDS = {"firstname": 2, "lastname": 2, "dob": 1, "ssn": 1, "phonenumber": 1, "address": 3}
-LEVELS = ("same", "close", "different", "missing")
+# How two values can agree. If either is unknown they are 'missing', which is no evidence.
+LEVELS = ("same", "close", "different")
 # Records that are equal in all fields of one of these blocks are compared.
 BLOCKS = (
     ("ssn",),
@@ -32,34 +38,45 @@ BLOCKS = (
     ("dob", "lastname"),
     ("firstname", "lastname"),
 )
+CLASSES = ("match", "household", "strangers")
+# What the members of a household may share. In all other fields they agree no more often than strangers.
+HOUSEHOLD_FIELDS = ("lastname", "phonenumber", "address")
 
+_MODEL_COLUMNS = "pair_class string, pairs double, rates map<string, map<string, double>>"
 _NAME_EDITS = 2
 _FIT_ITERATIONS = 200
 
 
+class Patterns(NamedTuple):
+    """How many ``pairs`` show each pattern. ``shown[pattern, field, level]`` is 1 for each field's level."""
+
+    shown: np.ndarray
+    pairs: np.ndarray
+
+    def rates(self, membership: np.ndarray | float = 1.0) -> np.ndarray:
+        """How often each field has each level in a class, given the class's share of each pattern."""
+        seen = np.einsum("p,pfl->fl", self.pairs * membership, self.shown) + 0.5
+        return seen / seen.sum(axis=1, keepdims=True)
+
+    def agrees(self, field: str) -> np.ndarray:
+        """For each pattern, whether the field is the same or close."""
+        return self.shown[:, list(FIELDS).index(field), : LEVELS.index("different")].any(axis=1)
+
+
 def patient_match_model(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Score pairs of patient records, within and across hospitals, for being the same person.
 
-    Each pair comes with how every field agrees, the evidence in bits (``match_weight``) and the resulting
-    ``match_probability``. The learned weights are stored in ``models.patient_match``.
+    Each pair comes with how every field agrees and its ``match_probability``. Several records of one person are
+    connected by such pairs, not listed in every combination. The model is stored in ``models.patient_match``.
     """
     records = materialize(_comparable_records(spark, source))
-    pairs = candidate_pairs(records)
-    for side in "ab":
-        sided = records.toDF(*[f"{name}_{side}" for name in records.columns])
-        pairs = lookup(pairs, sided, [f"patient_key_{side}"])
-    compared = materialize(pairs.select("patient_key_a", "patient_key_b", *map(_agreement, FIELDS)))
-
-    patterns = compared.groupBy(*FIELDS).count().collect()
-    levels = np.array([[LEVELS.index(row[name]) for name in FIELDS] for row in patterns], dtype=int)
-    prior_bits, bits = fit_weights(levels.reshape(-1, len(FIELDS)), np.array([row["count"] for row in patterns]))
-    weights = {name: dict(zip(LEVELS, row.tolist())) for name, row in zip(FIELDS, bits)}
-    _store_weights(lake or Lake.scratch(spark), weights, prior_bits)
+    record_count = records.count()
+    candidates = materialize(compare(candidate_pairs(records), records))
+    arbitrary = compare(_arbitrary_pairs(records, record_count), records)
 
-    evidence = sum(mapped(F.col(name), weights[name]).cast("double") for name in FIELDS)
-    odds_against = F.pow(F.lit(2.0), -(F.col("match_weight") + prior_bits))
-    scored = compared.withColumn("match_weight", evidence).withColumn("match_probability", 1 / (1 + odds_against))
-    return scored.withColumnsRenamed({name: f"{name}_agreement" for name in FIELDS})
+    classes = fit_classes(_patterns(candidates), _patterns(arbitrary), all_pairs=comb(record_count, 2))
+    model = (lake or Lake.scratch(spark)).table(MODEL_TABLE).replace(constant_rows(spark, classes, _MODEL_COLUMNS))
+    return score_pairs(candidates, model).withColumnsRenamed({name: f"{name}_agreement" for name in FIELDS})
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
@@ -79,28 +96,59 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     return star_links(members).union(respelled).select("low", "high").distinct().toDF("patient_key_a", "patient_key_b")
 
 
-def fit_weights(levels: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
-    """The prior log odds of a match and each field's evidence per level, both in bits.
+def compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """For each pair of patient keys, how every field agrees."""
+    for side in "ab":
+        sided = records.toDF(*[f"{name}_{side}" for name in records.columns])
+        pairs = lookup(pairs, sided, [f"patient_key_{side}"])
+    return pairs.select("patient_key_a", "patient_key_b", *map(_agreement, FIELDS))
 
-    ``levels`` has one row per pattern with a position in ``LEVELS`` for each field; ``counts`` says how many
-    pairs show it. A missing value is no evidence. Candidates agree in something by construction, so as many
-    pairs that agree in nothing are added: they anchor the class of non-matches.
-    """
-    strangers = np.full((1, levels.shape[1]), LEVELS.index("different"))
-    shown = np.eye(len(LEVELS))[np.vstack([levels, strangers])][:, :, :-1]
-    counts = np.append(counts, counts.sum())
 
-    def level_rates(pairs: np.ndarray) -> np.ndarray:
-        seen = np.einsum("p,pfl->fl", pairs, shown) + 0.5
-        return seen / seen.sum(axis=1, keepdims=True)
+def fit_classes(candidates: Patterns, arbitrary: Patterns, all_pairs: int) -> list[dict]:
+    """For each of ``CLASSES``, its number of pairs and how often each field has each level in it.
 
-    is_match = (shown[:, :, :2].sum(axis=(1, 2)) > levels.shape[1] / 2).astype(float)
+    Candidates agree in something by construction, so they cannot show how often strangers agree by chance.
+    That is taken from the arbitrary pairs, and only the other two classes are fitted.
+    """
+    same_person = candidates.agrees("firstname") & candidates.agrees("lastname") & candidates.agrees("dob")
+    same_home = ~same_person & (candidates.agrees("phonenumber") | candidates.agrees("address"))
+    memberships = np.array([same_person, same_home], dtype=float)
+    by_chance, is_shared = arbitrary.rates(), np.isin(list(FIELDS), HOUSEHOLD_FIELDS)[:, None]
     for _ in range(_FIT_ITERATIONS):
-        matches, others = counts * is_match, counts * (1 - is_match)
-        prior_bits = np.log2((matches.sum() + 0.5) / (others.sum() + 0.5))
-        bits = np.log2(level_rates(matches) / level_rates(others))
-        is_match = 1 / (1 + np.exp2(-prior_bits - np.einsum("pfl,fl->p", shown, bits)))
-    return float(prior_bits), np.pad(bits, ((0, 0), (0, 1)))
+        sizes = np.append(memberships @ candidates.pairs, float(all_pairs)) + 0.5
+        of_matches, of_households = map(candidates.rates, memberships)
+        rates = np.array([of_matches, np.where(is_shared, of_households, by_chance), by_chance])
+        expected = sizes[:, None] * np.exp(np.einsum("pfl,cfl->cp", candidates.shown, np.log(rates)))
+        memberships = (expected / expected.sum(axis=0))[:-1]
+
+    def named(by_field: list[list[float]]) -> dict:
+        return {field: dict(zip(LEVELS, by_level)) for field, by_level in zip(FIELDS, by_field)}
+
+    fitted = zip(CLASSES, sizes.tolist(), rates.tolist())
+    return [{"pair_class": name, "pairs": size, "rates": named(by_field)} for name, size, by_field in fitted]
+
+
+def score_pairs(compared: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``match_probability``. The model has one row per class."""
+    expected = {}
+    for name, pairs, rates in model.collect():
+        factors = [F.coalesce(mapped(F.col(field), rates[field]).cast("double"), F.lit(1.0)) for field in FIELDS]
+        expected[name] = prod(factors, start=F.lit(pairs))
+    return compared.withColumn("match_probability", expected["match"] / sum(expected.values()))
+
+
+def _arbitrary_pairs(records: DataFrame, record_count: int) -> DataFrame:
+    """Pairs that only a hash of their keys has brought together."""
+    bucket = F.pmod(F.xxhash64("patient_key"), F.lit(record_count // 2 + 1))
+    ends = records.groupBy(bucket).agg(F.min("patient_key"), F.max("patient_key"))
+    return ends.toDF("bucket", "patient_key_a", "patient_key_b").where("patient_key_a != patient_key_b")
+
+
+def _patterns(compared: DataFrame) -> Patterns:
+    counted = compared.groupBy(*FIELDS).count().collect()
+    shown = [[[row[field] == level for level in LEVELS] for field in FIELDS] for row in counted]
+    pairs = np.array([row["count"] for row in counted], dtype=float)
+    return Patterns(np.array(shown, dtype=float).reshape(-1, len(FIELDS), len(LEVELS)), pairs)
 
 
 def _comparable_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,9 +175,3 @@ def _agreement(name: str) -> Column:
     is_missing = F.isnull(f"{name}_a") | F.isnull(f"{name}_b")
     level = F.when(is_missing, "missing").when(F.col(f"{name}_a") == F.col(f"{name}_b"), "same")
     return level.when(edits > 0, "close").otherwise("different").alias(name)
-
-
-def _store_weights(lake: Lake, weights: dict[str, dict[str, float]], prior_bits: float) -> None:
-    rows = [F.struct(*map(F.lit, (name, level, bits))) for name in weights for level, bits in weights[name].items()]
-    table = lake.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)).alias("field", "agreement", "bits"))
-    lake.table(MODEL_TABLE).replace(table, prior_bits=prior_bits)

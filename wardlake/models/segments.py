@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.money import exact_sum, total
 from wardlake.functions.parsing import day
+from wardlake.operators.shaping import constant_rows
 from wardlake.sources.extracts import read_charges
 from wardlake.storage.lake import Lake, Source
-from wardlake.storage.scratch import materialize_counting
+from wardlake.storage.scratch import materialize
 
 MODEL_TABLE = "models.patient_segments"
 MEASURES = ("visits", "charged", "balance", "days_since")
 
+_MODEL_COLUMNS = "segment int, centre array<double>, means array<double>, spreads array<double>"
+
 
 def patient_segments(
     spark: SparkSession,
@@ -30,7 +33,7 @@ def patient_segments(
     places new patients by them.
     """
     charges = read_charges(spark, source, "encounterid", "patientid", "servicedate", "amount", "paidamount")
-    patients, patient_count = materialize_counting(
+    patients = materialize(
         charges.dropna(subset=["patientid", "servicedate"])
         .groupBy("hospital", "patientid")
         .agg(
@@ -40,7 +43,7 @@ def patient_segments(
             F.datediff(day(report_date), F.max("servicedate")).alias("days_since"),
         )
     )
-    if not patient_count:
+    if patients.isEmpty():
         return patients.withColumn("segment", F.lit(0))
     model = (lake or Lake.scratch(spark)).table(MODEL_TABLE).replace(fit_segments(patients, segments, seed))
     return assign_segments(patients, model)
@@ -54,12 +57,13 @@ def fit_segments(patients: DataFrame, segments: int, seed: int) -> DataFrame:
     ).first()
     spreads = [spread or 1.0 for spread in spreads]
     points = patients.select(array_to_vector(F.array(*_point(means, spreads))).alias("features"))
-    fitted = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The default solver fails when there are fewer different points than segments.
+    fitted = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
 
     centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[1])
-    rows = patients.sparkSession.range(1, numPartitions=1)
-    numbered = F.posexplode(F.lit(centres)).alias("segment", "centre")
-    return rows.select(numbered, F.lit(means).alias("means"), F.lit(spreads).alias("spreads"))
+    scaling = {"means": means, "spreads": spreads}
+    rows = [{"segment": number, "centre": centre} | scaling for number, centre in enumerate(centres)]
+    return constant_rows(patients.sparkSession, rows, _MODEL_COLUMNS)
 
 
 def assign_segments(patients: DataFrame, model: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
-from wardlake.storage.scratch import materialize, materialize_counting
+from wardlake.storage.scratch import materialize
 
 _ITERATIONS_PER_PASS = 7
 
@@ -27,16 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     which takes few passes even for long chains (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014).
     """
-    links, rewired = materialize_counting(links.select("high", "low").distinct())
-    while rewired:
+    links = materialize(links.select("high", "low").distinct().withColumn("rewired", F.lit(True)))
+    while not links.where("rewired").isEmpty():
         shortened = lookup(links, _smallest_neighbour(links, "low"), ["low"]).selectExpr(
             "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS rewired"
         )
         merged = lookup(shortened, _smallest_neighbour(shortened, "high"), ["high"]).selectExpr(
             "if(low = smallest, high, low) AS high", "smallest AS low", "rewired OR low != smallest AS rewired"
         )
-        distinct = merged.groupBy("high", "low").agg(F.bool_or("rewired").alias("rewired"))
-        links, rewired = materialize_counting(distinct, F.col("rewired"))
+        links = materialize(merged.groupBy("high", "low").agg(F.bool_or("rewired").alias("rewired")))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
 from wardlake.operators.shaping import union_all
-from wardlake.storage.scratch import materialize_counting
+from wardlake.storage.scratch import materialize
 
 _STEPS_PER_PASS = 6
 _JUMPS_PER_PASS = 3
@@ -35,9 +35,10 @@ def path_ends(roots: DataFrame, branches: DataFrame, scope: Sequence[str] = ())
         for _ in range(_STEPS_PER_PASS):
             forks = lookup(paths, branches, ["node", *scope]).withColumn("child", F.explode_outer(unvisited))
             paths = forks.selectExpr(*scope, *step)
-        paths, moving = materialize_counting(paths, F.col("moved"))
+        paths = materialize(paths)
         ended.append(paths.where(~F.col("moved")))
         paths = paths.where("moved")
+        moving = not paths.isEmpty()
     return union_all(ended).select(*scope, "node", F.get("path", 1).alias("parent"))
 
 
@@ -50,16 +51,14 @@ def closure(nodes: DataFrame, links: DataFrame) -> DataFrame:
     itself = nodes.select(F.col("node").alias("ancestor"), F.col("node").alias("descendant"))
     direct = links.where(F.col("parent") != F.col("child")).select("parent", "child").distinct()
     known = itself.withColumn("distance", F.lit(0)).union(direct.withColumn("distance", F.lit(1)))
-    covered = 1
-    pairs, longest = materialize_counting(known, F.col("distance") == covered)
-    while longest:
-        heads = pairs.where(F.col("distance") == covered).select("ancestor", F.col("descendant").alias("via"))
+    pairs, covered = materialize(known), 1
+    while not (longest := pairs.where(F.col("distance") == covered)).isEmpty():
+        heads = longest.select("ancestor", F.col("descendant").alias("via"))
         tails = pairs.where(F.col("distance") > 0).withColumnRenamed("ancestor", "via")
         longer = lookup(heads, tails, ["via"], "inner").withColumn("distance", F.col("distance") + covered)
         known = pairs.unionByName(longer.drop("via"))
-        shortest = known.groupBy("ancestor", "descendant").agg(F.min("distance").alias("distance"))
+        pairs = materialize(known.groupBy("ancestor", "descendant").agg(F.min("distance").alias("distance")))
         covered *= 2
-        pairs, longest = materialize_counting(shortest, F.col("distance") == covered)
     return pairs
 
 
@@ -76,13 +75,11 @@ def chain_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         "links + coalesce(next_links, 0) AS links",
         "coalesce(next_settled, true) AS settled",
     )
-    state, unsettled = materialize_counting(start)
-    unsettled_before = None
-    while unsettled not in (0, unsettled_before):
+    state, unsettled_before = materialize(start), None
+    while (unsettled := state.where(~F.col("settled")).count()) not in (0, unsettled_before):
         onward = state.toDF(*scope, "root", "next_root", "next_links", "next_settled")
         for _ in range(_JUMPS_PER_PASS):
             state = lookup(state, onward, ["root", *scope]).selectExpr(*scope, "node", *jump)
-        unsettled_before = unsettled
-        state, unsettled = materialize_counting(state, ~F.col("settled"))
+        state, unsettled_before = materialize(state), unsettled
     outcome = [F.when(F.col("settled"), F.col(name)).alias(name) for name in ("root", "links")]
     return state.select(*scope, "node", *outcome)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.parsing import moment
 from wardlake.operators.joins import lookup
 from wardlake.operators.shaping import union_all
-from wardlake.storage.scratch import materialize, materialize_counting
+from wardlake.storage.scratch import materialize
 
 # Keys with more deliveries than this are never gathered in one place. Both ways give the same result.
 CROWDED_KEY_ROWS = 128
@@ -36,8 +36,8 @@ def trace_changes(deliveries: DataFrame, key: str, crowded_rows: int = CROWDED_K
     traced = [unkeyed.withColumns({"is_version": F.lit(True), "closed_at": moment(None)})]
 
     # Hashes are cheaper to count than keys, and a collision merely sends a small key the long way.
-    crowded, found = materialize_counting(keyed.groupBy("_hash").count().where(F.col("count") > crowded_rows))
-    if found:
+    crowded = materialize(keyed.groupBy("_hash").count().where(F.col("count") > crowded_rows))
+    if not crowded.isEmpty():
         traced.append(_trace_crowded(materialize(lookup(keyed, crowded, ["_hash"], "left_semi")), key, values))
         keyed = lookup(keyed, crowded, ["_hash"], "left_anti")
     traced.append(_trace_gathered(keyed, key, values))
@@ -103,6 +103,10 @@ class History:
         first = current.withColumn("load_ts", F.col(self.inserted).cast("timestamp_ntz"))
         return self.build(first.select(*deliveries.columns).unionByName(deliveries))
 
+    def is_open(self) -> Column:
+        """Whether a later load may still close a version: it is current and has a key."""
+        return F.col(self.current) & F.col(self.key).isNotNull()
+
     def as_of(self, versions: DataFrame, at: Column) -> DataFrame:
         """The versions that were current at a moment."""
         still_open = F.col(self.current) | (F.col(self.modified) > at)

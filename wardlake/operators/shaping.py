@@ -1,11 +1,12 @@
 """Putting row sets together and taking them apart."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 _COPIES_PER_CHUNK = 100_000
 
@@ -16,6 +17,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").where(F.lit(False))
 
 
+def constant_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+    """A few rows, such as a model's parameters. Unlike ``createDataFrame``, this starts no Python workers."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Frames with other columns are refused."""
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -32,6 +39,13 @@ def net_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
     return signed.groupBy(*added.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
 
 
+def fingerprint(rows: DataFrame) -> tuple:
+    """A count and a checksum that are equal for the same rows in any order, from one scan without a shuffle."""
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its ``copies`` column says, which is dropped.
 

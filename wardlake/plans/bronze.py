@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.logic import mapped
 from wardlake.functions.parsing import moment
+from wardlake.functions.quoting import identifier
 from wardlake.operators.loads import in_loads, label_of, load_label, load_sizes
 from wardlake.operators.shaping import no_rows, union_all
 from wardlake.session import concurrently
@@ -88,7 +89,7 @@ def claims_schema_evolution(spark: SparkSession, input_dir: str, lake: Lake | No
         stored = table.replace(drop.records, widen=True)
         first_loads = dict.fromkeys(drop.files_with_column, load) | first_loads
 
-        counts = [item for name in first_loads for item in (F.lit(name), F.count(_identifier(name)))]
+        counts = [item for name in first_loads for item in (F.lit(name), F.count(identifier(name)))]
         profile = stored.agg(F.count("*").alias("row_count"), F.create_map(*counts).alias("filled"))
         name = F.col("column_name")
         report = profile.select("row_count", F.explode("filled").alias("column_name", "filled_values"))
@@ -139,7 +140,3 @@ def bronze_npi_extract(spark: SparkSession, input_dir: str, lake: Lake | None =
 
 def _set_name() -> Column:
     return F.concat_ws("-", "hospital", load_label())
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -11,6 +11,7 @@ from wardlake.operators.joins import lookup
 from wardlake.plans import silver, star
 from wardlake.plans.loading import DEFAULT_RUN_TIME, applied_loads, upstream
 from wardlake.storage.lake import Lake, Source
+from wardlake.storage.scratch import materialize
 
 
 def gold_dim_patient(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
@@ -82,12 +83,10 @@ def gold_dim_patient_masked(
     of its own, so that access to it can be granted without access to gold.
     """
     patients = star.read_gold(spark, source, "dim_patient")
-    coarse = patients.select(
-        F.sha2(F.concat(F.lit(f"{salt}|"), "patient_key"), 256).alias("patient_token"),
-        "datasource",
-        gender_code("gender").alias("gender_code"),
-        (F.floor(F.year("dob") / 10) * 10).cast("int").alias("birth_decade"),
-    ).distinct()
+    token = F.sha2(F.concat(F.lit(f"{salt}|"), "patient_key"), 256).alias("patient_token")
+    gender = gender_code("gender").alias("gender_code")
+    decade = (F.floor(F.year("dob") / 10) * 10).cast("int").alias("birth_decade")
+    coarse = materialize(patients.select(token, "datasource", gender, decade).distinct())
 
     traits = ["gender_code", "birth_decade"]
     sizes = coarse.groupBy("datasource", *traits).count()

@@ -12,6 +12,7 @@ from wardlake.operators.loads import label_of, load_name
 from wardlake.operators.shaping import union_all
 from wardlake.plans import audit, bronze, gold, silver
 from wardlake.plans.loading import DEFAULT_RUN_TIME
+from wardlake.quality.deliveries import merge_source_conflicts
 from wardlake.session import concurrently
 from wardlake.sources.schemas import EXTRACTS
 from wardlake.storage.files import Folder
@@ -32,15 +33,25 @@ class Step(NamedTuple):
 
 
 def lakehouse_full_run(
-    spark: SparkSession, input_dir: str, lake: Lake | None = None, *, run_time: str = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    lake: Lake | None = None,
+    *,
+    run_time: str = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Run all bronze, then all silver, then all gold jobs, and count the rows of the stored tables.
 
     ``run_time`` names the run: starting it again skips the jobs it has finished, and a new run time takes in
     the loads that have arrived since. A failure stops only the jobs that depend on the failed one; all
     failures are raised together at the end.
+
+    With ``strict``, nothing is written if a load delivers one id in rows that disagree.
     """
+    if strict:
+        merge_source_conflicts(spark, input_dir, strict=True)
     lake = lake or Lake.scratch(spark)
+    lake.register_tables()
     progress = Folder(spark, f"{lake.root}/{RUNS}/{label_of(load_name(run_time))}")
     finished = set(progress.names())
     failures: list[Exception] = []

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.history import History
@@ -14,7 +14,8 @@ from wardlake.storage.lake import Lake, Source, Staged, Table
 logger = logging.getLogger(__name__)
 
 DEFAULT_RUN_TIME = "2025-01-01 00:00:00"
-CURRENT_PART = "current"
+# The part of a history that holds the versions that a later load may still close.
+OPEN_PART = "open"
 
 
 def upstream(job: Callable, table: str, spark: SparkSession, source: Source, lake: Lake, **options) -> DataFrame:
@@ -66,17 +67,17 @@ def stage_merge(table: Table, history: History, deliveries: DataFrame, loads: di
     """Write the current and the newly closed versions after ``loads``, without showing them yet."""
     incoming = deliveries.where(in_loads(loads))
     if not table.exists:
-        return stage_versions(table, history.build(incoming), history.current)
+        return stage_versions(table, history.build(incoming), history.is_open())
 
-    touched, untouched = split_by_arrivals(table.read([CURRENT_PART]), incoming, [history.key], sum(loads.values()))
-    return stage_versions(table, history.merge(touched, incoming).unionByName(untouched), history.current)
+    touched, untouched = split_by_arrivals(table.read([OPEN_PART]), incoming, [history.key], sum(loads.values()))
+    return stage_versions(table, history.merge(touched, incoming).unionByName(untouched), history.is_open())
 
 
-def stage_versions(table: Table, versions: DataFrame, current_flag: str) -> Staged:
-    """Closed versions never change again, so they get a part of their own that later merges do not read."""
-    return table.stage(versions, F.when(F.col(current_flag), CURRENT_PART).otherwise(f"closed-{table.version}"))
+def stage_versions(table: Table, versions: DataFrame, is_open: Column) -> Staged:
+    """Versions that no load can change any more get a part of their own, which later merges do not read."""
+    return table.stage(versions, F.when(is_open, OPEN_PART).otherwise(f"settled-{table.version}"))
 
 
 def publish_merge(table: Table, staged: Staged, loads: dict[str, int]) -> DataFrame:
     """Show the closed rows, the new current rows and the record of the applied loads in one step."""
-    return table.publish(staged, drop=[CURRENT_PART], loads=applied_loads(table) | loads)
+    return table.publish(staged, drop=[OPEN_PART], loads=applied_loads(table) | loads)

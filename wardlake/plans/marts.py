@@ -11,6 +11,7 @@ from wardlake.plans import star
 from wardlake.plans.loading import DEFAULT_RUN_TIME
 from wardlake.sources.claims import read_claims
 from wardlake.storage.lake import Lake, Source
+from wardlake.storage.scratch import materialize
 
 _CODE_COLUMNS = ("procedurecode", "icdcode")
 
@@ -83,7 +84,7 @@ def gold_code_crosswalk(spark: SparkSession, source: Source, lake: Lake | None =
         .agg(F.count("*").alias("charge_lines"), total(as_money("amount")).alias("charged"))
         .withColumn("spelling", _plain_spelling("billed_code"))
     )
-    codes = union_all(star.dimension_keys(gold, column) for column in _CODE_COLUMNS).distinct()
+    codes = materialize(union_all(star.dimension_keys(gold, column) for column in _CODE_COLUMNS).distinct())
     exact = codes.toDF("fk_column", "billed_code").withColumn("is_exact", F.lit(True))
     spellings = codes.groupBy("fk_column", _plain_spelling("fk_value").alias("spelling")).agg(
         F.count("*").alias("candidates"), F.min("fk_value").alias("candidate")

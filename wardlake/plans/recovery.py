@@ -38,7 +38,7 @@ def withdraw_load(table: Table, history: History, deliveries: DataFrame, load: s
     retraced = history.build(lookup(deliveries.where(in_loads(remaining)), affected, [history.key], "left_semi"))
     others = table.read().where(F.col(history.inserted) != moment(load).cast(history.stamp_type))
     repaired = retraced.unionByName(lookup(others, affected, [history.key], "left_anti"))
-    staged = stage_versions(table, repaired, history.current)
+    staged = stage_versions(table, repaired, history.is_open())
     return table.publish(staged, drop=table.parts, loads=remaining, withdrawn=[*withdrawn_loads(table), load])
 
 

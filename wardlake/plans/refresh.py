@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import moment
 from wardlake.operators.joins import lookup
-from wardlake.operators.shaping import net_changes, repeat_rows, union_all
+from wardlake.operators.shaping import fingerprint, net_changes, repeat_rows, union_all
 from wardlake.plans import star
 from wardlake.plans.conform import TRANSACTION_HISTORY
 from wardlake.plans.loading import DEFAULT_RUN_TIME, applied_loads
@@ -20,7 +20,7 @@ def gold_fact_incremental_refresh(
 
     Each change has ``copies``: positive to add that many, negative to remove them. The changes are kept in
     ``gold.fact_transactions_changes`` until the next refresh. A lake without a fact table first gets the
-    one from before the newest load. The result is published only if it equals a full refresh.
+    one from before the newest load. The result is published only if its checksum is that of a full refresh.
     """
     lake = lake or Lake.scratch(spark)
     versions = silver_transactions(spark, source, lake)
@@ -35,7 +35,7 @@ def gold_fact_incremental_refresh(
 
     staged_changes = feed.stage(fact_changes(versions, fact.notes["up_to"]), "all")
     staged_fact = fact.stage(apply_changes(fact.read(), feed.preview(staged_changes), run_time), "all")
-    if not net_changes(fact.preview(staged_fact).drop("refreshed_at"), star.fact_transactions(versions)).isEmpty():
+    if fingerprint(fact.preview(staged_fact).drop("refreshed_at")) != fingerprint(star.fact_transactions(versions)):
         raise RuntimeError(f"{fact.name} does not follow from silver any more; refresh it in full")
     changes = feed.publish(staged_changes, up_to=newest)
     fact.publish(staged_fact, up_to=newest)

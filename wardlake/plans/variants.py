@@ -12,7 +12,7 @@ from wardlake.operators.loads import in_loads, load_label
 from wardlake.operators.upserts import validity_periods
 from wardlake.plans import conform
 from wardlake.plans.loading import (
-    CURRENT_PART,
+    OPEN_PART,
     applied_loads,
     merge_into_history,
     pending_loads,
@@ -61,10 +61,10 @@ def icd_codes_versioned(spark: SparkSession, source: Source, lake: Lake | None =
         .withColumn("listed_on", F.col("valid_from"))
     )
     if table.exists:
-        open_periods = table.read([CURRENT_PART]).withColumn("listed_on", day(crawl_dates[0]))
+        open_periods = table.read([OPEN_PART]).withColumn("listed_on", day(crawl_dates[0]))
         sightings = sightings.unionByName(open_periods.select(*sightings.columns))
     periods = validity_periods(sightings, crawl_dates, key="icd_code", value="code_description")
-    return publish_merge(table, stage_versions(table, periods, "is_current"), pending)
+    return publish_merge(table, stage_versions(table, periods, F.col("is_current")), pending)
 
 
 def transactions_upsert_newest(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:

@@ -13,6 +13,13 @@ _DATES = ("Service_Date", "Claim_Date")
 _AMOUNTS = ("Claim_Amount", "Paid_Amount")
 
 
+def read_claim_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Every dropped status record as text, with its ``file_path`` and ``datasource``."""
+    if isinstance(source, Lake):
+        return source.read("bronze.claims")
+    return read_claim_drop(read_input(spark, source, "claim_lines")).records
+
+
 def read_claims(spark: SparkSession, source: Source) -> DataFrame:
     """One row per ``datasource`` and ``claim_id``; each attribute is its greatest well-formed value.
 
@@ -20,15 +27,12 @@ def read_claims(spark: SparkSession, source: Source) -> DataFrame:
     ``decided_on`` is the first day on which a record said so. Records that lack a claim id, or whose file
     names no hospital, belong to no claim.
     """
-    if isinstance(source, Lake):
-        records = source.read("bronze.claims")
-    else:
-        records = read_claim_drop(read_input(spark, source, "claim_lines")).records
 
     def first_day(says: Column) -> Column:
         return F.min(F.when(says, parse_date("Status_Date")))
 
     denied, paid = (F.lower("Claim_Status") == status for status in ("denied", "paid"))
+    records = read_claim_records(spark, source)
     claims = records.groupBy(F.col("Claim_ID").alias("claim_id"), "datasource").agg(
         *[F.max(name).alias(name.lower()) for name in _TEXTS],
         *[F.max(parse_date(name)).alias(name.lower()) for name in _DATES],

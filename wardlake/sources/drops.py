@@ -77,7 +77,9 @@ def read_drop(lines: DataFrame, expected: Sequence[str] = (), lower_case: bool =
     positions = F.transform(F.lit(columns).cast("array<string>"), lambda name: F.array_position("names", name))
     layouts = headers.select("file_path", positions.cast("array<int>").alias("positions"))
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    placed = lookup(records, layouts, ["file_path"], "inner").withColumn("fields", split_fields(F.col("line_text")))
+    # A generator, unlike a projection, keeps later filters from splitting the line again for every condition.
+    fields = F.explode(F.array(split_fields(F.col("line_text"))))
+    placed = lookup(records, layouts, ["file_path"], "inner").withColumn("fields", fields)
     values = [_unquoted(f"get(fields, positions[{index}] - 1)") for index in range(len(columns))]
     return Drop(placed.selectExpr(*values, "file_path").toDF(*columns, "file_path"), files_with_column)
 

@@ -29,7 +29,7 @@ def stream_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
 def is_landed(spark: SparkSession, input_dir: str, table: str) -> bool:
     """Whether a table lies there as delivered files instead of Parquet."""
-    return Folder(spark, f"{input_dir}/{table}").exists
+    return Folder(spark, f"{input_dir}/{table}").exists and not Folder(spark, f"{input_dir}/{table}.parquet").exists
 
 
 def verify_columns(spark: SparkSession, input_dir: str, table: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from wardlake.operators.shaping import no_rows
+from wardlake.storage import catalog
 from wardlake.storage.files import Folder
 from wardlake.storage.scratch import new_folder
 
@@ -55,6 +56,11 @@ class Lake:
         names = [f"{layer}.{name}" for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names()]
         return [table for table in map(self.table, names) if table.exists]
 
+    def register_tables(self) -> None:
+        """Show all tables in a catalog that does not know them yet, as in a new session without a metastore."""
+        for table in self.tables():
+            table.register()
+
 
 Source = str | Lake
 """What a job reads: the folder of raw input tables, or a lake that they were loaded into."""
@@ -142,9 +148,18 @@ class Table:
         state = {"version": version, "schema": schema.jsonValue(), "parts": parts, "notes": notes}
         self._versions.create(f"{version:010d}.json", json.dumps(state))
         self.version, self.schema, self.parts, self.notes = version, schema, parts, notes
-        self._register()
+        self.register()
         return self.read()
 
+    def register(self) -> None:
+        """Make Spark's catalog show the published version."""
+        layer, short_name = self.name.split(".")
+        namespace = self.lake.catalog_prefix + layer
+        folders = ",".join(self.parts.values()) or "empty"
+        pattern = f"{{{folders}}}" if len(self.parts) > 1 else folders
+        catalog.create_schema(self.lake.spark, namespace, layer, f"{self.lake.root}/{layer}")
+        catalog.register(self.lake.spark, namespace, short_name, self.schema, f"{self.path}/{pattern}")
+
     def unused_folders(self) -> list[str]:
         """The data folders that the published version does not name: replaced rows and abandoned writes.
 
@@ -158,29 +173,6 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.lake.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.lake.spark, schema)
 
-    def _register(self) -> None:
-        """Create the catalog's schema and table if absent, and point the table at the published folders."""
-        spark = self.lake.spark
-        layer, short_name = self.name.split(".")
-        namespace = f"`{self.lake.catalog_prefix}{layer}`"
-        table = f"{namespace}.`{short_name}`"
-        folders = ",".join(self.parts.values()) or "empty"
-        location = _quoted(f"{self.path}/{{{folders}}}" if len(self.parts) > 1 else f"{self.path}/{folders}")
-
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(f'{self.lake.root}/{layer}')}")
-        if spark.catalog.tableExists(table):
-            self._repoint(table, location)
-        else:
-            spark.sql(f"CREATE TABLE {table} ({self.schema.toDDL()}) USING parquet LOCATION {location}")
-
-    def _repoint(self, table: str, location: str) -> None:
-        spark = self.lake.spark
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        registered = {name.lower() for name in spark.table(table).columns}
-        added = StructType([field for field in self.schema if field.name.lower() not in registered])
-        if added.fields:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
-
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     fields = {field.name.lower(): field for field in stored}
@@ -189,7 +181,3 @@ def _widened(stored: StructType, incoming: StructType) -> StructType:
         if known != field:
             raise ValueError(f"column {field.simpleString()} clashes with the stored {known.simpleString()}")
     return StructType(list(fields.values()))
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
