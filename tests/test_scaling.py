@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import LOADS, Q2, charge, encounter, patient
+from tests.rows import LOADS, Q2, charge, encounter, file_lines, patient
 from wardlake.analytics.receivables import receivables_aging
 from wardlake.functions.logic import mapped
 from wardlake.functions.parsing import moment
@@ -19,6 +19,7 @@ from wardlake.operators.running import running_total
 from wardlake.operators.shaping import no_rows
 from wardlake.plans.star import read_gold
 from wardlake.quality.histories import report_encounter_patient_counts
+from wardlake.sources.claims import read_claims
 from wardlake.sources.extracts import read_entity
 from wardlake.storage.scratch import materialize
 
@@ -63,6 +64,12 @@ def test_a_hot_key_is_split_even_when_it_is_looked_up_in_its_own_totals(skewed):
     assert largest_task_share(lookup(skewed, skewed.groupBy("key").count(), ["key"])) < 0.2
 
 
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "2500", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    assert largest_task_share(lookup(skewed, skewed.groupBy("key").count(), ["key"])) < 0.2
+
+
 def test_a_hot_key_is_split_in_a_history(skewed):
     assert largest_task_share(trace_changes(materialize(skewed), "key")) < 0.2
 
@@ -102,6 +109,11 @@ def test_a_report_reads_no_later_column_and_drops_outdated_rows_before_the_shuff
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_claim_line_is_split_once_however_it_is_filtered(spark, inputs):
+    claims = read_claims(spark, inputs.add("claim_lines", file_lines("hospital1", "Claim ID", "C1")))
+    assert plan_of(claims).count("regexp_extract_all") == 1
+
+
 def test_choosing_loads_is_pushed_down_to_the_files(spark, inputs):
     rows = read_entity(spark, inputs.add("emr_transactions", [charge("T1")]), "transactions")
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(load_ts", plan_of(rows.where(in_loads([str(Q2)]))))

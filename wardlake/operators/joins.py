@@ -22,7 +22,7 @@ def lookup(
     Two lookups in a row by the same keys do share a shuffle, so join their tables first instead.
     """
     if not match_nulls:
-        table = table.dropna(subset=list(keys))
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
     table = table.withColumnsRenamed(aliases)
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

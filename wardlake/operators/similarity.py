@@ -80,14 +80,16 @@ def _signatures(texts: DataFrame, layouts: Callable[[int, int], list[_Layout]],
         return F.from_json(F.lit(json.dumps(rows)), "array<struct<growth: int, shifts: array<int>>>")
 
     def segment(index: int) -> Column:
-        start, end = (f"int({edge} * original_length div size(shifts))" for edge in (index, index + 1))
-        kept = f"substring(text, {start} + get(shifts, {index}) + 1, {end} - {start})"
-        return F.expr(f"coalesce({kept}, '')")
+        start, end = f"cut_{index}", f"cut_{index + 1}"
+        return F.expr(f"coalesce(substring(text, {start} + get(shifts, {index}) + 1, {end} - {start}), '')")
 
     chosen = F.when(F.col("crowded"), constant(_KEPT_SEGMENTS_IF_CROWDED)).otherwise(constant(_KEPT_SEGMENTS))
-    segments = [segment(index) for index in range(max_edits + _KEPT_SEGMENTS_IF_CROWDED)]
+    most_segments = max_edits + _KEPT_SEGMENTS_IF_CROWDED
+    cuts = [f"int({index} * original_length div size(shifts)) AS cut_{index}" for index in range(most_segments + 1)]
+    signature = F.xxhash64("original_length", *map(segment, range(most_segments)))
     return (
         texts.select("block", "text", F.inline(chosen))
         .withColumn("original_length", F.length("text") - F.col("growth"))
-        .select("block", "text", F.xxhash64("original_length", *segments).alias("signature"))
+        .selectExpr("*", *cuts)
+        .select("block", "text", signature.alias("signature"))
     )

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark otherwise averages the sizes of shuffle blocks, and overlooks a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     # The jobs are many short plans. These three keep Spark from compiling the same code again for each of
     # them, and from recording the Python call site of every column expression.

@@ -67,9 +67,8 @@ def read_drop(lines: DataFrame, expected: Sequence[str] = (), lower_case: bool =
     the header are dropped. Names that collide after renaming are refused.
     """
     spelled = F.lower("line_text") if lower_case else F.col("line_text")
-    first_lines = lines.where(F.col("line_no") == 1).withColumn("fields", split_fields(F.translate(spelled, " ", "_")))
-    names = F.expr(f"transform(fields, field -> {_unquoted('field')})").alias("names")
-    headers = materialize(first_lines.select("file_path", names))
+    names = split_fields(F.translate(spelled, " ", "_")).alias("names")
+    headers = materialize(lines.where(F.col("line_no") == 1).select("file_path", names))
     files_with_column = _files_with_column(headers)
     columns = list(dict.fromkeys([*expected, *sorted(files_with_column)]))
     _refuse_collisions([*columns, *_PROVENANCE_COLUMNS])
@@ -80,20 +79,19 @@ def read_drop(lines: DataFrame, expected: Sequence[str] = (), lower_case: bool =
     # A generator, unlike a projection, keeps later filters from splitting the line again for every condition.
     fields = F.explode(F.array(split_fields(F.col("line_text"))))
     placed = lookup(records, layouts, ["file_path"], "inner").withColumn("fields", fields)
-    values = [_unquoted(f"get(fields, positions[{index}] - 1)") for index in range(len(columns))]
+    values = [f"nullif(get(fields, positions[{index}] - 1), '')" for index in range(len(columns))]
     return Drop(placed.selectExpr(*values, "file_path").toDF(*columns, "file_path"), files_with_column)
 
 
 def split_fields(line: Column) -> Column:
-    """The line cut at every comma outside double quotes. Fields keep their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The values of a line, which is cut at every comma outside double quotes."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: str) -> str:
-    """SQL for the value that a field stands for; null if it is empty."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%"' THEN {inner} ELSE {field} END"""
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def _files_with_column(headers: DataFrame) -> dict[str, int]:
@@ -101,7 +99,7 @@ def _files_with_column(headers: DataFrame) -> dict[str, int]:
 
     One row per column name is fetched, however many files there are.
     """
-    fields = headers.select("file_path", "names", F.posexplode("names").alias("position", "name")).dropna()
+    fields = headers.select("file_path", "names", F.posexplode("names").alias("position", "name")).where("name != ''")
     is_repeat = F.array_position("names", F.col("name")) <= F.col("position")
     columns = fields.groupBy("name").agg(F.count("*"), F.min(F.when(is_repeat, F.col("file_path")))).collect()
     for name, _, repeated_in in columns:
