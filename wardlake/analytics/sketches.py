@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, where exact answers would shuffle a whole table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import parse_date
@@ -15,8 +15,7 @@ WATCHED_COLUMNS = ("patientid", "providerid", "payorid", "procedurecode", "icdco
 _REGISTER_BITS = 13
 # A percentile's rank is off by at most the group's size divided by this.
 _PERCENTILE_ACCURACY = 2_000
-# Frequent-item sketches are merged in this many tasks before the last one merges the results.
-_MERGE_FAN_IN = 256
+_LANES = 256
 
 
 def approx_distinct_patients(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
@@ -28,17 +27,17 @@ def approx_distinct_patients(spark: SparkSession, source: Source, lake: Lake | N
     levels = ["hospital", "deptid", "service_month"]
     rows = read_entity(spark, source, "transactions").where(F.col("patientid").isNotNull())
     monthly = rows.withColumn("service_month", F.trunc(parse_date("servicedate"), "month"))
-    sketches = monthly.groupBy(*levels).agg(
+    partial = _in_lanes(monthly, *levels).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(F.concat_ws("/", "hospital", "patientid"), _REGISTER_BITS).alias("patients"),
     )
-    stored = (lake or Lake.scratch(spark)).table("reporting.patient_sketches").replace(sketches)
-    totals = stored.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("rollup_level"),
-        F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients_estimate"),
-    )
-    return totals.select("rollup_level", *levels, "row_count", "patients_estimate")
+    merged = [F.sum("row_count").alias("row_count"), F.hll_union_agg("patients").alias("patients")]
+    table = (lake or Lake.scratch(spark)).table("reporting.patient_sketches")
+    stored = table.replace(partial.groupBy(*levels).agg(*merged))
+
+    totals = stored.rollup(*levels).agg((len(levels) - F.bit_count(F.grouping_id())).alias("rollup_level"), *merged)
+    estimate = F.hll_sketch_estimate("patients").alias("patients_estimate")
+    return totals.select("rollup_level", *levels, "row_count", estimate)
 
 
 def approx_charge_percentiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,7 +63,7 @@ def approx_frequent_values(spark: SparkSession, source: Source, *, min_share: fl
     # The sketch's error is under 3.5 / tracked of the rows, here a tenth of the share asked for.
     cutoff, tracked = 0.75 * min_share, int(35 / min_share)
     sketches = [F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in WATCHED_COLUMNS]
-    partial = rows.withColumn("lane", F.spark_partition_id() % _MERGE_FAN_IN).groupBy("hospital", "lane").agg(*sketches)
+    partial = _in_lanes(rows, "hospital").agg(*sketches)
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / min_share)})")
     return (
         partial.unpivot(["hospital"], list(WATCHED_COLUMNS), "column_name", "sketch")
@@ -78,31 +77,34 @@ def approx_frequent_values(spark: SparkSession, source: Source, *, min_share: fl
 
 def approx_load_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of every load in one pass, and show how its share of nulls has moved."""
-    profiles = union_all(_profile(read_extract(spark, source, extract), extract) for extract in EXTRACTS)
-    previous = F.lag("null_share").over(Window.partitionBy("table_name", "column_name").orderBy("load_ts"))
-    return profiles.select(
-        "table_name",
-        "load_ts",
-        "column_name",
-        "row_count",
-        "null_share",
-        previous.alias("previous_null_share"),
-        "max_length",
-        F.hll_sketch_estimate("sketch").alias("distinct_estimate"),
+    partial = union_all(_partial_profiles(read_extract(spark, source, extract), extract) for extract in EXTRACTS)
+    null_share = F.sum("nulls") / F.sum("rows")
+    by_load = Window.partitionBy("table_name", "column_name").orderBy("load_ts")
+    return partial.groupBy("table_name", "load_ts", "column_name").agg(
+        F.sum("rows").alias("row_count"),
+        null_share.alias("null_share"),
+        F.lag(null_share).over(by_load).alias("previous_null_share"),
+        F.max("max_length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
 
 
-def _profile(rows: DataFrame, extract: Extract) -> DataFrame:
+def _partial_profiles(rows: DataFrame, extract: Extract) -> DataFrame:
     def of_column(name: str) -> Column:
         # The sketch skips empty text, which is a value here, so it is fed hashes.
         return F.expr(
             f"""named_struct(
                 'column_name', '{name}',
-                'null_share', (count(*) - count({name})) / count(*),
+                'rows', count(*),
+                'nulls', count(*) - count({name}),
                 'max_length', max(length({name})),
                 'sketch', hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_REGISTER_BITS}))"""
         )
 
-    columns = F.array(*map(of_column, extract.columns))
-    loads = rows.groupBy("load_ts").agg(F.count("*").alias("row_count"), columns.alias("columns"))
-    return loads.select(F.lit(extract.table).alias("table_name"), "load_ts", "row_count", F.inline("columns"))
+    lanes = _in_lanes(rows, "load_ts").agg(F.array(*map(of_column, extract.columns)).alias("columns"))
+    return lanes.select(F.lit(extract.table).alias("table_name"), "load_ts", F.inline("columns"))
+
+
+def _in_lanes(rows: DataFrame, *group: str) -> GroupedData:
+    """Group in several lanes, so that no single task has to merge a group's sketches from every input split."""
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES).groupBy(*group, "lane")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import moment
 from wardlake.operators.joins import lookup
-from wardlake.operators.shaping import union_all
+from wardlake.operators.shaping import packed, union_all
 from wardlake.storage.scratch import materialize
 
 # Keys with more deliveries than this are never gathered in one place. Both ways give the same result.
-CROWDED_KEY_ROWS = 128
+CROWDED_KEY_ROWS = 64
 
 _NEVER = "9999-12-31 23:59:59.999999"
 
@@ -32,13 +32,14 @@ def trace_changes(deliveries: DataFrame, key: str, crowded_rows: int = CROWDED_K
     """
     values = [name for name in deliveries.columns if name not in (key, "load_ts")]
     keyed = deliveries.where(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key))
-    unkeyed = deliveries.where(F.col(key).isNull())
+    unkeyed = packed(deliveries.where(F.col(key).isNull()))
     traced = [unkeyed.withColumns({"is_version": F.lit(True), "closed_at": moment(None)})]
 
     # Hashes are cheaper to count than keys, and a collision merely sends a small key the long way.
     crowded = materialize(keyed.groupBy("_hash").count().where(F.col("count") > crowded_rows))
     if not crowded.isEmpty():
-        traced.append(_trace_crowded(materialize(lookup(keyed, crowded, ["_hash"], "left_semi")), key, values))
+        crowds = materialize(lookup(keyed, crowded, ["_hash"], "left_semi"))
+        traced.append(_trace_crowded(crowds, key, values))
         keyed = lookup(keyed, crowded, ["_hash"], "left_anti")
     traced.append(_trace_gathered(keyed, key, values))
     return union_all(traced)
@@ -156,7 +157,11 @@ def _span(row: str, others: str, values: Sequence[str]) -> str:
 
 
 def _inserting_loads(spans: Column) -> Column:
-    """The loads that insert rows for a key: its first, then always the one that closes the last open row."""
+    """The loads that insert rows for a key: its first, then always the one that closes the last open row.
+
+    The spans are walked in order, keeping those of inserted rows. The last one kept is thus the longest of its
+    load, and the next to be kept is either of the same load or of the load at which it ends.
+    """
 
     def follow(chain: Column, span: Column) -> Column:
         longest = F.element_at(chain, -1)
@@ -167,6 +172,7 @@ def _inserting_loads(spans: Column) -> Column:
 
 
 def _verdict(span: Column) -> list[Column]:
+    """``is_version`` and ``closed_at`` of a row, from its span and its key's inserting loads."""
     is_version = F.array_contains("_inserting", span["since"])
     closed_at = F.when(is_version & (span["until"] < moment(_NEVER)), span["until"])
     return [is_version.alias("is_version"), closed_at.alias("closed_at")]

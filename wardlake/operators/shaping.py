@@ -33,6 +33,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Repack what a selective filter has left, which would otherwise be written as a tiny file per input split."""
+    return rows.hint("rebalance")
+
+
 def net_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
     """Each row that occurs more often on one side, with ``copies``: times added minus times removed."""
     signed = removed.withColumn("copies", F.lit(-1)).unionByName(added.withColumn("copies", F.lit(1)))

@@ -9,6 +9,7 @@ from wardlake.functions.parsing import day, parse_date
 from wardlake.operators.history import trace_states
 from wardlake.operators.joins import split_by_arrivals
 from wardlake.operators.loads import in_loads, load_label
+from wardlake.operators.shaping import packed
 from wardlake.operators.upserts import validity_periods
 from wardlake.plans import conform
 from wardlake.plans.loading import (
@@ -36,7 +37,7 @@ def patients_history_null_safe(spark: SparkSession, source: Source, lake: Lake |
     lake = lake or Lake.scratch(spark)
     rows = read_entity(spark, source, "patients")
     has_id = F.col("patientid").isNotNull()
-    lake.table("quarantine.patients_without_id").put(rows.where(~has_id), load_label())
+    lake.table("quarantine.patients_without_id").put(packed(rows.where(~has_id)), load_label())
     deliveries = conform.patients(rows.where(has_id))
     return merge_into_history(lake.table("silver.patients_null_safe"), NULL_SAFE_PATIENT_HISTORY, deliveries)
 
@@ -79,7 +80,8 @@ def transactions_upsert_newest(spark: SparkSession, source: Source, lake: Lake |
     pending = pending_loads(table, rows, any_order=True)
 
     has_id = F.col("transactionid").isNotNull()
-    lake.table("quarantine.transactions_without_id").put(rows.where(in_loads(pending) & ~has_id), load_label())
+    without_id = packed(rows.where(in_loads(pending) & ~has_id))
+    lake.table("quarantine.transactions_without_id").put(without_id, load_label())
     counters = {"first_load_ts": F.col("load_ts"), "deliveries": F.lit(1).cast("bigint")}
     deliveries = rows.where(has_id).withColumns(counters)
     if not table.exists:

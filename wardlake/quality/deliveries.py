@@ -1,11 +1,11 @@
 """Checks on the hospitals' extracts and the dropped claim files, before anything is merged."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import parse_amount, parse_date, parse_integer
 from wardlake.operators.joins import lookup
-from wardlake.operators.shaping import union_all
+from wardlake.operators.shaping import packed, union_all
 from wardlake.plans.conform import failed_checks, is_quarantined
 from wardlake.session import concurrently
 from wardlake.sources.drops import split_fields
@@ -81,7 +81,7 @@ def quarantine_report(spark: SparkSession, source: Source, lake: Lake | None = N
         failing.append(typed.where(is_bad).select(*record, reasons, "raw_values"))
         passing.append(typed.where(~is_bad).select(*record))
 
-    failed = (lake or Lake.scratch(spark)).table("quarantine.failed_rows").replace(union_all(failing))
+    failed = (lake or Lake.scratch(spark)).table("quarantine.failed_rows").replace(packed(union_all(failing)))
     identity = ["src_id", "hospital", "tablename"]
     once_failed = lookup(union_all(passing), failed.select(*identity).distinct(), identity, "left_semi")
     last_good = once_failed.groupBy(*identity).agg(F.max("load_ts").alias("last_good_load"))
@@ -117,7 +117,8 @@ def claims_file_audit(spark: SparkSession, input_dir: str, lake: Lake | None = N
     headers = files.select("file_path", "header_fields")
     measured = lookup(records.withColumn("fields", field_count), headers, ["file_path"])
     surplus = F.col("fields") - F.col("header_fields")
-    rejects = (lake or Lake.scratch(spark)).table("quarantine.claim_rejects").replace(measured.where(surplus != 0))
+    table = (lake or Lake.scratch(spark)).table("quarantine.claim_rejects")
+    rejects = table.replace(packed(measured.where(surplus != 0)))
     ragged = rejects.groupBy("file_path").agg(
         F.count_if(surplus < 0).alias("short_records"), F.count_if(surplus > 0).alias("long_records")
     )
@@ -131,17 +132,14 @@ def claims_file_audit(spark: SparkSession, input_dir: str, lake: Lake | None = N
 
 def _bad_values(rows: DataFrame, extract: Extract) -> DataFrame:
     """All value rules of an extract, counted in one pass."""
-
-    def counted(name: str, rule: str, broken: Column) -> Column:
-        return F.struct(F.lit(name), F.lit(rule), F.count_if(broken))
-
     counts = []
     for name, kind in extract.columns.items():
-        counts.append(counted(name, "missing", F.isnull(name)))
+        rules = {"missing": F.isnull(name)}
         if kind in _PARSERS:
-            counts.append(counted(name, "malformed", F.isnotnull(name) & _PARSERS[kind](name).isNull()))
+            rules["malformed"] = F.isnotnull(name) & F.isnull(_PARSERS[kind](name))
         else:
-            counts.append(counted(name, "too_long", F.length(name) > MAX_LENGTHS[kind]))
+            rules["too_long"] = F.length(name) > MAX_LENGTHS[kind]
+        counts += [F.struct(F.lit(name), F.lit(rule), F.count_if(broken)) for rule, broken in rules.items()]
     per_load = rows.groupBy(*_LOAD).agg(F.array(*counts).alias("counts"))
     return per_load.select(*_LOAD, F.inline("counts").alias("column_name", "rule_name", "violations"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.logic import mapped
 from wardlake.functions.parsing import parse_date
+from wardlake.operators.shaping import packed
 from wardlake.plans.conform import is_quarantined
 from wardlake.sources.extracts import with_types
 from wardlake.sources.inputs import stream_input
@@ -44,7 +45,7 @@ def _count_batch(batch: Batch) -> None:
 
     watermark = mapped(F.col("load_ts"), {load: _watermark(load, newest_events) for load in arrived}).cast("date")
     is_late = F.coalesce(F.col("event_date") < watermark, F.lit(False))
-    batch.append(LATE_TABLE, rows.where(is_late).withColumn("watermark", watermark))
+    batch.append(LATE_TABLE, packed(rows.where(is_late)).withColumn("watermark", watermark))
 
     week_start = F.date_sub("event_date", F.weekday("event_date")).alias("week_start")
     judged = with_types(rows, TRANSACTIONS).select(
