@@ -92,10 +92,12 @@ def test_tables_are_registered_again_but_never_over_someone_elses(spark, lake):
     lake.register_tables()
     assert ids(spark.table(name)) == [0, 1]
 
-    spark.range(5, 6).write.saveAsTable(f"{lake.catalog_prefix}gold.theirs")
-    with pytest.raises(ValueError, match="not the lake's"):
-        lake.table("gold.theirs").create(spark.range(1).schema)
-    assert ids(in_catalog(lake, "gold.theirs")) == [5]
+    spark.range(5, 6).write.saveAsTable(f"{lake.catalog_prefix}gold.their_table")
+    spark.sql(f"CREATE VIEW {lake.catalog_prefix}gold.their_view AS SELECT 5 AS id")
+    for theirs in ("gold.their_table", "gold.their_view"):
+        with pytest.raises(ValueError, match="not the lake's"):
+            lake.table(theirs).create(spark.range(1).schema)
+        assert ids(in_catalog(lake, theirs)) == [5]
 
 
 def test_a_missing_table_is_named(lake):

@@ -17,10 +17,13 @@ from wardlake.operators.joins import lookup
 from wardlake.operators.loads import in_loads
 from wardlake.operators.running import running_total
 from wardlake.operators.shaping import no_rows
+from wardlake.plans.bronze import copy_new_sets
+from wardlake.plans.silver import silver_last_delivered
 from wardlake.plans.star import read_gold
 from wardlake.quality.histories import report_encounter_patient_counts
 from wardlake.sources.claims import read_claims
-from wardlake.sources.extracts import read_entity
+from wardlake.sources.extracts import read_charges, read_entity
+from wardlake.sources.schemas import TRANSACTIONS
 from wardlake.storage.scratch import materialize
 
 ROWS = 60_000
@@ -111,6 +114,20 @@ def test_a_report_reads_no_later_column_and_drops_outdated_rows_before_the_shuff
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_reports_use_the_stored_last_deliveries_only_while_bronze_is_unchanged(spark, inputs, lake):
+    def charges_after_copying():
+        copy_new_sets(spark, inputs.path, lake, extract=TRANSACTIONS)
+        charges = read_charges(spark, lake, "amount")
+        return [row.amount for row in charges.collect()], "Exchange" in plan_of(charges)
+
+    inputs.add("emr_transactions", [charge("T1", amount="1"), charge("T1", amount="2")])
+    assert charges_after_copying() == ([2], True)
+    silver_last_delivered(spark, lake, lake)
+    assert charges_after_copying() == ([2], False)
+    inputs.add("emr_transactions", [charge("T1", Q2, amount="3")])
+    assert charges_after_copying() == ([3], True)
+
+
 def test_a_claim_line_is_split_once_however_it_is_filtered(spark, inputs):
     claims = read_claims(spark, inputs.add("claim_lines", file_lines("hospital1", "Claim ID", "C1")))
     assert plan_of(claims).count("regexp_extract_all") == 1

@@ -30,7 +30,10 @@ def icd_hierarchy_closure(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def diagnosis_pairs(spark: SparkSession, source: Source, *, min_visits: int = 3) -> DataFrame:
-    """Find diagnoses that are billed in the same visit, and how much more often than by chance (``lift``)."""
+    """Find diagnoses that are billed in the same visit, and how much more often than by chance (``lift``).
+
+    Such pairs point to conditions that go together, or to coding habits. A diagnosis counts once per visit.
+    """
     visit = ["encounterid", "hospital"]
     charges = read_charges(spark, source, "encounterid", "icdcode").withColumn("code", F.upper(F.trim("icdcode")))
     coded = charges.where(F.col("encounterid").isNotNull() & (F.col("code") != ""))

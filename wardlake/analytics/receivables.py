@@ -16,7 +16,10 @@ _BILLING = ("servicedate", "paiddate", "amount", "paidamount")
 
 
 def receivables_aging(spark: SparkSession, source: Source, *, report_date: str = "2024-12-31") -> DataFrame:
-    """Age the open balances by hospital and payor, with each band's share of what that payor owes."""
+    """Age the open balances by hospital and payor, with each band's share of what that payor owes.
+
+    The older a balance, the less likely it is to be collected. Age counts from the day of service.
+    """
     charges = read_charges(spark, source, "payorid", "servicedate", "amount", "paidamount")
     balances = charges.withColumn("balance", F.col("amount") - F.zeroifnull("paidamount"))
     age = F.datediff(day(report_date), "servicedate")
@@ -53,7 +56,10 @@ def credit_balances(spark: SparkSession, source: Source, *, report_date: str = "
 
 
 def days_in_receivables(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each hospital's receivables day by day, and how many days of recent charges they amount to."""
+    """Track each hospital's receivables day by day, and how many days of recent charges they amount to.
+
+    The measure is taken against the last ninety days, and rises when collections fall behind billing.
+    """
     bookings = _billed_charges(spark, source).select(
         "hospital", F.expr("stack(2, servicedate, amount, NULL, paiddate, NULL, paidamount) AS (day, debit, credit)")
     )
@@ -116,7 +122,10 @@ def payor_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def collection_curve(spark: SparkSession, source: Source, *, report_month: str = "2024-12-01") -> DataFrame:
-    """Show for each month of service how its charges are collected over the following months."""
+    """Show for each month of service how its charges are collected over the following months.
+
+    Recent months have had less time to be paid, so months can only be compared at the same ``months_after``.
+    """
     cohort = ["hospital", "service_month"]
     charges = _billed_charges(spark, source).withColumn("service_month", F.trunc("servicedate", "month"))
     by_delay = charges.groupBy(*cohort, _months_after_service(F.col("paiddate")).alias("delay")).agg(
@@ -136,7 +145,10 @@ def collection_curve(spark: SparkSession, source: Source, *, report_month: str =
 
 
 def patient_running_balance(spark: SparkSession, source: Source) -> DataFrame:
-    """Produce each patient's account statement: charges and payments by date, with a running balance."""
+    """Produce each patient's account statement: charges and payments by date, with a running balance.
+
+    On one day, charges come before payments. The house account for walk-ins gets a statement like any other.
+    """
 
     def entry(kind: str, date: str, amount: Column) -> Column:
         return F.struct(F.lit(kind).alias("entry_type"), F.col(date).alias("entry_date"), amount.alias("entry_amount"))

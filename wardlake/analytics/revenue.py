@@ -68,7 +68,10 @@ def revenue_by_icd_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_providers_by_department(spark: SparkSession, source: Source, *, top: int = 5) -> DataFrame:
-    """Rank the providers who collect most in each department and year."""
+    """Rank the providers who collect most in each department and year.
+
+    Ties go by provider id. A provider who is missing from the staff list is ranked all the same, without a name.
+    """
     group = ["fk_deptid", "service_year"]
     fact = read_gold(spark, source, "fact_transactions").withColumn("service_year", F.year("servicedate"))
     collected = (
@@ -82,7 +85,10 @@ def top_providers_by_department(spark: SparkSession, source: Source, *, top: int
 
 
 def patient_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """Break patients, encounters and charges down by age band, gender and kind of visit."""
+    """Break patients, encounters and charges down by age band, gender and kind of visit.
+
+    Age is taken on the day of service, so one patient may count in two bands.
+    """
     fact, patients = read_gold(spark, source, "fact_transactions"), read_gold(spark, source, "dim_patient")
     rows = with_attributes(fact, "fk_patientid", patients, dob="dob", gender="gender")
     age = F.col("age")

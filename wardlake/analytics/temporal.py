@@ -65,7 +65,10 @@ def encounters_effective_history(spark: SparkSession, source: Source) -> DataFra
 
 
 def patient_change_feed(spark: SparkSession, source: Source) -> DataFrame:
-    """List, field by field, what changed in each patient record from one delivery to the next."""
+    """List, field by field, what changed in each patient record from one delivery to the next.
+
+    Raw text is compared, so unlike the silver history this also shows values that appear or vanish.
+    """
     patient = ["patientid", "hospital"]
     rows = read_entity(spark, source, "patients").where(F.col("patientid").isNotNull())
     deliveries = greatest_row(rows, [*patient, "load_ts"], _PATIENT_DETAILS)

@@ -60,6 +60,7 @@ def _add_job_options(parser: ArgumentParser, job: Job) -> None:
     if writes_lake:
         use = "the lake to write to" + (", and without --input also to read" if reads_lake else "")
         places.add_argument("--lake", required=True, metavar="DIR", help=use)
+        parser.add_argument("--catalog-prefix", default="", help="put before the names of the lake's schemas")
     elif reads_lake:
         places.add_argument("--lake", metavar="DIR", help="a loaded lake to read instead")
     parser.add_argument("--output", metavar="DIR", help="a new folder for the result, which is otherwise previewed")
@@ -90,7 +91,7 @@ def _run_job(arguments: Namespace) -> None:
 def _call(spark: SparkSession, arguments: Namespace) -> DataFrame:
     options = {name: getattr(arguments, name) for name in _keyword_defaults(arguments.job)}
     if arguments.writes_lake:
-        options["lake"] = Lake(spark, arguments.lake)
+        options["lake"] = Lake(spark, arguments.lake, arguments.catalog_prefix)
     return arguments.job(spark, arguments.input or Lake(spark, arguments.lake), **options)
 
 

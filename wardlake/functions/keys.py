@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Each hospital's landing name, with the tag it carries from silver onwards.
 DATASOURCES = {"hosa": "hos-a", "hosb": "hos-b"}
+# What each hospital's staff list puts before a provider id.
+PROVIDER_PREFIXES = ("H1-", "H2-")
 # What the path of a claim file must contain to be attributed to a hospital; the first match wins.
 CLAIM_SENDERS = {"hospital1": "hosa", "hospital2": "hosb"}
 
@@ -21,7 +23,8 @@ def global_key(local_id: str) -> Column:
 
 def provider_key(local_id: str) -> Column:
     """A provider id as the staff lists write it, with the prefix of ``datasource``; null if the id is."""
-    return F.concat(F.when(F.col("datasource") == DATASOURCES["hosa"], "H1-").otherwise("H2-"), local_id)
+    first, second = PROVIDER_PREFIXES
+    return F.concat(F.when(F.col("datasource") == DATASOURCES["hosa"], first).otherwise(second), local_id)
 
 
 def cpt_code(name: str) -> Column:

@@ -30,6 +30,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
         silver.silver_patients,
         silver.silver_encounters,
         silver.silver_transactions,
+        silver.silver_last_delivered,
         silver.silver_cpt_codes,
         silver.silver_icd_codes,
         silver.silver_npi_extract,

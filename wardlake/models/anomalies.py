@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.keys import cpt_code
+from wardlake.functions.keys import PROVIDER_PREFIXES, cpt_code
 from wardlake.functions.money import total
 from wardlake.operators.joins import lookup
 from wardlake.sources.extracts import read_charges, read_last_delivered
@@ -76,7 +76,8 @@ def _billed_procedures(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Staff lists write ids with the hospital's prefix, though not always; charges never do.
     listed = read_last_delivered(spark, source, "providers", "specialization")
-    staff = listed.groupBy("hospital", F.regexp_replace("providerid", "^H[12]-", "").alias("providerid"))
+    unprefixed = F.regexp_replace("providerid", f"^({'|'.join(PROVIDER_PREFIXES)})", "")
+    staff = listed.groupBy("hospital", unprefixed.alias("providerid"))
     return lookup(billed, staff.agg(F.min("specialization").alias("specialization")), ["providerid", "hospital"])
 
 

@@ -18,7 +18,7 @@ from wardlake.storage.scratch import materialize
 
 # Blocks with more different texts than this use more segments: more signatures, but far more selective
 # ones. Both ways find every pair.
-CROWDED_BLOCK_TEXTS = 20_000
+CROWDED_BLOCK_TEXTS = 2_000
 _KEPT_SEGMENTS = 1
 _KEPT_SEGMENTS_IF_CROWDED = 4
 

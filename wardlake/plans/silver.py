@@ -11,43 +11,75 @@ from wardlake.operators.loads import in_loads, load_label
 from wardlake.plans import conform
 from wardlake.plans.bronze import bronze_cpt_codes, bronze_icd_codes, bronze_npi_extract
 from wardlake.plans.loading import DEFAULT_RUN_TIME, applied_loads, merge_into_history, pending_loads, upstream
-from wardlake.sources.extracts import read_entity
+from wardlake.sources.extracts import bronze_folders, last_delivered_table, read_entity, read_last_delivered
+from wardlake.sources.schemas import layouts
 from wardlake.storage.lake import Lake, Source
 
 
 def silver_departments(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
-    """Replace the department table with each hospital's newest list, under global keys."""
+    """Replace the department table with each hospital's newest list, under global keys.
+
+    Repeated rows stay. A row without an id or a name is quarantined.
+    """
     table = (lake or Lake.scratch(spark)).table("silver.departments")
     return table.replace(conform.departments(read_entity(spark, source, "departments")))
 
 
 def silver_providers(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
-    """Replace the provider table with the distinct rows of each hospital's newest staff list."""
+    """Replace the provider table with the distinct rows of each hospital's newest staff list.
+
+    A row without an id or a department is quarantined. ``providers_snapshot_diff`` shows what a refresh changed.
+    """
     table = (lake or Lake.scratch(spark)).table("silver.providers")
     return table.replace(conform.providers(read_entity(spark, source, "providers")))
 
 
 def silver_patients(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
-    """Map both hospitals' patient layouts onto one model and keep every version of each patient."""
+    """Map both hospitals' patient layouts onto one model and keep every version of each patient.
+
+    People move and change names, and a bill must be explainable by what was known at the time. A row without
+    an id, a birth date or a first name is quarantined.
+    """
     table = (lake or Lake.scratch(spark)).table("silver.patients")
     deliveries = conform.patients(read_entity(spark, source, "patients"))
     return merge_into_history(table, conform.PATIENT_HISTORY, deliveries)
 
 
 def silver_encounters(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
-    """Keep every version of each encounter of both hospitals."""
+    """Keep every version of each encounter of both hospitals.
+
+    Visits are corrected after the fact, and the history shows when. A row without an id or a patient is quarantined.
+    """
     table = (lake or Lake.scratch(spark)).table("silver.encounters")
     deliveries = conform.encounters(read_entity(spark, source, "encounters"))
     return merge_into_history(table, conform.ENCOUNTER_HISTORY, deliveries)
 
 
 def silver_transactions(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
-    """Keep every version of each charge line of both hospitals."""
+    """Keep every version of each charge line of both hospitals.
+
+    Payments and corrections arrive as new states of a line, so the history is the ledger's audit trail. A row
+    without an id, an encounter, a patient or a visit date is quarantined.
+    """
     table = (lake or Lake.scratch(spark)).table("silver.transactions")
     deliveries = conform.transactions(read_entity(spark, source, "transactions"))
     return merge_into_history(table, conform.TRANSACTION_HISTORY, deliveries)
 
 
+def silver_last_delivered(
+    spark: SparkSession, source: Source, lake: Lake | None = None, *, entity: str = "transactions"
+) -> DataFrame:
+    """Store each id's last delivered row, as raw text, so that reports need not each work it out again.
+
+    Reports on a lake use this table as long as its bronze is what the table was made from. After a new load
+    they go back to bronze until this job has run again, so they are never out of date.
+    """
+    _, *values = layouts(entity)[0].columns
+    made_from = bronze_folders(source, entity) if isinstance(source, Lake) else None
+    rows = read_last_delivered(spark, source, entity, *values)
+    return last_delivered_table(lake or Lake.scratch(spark), entity).replace(rows, made_from=made_from)
+
+
 def silver_cpt_codes(
     spark: SparkSession, source: Source, lake: Lake | None = None, *, run_time: str = DEFAULT_RUN_TIME
 ) -> DataFrame:

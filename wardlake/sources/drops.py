@@ -15,6 +15,7 @@ from wardlake.functions.keys import claim_sender
 from wardlake.operators.joins import lookup
 from wardlake.storage.scratch import materialize
 
+# The columns that claim files and procedure code files are known to have, as bronze names them.
 CLAIM_COLUMNS = (
     "Claim_ID",
     "Original_Claim_ID",

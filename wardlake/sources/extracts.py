@@ -9,7 +9,7 @@ from wardlake.operators.ranking import greatest_row
 from wardlake.operators.shaping import union_all
 from wardlake.sources.inputs import read_input
 from wardlake.sources.schemas import ENCOUNTERS, TRANSACTIONS, Extract, Kind, layouts
-from wardlake.storage.lake import Lake, Source
+from wardlake.storage.lake import Lake, Source, Table
 
 
 def read_extract(spark: SparkSession, source: Source, extract: Extract) -> DataFrame:
@@ -30,14 +30,30 @@ def read_entity(spark: SparkSession, source: Source, entity: str) -> DataFrame:
 def read_last_delivered(spark: SparkSession, source: Source, entity: str, *columns: str) -> DataFrame:
     """One row per hospital and non-null id, with the raw ``columns`` of its newest delivery.
 
-    Conflicts within a load go to the greatest row in column order, nulls lowest.
+    Conflicts within a load go to the greatest row in column order, nulls lowest. That takes a shuffle, unless
+    the source is a lake in which ``silver_last_delivered`` has stored the outcome for what bronze now holds.
     """
     extract = layouts(entity)[0]
+    if isinstance(source, Lake):
+        stored = last_delivered_table(source, entity)
+        if stored.notes.get("made_from") == bronze_folders(source, entity):
+            return stored.read().select("hospital", extract.key, *columns)
     rows = read_entity(spark, source, entity).where(F.col(extract.key).isNotNull())
     last = greatest_row(rows, [extract.key, "hospital"], ["load_ts", *extract.values_through(*columns)])
     return last.select("hospital", extract.key, *columns)
 
 
+def last_delivered_table(lake: Lake, entity: str) -> Table:
+    """Where a lake keeps each id's last delivered row."""
+    return lake.table(f"silver.{entity}_last_delivered")
+
+
+def bronze_folders(lake: Lake, entity: str) -> list[str]:
+    """The folders that hold an entity in bronze. They change exactly when rows are written."""
+    tables = [lake.table(f"bronze.{extract.table}") for extract in layouts(entity)]
+    return sorted(folder for table in tables for folder in table.parts.values())
+
+
 def read_charges(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """``hospital``, ``transactionid`` and the typed ``columns`` of each charge as last delivered."""
     return with_types(read_last_delivered(spark, source, "transactions", *columns), TRANSACTIONS)

@@ -21,6 +21,7 @@ ICD_CODE_TYPE = "ICD-10"
 NPI_PERSON = "NPI-1"
 NPI_COLUMNS = ("npi_id", "first_name", "last_name", "position", "organisation_name", "last_updated")
 
+# The parts of the registries' JSON documents that are read.
 ICD_NODE = "code string, title struct<`@value`: string>, child array<string>"
 NPI_SEARCH_PAGE = "results array<struct<number: string>>"
 NPI_DETAIL = """results array<struct<

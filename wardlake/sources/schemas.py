@@ -171,6 +171,8 @@ INPUT_TABLES = {
 
 def layouts(entity: str) -> list[Extract]:
     """The extracts that deliver an entity. The first one's column names are the common ones."""
+    if entity not in ENTITIES:
+        raise ValueError(f"{entity!r} is none of {ENTITIES}")
     return [extract for extract in EXTRACTS if extract.entity == entity]
 
 

@@ -8,6 +8,7 @@ from wardlake.functions.quoting import identifier, literal
 # The most characters that a Hive metastore takes as a table's location.
 MAX_LOCATION_LENGTH = 4_000
 
+_OWN_ENTRY = "Published by wardlake"
 _DESCRIPTIONS = {
     "bronze": "Everything that was delivered, unchanged",
     "silver": "Typed and flagged rows of both hospitals, with their history",
@@ -25,24 +26,32 @@ def create_schema(spark: SparkSession, name: str, layer: str, location: str) ->
 def register(spark: SparkSession, schema: str, name: str, columns: StructType, location: str) -> None:
     """Create an external table if absent, and point it at ``location``, which may be a pattern of folders.
 
-    A pattern that has grown too long for the metastore is registered as a view instead. A table whose data
-    the catalog manages is someone else's, and is refused.
+    A pattern that has grown too long for the metastore is registered as a view instead. An entry that was not
+    made here is someone else's, and is refused.
     """
     table = f"{identifier(schema)}.{identifier(name)}"
-    found = spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
-    if found not in (None, "EXTERNAL", "VIEW"):
-        raise ValueError(f"the catalog already has a table {schema}.{name} that is not the lake's")
-
-    wanted = "EXTERNAL" if len(location) <= MAX_LOCATION_LENGTH else "VIEW"
+    found = _registered_as(spark, table)
+    wanted = "TABLE" if len(location) <= MAX_LOCATION_LENGTH else "VIEW"
     if found not in (None, wanted):
-        spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {table}")
+        spark.sql(f"DROP {found} {table}")
+
+    mark = f"COMMENT {literal(_OWN_ENTRY)}"
     if wanted == "VIEW":
         rows = f"SELECT * FROM parquet.{identifier(location)} WITH (mergeSchema = true)"
-        spark.sql(f"{'ALTER' if found == wanted else 'CREATE'} VIEW {table} AS {rows}")
+        spark.sql(f"ALTER VIEW {table} AS {rows}" if found == wanted else f"CREATE VIEW {table} {mark} AS {rows}")
     elif found == wanted:
         _repoint(spark, table, columns, location)
     else:
-        spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet LOCATION {literal(location)}")
+        spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {mark} LOCATION {literal(location)}")
+
+
+def _registered_as(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    entry = spark.catalog.getTable(table)
+    if entry.description != _OWN_ENTRY or entry.tableType == "MANAGED":
+        raise ValueError(f"the catalog already has {table}, and it is not the lake's; give the lake a catalog prefix")
+    return "VIEW" if entry.tableType == "VIEW" else "TABLE"
 
 
 def _repoint(spark: SparkSession, table: str, columns: StructType, location: str) -> None:
