@@ -143,7 +143,8 @@ def test_frequent_pairs(spark, chance, min_baskets):
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(a, b, both, items[a], items[b]) for (a, b), both in pairs.items() if both >= min_baskets]
     frame = spark.createDataFrame(list(enumerate(baskets)), "id int, items array<int>")
-    assert_same_rows(frequent_pairs(frame, ["id"], min_baskets), expected)
+    members = frame.select("id", F.explode("items").alias("item"))
+    assert_same_rows(frequent_pairs(members, ["id"], min_baskets), expected)
 
 
 @pytest.mark.parametrize(("max_edits", "crowded_texts"), [(1, 10_000), (2, 10_000), (2, 60)])

@@ -104,8 +104,7 @@ def test_a_constant_mapping_is_parsed_once_and_not_for_every_row(skewed):
 def test_a_row_of_any_load_is_shuffled_once_on_its_way_to_the_fact_table(spark, inputs):
     inputs.add("emr_transactions", [charge("T1", load) for load in LOADS])
     plan = plan_of(read_gold(spark, inputs.path, "fact_transactions"))
-    without_key, with_key = re.findall(r"Exchange (\w+)", plan)
-    assert (without_key, with_key) == ("RoundRobinPartitioning", "hashpartitioning")
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
 
 
 def test_a_report_reads_no_later_column_and_drops_outdated_rows_before_the_shuffle(spark, inputs):

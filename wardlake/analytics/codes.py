@@ -35,14 +35,13 @@ def diagnosis_pairs(spark: SparkSession, source: Source, *, min_visits: int = 3)
     Such pairs point to conditions that go together, or to coding habits. A diagnosis counts once per visit.
     """
     visit = ["encounterid", "hospital"]
-    charges = read_charges(spark, source, "encounterid", "icdcode").withColumn("code", F.upper(F.trim("icdcode")))
-    coded = charges.where(F.col("encounterid").isNotNull() & (F.col("code") != ""))
-    # However many lines a visit has, its different diagnoses are bounded by the code set.
-    diagnoses = F.sort_array(F.collect_set("code")).alias("items")
-    visits = materialize(coded.groupBy(*visit).agg(diagnoses))
-
-    pairs = frequent_pairs(visits, visit, min_visits).toDF("code_a", "code_b", "visits_both", "visits_a", "visits_b")
-    together = F.col("visits_both").cast("double") * visits.count()
+    charges = read_charges(spark, source, "encounterid", "icdcode").withColumn("item", F.upper(F.trim("icdcode")))
+    coded = charges.where(F.col("encounterid").isNotNull() & (F.col("item") != ""))
+    diagnoses = materialize(coded.select(*visit, "item").distinct())
+    all_visits = diagnoses.select(*visit).distinct().count()
+
+    pairs = frequent_pairs(diagnoses, visit, min_visits).toDF("code_a", "code_b", "visits_both", "visits_a", "visits_b")
+    together = F.col("visits_both").cast("double") * all_visits
     return pairs.withColumn("lift", together / (F.col("visits_a").cast("double") * F.col("visits_b")))
 
 

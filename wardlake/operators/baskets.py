@@ -6,34 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
+from wardlake.storage.scratch import materialize
 
 
-def frequent_pairs(baskets: DataFrame, key: Sequence[str], min_baskets: int) -> DataFrame:
+def frequent_pairs(members: DataFrame, key: Sequence[str], min_baskets: int) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets.
 
-    ``baskets`` has one row per ``key`` with the sorted, distinct ``items`` from a bounded vocabulary; it is
-    read several times. The result counts ``baskets_both``, ``baskets_a`` and ``baskets_b``.
+    ``members`` has one row per basket ``key`` and ``item`` in it; it is read several times. The result counts
+    ``baskets_both``, ``baskets_a`` and ``baskets_b``.
 
     A catch-all basket with every item would have a pair for every two of them. But a frequent pair must
-    also occur outside the ``min_baskets - 1`` largest baskets, so those are never expanded: they are only
-    asked about the pairs found elsewhere. Equal baskets are expanded once, and a basket's pairs are spread
-    over the tasks by their first item.
+    also occur outside the ``min_baskets - 1`` largest baskets, so those are neither gathered nor expanded:
+    they are only asked about the pairs found elsewhere. The others first lose the items that are too rare to
+    be in any such pair, and their pairs are spread over the tasks by the first item.
     """
-    basket = F.struct(*key).alias("basket")
-    keyed = baskets.select(basket, "items")
-    largest = keyed.orderBy(F.size("items").desc(), "basket").limit(min_baskets - 1)
+    keyed = members.withColumn("basket", F.struct(*key))
+    largest = members.groupBy(*key).count().orderBy(F.desc("count"), *key).limit(min_baskets - 1)
     # The limit bounds this broadcast.
-    marked = lookup(keyed, F.broadcast(largest.select("basket", F.lit(True).alias("large"))), ["basket"])
+    marked = lookup(keyed, F.broadcast(materialize(largest.select(*key, F.lit(True).alias("large")))), key)
+
+    large_baskets = F.collect_list(F.when(F.col("large"), F.col("basket"))).alias("large")
+    counted_items = marked.groupBy("item").agg(F.count("*").alias("baskets"), large_baskets)
+    items = materialize(counted_items.where(F.col("baskets") >= min_baskets))
 
-    large_basket = F.when(F.col("large"), F.col("basket"))
-    items = (
-        marked.withColumn("item", F.explode("items"))
-        .groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.collect_list(large_basket).alias("large"))
-    )
     later_items = F.slice("items", F.col("position") + 2, F.size("items")).alias("later")
     pairs = (
-        marked.where(F.col("large").isNull() & (F.size("items") > 1))
+        lookup(marked.where(F.col("large").isNull()), items, ["item"], "left_semi")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items", F.posexplode(F.slice("items", 1, F.size("items") - 1)).alias("position", "item_a"))
         .groupBy("item_a", later_items)
         .count()

@@ -33,7 +33,9 @@ def trace_changes(deliveries: DataFrame, key: str, crowded_rows: int = CROWDED_K
     values = [name for name in deliveries.columns if name not in (key, "load_ts")]
     keyed = deliveries.where(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key))
     unkeyed = packed(deliveries.where(F.col(key).isNull()))
-    traced = [unkeyed.withColumns({"is_version": F.lit(True), "closed_at": moment(None)})]
+    # With the key as a literal null, Spark drops this branch for readers that want only rows with a key.
+    no_key = F.lit(None).cast(deliveries.schema[key].dataType)
+    traced = [unkeyed.withColumns({key: no_key, "is_version": F.lit(True), "closed_at": moment(None)})]
 
     # Hashes are cheaper to count than keys, and a collision merely sends a small key the long way.
     crowded = materialize(keyed.groupBy("_hash").count().where(F.col("count") > crowded_rows))

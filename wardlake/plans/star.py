@@ -41,7 +41,7 @@ FOREIGN_KEYS = {
 
 def dim_patient(silver: DataFrame) -> DataFrame:
     """The current, clean patient rows."""
-    return _clean(silver).where("is_current").select(*PATIENT_COLUMNS)
+    return _clean(silver, "patient_key").where("is_current").select(*PATIENT_COLUMNS)
 
 
 def dim_provider(silver: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def fact_transactions(silver: DataFrame) -> DataFrame:
 
 def fact_rows(versions: DataFrame) -> DataFrame:
     """What transaction versions put into the fact table while they are current."""
-    return _clean(versions).select(
+    return _clean(versions, "transactionid").select(
         "transactionid",
         "src_transactionid",
         "encounterid",
@@ -158,5 +158,7 @@ def read_silver(spark: SparkSession, source: Source, name: str) -> DataFrame:
     raise LookupError(f"there is no silver table {name!r}")
 
 
-def _clean(silver: DataFrame) -> DataFrame:
-    return silver.where(~F.col("is_quarantined"))
+def _clean(silver: DataFrame, key: str | None = None) -> DataFrame:
+    """The rows that are not quarantined. They all have their ``key``; saying so spares a scan for those without."""
+    clean = silver.where(~F.col("is_quarantined"))
+    return clean.where(F.col(key).isNotNull()) if key else clean
