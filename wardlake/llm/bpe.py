@@ -1,21 +1,14 @@
-"""Byte-pair encoding by dynamic programming over prefixes, and decoding.
+"""Encoding documents as token ids, and decoding them, with the byte-level BPE files of the ``tokenizers`` library.
 
-A sequence of tokens is what the merges would produce exactly if each neighbouring pair is *compatible*: encoded on
-its own, it comes out as those two tokens. So every prefix of a word has one possible last token. An automaton
-lists the tokens that end there, the one compatible with the last token before it is stored, and the ids are read
-off by following these back from the end. The time is linear in the length of a word.
-
-Vocabularies are byte-level BPE files of the ``tokenizers`` library. Only its normaliser and word splitter are
-used, because their Unicode tables are part of a tokenizer's definition.
+Words are encoded by ``prefix_encoding``. Of the library only the normaliser and the word splitter are used, because
+their Unicode tables are part of a tokenizer's definition.
 """
 
 import json
 import re
-import struct
 from collections.abc import Iterator
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,19 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlake.llm.batches import WHITE_SPACE, byte_set, from_bytes, look_up, raw_bytes, slices
+from wardlake.llm.batches import WHITE_SPACE, byte_set, from_bytes, look_up, offsets_of, raw_bytes, slices
 from wardlake.llm.corpus import text_or_empty
+from wardlake.llm.prefix_encoding import BYTE_OF, PrefixEncoder, verify_model
 
-# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others as U+0100 and up.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
-    chr(0x100 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))
-}
-# Where a vocabulary marks word ends, a word's last byte is a symbol of its own, this far above the plain one.
-_WORD_END_SHIFT = 0x200
 _MAY_BEGIN_SPACE = WHITE_SPACE | byte_set([0xC2, 0xE1, 0xE2, 0xE3])
 _CACHE_ENTRIES, _LONGEST_CACHED = 400_000, 64
-_NEVER = 1 << 62
 _ENCODED = "doc_id long, n_tokens long, token_ids binary"
 
 
@@ -65,12 +51,14 @@ def round_trip_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def _run(rows: DataFrame, tokenizer_file: str, encode: bool, decode: bool) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _verify_supported(json.loads(definition))
-    shared = rows.sparkSession.sparkContext.broadcast(definition)
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
+        # A worker keeps a broadcast between tasks, and with it the codec and all that it has cached.
+        if "codec" not in shared.value:
+            shared.value["codec"] = Codec(shared.value["definition"])
+        codec = shared.value["codec"]
         for part in (batch[part] for batch in batches for part in slices(batch["input"])):
-            codec = codec or Codec(shared.value)
             ids = codec.encode(part["input"]) if encode else part["input"]
             columns = {"doc_id": part["doc_id"], "n_tokens": np.diff(raw_bytes(ids)[1]) // 4, "token_ids": ids}
             yield pa.record_batch(columns | ({"text": codec.decode(ids)} if decode else {}))
@@ -80,65 +68,6 @@ def _run(rows: DataFrame, tokenizer_file: str, encode: bool, decode: bool) -> Da
     return selected.mapInArrow(convert, _ENCODED + (", text string" if decode else ""))
 
 
-class PrefixEncoder:
-    """Encodes one word, spelled in the byte alphabet, with the ``model`` of a tokenizer file."""
-
-    def __init__(self, model: dict):
-        vocabulary, self._word_end = model["vocab"], model.get("end_of_word_suffix")
-        self._size = max(vocabulary.values()) + 1
-        self._rank, self._parts = [-1] * self._size, [None] * self._size
-        self._merge_ranks: dict[int, int] = {}
-
-        symbols = {character: character for character in _BYTE_OF}
-        if self._word_end:
-            symbols |= {character + self._word_end: chr(ord(character) + _WORD_END_SHIFT) for character in _BYTE_OF}
-        spellings = {vocabulary[token]: symbol for token, symbol in symbols.items()}
-        for rank, (left, right) in enumerate(_merges(model)):
-            token, left, right = vocabulary[left + right], vocabulary[left], vocabulary[right]
-            # A merge whose halves an earlier one would tear apart never happens.
-            if left in spellings and right in spellings and self.compatible(left, right):
-                spellings[token] = spellings[left] + spellings[right]
-                self._rank[token], self._parts[token] = rank, (left, right)
-                self._merge_ranks[left * self._size + right] = rank
-
-        self._lengths = [len(spellings.get(token, "")) for token in range(self._size)]
-        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token, spelling in spellings.items():
-            self._suffixes.add_word(spelling, token)
-        self._suffixes.make_automaton()
-
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether no merge would reach across the border of two tokens.
-
-        Their merges are undone from the last to the first. Each pair that faces the border must not be due for a
-        merge before the one just undone; among equal merges the leftmost comes first.
-        """
-        ranks, parts, merge_ranks, size = self._rank, self._parts, self._merge_ranks, self._size
-        undone = _NEVER
-        while merge_ranks.get(left * size + right, _NEVER) >= undone:
-            if ranks[left] > ranks[right]:
-                undone, left = ranks[left], parts[left][1]
-            elif ranks[right] >= 0:
-                undone, right = ranks[right] + 1, parts[right][0]
-            else:
-                return True
-        return False
-
-    def encode(self, word: str) -> list[int]:
-        if self._word_end:
-            word = word[:-1] + chr(ord(word[-1]) + _WORD_END_SHIFT)
-        lengths, compatible = self._lengths, self.compatible
-        last = [-1] * len(word)
-        for end, token in self._suffixes.iter(word):
-            if last[end] < 0 and ((before := end - lengths[token]) < 0 or compatible(last[before], token)):
-                last[end] = token
-        tokens, end = [], len(word) - 1
-        while end >= 0:
-            tokens.append(last[end])
-            end -= lengths[last[end]]
-        return tokens[::-1]
-
-
 class Codec:
     """Encodes and decodes batches of texts with the tokenizer that a JSON text defines."""
 
@@ -167,11 +96,7 @@ class Codec:
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         chunks = from_bytes(data, cuts).dictionary_encode()
-        if len(self._cache) > _CACHE_ENTRIES:
-            self._cache.clear()
-        cached = self._cache.get
-        encoded = [cached(chunk) or self._encode_chunk(chunk) for chunk in chunks.dictionary.to_numpy(False)]
-        ids, starts = raw_bytes(pa.array(encoded, pa.binary()).take(chunks.indices))
+        ids, starts = raw_bytes(self._look_up(chunks.dictionary.to_numpy(False).tolist()).take(chunks.indices))
         return from_bytes(ids, starts[np.searchsorted(cuts, offsets)], pa.binary())
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -182,33 +107,42 @@ class Codec:
         joined = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = []
-        for part in self._around_added(chunk):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                for word, _ in self._split(self._normalize(part)):
-                    ids += self._words.encode(word)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= _LONGEST_CACHED:
-            self._cache[chunk] = packed
-        return packed
-
-
-def _merges(model: dict) -> list[list[str]]:
-    return [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    def _look_up(self, chunks: list[str]) -> pa.Array:
+        """The packed ids of each chunk, from the cache where it has them."""
+        packed = list(map(self._cache.get, chunks))
+        missing = [index for index, ids in enumerate(packed) if ids is None]
+        if len(self._cache) > _CACHE_ENTRIES:
+            self._cache.clear()
+        for index, ids in zip(missing, self._encode_chunks([chunks[index] for index in missing])):
+            packed[index] = ids
+            if len(chunks[index]) <= _LONGEST_CACHED:
+                self._cache[chunks[index]] = ids
+        return pa.array(packed, pa.binary())
+
+    def _encode_chunks(self, chunks: list[str]) -> np.ndarray:
+        words, bounds, added = [], [0], {}
+        for chunk in chunks:
+            for part in self._around_added(chunk):
+                if part in self._added:
+                    # A word of one symbol holds the added token's place.
+                    added[len(words)] = self._added[part]
+                    words.append("!")
+                else:
+                    words += [word for word, _ in self._split(self._normalize(part))]
+            bounds.append(len(words))
+        ids, counts = self._words.encode(words)
+        offsets = offsets_of(counts)
+        ids[offsets[list(added)]] = list(added.values())
+        return from_bytes(ids.astype("<u4").view(np.uint8), 4 * offsets[bounds], pa.binary()).to_numpy(False)
 
 
 def _token_bytes(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
+    return bytes(map(BYTE_OF.get, token)) if BYTE_OF.keys() >= set(token) else token.encode()
 
 
 def _verify_supported(tokenizer: dict) -> None:
     """Refuse what would be encoded differently than its definition says."""
-    model, splitting = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
-    if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
-        raise ValueError("only plain BPE models are supported")
+    splitting = tokenizer["pre_tokenizer"] or {}
     last_step = splitting.get("pretokenizers", [splitting])[-1]
     if last_step.get("type") != "ByteLevel" or (tokenizer["decoder"] or last_step)["type"] != "ByteLevel":
         raise ValueError("only byte-level tokenizers are supported")
@@ -218,8 +152,4 @@ def _verify_supported(tokenizer: dict) -> None:
         normalized = token["normalized"] and tokenizer["normalizer"]
         if normalized or " " in token["content"] or any(map(token.get, ("single_word", "lstrip", "rstrip"))):
             raise ValueError(f"the added token {token['content']!r} depends on the text around it")
-    made = {symbol + end for symbol in _BYTE_OF for end in ("", model.get("end_of_word_suffix") or "")}
-    for left, right in _merges(model):
-        if left not in made or right not in made or left + right in made:
-            raise ValueError(f"the merge of {left!r} and {right!r} must follow its halves and make a new token")
-        made.add(left + right)
+    verify_model(tokenizer["model"])
