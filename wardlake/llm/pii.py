@@ -183,7 +183,8 @@ def _date(value: str, permutation: Permutation) -> str | None:
     if ordinal not in _DAYS:
         return None
     image = date.fromordinal(*permutation.fields([ordinal], [_DAYS], "date"))
-    return _DATE_LAYOUTS[pattern].format(year=image.year, month=image.month, day=image.day, name=MONTHS[image.month - 1])
+    layout = _DATE_LAYOUTS[pattern]
+    return layout.format(year=image.year, month=image.month, day=image.day, name=MONTHS[image.month - 1])
 
 
 def _standing_alone(pattern: str) -> str:
