@@ -1,8 +1,10 @@
 """What the operators share inside a task: Arrow batches of text, seen as NumPy arrays of bytes and of words."""
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Text is worked on in slices of this size, so a task's memory depends on the longest text and not on its input.
 SLICE_BYTES = 2 << 20
+_READ_AHEAD_BYTES = 64 << 20
 
 
 def byte_set(members: str | Iterable[int]) -> np.ndarray:
@@ -26,17 +29,45 @@ WHITE_SPACE = byte_set(string.whitespace)
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """A column function that hands ``compute`` slices of texts, which must not be null, for one value each."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in read_ahead(batches):
+            yield pa.concat_arrays([compute(texts[part]) for part in _slices(texts, SLICE_BYTES)])
 
     return F.arrow_udf(apply, result_type)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each holding about ``size`` bytes."""
-    offsets = raw_bytes(texts)[1]
-    cuts = [*np.flatnonzero(run_heads(offsets[:-1] // size)).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows, in slices that have about ``size`` bytes in a text or binary column."""
+    return (batch[part] for batch in read_ahead(batches) for part in _slices(batch[column], size))
+
+
+def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that come sorted by a numeric key, in batches that never part the rows of one key."""
+    waiting = []
+    for batch in read_ahead(batches):
+        keys = batch[key].to_numpy()
+        if complete := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_batches([*waiting, batch[:complete]])
+            waiting = []
+        waiting.append(batch[complete:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def read_ahead(batches: Iterable) -> Iterator:
+    """The same batches, taken from Spark a good many at a time.
+
+    Input and results share one connection, which can stall for good if it is full in both directions at once.
+    """
+    held, size = deque(), 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _READ_AHEAD_BYTES:
+            size = 0
+            while held:
+                yield held.popleft()
+    yield from held
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,3 +150,10 @@ def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     counts = np.diff(np.searchsorted(starts, offsets))
     owner = np.repeat(np.arange(len(texts)), counts)
     return Words(encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), owner, counts)
+
+
+def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each holding about ``size`` bytes."""
+    offsets = raw_bytes(texts)[1]
+    cuts = [*np.flatnonzero(run_heads(offsets[:-1] // size)).tolist(), len(texts)]
+    return map(slice, cuts, cuts[1:])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardlake.llm.batches import WHITE_SPACE, byte_set, from_bytes, look_up, offsets_of, raw_bytes, slices
+from wardlake.llm.batches import WHITE_SPACE, byte_set, from_bytes, in_slices, look_up, offsets_of, raw_bytes
 from wardlake.llm.corpus import text_or_empty
 from wardlake.llm.prefix_encoding import BYTE_OF, PrefixEncoder, verify_model
 
@@ -58,7 +58,7 @@ def _run(rows: DataFrame, tokenizer_file: str, encode: bool, decode: bool) -> Da
         if "codec" not in shared.value:
             shared.value["codec"] = Codec(shared.value["definition"])
         codec = shared.value["codec"]
-        for part in (batch[part] for batch in batches for part in slices(batch["input"])):
+        for part in in_slices(batches, "input"):
             ids = codec.encode(part["input"]) if encode else part["input"]
             columns = {"doc_id": part["doc_id"], "n_tokens": np.diff(raw_bytes(ids)[1]) // 4, "token_ids": ids}
             yield pa.record_batch(columns | ({"text": codec.decode(ids)} if decode else {}))

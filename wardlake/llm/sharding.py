@@ -10,6 +10,7 @@ piece. Hashes only route: a collision sends text along needlessly, and never dec
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import from_bytes, offsets_of, ranges, raw_bytes, run_heads, slices
+from wardlake.llm.batches import from_bytes, in_slices, in_whole_groups, offsets_of, ranges, raw_bytes, run_heads
 from wardlake.llm.corpus import store, text_key
 from wardlake.operators.joins import lookup
 
@@ -47,7 +48,7 @@ def shard_pieces(docs: DataFrame, window: int) -> DataFrame:
         partial(_deal_runs, window, buckets), f"bucket long, {packed}"
     )
     schema = "anchor long, doc_id long, start int, windows short, shard long"
-    runs = store(dealt.groupBy("bucket").applyInArrow(_assign_shards, schema))
+    runs = store(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_search_buckets, schema))
 
     assigned = runs.where(F.col("shard").isNotNull())
     followers = runs.where(F.col("shard").isNull()).drop("shard")
@@ -94,7 +95,7 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
 
 def _deal_runs(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack the runs into one row for each bucket. Followers go to any, so a common anchor burdens none."""
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"], _COMBINED_BYTES)):
+    for rows in in_slices(batches, "text", _COMBINED_BYTES):
         data, offsets = raw_bytes(rows["text"])
         anchors, starts, windows = anchor_runs(data, offsets, window)
         if not len(anchors):
@@ -119,7 +120,13 @@ def _deal_runs(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch(columns)
 
 
-def _assign_shards(bucket: pa.Table) -> pa.Table:
+def _search_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in in_whole_groups(batches, "bucket"):
+        bounds = [*np.flatnonzero(run_heads(rows["bucket"].to_numpy())).tolist(), len(rows)]
+        yield from (_assign_shards(rows[start:stop]) for start, stop in pairwise(bounds))
+
+
+def _assign_shards(bucket: pa.RecordBatch) -> pa.RecordBatch:
     """The runs whose anchor is in several documents, with their shard, and the followers, still without one."""
     runs = {name: np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in _RUN_TYPES.items()}
     roles = runs.pop("role")
@@ -135,12 +142,12 @@ def _assign_shards(bucket: pa.Table) -> pa.Table:
     followers = np.flatnonzero(roles == _FOLLOWER)
     rows = np.concatenate([shared, followers])
     shards = pa.concat_arrays([pa.array(shards), pa.nulls(len(followers), pa.int64())])
-    return pa.table({name: values[rows] for name, values in runs.items()} | {"shard": shards})
+    return pa.record_batch({name: values[rows] for name, values in runs.items()} | {"shard": shards})
 
 
 def _cut_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each document's neighbouring runs of one shard, and cut out the text of their windows."""
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for rows in in_slices(batches, "text"):
         data, offsets = raw_bytes(rows["text"])
         owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["runs"]))
         starts, windows, shards = (field.to_numpy().astype(np.int64) for field in rows["runs"].flatten().flatten())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wardlake.llm.batches import per_text, run_heads
+from wardlake.llm.batches import in_whole_groups, per_text, run_heads
 from wardlake.llm.corpus import attach, store, text_key, text_or_empty
 from wardlake.operators.graph import connected_components
 from wardlake.operators.joins import lookup
@@ -117,15 +117,8 @@ def _tiles(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
 
 
 def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search rows that come sorted by tile. A batch's last tile waits, since the next batch may continue it."""
-    tiles = fingerprints = np.empty(0, np.int64)
-    for batch in batches:
-        tiles = np.concatenate([tiles, batch["tile"]])
-        fingerprints = np.concatenate([fingerprints, batch["fingerprint"]])
-        complete = np.searchsorted(tiles, tiles[-1])
-        yield _spanning_links(tiles[:complete], fingerprints[:complete], max_distance)
-        tiles, fingerprints = tiles[complete:], fingerprints[complete:]
-    yield _spanning_links(tiles, fingerprints, max_distance)
+    for rows in in_whole_groups(batches, "tile"):
+        yield _spanning_links(rows["tile"].to_numpy(), rows["fingerprint"].to_numpy(), max_distance)
 
 
 def _spanning_links(tiles: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.RecordBatch:

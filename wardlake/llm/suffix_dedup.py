@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import from_bytes, offsets_of, raw_bytes, run_heads, slices
+from wardlake.llm.batches import from_bytes, in_slices, offsets_of, raw_bytes, run_heads
 from wardlake.llm.corpus import attach, store, text_or_empty
 from wardlake.llm.induced_sorting import suffix_array
 from wardlake.llm.sharding import shard_pieces
@@ -94,7 +94,7 @@ def _repeats_within(distinct: DataFrame, window: int, workspace: Workspace, shar
 def _sort_shards(window: int, workspace: Workspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search pieces that come sorted by shard. Whole shards are gathered until they are worth a suffix array."""
     gathered, current = _Shard(workspace), None
-    for rows in (batch[part] for batch in batches for part in slices(batch["piece"], _SORTED_TOGETHER // 4)):
+    for rows in in_slices(batches, "piece", _SORTED_TOGETHER // 4):
         shards = rows["shard"].to_numpy()
         if len(gathered.text) >= _SORTED_TOGETHER and shards[-1] != current:
             rest = int(np.searchsorted(shards, current, side="right"))
@@ -170,7 +170,7 @@ def _merge_spans(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for rows in in_slices(batches, "text"):
         data, offsets = raw_bytes(rows["text"])
         owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["spans"]).fill_null(0))
         owner, starts, ends = _merge_spans(owner, *(field.to_numpy() for field in rows["spans"].flatten().flatten()))

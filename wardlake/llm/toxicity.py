@@ -22,11 +22,11 @@ from wardlake.llm.batches import (
     byte_set,
     count_bytes,
     from_bytes,
+    in_slices,
     look_up,
     per_text,
     raw_bytes,
     share,
-    slices,
     split_words,
 )
 from wardlake.llm.boosting import Calibration, Forest, fit_forest, fit_isotonic
@@ -198,7 +198,7 @@ def _learn_lexicons(sample: DataFrame, size: int, given: list[str]) -> list[Lexi
 
 def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The votes of toxic and of clean documents for each possible entry, summed by fold within a slice."""
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for rows in in_slices(batches, "text"):
         words, spellings, _ = _read_words(rows["text"])
         spellings = spellings.dictionary_encode()
         uses = np.unique(spellings.indices.to_numpy()[words.ids].astype(np.int64) * len(rows) + words.owner)
