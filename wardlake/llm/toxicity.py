@@ -42,15 +42,14 @@ SECOND_PERSON = (
     "you your yours yourself u ur du dich dir dein deine euch tu toi vous votre tú usted ustedes vosotros"
 ).split()
 
-# Each feature with its constraint: 1 if more of it can only raise the score.
+# Each feature with its constraint: 1 if more of it can only raise the score. Hits enter as rates, because a count
+# would grow with any long text.
 FEATURES = {
     "words": 0,
     "given_density": 1,
     "certain_density": 1,
     "lexicon_density": 1,
     "weighted_density": 1,
-    "distinct_hits": 1,
-    "strongest_hit": 1,
     "second_person": 0,
     "second_person_proximity": 1,
     "capital_words": 0,
@@ -96,9 +95,6 @@ class Lexicon:
 
         hits = np.flatnonzero((evidence > 0)[words.ids])
         hit_ids = words.ids[hits]
-        strongest = np.zeros(len(texts))
-        np.maximum.at(strongest, words.owner[hits], np.minimum(evidence[hit_ids], _CERTAIN_EVIDENCE))
-        first_uses = np.unique(words.owner[hits] * len(spellings) + hit_ids, return_index=True)[1]
         pronouns = np.flatnonzero(np.asarray(pc.is_in(spellings, pa.array(SECOND_PERSON)))[words.ids])
         capitals = pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(pc.utf8_length(spellings), 1))
 
@@ -111,8 +107,6 @@ class Lexicon:
             "certain_density": density(hits, evidence[hit_ids] >= _CERTAIN_EVIDENCE),
             "lexicon_density": density(hits),
             "weighted_density": density(hits, np.log(evidence[hit_ids])),
-            "distinct_hits": words.count(hits[first_uses]),
-            "strongest_hit": strongest,
             "second_person": density(pronouns),
             "second_person_proximity": density(hits, _closeness(hits, pronouns, words.owner)),
             "capital_words": share(words.total(capitals), words.counts),
