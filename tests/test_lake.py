@@ -1,6 +1,8 @@
 """Tables change in one step or not at all, and scratch data lies in the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from wardlake import Lake
+from wardlake.session import concurrently
 from wardlake.storage import catalog, scratch
 
 
@@ -74,15 +77,24 @@ def test_columns_are_added_only_on_request_and_never_retyped(spark, lake):
         table.put(wider.withColumn("note", F.lit(1)), "third", widen=True)
 
 
-def test_a_table_with_too_many_parts_for_a_location_is_shown_as_a_view(spark, lake, monkeypatch):
-    table = lake.table("bronze.numbers")
-    monkeypatch.setattr(catalog, "MAX_LOCATION_LENGTH", len(table.path) + 20)
-    for number in range(3):
-        table.put(spark.range(number, number + 1).withColumn(f"new_{number}", F.lit(1)), str(number), widen=True)
-        assert_same_rows(in_catalog(lake, table.name).select(table.schema.names), table.read())
-    assert spark.catalog.getTable(lake.catalog_prefix + table.name).tableType == "VIEW"
-    table.replace(spark.range(7, 8))
-    assert ids(in_catalog(lake, table.name)) == [7]
+def test_a_table_is_the_same_catalog_entry_with_two_parts_and_with_two_hundred(spark, lake):
+    table, by_id = lake.table("bronze.numbers"), F.col("id").cast("string")
+    with patch.object(spark, "sql", wraps=spark.sql) as statements:
+        for first, end in ((0, 2), (2, 200), (1, 2)):
+            table.put(spark.range(first, end), by_id)
+            assert spark.catalog.getTable(lake.catalog_prefix + table.name).tableType == "EXTERNAL"
+            assert in_catalog(lake, table.name).dtypes == [("id", "bigint")]
+            assert ids(in_catalog(lake, table.name)) == list(range(len(table.parts)))
+    assert len(table.parts) == 200
+    assert not any("DROP" in call.args[0] for call in statements.call_args_list)
+
+
+def test_the_location_of_years_of_writes_is_short_and_matches_no_other_write(spark):
+    writes = {f"{number:08d}" for number in range(1, 3_000) if number % 97}
+    pattern = catalog.folder_pattern((write, "") for write in writes)
+    matcher = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern")(pattern)
+    assert {name for name in map("{:08d}".format, range(3_100)) if matcher.matches(name)} == writes
+    assert len(pattern) < 1_500
 
 
 def test_tables_are_registered_again_but_never_over_someone_elses(spark, lake):
@@ -117,13 +129,25 @@ def test_a_lake_lists_its_tables_and_their_unused_folders(spark, tmp_path):
 
 def test_steps_lie_in_the_shared_folder_and_only_those_of_the_block_are_discarded(spark):
     kept = folder_of(scratch.materialize(spark.range(3)))
-    with scratch.discarding_steps(spark):
+    with scratch.scratch_scope():
         rows = scratch.materialize(spark.range(5))
         assert ids(rows) == [0, 1, 2, 3, 4]
     assert kept.is_relative_to(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     assert kept.exists() and not folder_of(rows).exists()
 
 
+def test_a_scope_takes_its_own_lakes_and_threads_with_it_and_leaves_other_threads_alone(spark):
+    def step(size):
+        return folder_of(scratch.materialize(spark.range(size)))
+
+    with scratch.scratch_scope(), ThreadPoolExecutor(1) as elsewhere:
+        lake = Lake.scratch(spark)
+        own = [folder_of(lake.table("gold.numbers").replace(spark.range(1))), *concurrently(spark, step, [1, 2])]
+        foreign = elsewhere.submit(step, 3).result()
+    assert foreign.exists() and not any(folder.exists() for folder in own)
+    assert not spark.catalog.databaseExists(f"{lake.catalog_prefix}gold")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.wardlake.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

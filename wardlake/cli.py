@@ -5,17 +5,17 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.jobs import JOBS, THEMES, Job
+from wardlake.operators.loads import now
 from wardlake.plans.intake import extract_to_landing
 from wardlake.session import build_session
 from wardlake.sources.databases import JdbcDatabase
 from wardlake.storage.lake import Lake
-from wardlake.storage.scratch import discarding_steps
+from wardlake.storage.scratch import scratch_scope
 
 _SHOWN_ROWS = 20
 
@@ -41,7 +41,7 @@ def _parser() -> ArgumentParser:
     extract = commands.add_parser("extract", help="pull the hospitals' databases into a landing folder")
     extract.add_argument("--databases", required=True, metavar="FILE", help="JSON: each hospital's url and options")
     extract.add_argument("--landing", required=True, metavar="DIR")
-    extract.add_argument("--run-time", default=_now(), help="default: now, in UTC")
+    extract.add_argument("--run-time", default=now(), help="default: now, in UTC")
     extract.add_argument("--full", action="store_true", help="pull all rows, not only the changed ones")
     extract.set_defaults(action=_extract)
 
@@ -68,7 +68,7 @@ def _add_job_options(parser: ArgumentParser, job: Job) -> None:
     for name, default in _keyword_defaults(job).items():
         option = f"--{name.replace('_', '-')}"
         if name == "run_time":
-            parser.add_argument(option, default=_now(), help="default: now, in UTC")
+            parser.add_argument(option, default=now(), help="default: now, in UTC")
         elif default is None:
             parser.add_argument(option, required=True)
         elif isinstance(default, bool):
@@ -80,7 +80,7 @@ def _add_job_options(parser: ArgumentParser, job: Job) -> None:
 
 def _run_job(arguments: Namespace) -> None:
     spark = build_session()
-    with discarding_steps(spark):
+    with scratch_scope():
         result = _call(spark, arguments)
         if arguments.output:
             result.write.parquet(arguments.output)
@@ -119,7 +119,3 @@ def _list_tables(arguments: Namespace) -> None:
 def _keyword_defaults(job: Job) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
     return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
-
-
-def _now() -> str:
-    return datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")

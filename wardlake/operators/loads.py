@@ -4,8 +4,8 @@ In Python a load is named by the text of its timestamp, which sorts in time orde
 row per run, whatever the size of the table.
 """
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +20,33 @@ def load_name(time: str) -> str:
     return f"{seconds}.{fraction.rstrip('0')}" if fraction else seconds
 
 
+def now() -> str:
+    """The present second in UTC, as the name of a load or a run."""
+    return datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def load_sizes(rows: DataFrame) -> dict[str, int]:
     """The number of rows in each load, oldest load first."""
     sizes = rows.groupBy("load_ts").count().select(F.col("load_ts").cast("string"), "count")
     return dict(sorted(sizes.collect()))
 
 
-def in_loads(loads: Iterable[str]) -> Column:
-    """Whether a row belongs to one of the loads; simple enough to be pushed down to the files."""
-    return F.col("load_ts").isin([moment(load) for load in loads])
+def load_checksums(rows: DataFrame) -> dict[str, int]:
+    """A positive number for each load that changes with its rows, oldest load first."""
+    sums = rows.groupBy("load_ts").agg(checksum(rows.columns).alias("sum"))
+    return dict(sorted(sums.select(F.col("load_ts").cast("string"), "sum").collect()))
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """A positive aggregate that is equal for the same rows in any order."""
+    # The hash skips nulls, so it is also told where they are.
+    hashes = F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)"))
+    return F.pmod(hashes, F.lit(2**62)).cast("bigint") + 1
+
+
+def in_loads(loads: Iterable[str], stamp: str = "load_ts") -> Column:
+    """Whether a row's stamp is that of one of the loads; simple enough to be pushed down to the files."""
+    return F.col(stamp).isin([moment(load) for load in loads])
 
 
 def newest_load(rows: DataFrame) -> DataFrame:
@@ -50,3 +68,8 @@ def load_label() -> Column:
 def label_of(load: str) -> str:
     """What ``load_label`` gives for a load."""
     return load.translate(str.maketrans(" ", "T", "-:"))
+
+
+def month_label(day: Column | str) -> Column:
+    """The month of a date or time in a form fit for a folder name, such as ``202403``, or else ``undated``."""
+    return F.coalesce((F.year(day) * 100 + F.month(day)).cast("string"), F.lit("undated"))

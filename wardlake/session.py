@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,11 +28,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardlake").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int = CONCURRENT_JOBS) -> list:
     """Call ``action`` on each item from its own thread, so that small tables do not wait for large ones.
 
     Results come back in the order of ``items``. A failure is raised once all calls have ended.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(threads) as pool:
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [call.result() for call in calls]

@@ -1,13 +1,13 @@
 """Showing Parquet folders in Spark's catalog, so that they can be queried in SQL by name."""
 
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from wardlake.functions.quoting import identifier, literal
 
-# The most characters that a Hive metastore takes as a table's location.
-MAX_LOCATION_LENGTH = 4_000
-
 _OWN_ENTRY = "Published by wardlake"
 _DESCRIPTIONS = {
     "bronze": "Everything that was delivered, unchanged",
@@ -23,35 +23,50 @@ def create_schema(spark: SparkSession, name: str, layer: str, location: str) ->
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(name)} {comment} LOCATION {literal(location)}")
 
 
+def drop_schemas(spark: SparkSession, prefix: str) -> None:
+    """Drop the schemas of a scratch lake, which alone begin with its prefix."""
+    for (name,) in spark.sql(f"SHOW SCHEMAS LIKE {literal(prefix + '*')}").collect():
+        spark.sql(f"DROP SCHEMA {identifier(name)} CASCADE")
+
+
 def register(spark: SparkSession, schema: str, name: str, columns: StructType, location: str) -> None:
     """Create an external table if absent, and point it at ``location``, which may be a pattern of folders.
 
-    A pattern that has grown too long for the metastore is registered as a view instead. An entry that was not
-    made here is someone else's, and is refused.
+    An entry that was not made here is someone else's, and is refused.
     """
     table = f"{identifier(schema)}.{identifier(name)}"
-    found = _registered_as(spark, table)
-    wanted = "TABLE" if len(location) <= MAX_LOCATION_LENGTH else "VIEW"
-    if found not in (None, wanted):
-        spark.sql(f"DROP {found} {table}")
-
-    mark = f"COMMENT {literal(_OWN_ENTRY)}"
-    if wanted == "VIEW":
-        rows = f"SELECT * FROM parquet.{identifier(location)} WITH (mergeSchema = true)"
-        spark.sql(f"ALTER VIEW {table} AS {rows}" if found == wanted else f"CREATE VIEW {table} {mark} AS {rows}")
-    elif found == wanted:
-        _repoint(spark, table, columns, location)
-    else:
-        spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {mark} LOCATION {literal(location)}")
-
-
-def _registered_as(spark: SparkSession, table: str) -> str | None:
     if not spark.catalog.tableExists(table):
-        return None
+        mark = f"COMMENT {literal(_OWN_ENTRY)}"
+        spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {mark} LOCATION {literal(location)}")
+        return
     entry = spark.catalog.getTable(table)
-    if entry.description != _OWN_ENTRY or entry.tableType == "MANAGED":
+    if entry.description != _OWN_ENTRY or entry.tableType != "EXTERNAL":
         raise ValueError(f"the catalog already has {table}, and it is not the lake's; give the lake a catalog prefix")
-    return "VIEW" if entry.tableType == "VIEW" else "TABLE"
+    _repoint(spark, table, columns, location)
+
+
+def folder_pattern(folders: Iterable[tuple[str, str]]) -> str:
+    """A pattern for folders, each given as the number of its write and the rest of its path.
+
+    A metastore takes only a few thousand characters as a location, so runs of numbers are folded into ranges.
+    """
+    writes = defaultdict(set)
+    for write, rest in folders:
+        writes[rest].add(write)
+    return _either([_name_pattern(numbers) + rest for rest, numbers in sorted(writes.items())])
+
+
+def _name_pattern(names: Collection[str]) -> str:
+    """Matches just these names. First characters that are followed by the same endings share a bracket."""
+    firsts = defaultdict(str)
+    for first in sorted({name[0] for name in names if name}):
+        firsts[_name_pattern({name[1:] for name in names if name.startswith(first)})] += first
+    choices = [(f"[{chars}]" if len(chars) > 1 else chars) + endings for endings, chars in firsts.items()]
+    return _either([""] * ("" in names) + choices).replace("[0123456789]", "[0-9]")
+
+
+def _either(patterns: list[str]) -> str:
+    return patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"
 
 
 def _repoint(spark: SparkSession, table: str, columns: StructType, location: str) -> None:

@@ -30,6 +30,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def contents(self) -> tuple[int, int]:
+        """The number of files at any depth, and their bytes."""
+        if not self.exists:
+            return 0, 0
+        summary = self._fs.getContentSummary(self._folder)
+        return summary.getFileCount(), summary.getLength()
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlake.operators.shaping import no_rows
 from wardlake.storage import catalog
 from wardlake.storage.files import Folder
-from wardlake.storage.scratch import new_folder
+from wardlake.storage.scratch import new_folder, when_scope_ends
 
 # The folders of a lake that hold no tables: the progress of its runs and of its streams.
 RUNS, CHECKPOINTS = "runs", "checkpoints"
@@ -40,7 +41,9 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """An empty lake on shared storage whose catalog names cannot clash with another's."""
-        return cls(spark, new_folder(spark, "lake"), catalog_prefix=f"scratch_{uuid4().hex[:12]}_")
+        lake = cls(spark, new_folder(spark, "lake"), catalog_prefix=f"scratch_{uuid4().hex[:12]}_")
+        when_scope_ends(lambda: catalog.drop_schemas(spark, lake.catalog_prefix))
+        return lake
 
     def table(self, name: str) -> Table:
         """The table as last published; it need not exist yet."""
@@ -68,10 +71,11 @@ Source = str | Lake
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet visible."""
+    """Rows that are written but not yet visible, and the published parts that they will take the place of."""
 
     schema: StructType
     parts: dict[str, str]
+    replacing: tuple[str, ...] = ()
 
 
 class Table:
@@ -91,6 +95,8 @@ class Table:
         self.schema = StructType.fromJson(state["schema"]) if state else StructType()
         self.parts: dict[str, str] = state.get("parts", {})
         self.notes: dict = state.get("notes", {})
+        # The writes of which only some parts are left.
+        self._thinned: set[str] = set(state.get("thinned", map(_write_of, self.parts.values())))
 
     @property
     def exists(self) -> bool:
@@ -103,6 +109,18 @@ class Table:
         wanted = self.parts if parts is None else parts
         return self._scan(self.schema, [self.parts[part] for part in wanted if part in self.parts])
 
+    def located(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """Like ``read``, with a further column from which ``parts_of`` tells where a row lies."""
+        rows = self.read(parts)
+        path = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
+        return rows.withColumn(_PART_COLUMN, path)
+
+    def parts_of(self, located: DataFrame) -> list[str]:
+        """The parts that hold any of some ``located`` rows. Only the columns that chose the rows are read."""
+        folder = F.regexp_extract(_PART_COLUMN, ".*/(data/.+)/", 1)
+        folders = {found for (found,) in located.select(folder).distinct().collect()}
+        return [part for part, folder in self.parts.items() if folder in folders]
+
     def create(self, schema: StructType) -> None:
         """Publish the table without rows."""
         self.publish(Staged(schema, {}))
@@ -117,7 +135,7 @@ class Table:
 
     def stage(self, rows: DataFrame, part: str | Column) -> Staged:
         """Write ``rows`` to a fresh folder as one part, or as one part per value of an expression."""
-        folder = f"data/{uuid4().hex[:12]}"
+        folder = f"data/{self._next_write()}"
         target = f"{self.path}/{folder}"
         if isinstance(part, str):
             rows.write.parquet(target)
@@ -126,9 +144,16 @@ class Table:
         written = Folder(self.lake.spark, target).names()
         return Staged(rows.schema, {name.partition("=")[2]: f"{folder}/{name}" for name in written})
 
+    def stage_changes(self, rows: DataFrame, part: Column, replacing: Iterable[str] = ()) -> Staged:
+        """Stage ``rows`` in place of some parts. The new parts' names end in the version, so all others stay."""
+        staged = self.stage(rows, part)
+        parts = {f"{name}-{self.version}": folder for name, folder in staged.parts.items()}
+        return Staged(staged.schema, parts, tuple(replacing))
+
     def preview(self, staged: Staged) -> DataFrame:
-        """Staged rows, for checking them before they are published."""
-        return self._scan(staged.schema, staged.parts.values())
+        """The table as it would be with the staged rows, for checking it before they are published."""
+        kept = {part: folder for part, folder in self.parts.items() if part not in staged.replacing}
+        return self._scan(staged.schema, (kept | staged.parts).values())
 
     def publish(self, staged: Staged, *, drop: Iterable[str] = (), widen: bool = False, **notes) -> DataFrame:
         """In one step, retire the parts in ``drop``, show the staged ones and update the notes.
@@ -136,7 +161,7 @@ class Table:
         With ``widen`` the table keeps every column it ever had, null in the parts that lack it. Without
         it, the columns may only change when no older part stays.
         """
-        retired = {*drop, *staged.parts}
+        retired = {*drop, *staged.replacing, *staged.parts}
         kept = {part: folder for part, folder in self.parts.items() if part not in retired}
         schema = StructType([StructField(field.name, field.dataType) for field in staged.schema])
         if widen:
@@ -145,9 +170,11 @@ class Table:
             raise ValueError(f"{self.name} holds {self.schema.simpleString()}, not {schema.simpleString()}")
 
         version, parts, notes = self.version + 1, kept | staged.parts, self.notes | notes
+        thinned = self._thinned | {_write_of(self.parts[part]) for part in retired & self.parts.keys()}
+        thinned &= set(map(_write_of, kept.values()))
         state = {"version": version, "schema": schema.jsonValue(), "parts": parts, "notes": notes}
-        self._versions.create(f"{version:010d}.json", json.dumps(state))
-        self.version, self.schema, self.parts, self.notes = version, schema, parts, notes
+        self._versions.create(f"{version:010d}.json", json.dumps(state | {"thinned": sorted(thinned)}))
+        self.version, self.schema, self.parts, self.notes, self._thinned = version, schema, parts, notes, thinned
         self.register()
         return self.read()
 
@@ -155,8 +182,8 @@ class Table:
         """Make Spark's catalog show the published version."""
         layer, short_name = self.name.split(".")
         namespace = self.lake.catalog_prefix + layer
-        folders = ",".join(self.parts.values()) or "empty"
-        pattern = f"{{{folders}}}" if len(self.parts) > 1 else folders
+        folders = catalog.folder_pattern(map(self._pattern_of, self.parts.values()))
+        pattern = f"data/{folders}" if self.parts else "empty"
         catalog.create_schema(self.lake.spark, namespace, layer, f"{self.lake.root}/{layer}")
         catalog.register(self.lake.spark, namespace, short_name, self.schema, f"{self.path}/{pattern}")
 
@@ -165,15 +192,31 @@ class Table:
 
         They can be deleted once no job is writing the table and no query is reading an older version.
         """
-        used = {folder.split("/")[1] for folder in self.parts.values()}
+        used = set(map(_write_of, self.parts.values()))
         data = Folder(self.lake.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
+    def _next_write(self) -> str:
+        """Claim the number of a data folder, so that no other write, finished or not, ever has the same."""
+        claims = Folder(self.lake.spark, f"{self.path}/writes")
+        number = f"{int(max(claims.names(), default=0)) + 1:08d}"
+        claims.create(number, "")
+        return number
+
+    def _pattern_of(self, folder: str) -> tuple[str, str]:
+        """A part's write, and a pattern for its subfolder that also covers its siblings if all of them are left."""
+        write, name = _write_of(folder), folder.partition("=")[2]
+        return write, name and f"/*={name if write in self._thinned else '*'}"
+
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.lake.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.lake.spark, schema)
 
 
+def _write_of(folder: str) -> str:
+    return folder.split("/")[1]
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     fields = {field.name.lower(): field for field in stored}
     for field in incoming:

@@ -1,8 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,12 +13,11 @@ from wardlake.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folders that ``materialize`` has made in this process.
-_steps: list[str] = []
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the folder that the cluster shares.
+    """An unused path in the folder that the cluster shares, which lasts as long as the current ``scratch_scope``.
 
     Only a local session may do without the setting; it then gets a temporary folder.
     """
@@ -27,7 +27,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         shared = _temporary_folder()
-    return f"{shared.rstrip('/')}/wardlake-{context.applicationId}/{purpose}-{uuid4().hex[:12]}"
+    folder = f"{shared.rstrip('/')}/wardlake-{context.applicationId}/{purpose}-{uuid4().hex[:12]}"
+    when_scope_ends(lambda: Folder(spark, folder).remove())
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,22 +39,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    _steps.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def discarding_steps(spark: SparkSession) -> Iterator[None]:
-    """On leaving, delete what this process materialized meanwhile.
+def scratch_scope() -> Iterator[None]:
+    """On leaving, delete the steps and scratch lakes that the block made, and their catalog entries.
 
-    Store or fetch results inside the block, since a returned frame may still read from those folders.
+    Those of other threads are left alone, but for the threads that the block's jobs start themselves. Store or
+    fetch results inside the block, since a returned frame may still read from those folders.
     """
-    earlier = len(_steps)
-    try:
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
         yield
-    finally:
-        while len(_steps) > earlier:
-            Folder(spark, _steps.pop()).remove()
+
+
+def when_scope_ends(cleanup: Callable[[], object]) -> None:
+    """Run ``cleanup`` at the end of the current ``scratch_scope``; outside of one, never."""
+    if cleanups := _scope.get():
+        cleanups.callback(cleanup)
 
 
 @cache
