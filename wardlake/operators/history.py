@@ -23,16 +23,20 @@ CROWDED_KEY_ROWS = 64
 _NEVER = "9999-12-31 23:59:59.999999"
 
 
-def trace_changes(deliveries: DataFrame, key: str, crowded_rows: int = CROWDED_KEY_ROWS) -> DataFrame:
+def trace_changes(
+    deliveries: DataFrame, key: str, crowded_rows: int = CROWDED_KEY_ROWS, raw_key: str | None = None
+) -> DataFrame:
     """Trace every delivered row under the silver layer's merge rule.
 
     A load closes a current row if any incoming row with its key differs in a column where neither value is
     null. It then inserts every incoming row, repeats included, whose key has no current row left. Null keys
     never match, so such rows are always inserted and never closed.
+
+    ``raw_key`` names a column, as delivered, that is null just where the key is. Files can be filtered on it.
     """
     values = [name for name in deliveries.columns if name not in (key, "load_ts")]
-    keyed = deliveries.where(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key))
-    unkeyed = packed(deliveries.where(F.col(key).isNull()))
+    keyed = deliveries.where(F.col(raw_key or key).isNotNull()).withColumn("_hash", F.xxhash64(key))
+    unkeyed = packed(deliveries.where(F.col(raw_key or key).isNull()))
     # With the key as a literal null, Spark drops this branch for readers that want only rows with a key.
     no_key = F.lit(None).cast(deliveries.schema[key].dataType)
     traced = [unkeyed.withColumns({key: no_key, "is_version": F.lit(True), "closed_at": moment(None)})]
@@ -120,11 +124,13 @@ def _trace_gathered(deliveries: DataFrame, key: str, values: Sequence[str]) -> D
     """The common case, in one shuffle: each key's few rows are gathered and compared in place."""
     # Gathering before the shuffle would shrink nothing, so the rows are shuffled as they are.
     rows = deliveries.select(key, F.struct("load_ts", *values).alias("_row")).repartition(key)
+    # If this could be null, a later filter on the verdict would make Spark compare all rows twice to rule that out.
+    inserting = F.coalesce(_inserting_loads(F.col("_spans")), F.array())
     return (
         rows.groupBy(key)
         .agg(F.collect_list("_row").alias("_rows"))
         .withColumn("_spans", F.expr(f"transform(_rows, own -> {_span('own', '_rows', values)})"))
-        .withColumn("_inserting", _inserting_loads(F.col("_spans")))
+        .withColumn("_inserting", inserting)
         .select(key, "_spans", "_inserting", F.posexplode_outer("_rows").alias("_index", "_row"))
         .select(key, "_row.*", *_verdict(F.get("_spans", "_index")))
     )

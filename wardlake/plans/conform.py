@@ -4,13 +4,15 @@ These are pure transformations of delivered rows. Bad rows are flagged ``is_quar
 gold that leaves them out.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.keys import datasource, global_key
 from wardlake.functions.logic import any_of
 from wardlake.functions.parsing import moment, parse_integer
-from wardlake.operators.history import History
+from wardlake.operators.history import History, trace_changes
 from wardlake.operators.loads import newest_load_per_hospital
 from wardlake.operators.upserts import upsert_retiring
 from wardlake.sources.drops import CPT_COLUMNS
@@ -28,9 +30,11 @@ REQUIRED = {
     "cpt_codes": ("cpt_codes", "procedure_code_descriptions"),
 }
 
-PATIENT_HISTORY = History("patient_key", inserted="inserted_date", modified="modified_date")
-ENCOUNTER_HISTORY = History("encounterid")
-TRANSACTION_HISTORY = History("transactionid")
+PATIENT_HISTORY = History(
+    "patient_key", "inserted_date", "modified_date", trace=partial(trace_changes, raw_key="src_patientid")
+)
+ENCOUNTER_HISTORY = History("encounterid", trace=partial(trace_changes, raw_key="src_encounterid"))
+TRANSACTION_HISTORY = History("transactionid", trace=partial(trace_changes, raw_key="src_transactionid"))
 NPI_HISTORY = History("npi_id", "inserted_date", "updated_date", "is_current_flag", stamp_type="date")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.money import as_money, total
-from wardlake.operators.history import trace_changes
 from wardlake.plans import conform
 from wardlake.plans.star import read_silver
 from wardlake.sources.extracts import read_entity
@@ -79,4 +78,5 @@ def _largest_first(counts: DataFrame) -> DataFrame:
 
 
 def _traced_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    return trace_changes(conform.transactions(read_entity(spark, source, "transactions")), "transactionid")
+    history = conform.TRANSACTION_HISTORY
+    return history.trace(conform.transactions(read_entity(spark, source, "transactions")), history.key)
