@@ -5,24 +5,32 @@ import io
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.roughening import ODD_TEXTS
 from tests.rows import Q1, Q2, Q3, charge, file_lines, icd_crawl, icd_leaf, response
 from wardlake.plans import bronze
 from wardlake.quality.deliveries import emr_schema_violations
+from wardlake.sources import landing
 from wardlake.sources.drops import read_drop
 from wardlake.sources.inputs import read_input
 from wardlake.sources.landing import load_folder, write_landed
-from wardlake.sources.registries import ICD_ROOT_URL
-from wardlake.sources.schemas import EXTRACTS, TRANSACTIONS
+from wardlake.sources.registries import ICD_ROOT_URL, npi_listings
+from wardlake.sources.schemas import DEPARTMENTS, EXTRACTS, TRANSACTIONS
 
 
 def landed(table, name, load=Q1):
     return f"{load_folder('.', table, str(load))}/{name}"
 
 
-def test_every_value_survives_a_csv_extract(spark, inputs, tmp_path):
+@pytest.fixture(params=["small files", "large files"])
+def any_file_size(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 0)
+
+
+def test_every_value_survives_a_csv_extract(spark, inputs, tmp_path, any_file_size):
     texts = [*ODD_TEXTS, "\\", '""', "\\N", "007", "﻿mark", None]
     rows = [{"deptid": text, "name": text, "hospital": "hosa", "load_ts": Q1.replace(microsecond=5)} for text in texts]
     delivered = read_input(spark, inputs.add("emr_departments", rows), "emr_departments")
@@ -31,19 +39,33 @@ def test_every_value_survives_a_csv_extract(spark, inputs, tmp_path):
     assert_same_rows(read_input(spark, str(tmp_path), "emr_departments"), expected)
 
 
-def test_an_extract_may_have_windows_line_ends_and_the_databases_spelling(spark, inputs):
-    inputs.add_file(landed("emr_departments", "hospital=hosb/a.csv"), 'DeptID,Name\r\nD1,"Ear, Nose"\r\nD2,Eye\r\n')
-    expected = [("D1", "Ear, Nose", "hosb", Q1), ("D2", "Eye", "hosb", Q1)]
+def test_an_extract_may_have_windows_line_ends_and_the_databases_spelling(spark, inputs, any_file_size):
+    text = 'DeptID,Name\r\nD1,"Ear, Nose"\r\nD2,Eye\r\n\r\n"a\nb","a\r\nb"\r\n'
+    inputs.add_file(landed("emr_departments", "hospital=hosb/a.csv"), text)
+    expected = [("D1", "Ear, Nose", "hosb", Q1), ("D2", "Eye", "hosb", Q1), ("a\nb", "a\r\nb", "hosb", Q1)]
     assert_same_rows(read_input(spark, inputs.path, "emr_departments"), expected)
 
 
 @pytest.mark.parametrize("text", ["name,deptid\nEye,D1\n", "deptid\nD1\n", "deptid,name,floor\nD1,Eye,2\n"])
-def test_an_extract_with_another_header_is_refused(spark, inputs, text):
+def test_an_extract_with_another_header_is_refused(spark, inputs, text, any_file_size):
     inputs.add_file(landed("emr_departments", "hospital=hosa/a.csv"), text)
     with pytest.raises(Exception, match="CSV header"):
         read_input(spark, inputs.path, "emr_departments").collect()
 
 
+def test_one_large_extract_is_parsed_by_many_tasks(spark, configure, inputs, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 1_000)
+    records = [(f"D{number}", "one line" if number % 3 else 'a\n\n"b",\r\nc') for number in range(1_500)]
+    buffer = io.StringIO()
+    csv.writer(buffer).writerows([("deptid", "name"), *records])
+    inputs.add_file(landed("emr_departments", "hospital=hosa/large.csv"), buffer.getvalue())
+    inputs.add_file(landed("emr_departments", "hospital=hosa/small.csv"), "deptid,name\nsmall,file\n")
+    rows = read_input(spark, inputs.path, "emr_departments").select("deptid", "name", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == sorted([*records, ("small", "file")])
+    assert len({task for *_, task in rows}) > 4
+
+
 def test_a_parquet_extract_with_other_columns_is_refused(spark, inputs, lake):
     for extract in EXTRACTS:
         inputs.add(extract.table, [])
@@ -63,6 +85,17 @@ def test_only_new_hospital_loads_are_copied(spark, inputs, lake):
     assert first.items() < lake.table("bronze.emr_transactions").parts.items()
 
 
+def test_a_further_file_replaces_its_own_set_and_no_other(spark, inputs, lake):
+    def copy_with(name):
+        inputs.add_file(landed("emr_departments", name), f"deptid,name\n{name},Eye\n")
+        bronze.copy_new_sets(spark, inputs.path, lake, extract=DEPARTMENTS)
+        return lake.table("bronze.emr_departments")
+
+    _, before, after = map(copy_with, ["hospital=hosa/1.csv", "hospital=hosb/1.csv", "hospital=hosb/2.csv"])
+    assert after.read().distinct().count() == after.read().count() == 3
+    assert [part[:4] for part, _ in before.parts.items() & after.parts.items()] == ["hosa"]
+
+
 def test_fields_are_split_as_a_csv_writer_joins_them(spark, inputs):
     texts = [text for text in (*ODD_TEXTS, ",", '","', "\\", 'y"' * 50_000) if not {"\n", "\r"} & set(text)]
     records = [(first, "middle", last) for first in texts for last in texts[:9]]
@@ -90,13 +123,38 @@ def test_lines_are_numbered_through_a_file_that_many_tasks_read(spark, configure
     assert_same_rows(lines, [(number, str(number)) for number in range(1, 3_001)])
 
 
-@pytest.mark.parametrize("header", ["Claim ID,Claim_ID", "Claim ID,claim id", "Claim ID,datasource"])
+@pytest.mark.parametrize("header", ["Claim ID,Claim_ID", "Claim ID,claim id"])
 def test_colliding_claim_headers_are_refused_before_anything_is_written(spark, inputs, lake, header):
     with pytest.raises(ValueError, match="collide"):
         bronze.bronze_claims(spark, inputs.add("claim_lines", file_lines("file", header, "1,2")), lake)
     assert lake.tables() == []
 
 
+def test_a_header_that_only_resembles_another_column_gets_its_own(spark, inputs, lake):
+    inputs.add("claim_lines", file_lines("hospital1", "Claim ID,Payor note,File Path,datasource", "C1,a,b,c"))
+    claims = bronze.bronze_claims(spark, inputs.path, lake)
+    assert_same_rows(claims.select("Claim_ID", "Payor_Note", "datasource"), [("C1", None, "hosa")])
+    assert {"a", "b", "c", "hospital1"} < set(lake.read("bronze.claims").first())
+    codes = bronze.bronze_cpt_codes(spark, inputs.add("cpt_lines", file_lines("file", "CPT Codes,DataSource", "1,x")))
+    assert_same_rows(codes, [("1", None, None, None)])
+
+
+def test_a_column_whose_name_changes_case_stays_beside_the_new_one(spark, inputs):
+    for load, name in ((Q1, "Batch Ref"), (Q2, "BATCH REF"), (Q3, "BATCH REF")):
+        inputs.add("claim_lines", file_lines(f"file {load}", name, "7", load_ts=load))
+    report = bronze.claims_schema_evolution(spark, inputs.path)
+    later = [(load, *column) for load in (Q2, Q3) for column in (("Batch_Ref", Q1, 0), ("BATCH_REF", Q2, 1))]
+    assert_same_rows(report.drop("files_with_column", "row_count"), [(Q1, "Batch_Ref", Q1, 1), *later])
+
+
+def test_only_a_body_that_is_one_whole_object_counts(spark, inputs):
+    page = '{"results":[{"number":"1"}]}'
+    bodies = [page + rest for rest in (" junk }", "}", "{}", ",{}", ',{"seal":"0"}', "]}", ']}{"values":[{}')]
+    bodies += [' {"seal":5,"results":[{"number":"} whole"}]}\n', "{'results':[{'number':'2'}]}"]
+    inputs.add("npi_search_responses", [response(body, search_state="CA", search_city="X") for body in bodies])
+    assert_same_rows(npi_listings(read_input(spark, inputs.path, "npi_search_responses")), [(Q1, "} whole")])
+
+
 def test_procedure_code_headers_collide_once_they_are_normalised(spark, inputs):
     with pytest.raises(ValueError, match="collide"):
         bronze.bronze_cpt_codes(spark, inputs.add("cpt_lines", file_lines("file", "CPT Codes,cpt_codes")))

@@ -2,10 +2,12 @@
 
 import json
 from datetime import date
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -62,7 +64,9 @@ def test_a_first_pull_is_full_and_later_ones_bring_what_may_have_changed(spark,
 
 def test_a_table_is_read_in_ranges_and_filtered_by_the_database(databases):
     insert(databases["hosa"], TRANSACTIONS, *[{"modifieddate": date(2024, month, 1)} for month in range(1, 13)])
-    rows = databases["hosa"].read(TRANSACTIONS, F.col("modifieddate") >= date(2024, 7, 1))
+    with patch.object(DataFrameReader, "options", autospec=True, side_effect=DataFrameReader.options) as reads:
+        rows = databases["hosa"].read(TRANSACTIONS, since=date(2024, 7, 1))
+    assert reads.call_args_list[0].kwargs["query"].startswith("SELECT MIN(ModifiedDate)")
     assert rows.count() == rows.select(F.spark_partition_id()).distinct().count() == 6
 
 

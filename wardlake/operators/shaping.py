@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -33,9 +33,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def packed(rows: DataFrame) -> DataFrame:
-    """Repack what a selective filter has left, which would otherwise be written as a tiny file per input split."""
-    return rows.hint("rebalance")
+def packed(rows: DataFrame, part: Column | None = None) -> DataFrame:
+    """Repack rows that would be written as tiny files: what a selective filter has left, or what has many parts."""
+    if part is None:
+        return rows.hint("rebalance")
+    return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
 
 
 def net_changes(removed: DataFrame, added: DataFrame) -> DataFrame:

@@ -2,20 +2,19 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions.keys import DATASOURCES, datasource
 from wardlake.functions.logic import mapped
 from wardlake.functions.parsing import parse_date
-from wardlake.operators.loads import in_loads, label_of
-from wardlake.operators.shaping import union_all
+from wardlake.operators.loads import in_loads, label_of, month_label
+from wardlake.operators.shaping import constant_rows, union_all
 from wardlake.session import concurrently
 from wardlake.sources.extracts import read_extract
 from wardlake.sources.schemas import ENTITIES, EXTRACTS, INCREMENTAL_EXTRACTS, Extract
 from wardlake.storage.lake import Lake, Source, Table
-from wardlake.storage.scratch import materialize
 
 LOG_COLUMNS = """id bigint, data_source string, tablename string, numberofrowscopied bigint,
     watermarkcolumnname string, loaddate timestamp_ntz"""
@@ -40,24 +39,25 @@ class LoadLog:
         return _entries(self.table.read())
 
     def append(self, rows: DataFrame) -> None:
-        """Add the entries of one load. Each append has a block of ids of its own, above all earlier ones."""
-        block = self.table.version - 1
+        """Add entries, if any. An id follows from the load's time, so ids keep its order whenever they are logged."""
+        microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', loaddate)")
         slot = F.array_position(F.lit(_FEEDS), F.concat_ws("/", "data_source", "tablename"))
-        numbered = rows.withColumn("id", block * len(_FEEDS) + slot).select(*self.table.schema.names)
-        self.table.put(numbered, f"entries-{block}")
+        numbered = rows.withColumn("id", microseconds * len(_FEEDS) + slot).select(*self.table.schema.names)
+        # There are at most ten entries for a load, and one file holds them best.
+        staged = self.table.stage_changes(numbered.repartition(1), month_label("loaddate"))
+        if staged.parts:
+            self.table.publish(staged)
 
 
 def audit_load_log(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Log how many rows each load copied from each hospital and entity, and return the whole log.
 
-    Loads are appended oldest first. What is already logged is neither rewritten nor logged again.
+    What is already logged is neither rewritten nor logged again, even if a further file joins its load.
     """
     log = LoadLog((lake or Lake.scratch(spark)).table("audit.load_logs"))
     delivered = union_all(_described(read_extract(spark, source, extract), extract) for extract in EXTRACTS)
     counted = delivered.groupBy(*delivered.columns).agg(F.count("*").alias("numberofrowscopied"))
-    unlogged = materialize(counted.join(log.table.read(), ["data_source", "tablename", "loaddate"], "left_anti"))
-    for load in sorted({load for _, _, load in _entries(unlogged)}):
-        log.append(unlogged.where(F.col("loaddate").cast("string") == load))
+    log.append(counted.join(log.table.read(), ["data_source", "tablename", "loaddate"], "left_anti"))
     return log.table.read()
 
 
@@ -74,8 +74,11 @@ def incremental_watermark_copy(spark: SparkSession, input_dir: str, lake: Lake |
     log = LoadLog(lake.table("audit.copy_logs"), COPY_LOG_COLUMNS)
     offers = {extract: read_extract(spark, input_dir, extract) for extract in INCREMENTAL_EXTRACTS}
     offered = _entries(union_all(_described(rows, extract) for extract, rows in offers.items()))
-    for load in sorted({load for _, _, load in offered - log.entries()}):
-        _copy_load(offers, load, lake, log)
+    unlogged = offered - log.entries()
+    for load in sorted({load for _, _, load in unlogged}):
+        feeds = {(tag, entity) for tag, entity, at in unlogged if at == load}
+        due = [one for one in offers if any((DATASOURCES[name], one.entity) in feeds for name in one.hospitals)]
+        _copy_load({extract: offers[extract] for extract in due}, load, lake, log)
 
     hospitals = {tag: hospital for hospital, tag in DATASOURCES.items()}
     return log.table.read().select(
@@ -93,36 +96,43 @@ def incremental_watermark_copy(spark: SparkSession, input_dir: str, lake: Lake |
 def _copy_load(offers: dict[Extract, DataFrame], load: str, lake: Lake, log: LoadLog) -> None:
     logged = log.entries()
 
-    def copy(extract: Extract) -> DataFrame:
+    def copy(extract: Extract) -> list[dict]:
         earlier = sorted((at, tag) for tag, entity, at in logged if entity == extract.entity and at <= load)
         done = [tag for at, tag in earlier if at == load]
-        watermark = mapped(datasource(), {tag: at for at, tag in earlier}).cast("timestamp_ntz")
+        watermarks = {tag: at for at, tag in earlier}
+        watermark = mapped(datasource(), watermarks).cast("timestamp_ntz")
         changed_at = parse_date(extract.watermark.lower()).cast("timestamp_ntz")
         # True for a row to copy, false for one behind the watermark, null for one without a date.
-        is_due = (watermark.isNull() | (changed_at > watermark)).alias("is_due")
-
-        rows = offers[extract].where(in_loads([load]) & ~datasource().isin(done))
+        is_due = watermark.isNull() | (changed_at > watermark)
+        fates = {"numberofrowscopied": is_due, "rows_behind": ~is_due, "rows_undated": is_due.isNull()}
+        counts = [
+            F.struct(*(F.count_if(fate & (datasource() == tag)).alias(name) for name, fate in fates.items())).alias(tag)
+            for tag in DATASOURCES.values()
+        ]
+
+        # The rows are counted on their way into the files, so the load is read once.
+        counted = Observation()
+        rows = offers[extract].where(in_loads([load]) & ~datasource().isin(done)).observe(counted, *counts)
         part = F.concat("hospital", F.lit(f"-{label_of(load)}"))
         lake.table(f"bronze.{extract.table}_changes").put(rows.where(is_due), part)
-        return _described(rows, extract, watermark.alias("watermark"), is_due)
+        entry = {"tablename": extract.entity, "watermarkcolumnname": extract.watermark, "loaddate": load}
+        return [
+            entry | {"data_source": tag, "watermark": watermarks.get(tag)} | figures.asDict()
+            for tag, figures in counted.get.items()
+            if any(figures)
+        ]
 
-    judged = union_all(concurrently(lake.spark, copy, offers))
-    counts = judged.groupBy(*judged.drop("is_due").columns).agg(
-        F.count_if("is_due").alias("numberofrowscopied"),
-        F.count_if(~F.col("is_due")).alias("rows_behind"),
-        F.count_if(F.col("is_due").isNull()).alias("rows_undated"),
-    )
-    log.append(counts)
+    entries = [entry for copied in concurrently(lake.spark, copy, offers) for entry in copied]
+    log.append(constant_rows(lake.spark, entries, COPY_LOG_COLUMNS))
 
 
-def _described(rows: DataFrame, extract: Extract, *more) -> DataFrame:
+def _described(rows: DataFrame, extract: Extract) -> DataFrame:
     """For each delivered row, the log entry that it counts towards."""
     return rows.select(
         datasource().alias("data_source"),
         F.lit(extract.entity).alias("tablename"),
         F.lit(extract.watermark).cast("string").alias("watermarkcolumnname"),
         F.col("load_ts").alias("loaddate"),
-        *more,
     )
 
 

@@ -1,4 +1,7 @@
-"""Bronze: everything that was delivered, stored as Parquet without judging or changing a value."""
+"""Bronze: everything that was delivered, stored as Parquet without judging or changing a value.
+
+A table keeps each load in parts of its own and notes its size, so a later run reads only the new and the changed.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +11,11 @@ from wardlake.functions.parsing import moment
 from wardlake.functions.quoting import identifier
 from wardlake.operators.loads import in_loads, label_of, load_label, load_sizes
 from wardlake.operators.shaping import no_rows, union_all
+from wardlake.plans.loading import applied_loads, changed_loads, loads_after
 from wardlake.session import concurrently
 from wardlake.sources.drops import CLAIM_COLUMNS, CPT_COLUMNS, read_claim_drop, read_cpt_drop
-from wardlake.sources.extracts import read_extract
-from wardlake.sources.inputs import is_landed, read_input, verify_columns
+from wardlake.sources.extracts import read_delivered, read_extract
+from wardlake.sources.inputs import delivery_sizes, is_landed, read_input, verify_columns
 from wardlake.sources.landing import write_landed
 from wardlake.sources.registries import ICD_ROOT_URL, read_icd_crawl, read_npi_entries
 from wardlake.sources.schemas import EXTRACTS, Extract
@@ -23,14 +27,20 @@ _EVOLUTION_REPORT = """load_ts timestamp_ntz, column_name string, first_load_ts
 
 
 def copy_new_sets(spark: SparkSession, input_dir: str, lake: Lake, *, extract: Extract) -> DataFrame:
-    """Land the hospital loads of an extract that bronze lacks, provided that it has the declared columns."""
+    """Land the hospital loads of an extract that bronze lacks, or to which files were added since.
+
+    Each replaces its own set and no other. An extract without the declared columns is refused.
+    """
     verify_columns(spark, input_dir, extract.table)
     table = lake.table(f"bronze.{extract.table}")
-    rows = read_extract(spark, input_dir, extract)
+    by = [] if extract.hospital else ["hospital"]
+    pending = changed_loads(table, delivery_sizes(spark, input_dir, extract.table, by=by))
+    if table.exists and not pending:
+        return table.read()
+    rows = read_delivered(spark, input_dir, extract, {name.partition("/")[0] for name in pending})
     if table.parts:
-        new = rows.where(~_set_name().isin(list(table.parts)))
-        rows = new.where(in_loads(load_sizes(new)))
-    return table.put(rows, _set_name())
+        rows = rows.where(F.concat_ws("/", "load_ts", *by).isin(list(pending)))
+    return table.put(rows, _set_name(), loads=loads_after(table, pending))
 
 
 def bronze_emr_extracts(spark: SparkSession, input_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -67,11 +77,17 @@ def bronze_emr_extracts(spark: SparkSession, input_dir: str, lake: Lake | None =
 def bronze_claims(spark: SparkSession, input_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load all dropped claim files into one table, tagged with the hospital that each path names.
 
-    The table also keeps each record's file path and any column that a sender has added.
+    The table also keeps each record's file path and load, and any column that a sender has added. It holds just
+    what the input folder holds, but loads that have not changed are not parsed again.
     """
-    lake = lake or Lake.scratch(spark)
-    records = read_claim_drop(read_input(spark, input_dir, "claim_lines")).records
-    return lake.table("bronze.claims").replace(records, widen=True).select(*CLAIM_COLUMNS, "datasource")
+    table = (lake or Lake.scratch(spark)).table("bronze.claims")
+    delivered = delivery_sizes(spark, input_dir, "claim_lines")
+    if not table.exists or delivered != applied_loads(table):
+        pending = changed_loads(table, delivered)
+        drop = read_claim_drop(read_input(spark, input_dir, "claim_lines", pending), stored=table.schema.names)
+        outdated = table.parts.keys() - map(label_of, delivered.keys() - pending.keys())
+        table.publish(table.stage(drop.records, load_label()), drop=outdated, widen=True, loads=delivered)
+    return table.read().select(*CLAIM_COLUMNS, "datasource")
 
 
 def claims_schema_evolution(spark: SparkSession, input_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -82,14 +98,15 @@ def claims_schema_evolution(spark: SparkSession, input_dir: str, lake: Lake | No
     """
     table = (lake or Lake.scratch(spark)).table("bronze.claims_latest")
     lines = read_input(spark, input_dir, "claim_lines")
-    first_loads: dict[str, str] = {}
+    first_loads, stored_as = {}, {}
     reports = [no_rows(spark, _EVOLUTION_REPORT)]
     for load in load_sizes(lines):
-        drop = read_claim_drop(lines.where(in_loads([load])), expected=())
+        drop = read_claim_drop(lines.where(in_loads([load])), expected=(), stored=table.schema.names)
         stored = table.replace(drop.records, widen=True)
         first_loads = dict.fromkeys(drop.files_with_column, load) | first_loads
+        stored_as |= drop.stored_as
 
-        counts = [item for name in first_loads for item in (F.lit(name), F.count(identifier(name)))]
+        counts = [item for name in first_loads for item in (F.lit(name), F.count(identifier(stored_as[name])))]
         profile = stored.agg(F.count("*").alias("row_count"), F.create_map(*counts).alias("filled"))
         name = F.col("column_name")
         report = profile.select("row_count", F.explode("filled").alias("column_name", "filled_values"))
@@ -117,11 +134,15 @@ def bronze_icd_codes(
     Links that were followed but have no document hide part of the tree; ``audit.icd_dead_links`` lists them.
     """
     lake = lake or Lake.scratch(spark)
-    crawl = read_icd_crawl(spark, input_dir, root_url)
-    lake.table("audit.icd_dead_links").replace(crawl.dead_links)
-    crawled = [label_of(load) for load in load_sizes(read_input(spark, input_dir, "icd_responses"))]
-    table = lake.table("bronze.icd_codes")
-    return table.publish(table.stage(crawl.codes, load_label()), drop=crawled).drop("load_ts")
+    table, dead_links = lake.table("bronze.icd_codes"), lake.table("audit.icd_dead_links")
+    delivered = delivery_sizes(spark, input_dir, "icd_responses")
+    pending = changed_loads(table, delivered) if table.notes.get("root_url") == root_url else delivered
+    if pending or not table.exists:
+        crawl, crawled = read_icd_crawl(spark, input_dir, root_url, pending), list(map(label_of, pending))
+        dead_links.publish(dead_links.stage(crawl.dead_links, load_label()), drop=crawled)
+        staged = table.stage(crawl.codes, load_label())
+        table.publish(staged, drop=crawled, loads=loads_after(table, pending), root_url=root_url)
+    return table.read().drop("load_ts")
 
 
 def bronze_npi_extract(spark: SparkSession, input_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -131,11 +152,14 @@ def bronze_npi_extract(spark: SparkSession, input_dir: str, lake: Lake | None =
     an outage of the registry never wipes what is known.
     """
     lake = lake or Lake.scratch(spark)
-    table = lake.table("bronze.npi_extract")
-    entries = table.put(read_npi_entries(spark, input_dir), load_label())
-    if table.parts:
-        lake.table("bronze.npi_latest").replace(table.read([max(table.parts)]))
-    return entries.drop("load_ts")
+    table, latest = lake.table("bronze.npi_extract"), lake.table("bronze.npi_latest")
+    pending = changed_loads(table, delivery_sizes(spark, input_dir, "npi_search_responses", "npi_detail_responses"))
+    if pending or not table.exists:
+        table.put(read_npi_entries(spark, input_dir, pending), load_label(), loads=loads_after(table, pending))
+    newest = max(table.parts, default=None)
+    if newest and latest.notes.get("made_from") != table.parts[newest]:
+        latest.replace(table.read([newest]), made_from=table.parts[newest])
+    return table.read().drop("load_ts")
 
 
 def _set_name() -> Column:

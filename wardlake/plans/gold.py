@@ -70,7 +70,7 @@ def gold_fact_transactions(
     versions = upstream(silver.silver_transactions, "silver.transactions", spark, source, lake)
     history = (source if isinstance(source, Lake) else lake).table("silver.transactions")
     fact = star.refreshed(star.fact_transactions(versions), run_time)
-    return lake.table("gold.fact_transactions").replace(fact, up_to=max(applied_loads(history), default=None))
+    return lake.table("gold.fact_transactions").replace(fact, loads=applied_loads(history))
 
 
 def gold_dim_patient_masked(

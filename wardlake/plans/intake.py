@@ -1,6 +1,7 @@
 """Getting data to the lake's doorstep: from the hospitals' databases into the landing folder."""
 
 from collections.abc import Callable, Mapping
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from wardlake.session import concurrently
 from wardlake.sources.landing import landed_loads, load_folder, read_landed, write_landed
 from wardlake.sources.schemas import EXTRACTS, Extract, Kind
 
-Database = Callable[[Extract, Column], DataFrame]
-"""Gives the rows of one hospital's table that meet a condition, as ``JdbcDatabase.read`` does."""
+Database = Callable[[Extract, date | None], DataFrame]
+"""Gives the rows of one hospital's table that may have changed since a day, as ``JdbcDatabase.read`` does."""
 
 
 def extract_to_landing(
@@ -33,10 +34,8 @@ def extract_to_landing(
     def land(extract: Extract) -> DataFrame:
         is_incremental = extract.watermark and not full
         since = max(landed_loads(spark, landing_dir, extract.table), default=None) if is_incremental else None
-        rows = union_all(
-            _as_text(databases[hospital](extract, _changed(extract, since)), extract, hospital)
-            for hospital in extract.hospitals
-        )
+        first_day = since and datetime.fromisoformat(since).date()
+        rows = union_all(_as_text(databases[name](extract, first_day), extract, name) for name in extract.hospitals)
         write_landed(rows, load_folder(landing_dir, extract.table, load))
         landed = read_landed(spark.read, landing_dir, extract.table).where(in_loads([load]))
         return landed.select(
@@ -55,14 +54,6 @@ def extract_to_landing(
     )
 
 
-def _changed(extract: Extract, since: str | None) -> Column:
-    """Whether a row may have changed since a load. Without a change date, it always may."""
-    if since is None:
-        return F.lit(True)
-    changed_on = F.col(extract.watermark)
-    return changed_on.isNull() | (changed_on >= moment(since).cast("date"))
-
-
 def _as_text(rows: DataFrame, extract: Extract, hospital: str) -> DataFrame:
     """Amounts are floats in the databases; as decimals they are written to the cent and without an exponent."""
 

@@ -1,20 +1,23 @@
-"""The entry point that builds or updates the whole lakehouse."""
+"""The entry points that build or update the whole lakehouse."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 from functools import partial
+from threading import Event
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.loads import label_of, load_name
+from wardlake.functions.parsing import moment
+from wardlake.operators.loads import label_of, load_name, now
 from wardlake.operators.shaping import union_all
 from wardlake.plans import audit, bronze, gold, silver
 from wardlake.plans.loading import DEFAULT_RUN_TIME
 from wardlake.quality.deliveries import merge_source_conflicts
 from wardlake.session import concurrently
-from wardlake.sources.schemas import EXTRACTS
+from wardlake.sources.schemas import EXTRACTS, INPUT_TABLES
 from wardlake.storage.files import Folder
 from wardlake.storage.lake import RUNS, Lake
 
@@ -40,44 +43,68 @@ def lakehouse_full_run(
     run_time: str = DEFAULT_RUN_TIME,
     strict: bool = False,
 ) -> DataFrame:
-    """Run all bronze, then all silver, then all gold jobs, and count the rows of the stored tables.
+    """Run all bronze, silver and gold jobs, and count the rows of the stored tables.
 
-    ``run_time`` names the run: starting it again skips the jobs it has finished, and a new run time takes in
-    the loads that have arrived since. A failure stops only the jobs that depend on the failed one; all
-    failures are raised together at the end.
+    ``run_time`` stamps the gold tables and names the run. Starting it again on the same input skips the jobs that
+    it has finished; whatever has arrived since is taken in. A failure stops only the jobs that depend on the failed
+    one, and all failures are raised together at the end.
 
     With ``strict``, nothing is written if a load delivers one id in rows that disagree.
     """
     if strict:
         merge_source_conflicts(spark, input_dir, strict=True)
-    lake = lake or Lake.scratch(spark)
+    return lakehouse_incremental_run(spark, input_dir, lake, run_time=run_time).drop("refreshed_at")
+
+
+def lakehouse_incremental_run(
+    spark: SparkSession, input_dir: str, lake: Lake | None = None, *, run_time: str | None = None
+) -> DataFrame:
+    """Bring a lasting lake up to date with new loads, late hospitals and further files, as of now or ``run_time``.
+
+    The lake then equals a fresh build. Deliveries that have not changed are not read again, and the parts of a
+    history without a changed key are not rewritten. Gold is refreshed; its ``refreshed_at`` comes with the counts.
+    """
+    lake, run_time = lake or Lake.scratch(spark), run_time or now()
     lake.register_tables()
-    progress = Folder(spark, f"{lake.root}/{RUNS}/{label_of(load_name(run_time))}")
+    progress = Folder(spark, f"{lake.root}/{RUNS}/{label_of(load_name(run_time))}-{_input_state(spark, input_dir)}")
     finished = set(progress.names())
     failures: list[Exception] = []
+    bronze_steps, silver_steps, gold_steps = _layers(run_time)
+    ended = {step.table: Event() for step in (*bronze_steps, *silver_steps, *gold_steps)}
 
-    def run(step: Step) -> None:
+    def attempt(step: Step) -> None:
         if not finished.issuperset(step.needs):
             logger.warning("%s is left as it is: its input was not written", step.table)
-            return
-        try:
+        elif step.table not in finished:
             step.job(spark, lake if step.needs else input_dir, lake)
-        except Exception as failure:
-            failure.add_note(f"while writing {step.table}")
-            failures.append(failure)
-        else:
             progress.create(step.table, "")
             finished.add(step.table)
             logger.info("%s is up to date", step.table)
 
-    layers = _layers(run_time)
-    for layer in layers:
-        concurrently(spark, run, [step for step in layer if step.table not in finished])
+    def run_when_ready(step: Step) -> None:
+        try:
+            for table in step.needs:
+                ended[table].wait()
+            attempt(step)
+        except Exception as failure:
+            failure.add_note(f"while writing {step.table}")
+            failures.append(failure)
+        finally:
+            ended[step.table].set()
+
+    # A silver job waits for its own input only. Gold waits for all of silver, so that the star changes together.
+    for steps in ([*bronze_steps, *silver_steps], gold_steps):
+        concurrently(spark, run_when_ready, steps, threads=len(steps))
     if failures:
         raise ExceptionGroup(f"the run of {run_time} is incomplete; start it again to resume", failures)
+    return union_all(_counts(lake, table) for table in ended if table not in (*_EXTRACT_TABLES, _LOAD_LOG))
+
 
-    tables = [step.table for layer in layers for step in layer]
-    return union_all(_counts(lake, table) for table in tables if table not in (*_EXTRACT_TABLES, _LOAD_LOG))
+def _input_state(spark: SparkSession, input_dir: str) -> str:
+    """A short name that changes when a file is added to an input table, or grows."""
+    names = [name for name in Folder(spark, input_dir).names() if name.removesuffix(".parquet") in INPUT_TABLES]
+    contents = [(name, Folder(spark, f"{input_dir}/{name}").contents()) for name in names]
+    return hashlib.sha256(repr(contents).encode()).hexdigest()[:12]
 
 
 def _layers(run_time: str) -> list[list[Step]]:
@@ -119,6 +146,7 @@ def _layers(run_time: str) -> list[list[Step]]:
 
 def _counts(lake: Lake, table: str) -> DataFrame:
     rows = lake.read(table)
+    is_stamped = table.startswith("gold.") and "refreshed_at" in rows.columns
 
     def flagged(*names: str) -> Column:
         flags = [name for name in names if name in rows.columns]
@@ -129,4 +157,5 @@ def _counts(lake: Lake, table: str) -> DataFrame:
         F.count("*").alias("row_count"),
         flagged("is_current", "is_current_flag").alias("current_rows"),
         flagged("is_quarantined").alias("quarantined_rows"),
+        (F.max("refreshed_at") if is_stamped else moment(None)).alias("refreshed_at"),
     )

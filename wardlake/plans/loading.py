@@ -1,30 +1,37 @@
-"""What the jobs of all layers share: finding their input table, and applying each load exactly once."""
+"""What the jobs of all layers share: finding their input table, and taking in every delivered row exactly once.
 
-import logging
-from collections.abc import Callable
+A table notes a *mark* for each load that it holds: its number of rows, or a checksum. A load whose mark has changed
+since, as when a hospital lands late, is taken in again. Only the parts that hold one of its keys are rewritten.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.history import History
-from wardlake.operators.joins import split_by_arrivals
-from wardlake.operators.loads import in_loads, load_sizes
+from wardlake.operators.joins import lookup, split_by_arrivals
+from wardlake.operators.loads import in_loads, load_checksums, load_sizes, month_label
 from wardlake.storage.lake import Lake, Source, Staged, Table
-
-logger = logging.getLogger(__name__)
+from wardlake.storage.scratch import materialize
 
 DEFAULT_RUN_TIME = "2025-01-01 00:00:00"
-# The part of a history that holds the versions that a later load may still close.
+# What the parts of a history begin with that hold versions which a later load may still close.
 OPEN_PART = "open"
 
+Marks = dict[str, int]
+
 
 def upstream(job: Callable, table: str, spark: SparkSession, source: Source, lake: Lake, **options) -> DataFrame:
     """The stored table that another job maintains. If ``source`` is raw input, that job is run first."""
-    return source.read(table) if isinstance(source, Lake) else job(spark, source, lake, **options)
+    if isinstance(source, Lake):
+        return source.read(table)
+    job(spark, source, lake, **options)
+    return lake.read(table)
 
 
-def applied_loads(table: Table) -> dict[str, int]:
-    """The sizes of the loads that a table holds, in the order in which it took them."""
+def applied_loads(table: Table) -> Marks:
+    """The loads that a table holds, oldest first."""
     return table.notes.get("loads", {})
 
 
@@ -33,51 +40,125 @@ def withdrawn_loads(table: Table) -> list[str]:
     return table.notes.get("withdrawn", [])
 
 
-def pending_loads(table: Table, deliveries: DataFrame, any_order: bool = False) -> dict[str, int]:
-    """The sizes of the delivered loads that are neither applied nor withdrawn, oldest first.
+def changed_loads(table: Table, delivered: Marks) -> Marks:
+    """The delivered loads that a table lacks or holds in another state, oldest first. Withdrawn ones stay out."""
+    changed = delivered.items() - applied_loads(table).items()
+    return {load: mark for load, mark in sorted(changed) if load not in withdrawn_loads(table)}
 
-    A history cannot take a load that is older than one it already holds, so that is refused. Rows that join
-    a load after it was applied are passed over with a warning; they must come again as a new load.
+
+def pending_loads(table: Table, deliveries: DataFrame, any_order: bool = False) -> Marks:
+    """The ``changed_loads`` of deliveries to which rows are only ever added.
+
+    A load that has grown, or unless ``any_order`` is set one older than the newest, can only be taken in with all
+    earlier deliveries at hand. Without them it is refused.
     """
     applied, delivered = applied_loads(table), load_sizes(deliveries)
-    for load, size in applied.items():
-        if delivered.get(load, size) != size:
-            logger.warning("%s took load %s with %d rows; now it has %d", table.name, load, size, delivered[load])
-
-    known = {*applied, *withdrawn_loads(table)}
-    pending = {load: size for load, size in delivered.items() if load not in known}
-    newest = max(applied, default="")
-    if pending and min(pending) < newest and not any_order:
-        raise ValueError(f"{table.name} already holds the load of {newest}; it cannot take {min(pending)}")
+    pending = changed_loads(table, delivered)
+    reaches_back = pending.keys() & applied.keys() if any_order else revises(table, pending)
+    if reaches_back and (missing := sorted(applied.keys() - delivered.keys())):
+        raise ValueError(f"{table.name} cannot take the load of {min(pending)} without those of {missing}")
     return pending
 
 
-def merge_into_history(table: Table, history: History, deliveries: DataFrame) -> DataFrame:
-    """Merge the loads that the stored history lacks, and return the whole history.
+def pending_crawls(table: Table, crawls: DataFrame) -> Marks:
+    """The ``changed_loads`` of a whole bronze table in which a later answer may replace or remove rows."""
+    return changed_loads(table, dict.fromkeys(applied_loads(table), 0) | load_checksums(crawls))
+
 
-    Loads that were applied before are skipped, so this is safe to repeat after a stop.
+def revises(table: Table, pending: Marks) -> bool:
+    """Whether a pending load is not newer than all that the table holds."""
+    return bool(pending) and min(pending) <= max(applied_loads(table), default="")
+
+
+def loads_after(table: Table, pending: Marks) -> Marks:
+    """What a table holds once it has taken the pending loads. One marked 0 is gone."""
+    return {load: mark for load, mark in sorted((applied_loads(table) | pending).items()) if mark}
+
+
+def merge_into_history(
+    table: Table, history: History, deliveries: DataFrame, find_pending: Callable = pending_loads
+) -> DataFrame:
+    """Make a stored history what one build over all deliveries would give, and return it.
+
+    What was applied before is skipped, so this is safe to repeat after a stop.
     """
-    pending = pending_loads(table, deliveries)
+    pending = find_pending(table, deliveries)
     if table.exists and not pending:
         return table.read()
     return publish_merge(table, stage_merge(table, history, deliveries, pending), pending)
 
 
-def stage_merge(table: Table, history: History, deliveries: DataFrame, loads: dict[str, int]) -> Staged:
-    """Write the current and the newly closed versions after ``loads``, without showing them yet."""
-    incoming = deliveries.where(in_loads(loads))
+def stage_merge(table: Table, history: History, deliveries: DataFrame, pending: Marks) -> Staged:
+    """Write what the pending loads change in a history, without showing it yet."""
+    incoming = deliveries.where(in_loads(pending))
     if not table.exists:
-        return stage_versions(table, history.build(incoming), history.is_open())
+        return _stage_versions(table, history, history.build(incoming))
+    if revises(table, pending):
+        return _stage_retraced(table, history, deliveries, pending)
+    open_parts = [part for part in table.parts if part.startswith(OPEN_PART)]
+    parts, touched, others = split_parts(table, incoming, [history.key], open_parts)
+    return _stage_versions(table, history, history.merge(touched, incoming).unionByName(others), parts)
 
-    touched, untouched = split_by_arrivals(table.read([OPEN_PART]), incoming, [history.key], sum(loads.values()))
-    return stage_versions(table, history.merge(touched, incoming).unionByName(untouched), history.is_open())
 
+def publish_merge(table: Table, staged: Staged, pending: Marks, **notes) -> DataFrame:
+    """Show the changed rows and the record of the applied loads in one step."""
+    return table.publish(staged, loads=loads_after(table, pending), **notes)
 
-def stage_versions(table: Table, versions: DataFrame, is_open: Column) -> Staged:
-    """Versions that no load can change any more get a part of their own, which later merges do not read."""
-    return table.stage(versions, F.when(is_open, OPEN_PART).otherwise(f"settled-{table.version}"))
 
+def fold_loads(
+    table: Table, deliveries: DataFrame, pending: Marks, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Take pending loads, in any order, into a table that sums up each key's deliveries.
 
-def publish_merge(table: Table, staged: Staged, loads: dict[str, int]) -> DataFrame:
-    """Show the closed rows, the new current rows and the record of the applied loads in one step."""
-    return table.publish(staged, drop=[OPEN_PART], loads=applied_loads(table) | loads)
+    ``deliveries`` has a ``load_ts`` and the table's columns, among them ``first_load_ts``. ``fold`` reduces such
+    rows, and gives the same result if some of them are reduced already. It leaves rows without a key as they are.
+    """
+    grown = pending.keys() & applied_loads(table).keys()
+    incoming, month = deliveries.where(in_loads(pending)), month_label("first_load_ts")
+    everything = deliveries.where(in_loads(loads_after(table, pending)))
+    if not table.parts or any(pending[load] < applied_loads(table)[load] for load in grown):
+        rows, parts = fold(everything), list(table.parts)
+    elif grown:
+        keyless = F.col(keys[0]).isNull() & in_loads(pending, "first_load_ts")
+        named = materialize(incoming.select(*keys).dropna().distinct())
+        parts, others = _parts_without(table, named, keyless)
+        rows = fold(lookup(everything, named, keys, "left_semi").union(everything.where(keyless))).unionByName(others)
+    else:
+        parts, touched, others = split_parts(table, incoming, keys)
+        rows = fold(touched.unionByName(incoming.select(*touched.columns))).unionByName(others)
+    return publish_merge(table, table.stage_changes(rows, month, parts), pending)
+
+
+def split_parts(
+    table: Table, incoming: DataFrame, keys: Sequence[str], among: Iterable[str] | None = None
+) -> tuple[list[str], DataFrame, DataFrame]:
+    """The parts that hold a key of ``incoming``, then their rows that may have one, and those that surely do not."""
+    named = materialize(incoming.select(*keys).dropna().distinct())
+    count = named.count()
+    located, _ = split_by_arrivals(table.located(among), named, keys, count)
+    parts = table.parts_of(lookup(located, named, keys, "left_semi"))
+    return parts, *split_by_arrivals(table.read(parts), named, keys, count)
+
+
+def _stage_retraced(table: Table, history: History, deliveries: DataFrame, pending: Marks) -> Staged:
+    """Trace again, from their first delivery, the keys that the pending loads bring or have left a stamp on."""
+    key, stamped = history.key, in_loads(pending, history.inserted) | in_loads(pending, history.modified)
+    named = deliveries.where(in_loads(pending)).select(key).union(table.read().where(stamped).select(key))
+    named = materialize(named.dropna().distinct())
+    parts, others = _parts_without(table, named, stamped)
+    kept = deliveries.where(in_loads(loads_after(table, pending)))
+    retraced = lookup(kept, named, [key], "left_semi").union(kept.where(F.col(key).isNull() & in_loads(pending)))
+    return _stage_versions(table, history, history.build(materialize(retraced)).unionByName(others), parts)
+
+
+def _parts_without(table: Table, named: DataFrame, outdated: Column) -> tuple[list[str], DataFrame]:
+    """The parts with a row that has a ``named`` key or is ``outdated``, and their other rows."""
+    located = table.located()
+    parts = table.parts_of(lookup(located, named, named.columns, "left_semi").union(located.where(outdated)))
+    return parts, lookup(table.read(parts).where(~outdated), named, named.columns, "left_anti")
+
+
+def _stage_versions(table: Table, history: History, versions: DataFrame, replacing: Iterable[str] = ()) -> Staged:
+    """Open versions lie by the month of their load. The others lie apart, where newer loads do not read them."""
+    part = F.when(history.is_open(), F.concat_ws("-", F.lit(OPEN_PART), month_label(history.inserted)))
+    return table.stage_changes(versions, part.otherwise("settled"), replacing)

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.parsing import moment
 from wardlake.operators.history import History
-from wardlake.operators.joins import lookup
 from wardlake.operators.loads import in_loads, load_name
 from wardlake.operators.shaping import union_all
 from wardlake.plans import conform
@@ -15,7 +13,6 @@ from wardlake.plans.loading import (
     pending_loads,
     publish_merge,
     stage_merge,
-    stage_versions,
     withdrawn_loads,
 )
 from wardlake.sources.extracts import read_entity
@@ -25,21 +22,17 @@ from wardlake.storage.lake import Lake, Source, Table
 def withdraw_load(table: Table, history: History, deliveries: DataFrame, load: str) -> DataFrame:
     """Make a stored history what it would be had ``load`` never arrived, and return it.
 
-    ``deliveries`` must hold all applied loads. Only the keys that the load delivered are traced again.
-    The withdrawal is published together with the repaired rows, and later merges pass that load over.
+    ``deliveries`` must hold all applied loads. Only the keys that the load delivered are traced again, and only
+    the parts that hold them are rewritten. The withdrawal is published with them, and later merges pass it over.
     """
     if load in withdrawn_loads(table):
         return table.read()
     if load not in applied_loads(table):
         raise ValueError(f"{table.name} holds no load of {load}, only {list(applied_loads(table))}")
 
-    remaining = {other: size for other, size in applied_loads(table).items() if other != load}
-    affected = deliveries.where(in_loads([load])).select(history.key).distinct()
-    retraced = history.build(lookup(deliveries.where(in_loads(remaining)), affected, [history.key], "left_semi"))
-    others = table.read().where(F.col(history.inserted) != moment(load).cast(history.stamp_type))
-    repaired = retraced.unionByName(lookup(others, affected, [history.key], "left_anti"))
-    staged = stage_versions(table, repaired, history.is_open())
-    return table.publish(staged, drop=table.parts, loads=remaining, withdrawn=[*withdrawn_loads(table), load])
+    gone = {load: 0}
+    staged = stage_merge(table, history, deliveries, gone)
+    return publish_merge(table, staged, gone, withdrawn=[*withdrawn_loads(table), load])
 
 
 def encounters_load_rollback(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import moment
 from wardlake.operators.joins import lookup
-from wardlake.operators.shaping import fingerprint, net_changes, repeat_rows, union_all
+from wardlake.operators.loads import month_label
+from wardlake.operators.shaping import fingerprint, net_changes, packed, repeat_rows, union_all
 from wardlake.plans import star
 from wardlake.plans.conform import TRANSACTION_HISTORY
-from wardlake.plans.loading import DEFAULT_RUN_TIME, applied_loads
+from wardlake.plans.loading import DEFAULT_RUN_TIME, applied_loads, split_parts
 from wardlake.plans.silver import silver_transactions
 from wardlake.storage.lake import Lake, Source
 
@@ -20,25 +21,37 @@ def gold_fact_incremental_refresh(
 
     Each change has ``copies``: positive to add that many, negative to remove them. The changes are kept in
     ``gold.fact_transactions_changes`` until the next refresh. A lake without a fact table first gets the
-    one from before the newest load. The result is published only if its checksum is that of a full refresh.
+    one from before the newest load. The table is kept in parts by month of service, and only those with a changed
+    transaction are rewritten. The result is published only if its checksum is that of a full refresh.
     """
     lake = lake or Lake.scratch(spark)
     versions = silver_transactions(spark, source, lake)
-    previous, newest = [None, None, *applied_loads(lake.table("silver.transactions"))][-2:]
+    loads, month = applied_loads(lake.table("silver.transactions")), month_label("servicedate")
 
     fact, feed = lake.table("gold.fact_transactions"), lake.table("gold.fact_transactions_changes")
     if not fact.exists:
-        before = star.fact_rows(TRANSACTION_HISTORY.as_of(versions, moment(previous)))
-        fact.replace(star.refreshed(before, run_time), up_to=previous)
-    elif feed.exists and feed.notes["up_to"] == fact.notes["up_to"] == newest:
+        earlier = dict(list(loads.items())[:-1])
+        before = star.fact_rows(TRANSACTION_HISTORY.as_of(versions, moment(max(earlier, default=None))))
+        fact.publish(fact.stage_changes(packed(star.refreshed(before, run_time), month), month), loads=earlier)
+    elif feed.exists and applied_loads(feed) == applied_loads(fact) == loads:
         return feed.read()
 
-    staged_changes = feed.stage(fact_changes(versions, fact.notes["up_to"]), "all")
-    staged_fact = fact.stage(apply_changes(fact.read(), feed.preview(staged_changes), run_time), "all")
+    shown = list(applied_loads(fact).items())
+    if shown == list(loads.items())[: len(shown)]:
+        changes = fact_changes(versions, max(applied_loads(fact), default=None))
+    else:
+        # Late rows or a withdrawal have changed the past, so the stamps no longer tell what is new.
+        changes = net_changes(fact.read().drop("refreshed_at"), star.fact_transactions(versions))
+    staged_changes = feed.stage(changes, "all")
+    changes = feed.preview(staged_changes)
+
+    parts, touched, others = split_parts(fact, changes, ["transactionid"])
+    rewritten = apply_changes(touched, changes, run_time).unionByName(others)
+    staged_fact = fact.stage_changes(packed(rewritten, month), month, parts)
     if fingerprint(fact.preview(staged_fact).drop("refreshed_at")) != fingerprint(star.fact_transactions(versions)):
         raise RuntimeError(f"{fact.name} does not follow from silver any more; refresh it in full")
-    changes = feed.publish(staged_changes, up_to=newest)
-    fact.publish(staged_fact, up_to=newest)
+    changes = feed.publish(staged_changes, loads=loads)
+    fact.publish(staged_fact, loads=loads)
     return changes
 
 
@@ -51,7 +64,7 @@ def fact_changes(versions: DataFrame, since: str | None) -> DataFrame:
 
 
 def apply_changes(fact: DataFrame, changes: DataFrame, run_time: str) -> DataFrame:
-    """The fact table after the changes. Transactions that they do not name keep their ``refreshed_at``."""
+    """Fact rows after the changes. Transactions that they do not name keep their ``refreshed_at``."""
     changed_ids = changes.select("transactionid").distinct()
     columns = changes.drop("copies").columns
     stored = lookup(fact, changed_ids, ["transactionid"], "left_semi").select(*columns, F.lit(1).alias("copies"))

@@ -1,16 +1,16 @@
 """Silver: both hospitals in one typed model, with bad rows flagged and changes kept as history.
 
-Lists that arrive in full replace their table. Everything else is merged, each load once, so these jobs can
-be run again whenever new loads have arrived. The row-level rules are in ``conform``.
+Lists that arrive in full replace their table. Everything else is merged, each row once, so these jobs can
+be run again whenever something has arrived, however late. The row-level rules are in ``conform``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.loads import in_loads, load_label
+from wardlake.operators.loads import in_loads, label_of, load_label
 from wardlake.plans import conform
 from wardlake.plans.bronze import bronze_cpt_codes, bronze_icd_codes, bronze_npi_extract
-from wardlake.plans.loading import DEFAULT_RUN_TIME, applied_loads, merge_into_history, pending_loads, upstream
+from wardlake.plans.loading import DEFAULT_RUN_TIME, loads_after, merge_into_history, pending_crawls, revises, upstream
 from wardlake.sources.extracts import bronze_folders, last_delivered_table, read_entity, read_last_delivered
 from wardlake.sources.schemas import layouts
 from wardlake.storage.lake import Lake, Source
@@ -98,21 +98,24 @@ def silver_icd_codes(spark: SparkSession, source: Source, lake: Lake | None = No
     lake = lake or Lake.scratch(spark)
     table = lake.table("silver.icd_codes")
     crawls = icd_crawls(spark, source, lake)
-    pending = pending_loads(table, crawls)
+    pending = pending_crawls(table, crawls)
     if table.exists and not pending:
         return table.read()
 
     incoming = crawls.where(in_loads(pending))
-    lake.table("audit.icd_conflicts").put(_conflicting_wordings(incoming), load_label())
-    merged = conform.icd_codes(incoming, table.read() if table.exists else None)
-    return table.replace(merged, loads=applied_loads(table) | pending)
+    conflicts = lake.table("audit.icd_conflicts")
+    conflicts.publish(conflicts.stage(_conflicting_wordings(incoming), load_label()), drop=map(label_of, pending))
+    # The table keeps no old wordings, so a crawl that is not the newest is taken in by playing all of them again.
+    continues = table.exists and not revises(table, pending)
+    merged = conform.icd_codes(incoming, table.read()) if continues else conform.icd_codes(crawls)
+    return table.replace(merged, loads=loads_after(table, pending))
 
 
 def silver_npi_extract(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Keep every version of each provider registry entry across crawls."""
     lake = lake or Lake.scratch(spark)
     deliveries = conform.npi_entries(upstream(bronze_npi_extract, "bronze.npi_extract", spark, source, lake))
-    return merge_into_history(lake.table("silver.npi_extract"), conform.NPI_HISTORY, deliveries)
+    return merge_into_history(lake.table("silver.npi_extract"), conform.NPI_HISTORY, deliveries, pending_crawls)
 
 
 def icd_crawls(spark: SparkSession, source: Source, lake: Lake) -> DataFrame:

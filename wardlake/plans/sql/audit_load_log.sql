@@ -1,6 +1,6 @@
--- Each load has a block of ten ids, one for every hospital and entity.
+-- Each microsecond has a block of ten ids, one for every hospital and entity.
 -- uses: extract_cells
-SELECT 10 * (dense_rank() OVER (ORDER BY load_ts) - 1) + if(hospital = 'hosa', 0, 5)
+SELECT 10 * (epoch_us(load_ts) - epoch_us(TIMESTAMP '0001-01-01')) + if(hospital = 'hosa', 0, 5)
            + list_position(['departments', 'providers', 'patients', 'encounters', 'transactions'], tablename) AS id,
        if(hospital = 'hosa', 'hos-a', 'hos-b') AS data_source, tablename, count(*) AS numberofrowscopied,
        CASE WHEN table_name = 'emr_patients_b' THEN 'Updated_Date'

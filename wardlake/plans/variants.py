@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import day, parse_date
 from wardlake.operators.history import trace_states
-from wardlake.operators.joins import split_by_arrivals
 from wardlake.operators.loads import in_loads, load_label
 from wardlake.operators.shaping import packed
 from wardlake.operators.upserts import validity_periods
@@ -15,10 +14,13 @@ from wardlake.plans import conform
 from wardlake.plans.loading import (
     OPEN_PART,
     applied_loads,
+    fold_loads,
+    loads_after,
     merge_into_history,
+    pending_crawls,
     pending_loads,
     publish_merge,
-    stage_versions,
+    revises,
 )
 from wardlake.plans.silver import icd_crawls
 from wardlake.sources.extracts import read_entity, with_types
@@ -50,22 +52,28 @@ def icd_codes_versioned(spark: SparkSession, source: Source, lake: Lake | None =
     lake = lake or Lake.scratch(spark)
     table = lake.table("silver.icd_code_versions")
     crawls = icd_crawls(spark, source, lake)
-    pending = pending_loads(table, crawls)
+    pending = pending_crawls(table, crawls)
     if table.exists and not pending:
         return table.read()
 
-    crawl_dates = [load.split()[0] for load in [*list(applied_loads(table))[-1:], *pending]]
+    # A crawl that is not the newest is taken in by playing all of them again.
+    continues = bool(applied_loads(table)) and not revises(table, pending)
+    played = pending if continues else loads_after(table, pending)
+    crawl_dates = [load.split()[0] for load in played]
     sightings = (
-        crawls.where(in_loads(pending))
+        crawls.where(in_loads(played))
         .groupBy("icd_code", F.col("inserted_date").alias("valid_from"))
         .agg(F.min("code_description").alias("code_description"))
         .withColumn("listed_on", F.col("valid_from"))
     )
-    if table.exists:
-        open_periods = table.read([OPEN_PART]).withColumn("listed_on", day(crawl_dates[0]))
+    replaced = [part for part in table.parts if part.startswith(OPEN_PART) or not continues]
+    if continues:
+        crawl_dates.insert(0, max(applied_loads(table)).split()[0])
+        open_periods = table.read(replaced).withColumn("listed_on", day(crawl_dates[0]))
         sightings = sightings.unionByName(open_periods.select(*sightings.columns))
     periods = validity_periods(sightings, crawl_dates, key="icd_code", value="code_description")
-    return publish_merge(table, stage_versions(table, periods, F.col("is_current")), pending)
+    part = F.when(F.col("is_current"), OPEN_PART).otherwise("settled")
+    return publish_merge(table, table.stage_changes(periods, part, replaced), pending)
 
 
 def transactions_upsert_newest(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
@@ -86,11 +94,9 @@ def transactions_upsert_newest(spark: SparkSession, source: Source, lake: Lake |
     deliveries = rows.where(has_id).withColumns(counters)
     if not table.exists:
         table.create(deliveries.schema)
-    for load, size in pending.items():
-        incoming = deliveries.where(in_loads([load]))
-        touched, untouched = split_by_arrivals(table.read(), incoming, ["transactionid", "hospital"], size)
-        merged = _newest_per_transaction(touched.unionByName(incoming))
-        table.replace(merged.unionByName(untouched), loads=applied_loads(table) | {load: size})
+    grown = {load: size for load, size in pending.items() if load in applied_loads(table)}
+    for loads in filter(None, [grown, *({load: size} for load, size in pending.items() if load not in grown)]):
+        fold_loads(table, deliveries, loads, ["transactionid", "hospital"], _newest_per_transaction)
 
     shown = ["patientid", "servicedate", "paiddate", "amount", "paidamount", "modifieddate", "load_ts"]
     winners = table.read().select("hospital", "transactionid", *shown, *counters)

@@ -8,13 +8,22 @@ from wardlake.sources.drops import read_claim_drop
 from wardlake.sources.inputs import read_input
 from wardlake.storage.lake import Lake, Source
 
+# The statuses of a claim, from the least to the most advanced.
+DECISIONS = ("paid", "denied")
+STATUSES = ("submitted", "pended", *DECISIONS)
+
 _TEXTS = ("Original_Claim_ID", "Encounter_ID", "Patient_ID", "Payor_ID", "Procedure_Code", "Denial_Reason")
 _DATES = ("Service_Date", "Claim_Date")
 _AMOUNTS = ("Claim_Amount", "Paid_Amount")
 
 
+def status_progress(status: Column) -> Column:
+    """The place of a lower-case status in ``STATUSES``, from 1; 0 for any other, and null for none."""
+    return F.array_position(F.lit(list(STATUSES)), status)
+
+
 def read_claim_records(spark: SparkSession, source: Source) -> DataFrame:
-    """Every dropped status record as text, with its ``file_path`` and ``datasource``."""
+    """Every dropped status record as text, with its ``file_path``, ``load_ts`` and ``datasource``."""
     if isinstance(source, Lake):
         return source.read("bronze.claims")
     return read_claim_drop(read_input(spark, source, "claim_lines")).records

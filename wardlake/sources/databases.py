@@ -2,13 +2,23 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.parsing import day
 from wardlake.sources.schemas import Extract
 
 
+def changed_since(extract: Extract, since: date | None) -> Column:
+    """Whether a row may have changed on or after a day. Without a change date, it always may."""
+    if since is None:
+        return F.lit(True)
+    changed_on = F.col(extract.watermark)
+    return changed_on.isNull() | (changed_on >= day(since))
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
     """One hospital's database. ``options``, such as the login, go to Spark's JDBC reader as they are."""
@@ -19,20 +29,19 @@ class JdbcDatabase:
     schema: str = "dbo"
     connections: int = 16
 
-    def read(self, extract: Extract, wanted: Column) -> DataFrame:
-        """The ``wanted`` rows of an entity, with the database's own types; the database does the filtering.
+    def read(self, extract: Extract, since: date | None = None) -> DataFrame:
+        """An entity's rows, all or those ``changed_since`` a day, with the database's types; it does the filtering.
 
-        An entity with a change date is read over up to ``connections`` ranges of that date at once.
+        An entity with a change date is read over up to ``connections`` ranges of that date at once. The database
+        works out their bounds, and sends one row for that.
         """
-        rows = self._table(extract).where(wanted)
-        if not extract.watermark:
-            return rows
-        first, last = rows.agg(F.min(extract.watermark), F.max(extract.watermark)).first()
-        if first == last:
-            return rows
-        ranges = {"lowerBound": str(first), "upperBound": str(last), "numPartitions": self.connections}
-        return self._table(extract, partitionColumn=extract.watermark, **ranges).where(wanted)
-
-    def _table(self, extract: Extract, **partitioning) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self.options, **partitioning)
-        return reader.load(url=self.url, dbtable=f"{self.schema}.{extract.entity}")
+        table, column, ranges = f"{self.schema}.{extract.entity}", extract.watermark, {}
+        if column:
+            first, last = self._load(query=f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
+            if first is not None and (first := max(first, since or first)) < last:
+                bounds = {"lowerBound": str(first), "upperBound": str(last)}
+                ranges = {"partitionColumn": column, "numPartitions": self.connections} | bounds
+        return self._load(dbtable=table, **ranges).where(changed_since(extract, since))
+
+    def _load(self, **options) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self.options, **options).load(url=self.url)

@@ -4,9 +4,9 @@ Senders order their columns differently and add new ones over time. Spark's CSV
 by position to all files and would silently mix the columns up.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+import zlib
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,24 +35,25 @@ CLAIM_COLUMNS = (
 )
 CPT_COLUMNS = ("cpt_codes", "procedure_code_category", "procedure_code_descriptions", "code_status")
 
-# Columns that the readers add, and that a header therefore must not name.
-_PROVENANCE_COLUMNS = ("file_path", "datasource")
+# Columns that the readers add. A header that names one gets a column beside it.
+_PROVENANCE_COLUMNS = ("file_path", "load_ts", "datasource")
 # One field and the comma after it. The quantifiers are possessive so that long fields need no stack.
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
 
 @dataclass(frozen=True)
 class Drop:
-    """The records of a set of files, and for each column the number of files whose header names it."""
+    """The records of a set of files, and for each name in their headers the number of files with it and its column."""
 
     records: DataFrame
     files_with_column: dict[str, int]
+    stored_as: dict[str, str]
 
 
-def read_claim_drop(lines: DataFrame, expected: Sequence[str] = CLAIM_COLUMNS) -> Drop:
+def read_claim_drop(lines: DataFrame, expected: Sequence[str] = CLAIM_COLUMNS, stored: Sequence[str] = ()) -> Drop:
     """Claim records with their ``file_path`` and, as ``datasource``, the hospital that the path names."""
-    drop = read_drop(lines, expected)
-    return Drop(drop.records.withColumn("datasource", claim_sender("file_path")), drop.files_with_column)
+    drop = read_drop(lines, expected, stored)
+    return replace(drop, records=drop.records.withColumn("datasource", claim_sender("file_path")))
 
 
 def read_cpt_drop(lines: DataFrame) -> Drop:
@@ -60,19 +61,24 @@ def read_cpt_drop(lines: DataFrame) -> Drop:
     return read_drop(lines, CPT_COLUMNS, lower_case=True)
 
 
-def read_drop(lines: DataFrame, expected: Sequence[str] = (), lower_case: bool = False) -> Drop:
+def read_drop(
+    lines: DataFrame, expected: Sequence[str] = (), stored: Sequence[str] = (), lower_case: bool = False
+) -> Drop:
     """One record per non-empty line after each file's first, all values as untrimmed text.
 
     The columns are the ``expected`` ones and any others that a header names, with underscores for spaces.
     A value is null if its file lacks the column, its record ends early or its field is empty. Fields beyond
-    the header are dropped. Names that collide after renaming are refused.
+    the header are dropped. Each record keeps its ``file_path`` and, if the lines have one, its ``load_ts``.
+
+    A header that names one column twice is refused. Spark does not tell names apart by case, so one that differs
+    only in that from another file's, an expected or an already ``stored`` one gets a suffix.
     """
     spelled = F.lower("line_text") if lower_case else F.col("line_text")
     names = split_fields(F.translate(spelled, " ", "_")).alias("names")
     headers = materialize(lines.where(F.col("line_no") == 1).select("file_path", names))
     files_with_column = _files_with_column(headers)
     columns = list(dict.fromkeys([*expected, *sorted(files_with_column)]))
-    _refuse_collisions([*columns, *_PROVENANCE_COLUMNS])
+    stored_as = _column_names(columns, stored)
 
     positions = F.transform(F.lit(columns).cast("array<string>"), lambda name: F.array_position("names", name))
     layouts = headers.select("file_path", positions.cast("array<int>").alias("positions"))
@@ -81,7 +87,9 @@ def read_drop(lines: DataFrame, expected: Sequence[str] = (), lower_case: bool =
     fields = F.explode(F.array(split_fields(F.col("line_text"))))
     placed = lookup(records, layouts, ["file_path"], "inner").withColumn("fields", fields)
     values = [f"nullif(get(fields, positions[{index}] - 1), '')" for index in range(len(columns))]
-    return Drop(placed.selectExpr(*values, "file_path").toDF(*columns, "file_path"), files_with_column)
+    provenance = [name for name in _PROVENANCE_COLUMNS if name in lines.columns]
+    records = placed.selectExpr(*values, *provenance).toDF(*stored_as.values(), *provenance)
+    return Drop(records, files_with_column, stored_as)
 
 
 def split_fields(line: Column) -> Column:
@@ -101,7 +109,7 @@ def _files_with_column(headers: DataFrame) -> dict[str, int]:
     One row per column name is fetched, however many files there are.
     """
     fields = headers.select("file_path", "names", F.posexplode("names").alias("position", "name")).where("name != ''")
-    is_repeat = F.array_position("names", F.col("name")) <= F.col("position")
+    is_repeat = F.expr("array_position(transform(names, other -> lower(other)), lower(name)) <= position")
     columns = fields.groupBy("name").agg(F.count("*"), F.min(F.when(is_repeat, F.col("file_path")))).collect()
     for name, _, repeated_in in columns:
         if repeated_in is not None:
@@ -109,8 +117,10 @@ def _files_with_column(headers: DataFrame) -> dict[str, int]:
     return {name: files for name, files, _ in columns}
 
 
-def _refuse_collisions(columns: Sequence[str]) -> None:
-    """Spark does not tell column names apart by case, so neither can a table."""
-    uses = Counter(name.lower() for name in columns)
-    if colliding := [name for name in columns if uses[name.lower()] > 1]:
-        raise ValueError(f"header names collide: {colliding}")
+def _column_names(names: Iterable[str], stored: Sequence[str]) -> dict[str, str]:
+    """The column for each name. The suffix follows from the spelling, so it is the same in every load."""
+    owners = {name.lower(): name for name in stored} | dict.fromkeys(_PROVENANCE_COLUMNS)
+    return {
+        name: name if owners.setdefault(name.lower(), name) == name else f"{name}_{zlib.crc32(name.encode()):08x}"
+        for name in names
+    }

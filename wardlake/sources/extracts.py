@@ -1,5 +1,7 @@
 """The hospitals' extracts: as delivered, in one common layout, or reduced to each record's last state."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,15 @@ def read_extract(spark: SparkSession, source: Source, extract: Extract) -> DataF
     """Every delivered row: the source columns as text, then ``hospital`` and ``load_ts``."""
     if isinstance(source, Lake):
         return source.read(f"bronze.{extract.table}")
+    return read_delivered(spark, source, extract)
+
+
+def read_delivered(
+    spark: SparkSession, input_dir: str, extract: Extract, loads: Iterable[str] | None = None
+) -> DataFrame:
+    """What ``read_extract`` gives for raw input, whole or only the named loads."""
     hospital = F.lit(extract.hospital).alias("hospital") if extract.hospital else "hospital"
-    return read_input(spark, source, extract.table).select(*extract.columns, hospital, "load_ts")
+    return read_input(spark, input_dir, extract.table, loads).select(*extract.columns, hospital, "load_ts")
 
 
 def read_entity(spark: SparkSession, source: Source, entity: str) -> DataFrame:

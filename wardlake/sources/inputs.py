@@ -4,19 +4,39 @@ Each is either ``<table>.parquet``, one file or a folder of files, or a folder `
 were delivered (see ``landing``).
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.sources.landing import read_landed, with_line_numbers
+from wardlake.operators.loads import in_loads
+from wardlake.operators.shaping import union_all
+from wardlake.sources.landing import landed_files, read_landed, read_landed_loads
 from wardlake.sources.schemas import INPUT_TABLES, ddl
 from wardlake.storage.files import Folder
 
 
-def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """An input table under its declared schema."""
+def read_input(spark: SparkSession, input_dir: str, table: str, loads: Iterable[str] | None = None) -> DataFrame:
+    """An input table under its declared schema, whole or only the named loads."""
+    wanted = F.lit(True) if loads is None else in_loads(loads)
     if is_landed(spark, input_dir, table):
-        rows = read_landed(spark.read, input_dir, table)
-        return with_line_numbers(rows) if "line_text" in rows.columns else rows
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{input_dir}/{table}.parquet")
+        return read_landed_loads(spark, input_dir, table, wanted)
+    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{input_dir}/{table}.parquet").where(wanted)
+
+
+def delivery_sizes(spark: SparkSession, input_dir: str, *tables: str, by: Iterable[str] = ()) -> dict[str, int]:
+    """The size of each load in some input tables, without parsing it: its rows, or the bytes of its files.
+
+    The values of the columns ``by`` follow the load's name, each after a slash.
+    """
+
+    def sized(table: str) -> DataFrame:
+        if is_landed(spark, input_dir, table):
+            return landed_files(spark, input_dir, table).select("load_ts", *by, "length")
+        return read_input(spark, input_dir, table).select("load_ts", *by, F.lit(1).alias("length"))
+
+    sizes = union_all(map(sized, tables)).groupBy("load_ts", *by).agg(F.sum("length").alias("size"))
+    return dict(sorted(sizes.select(F.concat_ws("/", "load_ts", *by), "size").collect()))
 
 
 def stream_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:

@@ -10,10 +10,11 @@ A time is written the way Spark names partitions, with ``%3A`` for each colon.
 
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wardlake.functions.quoting import literal
 from wardlake.operators.running import running_total
 from wardlake.sources.schemas import EXTRACTS, INPUT_TABLES, ddl
 from wardlake.storage.files import Folder
@@ -26,10 +27,13 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Values may hold line breaks, so a file cannot be split between tasks and must stay small enough for one.
+# Values may hold line breaks, so Spark's reader gives each file to one task. Files are written small enough for
+# that, and those of over so many bytes are cut into records here instead. Both ways give the same rows.
 RECORDS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 512 * 1024 * 1024
 
 _LOAD_FOLDER = "load_ts="
+_LINES_PER_SLICE = 1_000_000
 _EXTRACTS = {extract.table: extract for extract in EXTRACTS}
 
 
@@ -54,8 +58,7 @@ def write_landed(rows: DataFrame, folder: str) -> None:
 def read_landed(reader: DataFrameReader | DataStreamReader, landing_dir: str, table: str) -> DataFrame:
     """The files of an input table under its declared schema, as a batch or a stream.
 
-    In an extract empty text is null, and a file whose header is not the declared one fails the job. Where a
-    file ends its lines the Windows way, such a line end inside a value is read as a plain line feed. Dropped
+    In an extract empty text is null, and a file whose header is not the declared one fails the job. Dropped
     files come as lines that still need ``with_line_numbers``.
     """
     folder, columns = f"{landing_dir}/{table}", INPUT_TABLES[table]
@@ -69,6 +72,36 @@ def read_landed(reader: DataFrameReader | DataStreamReader, landing_dir: str, ta
     return reader.schema(ddl(columns)).json(folder, mode="FAILFAST")
 
 
+def read_landed_loads(spark: SparkSession, landing_dir: str, table: str, wanted: Column) -> DataFrame:
+    """The ``wanted`` loads of ``read_landed`` as a batch: lines are numbered, and extracts read as each file needs."""
+    rows = read_landed(spark.read, landing_dir, table).where(wanted)
+    if table not in _EXTRACTS:
+        return with_line_numbers(rows) if "line_text" in rows.columns else rows
+
+    in_path, is_large = _folder_columns(table), F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    lines = spark.read.schema(ddl({"line_text": "string"} | in_path)).text(f"{landing_dir}/{table}", lineSep="\n")
+    lines = lines.where(wanted).select("_metadata.file_path", "_metadata.file_block_start", "*")
+    large, windows = _unusual_files(lines.withColumn("is_large", is_large))
+    rows = rows.where(~is_large)
+    if windows:
+        # Unless the parser is told the line end, it turns those inside values into plain line feeds.
+        is_windows = F.expr(f"_metadata.file_path IN ({', '.join(map(literal, windows))})")
+        exact = read_landed(spark.read.option("lineSep", "\r\n"), landing_dir, table)
+        rows = rows.where(~is_windows).union(exact.where(is_windows))
+    if large:
+        records = _records(with_line_numbers(lines.where(is_large)), list(in_path))
+        parsed = _parsed(records, list(_EXTRACTS[table].columns)).select("values.*", *in_path)
+        rows = rows.unionByName(parsed, allowMissingColumns=True)
+    return rows
+
+
+def landed_files(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """The ``path`` and ``length`` of each delivered file, with what its folders say. No file is opened."""
+    layout = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+    reader = spark.read.format("binaryFile").schema(ddl(layout | _folder_columns(table)))
+    return reader.load(f"{landing_dir}/{table}").drop("content")
+
+
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Add ``line_no`` to lines that come straight from files. A large file stays split between tasks."""
     if "line_no" in lines.columns:
@@ -76,3 +109,42 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     in_order = lines.withColumns({"position": F.monotonically_increasing_id(), "line_no": F.lit(1)})
     numbered = running_total(in_order, ["file_path"], ["position"], "line_no", "line_no", F.col("file_block_start"))
     return materialize(numbered.drop("position", "file_block_start"))
+
+
+def _folder_columns(table: str) -> dict[str, str]:
+    return {name: kind for name, kind in INPUT_TABLES[table].items() if name in ("load_ts", "hospital")}
+
+
+def _unusual_files(lines: DataFrame) -> tuple[list[str], list[str]]:
+    """The large files, and the others whose header ends the Windows way. Spark's own listing is longer than these."""
+    starts = lines.where(F.col("file_block_start") == 0).withColumn("position", F.monotonically_increasing_id())
+    is_windows = F.min_by(F.col("line_text").endswith("\r"), "position").alias("is_windows")
+    files = starts.groupBy("file_path", "is_large").agg(is_windows).where("is_large OR is_windows").collect()
+    return [path for path, large, _ in files if large], [path for path, large, _ in files if not large]
+
+
+def _records(lines: DataFrame, carried: list[str]) -> DataFrame:
+    """Join numbered lines to records. A line with an odd number of quotes opens a value; the next such closes it."""
+    is_odd = (F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))) % 2 == 1
+    odd = lines.where(is_odd).select("file_path", "line_no", F.lit(1).alias("seen"))
+    odd = running_total(odd, ["file_path"], ["line_no"], "seen", "seen", F.floor(F.col("line_no") / _LINES_PER_SLICE))
+    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_path"))
+    spanned = F.when(F.count("*") == 2, F.sequence(F.min("line_no"), F.max("line_no"))).otherwise(unclosed)
+    spans = odd.groupBy("file_path", F.ceil(F.col("seen") / 2)).agg(spanned.alias("lines"))
+    broken = materialize(spans.selectExpr("file_path", "lines[0] AS first_line", "explode(lines) AS line_no"))
+
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    place = ["file_path", "line_no"]
+    mended = lines.join(broken, place).groupBy("file_path", *carried, "first_line").agg(text.alias("line_text"))
+    return lines.join(broken, place, "left_anti").unionByName(mended.withColumnRenamed("first_line", "line_no"))
+
+
+def _parsed(records: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``values`` of the records after each header, which must name the ``columns``."""
+    text = F.regexp_replace("line_text", r"\r\z", "")
+    layout, options = ddl(dict.fromkeys(columns, "string")), CSV_DIALECT | {"multiLine": True}
+    names = F.from_csv(F.lower(F.ltrim(text, F.lit("\ufeff"))), f"{layout}, surplus string", options)
+    is_declared = F.array(*(names[name] for name in columns)).eqNullSafe(F.lit(columns)) & names["surplus"].isNull()
+    if other := records.where((F.col("line_no") == 1) & ~is_declared).first():
+        raise ValueError(f"the CSV header of {other.file_path} is not {columns}")
+    return records.where((F.col("line_no") > 1) & (text != "")).withColumn("values", F.from_csv(text, layout, options))

@@ -4,6 +4,7 @@ Each load is a full crawl. Failed calls and cut-off bodies are ignored, and wher
 more than once the last answer counts.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,12 +54,17 @@ class IcdCrawl:
 
 def answers(responses: DataFrame, schema: str) -> DataFrame:
     """The status-200 responses whose body is a JSON object, with the fields of ``schema`` as columns."""
-    body = F.btrim("body", F.lit(" \t\r\n"))
-    document = F.from_json("body", f"{schema}, unreadable string", _STRICT_JSON)
-    candidates = responses.where((F.col("http_status") == 200) & body.like("{%}"))
+    candidates = responses.where((F.col("http_status") == 200) & F.btrim("body", F.lit(" \t\r\n")).like("{%}"))
+    # The parser stops after the first value. So the body is put in a list before a seal that it cannot hold itself,
+    # its own hash: only if it is just one value does the seal come second.
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit('{"values":['), "body", F.lit(',{"seal":"'), seal.cast("string"), F.lit('"}]}'))
+    layout = f"values array<struct<{schema}, seal string>>, unreadable string"
     # A generator, unlike a projection, keeps the filter below from parsing every body a second time.
-    parsed = candidates.select("*", F.inline(F.array(document)))
-    return parsed.where(F.col("unreadable").isNull()).drop("http_status", "body", "unreadable")
+    parsed = candidates.select("*", F.inline(F.array(F.from_json(sealed, layout, _STRICT_JSON))))
+    whole = parsed.where(F.col("unreadable").isNull() & (F.get("values", 1)["seal"] == seal.cast("string")))
+    requests = responses.drop("http_status", "body").columns
+    return whole.select(*requests, F.get("values", 0).alias("document")).select(*requests, "document.*")
 
 
 def icd_documents(responses: DataFrame) -> DataFrame:
@@ -66,17 +72,19 @@ def icd_documents(responses: DataFrame) -> DataFrame:
     return greatest_row(answers(responses, ICD_NODE), ["url", "load_ts"], ["request_id"]).drop("request_id")
 
 
-def read_icd_crawl(spark: SparkSession, input_dir: str, root_url: str = ICD_ROOT_URL) -> IcdCrawl:
-    """Follow child links from the root within each load, never entering a url twice on one path.
+def read_icd_crawl(
+    spark: SparkSession, input_dir: str, root_url: str = ICD_ROOT_URL, loads: Iterable[str] | None = None
+) -> IcdCrawl:
+    """Follow child links from the root within each load, or each of ``loads``, never entering a url twice on one path.
 
     A leaf is a document with a code and a title but no child list. It gives one row for each path to it.
     """
-    responses = read_input(spark, input_dir, "icd_responses")
+    responses = read_input(spark, input_dir, "icd_responses", loads)
     documents = materialize(icd_documents(responses)).withColumnRenamed("url", "node")
     roots = responses.select("load_ts").distinct().withColumn("node", F.lit(root_url))
     branches = documents.select("load_ts", "node", F.col("child").alias("children")).dropna()
     ends = path_ends(roots, branches, scope=["load_ts"])
-    reached = lookup(ends, documents.withColumn("found", F.lit(True)), ["node", "load_ts"])
+    reached = materialize(lookup(ends, documents.withColumn("found", F.lit(True)), ["node", "load_ts"]))
 
     is_leaf = F.col("child").isNull() & F.col("code").isNotNull() & F.col("title").isNotNull()
     crawled_on = F.col("load_ts").cast("date")
@@ -99,30 +107,39 @@ def npi_listings(searches: DataFrame) -> DataFrame:
     return pages.select("load_ts", F.explode("results.number").alias("npi")).dropna()
 
 
-def read_npi_entries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For every listing, the entries of the same load's detail response for its number.
+def in_city(searches: DataFrame, state: str, city: str) -> DataFrame:
+    """The searches for one state and city, whatever their case."""
+    same_state = F.lower("search_state") == F.lower(F.lit(state))
+    return searches.where(same_state & (F.lower("search_city") == F.lower(F.lit(city))))
 
-    An organisation is named by its authorised official. Absent values other than the number become ''.
-    """
-    listings = npi_listings(read_input(spark, input_dir, "npi_search_responses"))
-    details = answers(read_input(spark, input_dir, "npi_detail_responses"), NPI_DETAIL)
+
+def read_npi_entries(spark: SparkSession, input_dir: str, loads: Iterable[str] | None = None) -> DataFrame:
+    """For every listing, in all loads or the given ones, the entries of the same load's detail for its number."""
+    listings = npi_listings(read_input(spark, input_dir, "npi_search_responses", loads))
+    details = answers(read_input(spark, input_dir, "npi_detail_responses", loads), NPI_DETAIL)
     last_details = greatest_row(details, ["npi", "load_ts"], ["request_id"])
     entries = lookup(listings, last_details, ["npi", "load_ts"], "inner").select("load_ts", F.inline("results"))
+    return entries.select(*npi_fields(), F.col("load_ts").cast("date").alias("refreshed_at"), "load_ts")
+
+
+def npi_fields() -> list[Column]:
+    """The ``NPI_COLUMNS`` of a detail's result, whose fields are columns.
+
+    An organisation is named by its authorised official. Absent values other than the number become ''.
+    """
 
     def name(part: str) -> Column:
         personal = F.when(F.col("enumeration_type") == NPI_PERSON, F.col(f"basic.{part}"))
         return _or_blank(personal.otherwise(F.col(f"basic.authorized_official_{part}"))).alias(part)
 
-    return entries.select(
+    return [
         F.col("number").alias("npi_id"),
         name("first_name"),
         name("last_name"),
         _or_blank(F.col("basic.authorized_official_title_or_position")).alias("position"),
         _or_blank(F.col("basic.organization_name")).alias("organisation_name"),
         _or_blank(F.col("basic.last_updated")).alias("last_updated"),
-        F.col("load_ts").cast("date").alias("refreshed_at"),
-        "load_ts",
-    )
+    ]
 
 
 def _or_blank(text: Column) -> Column:
