@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import Q1, Q2, Q3, Q4, charge, encounter
@@ -10,6 +11,7 @@ from tests.stopping import stopped_before_publishing
 from wardlake.jobs import JOBS
 from wardlake.sources.landing import load_folder
 from wardlake.streaming import balances, ingest, matching, monitor
+from wardlake.streaming.runner import Batch
 
 # Each stream's input tables, and the table that it publishes last in a batch.
 STREAMS = {
@@ -49,6 +51,7 @@ def test_a_charge_that_moves_is_taken_from_its_first_patient_whatever_arrives_la
     for row in (charge("T1"), charge("T1", Q3, patientid="P2", paidamount="30"), charge("T1", Q2, amount="1")):
         result = balances.stream_patient_balances(spark, inputs.add("emr_transactions", [row]), lake)
     assert_same_rows(result, [("hosa", "P2", 1, 100.0, 30.0, 70.0)])
+    assert lake.read(balances.STATES_TABLE).count() == 1
 
 
 def test_late_rows_are_kept_in_a_side_table(spark, inputs, lake):
@@ -60,3 +63,23 @@ def test_late_rows_are_kept_in_a_side_table(spark, inputs, lake):
     ]
     monitor.stream_weekly_feed_monitor(spark, inputs.add("emr_transactions", rows), lake)
     assert_same_rows(lake.read(monitor.LATE_TABLE).select("transactionid", "watermark"), [("late", date(2024, 3, 1))])
+
+
+def test_the_earliest_date_can_set_the_watermark(spark, inputs):
+    inputs.add("emr_transactions", [charge("T1", modifieddate="0001-01-01"), charge("T2", Q2)])
+    counts = monitor.stream_weekly_feed_monitor(spark, inputs.path)
+    assert_same_rows(counts.select("on_time_rows", "late_rows"), [(1, 0), (1, 0)])
+
+
+def test_a_hospital_that_lands_late_joins_its_load(spark, inputs, lake):
+    ingest.stream_encounters_history(spark, inputs.add("emr_encounters", [encounter("E1"), encounter("E2", Q2)]), lake)
+    inputs.add("emr_encounters", [encounter("E1", hospital="hosb")])
+    assert_matches_sql(ingest.stream_encounters_history(spark, inputs.path, lake), "silver_encounters", inputs.path)
+
+
+def test_a_batch_reads_only_the_months_that_it_can_touch(spark, lake):
+    days = spark.range(12).selectExpr("id", "make_date(2024, id + 1, 1) AS day")
+    Batch(days, 0, lake).append("silver.days", days, F.col("day"))
+    earlier = Batch(days.where("id = 4"), 1, lake).earlier("silver.days", ["id"], like=days, days=[F.col("day")])
+    assert_same_rows(earlier, [(4, date(2024, 5, 1))])
+    assert [file.split("/")[-2][-6:] for file in earlier.inputFiles()] == ["202405"]

@@ -1,21 +1,27 @@
 """Patient balances that follow the transaction feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.money import exact_sum
 from wardlake.functions.parsing import parse_amount
+from wardlake.operators.loads import month_label
 from wardlake.operators.ranking import greatest_row
-from wardlake.operators.shaping import union_all
+from wardlake.operators.shaping import no_rows, union_all
+from wardlake.plans.loading import split_parts
 from wardlake.sources.inputs import stream_input
 from wardlake.sources.schemas import TRANSACTIONS
-from wardlake.storage.lake import Lake
+from wardlake.storage.lake import Lake, Table
+from wardlake.storage.scratch import materialize
 from wardlake.streaming.runner import Batch, catch_up
 
 STATES_TABLE = "silver.charge_states"
 BALANCES_TABLE = "gold.patient_balances"
 
 _CHARGE = ["transactionid", "hospital"]
+_PATIENT = ["hospital", "patientid"]
 _PRECEDENCE = ["load_ts", *TRANSACTIONS.values_through("paidamount")]
 _BALANCE_TYPE = "decimal(28,2)"
 
@@ -24,7 +30,8 @@ def stream_patient_balances(spark: SparkSession, input_dir: str, lake: Lake | No
     """Keep every patient's balance live while corrections and payments replace earlier charge rows.
 
     A batch changes the balances by the difference between the new and the old state of the charges that it
-    names, so a charge that moves to another patient is taken from the first.
+    names, so a charge that moves to another patient is taken from the first. Only each charge's latest state is
+    kept, and only the parts of either table that hold a named charge or its patient are rewritten.
     """
     lake = lake or Lake.scratch(spark)
     feed = stream_input(spark, input_dir, "emr_transactions").where(F.col("transactionid").isNotNull())
@@ -35,21 +42,38 @@ def stream_patient_balances(spark: SparkSession, input_dir: str, lake: Lake | No
 
 
 def _update_balances(batch: Batch) -> None:
-    balances = batch.lake.table(BALANCES_TABLE)
-    if balances.notes.get("batch") == batch.number:
+    """The balances are published first, so after a stop in between the old states are still there."""
+    balances, states = batch.lake.table(BALANCES_TABLE), batch.lake.table(STATES_TABLE)
+    if states.notes.get("batch") == batch.number:
         return
 
-    named = batch.rows.select(*_CHARGE).distinct()
-    known = batch.earlier(STATES_TABLE, _CHARGE, like=batch.rows).join(named, _CHARGE, "left_semi")
-    before = greatest_row(known, _CHARGE, _PRECEDENCE)
-    after = batch.append(STATES_TABLE, greatest_row(known.unionByName(batch.rows), _CHARGE, _PRECEDENCE))
+    arrived = materialize(greatest_row(batch.rows, _CHARGE, _PRECEDENCE))
+    parts, before, others = _split(states, arrived, _CHARGE)
+    after = materialize(greatest_row(before.unionByName(arrived), _CHARGE, _PRECEDENCE)) if parts else arrived
+    if balances.notes.get("batch") != batch.number:
+        _add_to_balances(balances, union_all([_contributions(after, 1), _contributions(before, -1)]), batch.number)
+    states.publish(states.stage_changes(after.unionByName(others), month_label("load_ts"), parts), batch=batch.number)
+
+
+def _add_to_balances(balances: Table, entries: DataFrame, batch_number: int) -> None:
+    """Balances that moved get a part of their own, since they are the likeliest to move again."""
+    differences = materialize(_totals(entries).where("charge_lines != 0 OR charged != 0 OR paid != 0"))
+    parts, touched, others = _split(balances, differences, _PATIENT)
+    moved = _totals(touched.unionByName(differences)).where(F.col("charge_lines") > 0)
+    staged = [balances.stage_changes(moved, F.lit("moved"), parts), balances.stage_changes(others, F.lit("quiet"))]
+    balances.publish(replace(staged[0], parts=staged[0].parts | staged[1].parts), batch=batch_number)
+
+
+def _split(table: Table, incoming: DataFrame, keys: list[str]) -> tuple[list[str], DataFrame, DataFrame]:
+    if table.exists:
+        return split_parts(table, incoming, keys)
+    nothing = no_rows(incoming.sparkSession, incoming.schema)
+    return [], nothing, nothing
+
 
-    entries = [_contributions(after, 1), _contributions(before, -1)]
-    if balances.exists:
-        entries.append(balances.read())
+def _totals(entries: DataFrame) -> DataFrame:
     sums = [exact_sum(name).cast(_BALANCE_TYPE).alias(name) for name in ("charged", "paid")]
-    totals = union_all(entries).groupBy("hospital", "patientid").agg(F.sum("charge_lines").alias("charge_lines"), *sums)
-    balances.replace(totals.where(F.col("charge_lines") > 0), batch=batch.number)
+    return entries.groupBy(*_PATIENT).agg(F.sum("charge_lines").alias("charge_lines"), *sums)
 
 
 def _contributions(charges: DataFrame, sign: int) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.logic import mapped
 from wardlake.functions.money import total
-from wardlake.functions.parsing import parse_amount
+from wardlake.functions.parsing import parse_amount, parse_date
+from wardlake.operators.loads import checksum, load_label
 from wardlake.plans import conform
 from wardlake.plans.loading import merge_into_history
 from wardlake.sources.drops import read_claim_drop
@@ -24,7 +26,8 @@ def stream_claims_ingest(spark: SparkSession, input_dir: str, lake: Lake | None
     table = "bronze.claims_feed"
 
     def append_records(batch: Batch) -> None:
-        batch.append(table, read_claim_drop(with_line_numbers(batch.rows)).records)
+        drop = read_claim_drop(with_line_numbers(batch.keep()), stored=lake.table(table).schema.names)
+        batch.append(table, drop.records)
 
     catch_up(stream_input(spark, input_dir, "claim_lines"), lake, "claims_ingest", append_records)
     return (
@@ -41,14 +44,20 @@ def stream_claims_ingest(spark: SparkSession, input_dir: str, lake: Lake | None
 def stream_encounters_history(spark: SparkSession, input_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge arriving loads into the silver encounter history, and return it.
 
-    Versions are stamped with their load's time, and the table records its loads, so the result is that of
+    What a hospital delivers for a load is kept in ``bronze.encounter_feed``, under its checksum. The same rows again
+    are thus passed over, while other rows join their load however late they come. So the result is that of
     ``silver_encounters`` however the loads were batched or repeated.
     """
     lake = lake or Lake.scratch(spark)
     table = "silver.encounters"
 
     def merge_loads(batch: Batch) -> None:
-        merge_into_history(lake.table(table), conform.ENCOUNTER_HISTORY, conform.encounters(batch.rows))
+        feed, rows = lake.table("bronze.encounter_feed"), batch.keep()
+        delivery = F.concat_ws("-", "hospital", load_label())
+        sums = rows.groupBy(delivery).agg(checksum(rows.columns)).collect()
+        part = mapped(delivery, {name: f"{name}-{mark}" for name, mark in sums if f"{name}-{mark}" not in feed.parts})
+        delivered = feed.put(rows.where(part.isNotNull()), part)
+        merge_into_history(lake.table(table), conform.ENCOUNTER_HISTORY, conform.encounters(delivered))
 
     catch_up(stream_input(spark, input_dir, "emr_encounters"), lake, "encounters_history", merge_loads)
     return lake.read(table)
@@ -62,13 +71,13 @@ def stream_transactions_dedup(spark: SparkSession, input_dir: str, lake: Lake |
     """
     lake = lake or Lake.scratch(spark)
     table = "bronze.transaction_versions"
-    content = [*TRANSACTIONS.columns, "hospital"]
+    content, changed_on = [*TRANSACTIONS.columns, "hospital"], parse_date("modifieddate")
 
     def append_unseen(batch: Batch) -> None:
         distinct = batch.rows.groupBy(*content).agg(F.min("load_ts").alias("first_load_ts"))
         versions = distinct.withColumn("digest", F.unhex(F.sha2(F.to_json(F.array(*content)), 256)))
-        seen = batch.earlier(table, ["transactionid", "hospital"], like=versions)
-        batch.append(table, versions.join(seen, "digest", "left_anti"))
+        seen = batch.earlier(table, ["transactionid", "hospital"], like=versions, days=[changed_on])
+        batch.append(table, versions.join(seen, "digest", "left_anti"), changed_on)
 
     catch_up(stream_input(spark, input_dir, "emr_transactions"), lake, "transactions_dedup", append_unseen)
     return (

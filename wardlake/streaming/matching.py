@@ -37,8 +37,10 @@ def stream_encounter_charge_join(spark: SparkSession, input_dir: str, lake: Lake
 
 def _append_pairs(batch: Batch) -> None:
     arrived = batch.rows.groupBy(*_IDENTITY).agg(F.min("load_ts").alias("load_ts"))
-    known = batch.earlier(SEEN_TABLE, _ENCOUNTER, like=arrived)
-    new = batch.append(SEEN_TABLE, lookup(arrived, known, _IDENTITY, "left_anti", match_nulls=True))
+    # These days lie less than a month apart, so they name every month that holds a possible partner.
+    offsets = (*range(-MAX_DAYS_AFTER_VISIT, MAX_DAYS_AFTER_VISIT, 28), MAX_DAYS_AFTER_VISIT)
+    known = batch.earlier(SEEN_TABLE, _ENCOUNTER, like=arrived, days=[F.date_add("day", days) for days in offsets])
+    new = batch.append(SEEN_TABLE, lookup(arrived, known, _IDENTITY, "left_anti", match_nulls=True), F.col("day"))
     batch.append(PAIRS_TABLE, _pairs(visits=new, charges=known).union(_pairs(visits=new.union(known), charges=new)))
 
 

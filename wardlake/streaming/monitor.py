@@ -4,8 +4,6 @@ Spark's own watermark moves per micro-batch and drops late rows silently. This o
 figures do not depend on batching, and late rows are kept.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from wardlake.streaming.runner import Batch, catch_up
 
 COUNTS_TABLE = "audit.weekly_feed_counts"
 LATE_TABLE = "quarantine.late_transactions"
-ALLOWED_DELAY = timedelta(days=30)
+ALLOWED_DELAY_DAYS = 30
 
 
 def stream_weekly_feed_monitor(spark: SparkSession, input_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -38,12 +36,14 @@ def stream_weekly_feed_monitor(spark: SparkSession, input_dir: str, lake: Lake |
 
 def _count_batch(batch: Batch) -> None:
     changed_on = parse_date("modifieddate")
-    rows = batch.rows.withColumn("event_date", F.when(changed_on <= F.col("load_ts").cast("date"), changed_on))
+    rows = batch.keep().withColumn("event_date", F.when(changed_on <= F.col("load_ts").cast("date"), changed_on))
     per_load = rows.groupBy("load_ts").agg(F.max("event_date").alias("newest")).dropna()
     arrived = dict(per_load.selectExpr("string(load_ts)", "string(newest)").collect())
-    newest_events = batch.lake.table(COUNTS_TABLE).notes.get("newest_events", {}) | arrived
+    known = batch.lake.table(COUNTS_TABLE).notes.get("newest_events", {})
+    newest_events = known | {load: max(event, known.get(load, event)) for load, event in arrived.items()}
 
-    watermark = mapped(F.col("load_ts"), {load: _watermark(load, newest_events) for load in arrived}).cast("date")
+    newest_before = mapped(F.col("load_ts"), {load: _newest_before(load, newest_events) for load in arrived})
+    watermark = F.date_sub(newest_before.cast("date"), ALLOWED_DELAY_DAYS)
     is_late = F.coalesce(F.col("event_date") < watermark, F.lit(False))
     batch.append(LATE_TABLE, packed(rows.where(is_late)).withColumn("watermark", watermark))
 
@@ -60,6 +60,5 @@ def _count_batch(batch: Batch) -> None:
     batch.append(COUNTS_TABLE, counts, newest_events=newest_events)
 
 
-def _watermark(load: str, newest_events: dict[str, str]) -> date | None:
-    earlier = [event for other, event in newest_events.items() if other < load]
-    return date.fromisoformat(max(earlier)) - ALLOWED_DELAY if earlier else None
+def _newest_before(load: str, newest_events: dict[str, str]) -> str | None:
+    return max((event for other, event in newest_events.items() if other < load), default=None)

@@ -1,20 +1,24 @@
 """Running a stream up to the present, with every micro-batch taking effect exactly once.
 
 The input tables are watched for new files. Each start takes all files that have arrived since the last one
-as one batch and then stops, so start a stream once a load has landed completely: a batch then holds one or
-more whole loads. The checkpoint lies in the lake, next to the tables that it belongs to.
+as one batch and then stops. A batch may hold several loads, or files that join an earlier one. The checkpoint
+lies in the lake, next to the tables that it belongs to.
 
 What a stream must remember is kept in lake tables, not in Spark's state store. No row may be dropped for
-being late, so no watermark could ever clear that store, and it would grow as large as the feed.
+being late, so no watermark could ever clear that store, and it would grow as large as the feed. Those
+tables lie in parts by a month that belongs to a row's identity, and a batch reads only the months it can touch.
 """
 
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.operators.joins import split_by_arrivals
-from wardlake.operators.shaping import no_rows
+from wardlake.operators.loads import month_label
+from wardlake.operators.shaping import no_rows, packed
 from wardlake.storage.lake import CHECKPOINTS, Lake
 
 
@@ -30,30 +34,50 @@ class Batch:
     def part(self) -> str:
         return f"batch-{self.number}"
 
-    def append(self, table: str, rows: DataFrame, **notes) -> DataFrame:
-        """Add rows to a table, replacing what an earlier attempt at this batch added. Returns them as stored."""
-        stored = self.lake.table(table)
-        stored.put(rows, self.part, widen=True, **notes)
-        return stored.read([self.part])
+    def keep(self) -> DataFrame:
+        """The rows, cached until the batch ends. Otherwise every action reads all columns of its files again."""
+        return self.rows.persist()
 
-    def earlier(self, table: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
-        """What earlier batches appended to a table with the columns of ``like``.
+    def append(self, table: str, rows: DataFrame, day: Column | None = None, **notes) -> DataFrame:
+        """Add rows to a table, replacing what an earlier attempt at this batch added. Returns them as stored.
 
-        All rows that share their ``keys`` with this batch are returned; the others may be left out.
+        With a ``day``, each of its months gets a part.
+        """
+        stored = self.lake.table(table)
+        if day is None:
+            staged = stored.stage(rows, self.part)
+        else:
+            part = F.concat(F.lit(f"{self.part}-"), month_label(day))
+            staged = stored.stage(packed(rows, part), part)
+        stored.publish(staged, widen=True, **notes)
+        return stored.read(staged.parts)
+
+    def earlier(self, table: str, keys: Sequence[str], like: DataFrame, days: Sequence[Column]) -> DataFrame:
+        """What earlier batches appended by ``day`` to a table with the columns of ``like``.
+
+        Only the months of the ``days`` of this batch's rows are read. Of those, all rows that share their ``keys``
+        with the batch are returned; the others may be left out.
         """
         stored = self.lake.table(table)
-        parts = [part for part in stored.parts if part != self.part]
+        parts = [part for part in stored.parts if not part.startswith(f"{self.part}-")]
         if not parts:
             return no_rows(self.lake.spark, like.schema)
-        touched, _ = split_by_arrivals(stored.read(parts), self.rows, keys, self.rows.count())
+        rows = self.keep()
+        months = {month for (month,) in rows.select(F.explode(F.array(*map(month_label, days)))).distinct().collect()}
+        reachable = [part for part in parts if months.issuperset(part.split("-")[2:])]
+        touched, _ = split_by_arrivals(stored.read(reachable), rows, keys, rows.count())
         return touched
 
 
 def catch_up(stream: DataFrame, lake: Lake, name: str, handle: Callable[[Batch], object]) -> None:
     """Process what has arrived since the stream ``name`` last ran in this lake, then stop."""
+    caller = copy_context()
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, number, lake))
+        try:
+            caller.run(handle, Batch(rows, number, lake))
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{lake.root}/{CHECKPOINTS}/{name}").start().awaitTermination()
