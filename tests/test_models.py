@@ -174,6 +174,14 @@ def test_record_linkage_tells_a_second_registration_from_a_housemate(spark, inpu
     assert len(pairs) < 2 * len(of_b)
 
 
+def test_two_spellings_of_a_person_are_compared_although_a_housemate_comes_first(spark, inputs):
+    home = {"lastname": "Example", "phonenumber": "202-555-0143", "address": "1 Sample Road"}
+    people = [("P0", "Zed", "1950-01-01"), ("P1", "Katherine", "1980-05-17"), ("P2", "Katharine", "1980-05-18")]
+    inputs.add("emr_patients_a", [patient(key, firstname=name, dob=dob, **home) for key, name, dob in people])
+    pairs = linkage.patient_match_model(spark, inputs.add("emr_patients_b", []))
+    assert ("P1-hos-a", "P2-hos-a") in pairs.select("patient_key_a", "patient_key_b").collect()
+
+
 def test_record_linkage_agrees_with_the_clear_cases_in_the_samples(spark, large):
     pairs = as_pandas(linkage.patient_match_model(spark, large))
     one_person = pairs[(pairs.ssn_agreement == "same") & (pairs.dob_agreement == "same")]

@@ -7,11 +7,14 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import LOADS, Q2, charge, encounter, file_lines, patient
+from tests.rows import LOADS, Q2, charge, encounter, file_lines, in_second_layout, patient
+from wardlake.analytics.identity import patient_match_candidates
 from wardlake.analytics.receivables import receivables_aging
 from wardlake.functions.logic import mapped
 from wardlake.functions.parsing import moment
 from wardlake.models.readmissions import admission_features
+from wardlake.operators import joins
+from wardlake.operators.baskets import pairs_within
 from wardlake.operators.history import trace_changes
 from wardlake.operators.joins import lookup
 from wardlake.operators.loads import in_loads
@@ -19,7 +22,7 @@ from wardlake.operators.running import running_total
 from wardlake.operators.shaping import no_rows
 from wardlake.plans.bronze import copy_new_sets
 from wardlake.plans.silver import silver_last_delivered
-from wardlake.plans.star import read_gold
+from wardlake.plans.star import read_gold, read_silver
 from wardlake.quality.histories import report_encounter_patient_counts
 from wardlake.sources.claims import read_claims
 from wardlake.sources.extracts import read_charges, read_entity
@@ -89,6 +92,23 @@ def test_one_patients_admissions_on_one_day_are_split_when_they_are_described(sp
     assert largest_task_share(admission_features(spark, inputs.add("emr_patients_b", []))) < 0.2
 
 
+def test_the_pairs_of_three_catch_all_visits_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 30)
+    members = spark.range(700).selectExpr("if(id < 600, id % 3, id div 2) AS visit", "id AS item")
+    pairs = pairs_within(members, ["visit"])
+    assert pairs.distinct().count() == pairs.count() == 3 * 200 * 199 // 2 + 50
+    assert largest_task_share(pairs) < 0.2
+
+
+def test_the_pairs_of_a_crowded_name_come_from_many_tasks(spark, inputs, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    namesakes = [patient(f"P{number}") for number in range(200)]
+    inputs.add("emr_patients_a", namesakes)
+    pairs = patient_match_candidates(spark, inputs.add("emr_patients_b", list(map(in_second_layout, namesakes))))
+    assert pairs.distinct().count() == 200 * 200
+    assert largest_task_share(pairs) < 0.2
+
+
 def test_equal_counts_are_not_sorted_in_one_task(spark, samples):
     assert largest_task_share(report_encounter_patient_counts(spark, str(samples / "sf0.001"))) < 0.2
 
@@ -107,6 +127,12 @@ def test_a_row_of_any_load_is_shuffled_once_on_its_way_to_the_fact_table(spark,
     assert plan.count("Exchange") == plan.count("FileScan") == 1
 
 
+def test_a_history_compares_rows_once_and_finds_those_without_an_id_in_the_files(spark, inputs):
+    plan = plan_of(read_silver(spark, inputs.add("emr_transactions", [charge("T1")]), "transactions"))
+    assert plan.count("aggregate(sort_array(") == 1
+    assert re.search(r"PushedFilters: \[[^]]*IsNull\(transactionid", plan)
+
+
 def test_a_report_reads_no_later_column_and_drops_outdated_rows_before_the_shuffle(spark, inputs):
     plan = plan_of(receivables_aging(spark, inputs.add("emr_transactions", [charge("T1")])))
     assert "payorid" in plan and "procedurecode" not in plan

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.keys import datasource, global_key
 from wardlake.functions.people import full_name, known_birth_date, known_phone, known_ssn
 from wardlake.operators.graph import connected_components, star_links
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, tiled_join
 from wardlake.operators.similarity import similar_texts
 from wardlake.sources.extracts import read_entity, read_last_delivered
 from wardlake.sources.schemas import HOSPITALS
@@ -25,8 +25,8 @@ def patient_match_candidates(spark: SparkSession, source: Source, *, max_edits:
     of_a, of_b = (patients.where(F.col("hospital") == name).drop("hospital") for name in HOSPITALS)
 
     names = similar_texts(of_a, of_b, max_edits).toDF("dob", "name_a", "name_b", "name_distance")
-    with_a = lookup(of_a.toDF("patientid_a", "dob", "name_a"), names, ["name_a", "dob"], "inner")
-    pairs = lookup(with_a, of_b.toDF("patientid_b", "dob", "name_b"), ["name_b", "dob"], "inner")
+    with_a = materialize(lookup(of_a.toDF("patientid_a", "dob", "name_a"), names, ["name_a", "dob"], "inner"))
+    pairs = tiled_join(with_a, of_b.toDF("patientid_b", "dob", "name_b"), ["name_b", "dob"])
     return pairs.select("patientid_a", "patientid_b", "dob", "name_distance")
 
 

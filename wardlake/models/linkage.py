@@ -6,6 +6,8 @@ expectation maximisation. Spark finds, compares and scores the pairs; the fit ne
 pattern of agreements occurs, and there are at most 4^6 of those.
 """
 
+from collections.abc import Iterable
+from itertools import combinations
 from math import comb, prod
 from typing import NamedTuple
 
@@ -29,14 +31,14 @@ MODEL_TABLE = "models.patient_match"
 FIELDS = {"firstname": 2, "lastname": 2, "dob": 1, "ssn": 1, "phonenumber": 1, "address": 3}
 # How two values can agree. If either is unknown they are 'missing', which is no evidence.
 LEVELS = ("same", "close", "different")
-# Records that are equal in all fields of one of these blocks are compared.
+# A value of these may be shared by a household or, by mistake, by strangers.
+CONTACT_FIELDS = ("ssn", "phonenumber", "address")
+# Records that are equal in all fields of one of these blocks are compared. The narrower blocks bring one person's
+# records together where someone else is first in the wider one.
 BLOCKS = (
-    ("ssn",),
-    ("phonenumber",),
-    ("address",),
-    ("dob", "firstname"),
-    ("dob", "lastname"),
-    ("firstname", "lastname"),
+    *((name,) for name in CONTACT_FIELDS),
+    *combinations(FIELDS, 2),
+    ("firstname", "lastname", "dob"),
 )
 CLASSES = ("match", "household", "strangers")
 # What the members of a household may share. In all other fields they agree no more often than strangers.
@@ -83,13 +85,18 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     """The pairs worth comparing, the smaller key first.
 
     The records of a block are each paired with its first, which connects them without forming all pairs.
-    So are the first records of any two nearly equal names with one birth date, however the rest differs.
+    So are the first records of any two nearly equal names that share a birth date, a number or an address.
     """
-    blocks = [F.concat(F.lit(f"{names}"), *[F.concat(F.lit("|"), name) for name in names]) for names in BLOCKS]
-    members = records.select(F.col("patient_key").alias("node"), F.explode(F.array(*blocks)).alias("block"))
 
-    names = records.groupBy(F.col("dob").alias("block"), full_name().alias("text")).agg(F.min("patient_key"))
-    similar = similar_texts(names, names, _NAME_EDITS).where(F.col("left_text") < F.col("right_text"))
+    def in_blocks(blocks: Iterable[tuple[str, ...]]) -> DataFrame:
+        keys = [F.concat(F.lit(f"{names}"), *[F.concat(F.lit("|"), name) for name in names]) for names in blocks]
+        return records.select("*", F.explode(F.array(*(F.unhex(F.md5(key)) for key in keys))).alias("block"))
+
+    members = in_blocks(BLOCKS).select(F.col("patient_key").alias("node"), "block")
+    named = in_blocks((name,) for name in ("dob", *CONTACT_FIELDS)).withColumn("text", full_name())
+    names = materialize(named.dropna(subset=["block", "text"]).groupBy("block", "text").agg(F.min("patient_key")))
+    shared = lookup(names, names.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
+    similar = similar_texts(shared, shared, _NAME_EDITS).where(F.col("left_text") < F.col("right_text"))
     for side in ("left", "right"):
         similar = lookup(similar, names.toDF("block", f"{side}_text", side), [f"{side}_text", "block"])
     respelled = similar.select(F.greatest("left", "right"), F.least("left", "right"))

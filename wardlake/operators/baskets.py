@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, tiled_join
 from wardlake.storage.scratch import materialize
 
+# Baskets with more items than this are never gathered. Both ways give the same pairs.
+GATHERED_ITEMS = 100
+
 
 def frequent_pairs(members: DataFrame, key: Sequence[str], min_baskets: int) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets.
@@ -18,7 +21,7 @@ def frequent_pairs(members: DataFrame, key: Sequence[str], min_baskets: int) ->
     A catch-all basket with every item would have a pair for every two of them. But a frequent pair must
     also occur outside the ``min_baskets - 1`` largest baskets, so those are neither gathered nor expanded:
     they are only asked about the pairs found elsewhere. The others first lose the items that are too rare to
-    be in any such pair, and their pairs are spread over the tasks by the first item.
+    be in any such pair.
     """
     keyed = members.withColumn("basket", F.struct(*key))
     largest = members.groupBy(*key).count().orderBy(F.desc("count"), *key).limit(min_baskets - 1)
@@ -29,20 +32,27 @@ def frequent_pairs(members: DataFrame, key: Sequence[str], min_baskets: int) ->
     counted_items = marked.groupBy("item").agg(F.count("*").alias("baskets"), large_baskets)
     items = materialize(counted_items.where(F.col("baskets") >= min_baskets))
 
-    later_items = F.slice("items", F.col("position") + 2, F.size("items")).alias("later")
-    pairs = (
-        lookup(marked.where(F.col("large").isNull()), items, ["item"], "left_semi")
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode(F.slice("items", 1, F.size("items") - 1)).alias("position", "item_a"))
-        .groupBy("item_a", later_items)
-        .count()
-        .withColumn("item_b", F.explode("later"))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("count").alias("elsewhere"))
-    )
+    others = lookup(marked.where(F.col("large").isNull()), items, ["item"], "left_semi").select(*key, "item")
+    pairs = pairs_within(materialize(others), key).groupBy("item_a", "item_b").agg(F.count("*").alias("elsewhere"))
     for side in "ab":
         pairs = lookup(pairs, items.toDF(f"item_{side}", f"baskets_{side}", f"large_{side}"), [f"item_{side}"])
     both = F.col("elsewhere") + F.size(F.array_intersect("large_a", "large_b"))
     counted = pairs.select("item_a", "item_b", both.alias("baskets_both"), "baskets_a", "baskets_b")
     return counted.where(F.col("baskets_both") >= min_baskets)
+
+
+def pairs_within(members: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``item_a < item_b`` once for every basket that has both. The pairs of a large basket come from many tasks."""
+    crowded = materialize(members.groupBy(*key).count().where(F.col("count") > GATHERED_ITEMS))
+    pairs = (
+        lookup(members, crowded, key, "left_anti")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("position", "item_a"))
+        .select("item_a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("item_b"))
+    )
+    if crowded.isEmpty():
+        return pairs
+    crowds = materialize(lookup(members, crowded, key, "left_semi"))
+    tiled = tiled_join(*(crowds.withColumnRenamed("item", name) for name in pairs.columns), key)
+    return pairs.union(tiled.where("item_a < item_b").select(*pairs.columns))

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.operators.shaping import spread
+
 # The largest measured size at which a side is broadcast by hand.
 BROADCAST_BYTES = 32 * 1024 * 1024
+# The most rows of a key that one task pairs with as many of the other side.
+TILE_ROWS = 1_000
 
 _BYTES_PER_KEY_HASH = 16
 
@@ -29,6 +33,26 @@ def lookup(
     return rows.join(table, same_key, how).drop(*aliases.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read several times.
+
+    Adaptive execution goes by the bytes that a task reads, and so overlooks a key whose rows multiply. Here both
+    sides of a key are cut into chunks, and each pair of chunks is joined apart from the others.
+    """
+
+    def chunks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        cut = lookup(rows, grid, keys, "inner").withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return spread(cut.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))), *tile)
+
+    grid = chunks(left, "_left").join(chunks(right, "_right"), list(keys))
+    tile = [*keys, "_left", "_right"]
+    pairs = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left").hint("merge"), tile)
+    return pairs.drop("_left", "_right")
+
+
 def split_by_arrivals(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], incoming_rows: int
 ) -> tuple[DataFrame, DataFrame]:
