@@ -7,16 +7,11 @@ from wardlake.functions.money import exact_sum, share, total
 from wardlake.functions.parsing import day, parse_date
 from wardlake.operators.hierarchy import chain_roots
 from wardlake.operators.joins import lookup
-from wardlake.operators.ranking import greatest_row
-from wardlake.sources.claims import read_claim_records, read_claims
+from wardlake.sources.claims import DECISIONS, read_claim_records, read_claims, status_progress
 from wardlake.sources.extracts import read_charges
 from wardlake.storage.lake import Source
 from wardlake.storage.scratch import materialize
 
-# The statuses of a claim, from the least to the most advanced.
-DECISIONS = ("paid", "denied")
-STATUSES = ("submitted", "pended", *DECISIONS)
-
 
 def claim_denial_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Report denial rates, denied money and the leading reason by payor and month of filing.
@@ -47,21 +42,21 @@ def claim_status_durations(spark: SparkSession, source: Source, *, report_date:
     """Show, by hospital, how often claims went from each status to each next one, and after how many days.
 
     Claims that were undecided on the report date have no next status and count their days up to then, which
-    shows where work is stuck. Only records dated by then count, and on any one day the most advanced status.
+    shows where work is stuck. Only records dated by then count. The statuses of one day follow each other from
+    the least to the most advanced.
     """
     claim = ["Claim_ID", "datasource"]
     status = F.lower("Claim_Status")
     records = read_claim_records(spark, source).select(
         *claim,
         parse_date("Status_Date").alias("since"),
-        F.array_position(F.lit(list(STATUSES)), status).alias("progress"),
+        status_progress(status).alias("progress"),
         status.alias("status"),
     )
-    # One row per claim and day is left, so the calendar bounds the windows below.
-    known = records.dropna().where(F.col("since") <= day(report_date))
-    daily = greatest_row(known, [*claim, "since"], ["progress", "status"])
+    # One row per claim, day and status is left, so redeliveries do not lengthen the windows below.
+    daily = records.dropna().where(F.col("since") <= day(report_date)).distinct()
 
-    in_order = Window.partitionBy(*claim).orderBy("since")
+    in_order = Window.partitionBy(*claim).orderBy("since", "progress", "status")
     stays = daily.withColumn("is_new", ~F.col("status").eqNullSafe(F.lag("status").over(in_order))).where("is_new")
     until = F.coalesce(F.lead("since").over(in_order), day(report_date))
     moves = stays.withColumns({"next_status": F.lead("status").over(in_order), "days": F.datediff(until, "since")})

@@ -37,22 +37,37 @@ def receivables_aging(spark: SparkSession, source: Source, *, report_date: str =
 
 
 def credit_balances(spark: SparkSession, source: Source, *, report_date: str = "2024-12-31") -> DataFrame:
-    """List the accounts, by patient and payor, that hold money paid beyond a charge.
+    """List the accounts, by patient and payor, that hold money paid beyond a charge or beyond their net charges.
 
     Aging shows only what is owed to the hospital. An overpayment is first set off against what is open on the
-    same account, adjustments included; what is left is ``refundable``. ``days_held`` counts from the oldest one.
+    same account, adjustments included; what is left of the payments is ``refundable``. ``days_held`` counts from
+    the oldest overpayment, or from the account's last entry if an adjustment made the credit.
+
+    Charges and payments dated after ``report_date`` do not count; undated ones do. A charge without a patient is
+    an account of its own, named by its ``transactionid``.
     """
+
+    def by_report_date(amount: str, dated: str) -> Column:
+        return F.when(F.col(dated) > day(report_date), 0).otherwise(F.zeroifnull(amount))
+
+    def past(dated: str) -> Column:
+        return F.when(F.col(dated) <= day(report_date), F.col(dated))
+
     charges = read_charges(spark, source, "patientid", "payorid", *_BILLING).dropna(subset="amount")
-    excess = F.zeroifnull("paidamount") - F.col("amount")
-    is_overpaid = (excess > 0) & (F.col("paidamount") > 0)
-    overpaid = F.sum(F.when(is_overpaid, excess))
-    accounts = charges.groupBy("hospital", "patientid", "payorid").agg(
+    paid = by_report_date("paidamount", "paiddate")
+    excess = paid - by_report_date("amount", "servicedate")
+    is_overpaid = (excess > 0) & (paid > 0)
+    refundable = F.greatest(F.least(F.sum(excess), F.sum(paid)), F.lit(0))
+    last_entry = F.max(F.greatest(past("servicedate"), past("paiddate")))
+    held_since = F.coalesce(F.min(F.when(is_overpaid, F.col("paiddate"))), last_entry)
+    alone = F.when(F.col("patientid").isNull(), F.col("transactionid")).alias("transactionid")
+    accounts = charges.groupBy("hospital", "patientid", "payorid", alone).agg(
         F.count_if(is_overpaid).alias("overpaid_charges"),
-        overpaid.cast("double").alias("overpaid"),
-        F.least(overpaid, F.greatest(F.sum(excess), F.lit(0))).cast("double").alias("refundable"),
-        F.datediff(day(report_date), F.min(F.when(is_overpaid, F.col("paiddate")))).alias("days_held"),
+        F.greatest(F.sum(F.when(is_overpaid, excess)), F.sum(excess)).cast("double").alias("overpaid"),
+        refundable.cast("double").alias("refundable"),
+        F.datediff(day(report_date), held_since).alias("days_held"),
     )
-    return accounts.where(F.col("overpaid_charges") > 0)
+    return accounts.where(F.col("overpaid") > 0)
 
 
 def days_in_receivables(spark: SparkSession, source: Source) -> DataFrame:
