@@ -18,13 +18,15 @@ class Story:
         self.lake = Lake.scratch(spark)
         inputs.deliver(tables, INPUT_TABLES, [Q1, Q2])
         with stopped_before_publishing("silver.patients"):
-            lakehouse_full_run(spark, inputs.path, self.lake, run_time="2024-07-01")
+            lakehouse_full_run(spark, inputs.path, self.lake, run_time="2025-01-01")
         self.stopped = self._versions()
-        lakehouse_full_run(spark, inputs.path, self.lake, run_time="2024-07-01")
+        lakehouse_full_run(spark, inputs.path, self.lake, run_time="2025-01-01")
         self.resumed = self._versions()
-        lakehouse_full_run(spark, inputs.path, self.lake, run_time="2024-07-01 00:00:00")
+        lakehouse_full_run(spark, inputs.path, self.lake, run_time="2025-01-01 00:00:00")
         self.repeated = self._versions()
-        self.counts = lakehouse_full_run(spark, inputs.deliver(tables, INPUT_TABLES, [Q3, Q4]), self.lake)
+        self.earlier_bronze = {table.name: table.parts for table in self.lake.tables() if "bronze" in table.name}
+        inputs.deliver(tables, INPUT_TABLES, [Q3, Q4])
+        self.counts = lakehouse_full_run(spark, inputs.path, self.lake, run_time="2025-01-01")
 
     def _versions(self):
         return {table.name: table.version for table in self.lake.tables()}
@@ -47,16 +49,23 @@ def test_starting_a_finished_run_again_changes_nothing(story):
     assert story.repeated == story.resumed
 
 
-def test_a_later_run_ends_where_one_run_over_all_loads_ends(story, tables):
+def test_new_loads_are_taken_in_even_under_a_run_time_used_before(story, tables):
     assert_matches_sql(story.counts, "lakehouse_full_run", tables)
 
 
+@pytest.mark.parametrize("name", ["bronze.claims", "bronze.icd_codes", "bronze.npi_extract", "bronze.emr_transactions"])
+def test_a_later_run_does_not_parse_earlier_loads_again(story, name):
+    assert story.earlier_bronze[name] and story.earlier_bronze[name].items() < story.lake.table(name).parts.items()
+
+
 @pytest.mark.parametrize("name", ["audit.load_logs", "gold.fact_transactions", "gold.dim_patient", "silver.encounters"])
 def test_the_catalog_shows_the_stored_tables(spark, story, tables, name):
     job = name.replace(".", "_").replace("logs", "log")
     assert_matches_sql(spark.table(story.lake.catalog_prefix + name), job, tables)
 
 
-@pytest.mark.parametrize("name", ["star_wide_transactions", "claims_ledger_reconciliation", "patients_as_of"])
+@pytest.mark.parametrize(
+    "name", ["star_wide_transactions", "claims_ledger_reconciliation", "patients_as_of", "revenue_restatements"]
+)
 def test_reports_read_the_lake_as_they_read_raw_input(spark, story, tables, name):
     assert_matches_sql(JOBS[name](spark, story.lake), name, tables)

@@ -1,13 +1,28 @@
-"""Stored tables take each load exactly once, whenever and however often a job runs."""
+"""Stored tables take in each row exactly once, however late it comes and however often a job runs."""
 
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.rows import Q1, Q2, Q3, Q4, charge, encounter, icd_crawl, in_second_layout, patient, response
+from tests.rows import (
+    Q1,
+    Q2,
+    Q3,
+    Q4,
+    Inputs,
+    charge,
+    encounter,
+    file_lines,
+    icd_crawl,
+    icd_leaf,
+    in_second_layout,
+    patient,
+    response,
+)
 from tests.stopping import stopped_before_publishing
 from wardlake.jobs import JOBS
 from wardlake.operators import joins
 from wardlake.plans import audit, gold, recovery, refresh, silver, variants
+from wardlake.plans.claims import silver_claims
 from wardlake.sources.registries import ICD_ROOT_URL
 from wardlake.sources.schemas import EXTRACTS, INCREMENTAL_EXTRACTS
 
@@ -15,6 +30,7 @@ PATIENTS = ["emr_patients_a", "emr_patients_b"]
 MERGES = {
     "silver_patients": PATIENTS,
     "silver_transactions": ["emr_transactions"],
+    "silver_claims": ["claim_lines"],
     "silver_icd_codes": ["icd_responses"],
     "silver_npi_extract": ["npi_search_responses", "npi_detail_responses"],
     "patients_history_null_safe": PATIENTS,
@@ -52,16 +68,71 @@ def test_a_stopped_merge_shows_nothing_and_is_then_applied_once(spark, inputs, l
     assert lake.table("silver.transactions").version == 2
 
 
-def test_a_history_refuses_a_load_older_than_its_newest(spark, inputs, lake):
+@pytest.mark.parametrize("job", [silver.silver_transactions, variants.transactions_upsert_newest])
+def test_a_late_hospital_a_further_file_and_an_older_load_give_a_fresh_build(spark, inputs, lake, job):
+    punctual = [charge("T1", Q2), charge("T1", Q3, amount="3"), charge("T2", Q2), charge(None, Q2), charge(None, Q3)]
+    job(spark, inputs.add("emr_transactions", punctual), lake)
+    late = [charge("T1", Q2, hospital="hosb"), charge("T1", Q2, amount="3"), charge(None, Q2), charge("T2", amount="1")]
+    inputs.add("emr_transactions", [*late, charge("T3", Q4)])
+    assert_matches_sql(job(spark, inputs.path, lake), job.__name__, inputs.path)
+
+
+def test_late_rows_are_refused_if_the_earlier_deliveries_are_gone(spark, inputs, lake, tmp_path):
     silver.silver_encounters(spark, inputs.add("emr_encounters", [encounter("E1", Q2)]), lake)
     with pytest.raises(ValueError, match="cannot take"):
-        silver.silver_encounters(spark, inputs.add("emr_encounters", [encounter("E1", Q1)]), lake)
+        silver.silver_encounters(spark, Inputs(tmp_path / "other").add("emr_encounters", [encounter("E1")]), lake)
+
+
+@pytest.mark.parametrize("job", [silver.silver_icd_codes, variants.icd_codes_versioned])
+def test_a_second_crawl_on_one_day_and_a_late_answer_give_a_fresh_build(spark, inputs, lake, job):
+    job(spark, inputs.add("icd_responses", [*icd_crawl({"A": "old"}), *icd_crawl({"A": "new"}, Q2)]), lake)
+    inputs.add("icd_responses", [icd_leaf("A", "new"), *icd_crawl({"B": "added"}, Q2.replace(minute=45))])
+    assert_matches_sql(job(spark, inputs.path, lake), job.__name__, inputs.path)
 
 
-def test_rows_that_join_an_applied_load_are_not_passed_over_silently(spark, inputs, lake, caplog):
-    silver.silver_encounters(spark, inputs.add("emr_encounters", [encounter("E1")]), lake)
-    silver.silver_encounters(spark, inputs.add("emr_encounters", [encounter("E1", hospital="hosb")]), lake)
-    assert "with 1 rows; now it has 2" in caplog.text
+def test_a_second_registry_crawl_on_one_day_is_merged(spark, inputs, lake):
+    for number, load in (("1", Q1), ("2", Q1.replace(minute=45))):
+        found = {"results": [{"number": number}]}
+        inputs.add("npi_search_responses", [response(found, load, search_state="CA", search_city="X")])
+        inputs.add("npi_detail_responses", [response(found, load, npi=number)])
+        entries = silver.silver_npi_extract(spark, inputs.path, lake)
+    assert_same_rows(entries.select("npi_id", "is_current_flag"), [("1", True), ("2", True)])
+
+
+def test_a_late_claim_file_is_merged_once_and_displaces_no_decision(spark, inputs, lake):
+    header = "Claim ID,Claim Status,Status Date,Claim Amount"
+    inputs.add("claim_lines", file_lines("hospital1 a", header, "C1,PAID,2024-02-01,9", "C2,Paid", ",Paid", load_ts=Q2))
+    silver_claims(spark, inputs.path, lake)
+    late = ["C1,Pended,2024-03-01", "C1,Paid,2024-02-01,10", ",Paid"]
+    inputs.add("claim_lines", file_lines("hospital1 b", header, *late, load_ts=Q2))
+    shown = ["claimid", "version_no", "claimstatus", "claimamount", "is_current", "deliveries"]
+    assert_same_rows(
+        silver_claims(spark, inputs.path, lake).select(shown),
+        [
+            ("C1-hos-a", 1, "pended", None, False, 1),
+            ("C1-hos-a", 2, "paid", 10.0, True, 2),
+            ("C2-hos-a", 1, "paid", None, True, 1),
+            *[(None, 1, "paid", None, True, 1)] * 2,
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (silver.silver_transactions, "silver.transactions"),
+        (variants.transactions_upsert_newest, "silver.transactions_newest"),
+        (refresh.gold_fact_incremental_refresh, "gold.fact_transactions"),
+    ],
+)
+def test_a_load_of_one_key_rewrites_only_the_part_that_holds_it(spark, inputs, lake, job, name):
+    rows = [charge(f"T{load.month}", load, servicedate=str(load.date())) for load in (Q1, Q2, Q3)]
+    job(spark, inputs.add("emr_transactions", rows), lake)
+    before = lake.table(name)
+    job(spark, inputs.add("emr_transactions", [rows[1] | {"amount": "7", "load_ts": Q4}]), lake)
+    rewritten = dict(before.parts.items() - lake.table(name).parts.items())
+    assert len(before.parts) == 3
+    assert [row.transactionid[:2] for row in before.read(rewritten).collect()] == ["T6"]
 
 
 def test_an_upsert_takes_an_older_load_without_falling_back(spark, inputs, lake):
@@ -139,6 +210,15 @@ def test_the_load_log_only_grows(spark, tables, inputs, lake):
     assert earlier.items() < lake.table("audit.load_logs").parts.items()
 
 
+def test_an_entry_that_is_logged_late_has_a_smaller_id_than_those_of_later_loads(spark, inputs, lake):
+    for extract in EXTRACTS:
+        inputs.add(extract.table, [])
+    audit.audit_load_log(spark, inputs.add("emr_transactions", [charge("T1"), charge("T2", Q2)]), lake)
+    log = audit.audit_load_log(spark, inputs.add("emr_transactions", [charge("T1", hospital="hosb")]), lake)
+    in_order = log.where("id > 0").orderBy("id").select("data_source", "loaddate").collect()
+    assert in_order == [("hos-a", Q1), ("hos-b", Q1), ("hos-a", Q2)]
+
+
 def test_a_copy_that_stopped_before_it_was_logged_is_neither_lost_nor_repeated(spark, inputs, lake):
     for extract in INCREMENTAL_EXTRACTS:
         inputs.add(extract.table, [])

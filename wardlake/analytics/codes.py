@@ -1,5 +1,7 @@
 """Questions about the code sets: the diagnosis tree, diagnoses billed together, and registry searches."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,19 @@ from wardlake.operators.baskets import frequent_pairs
 from wardlake.operators.hierarchy import closure
 from wardlake.operators.joins import lookup
 from wardlake.operators.loads import newest_load
+from wardlake.operators.ranking import greatest_row
 from wardlake.sources.extracts import read_charges
 from wardlake.sources.inputs import read_input
-from wardlake.sources.registries import icd_documents, npi_listings
-from wardlake.storage.lake import Source
+from wardlake.sources.registries import (
+    NPI_COLUMNS,
+    NPI_DETAIL,
+    answers,
+    icd_documents,
+    in_city,
+    npi_fields,
+    npi_listings,
+)
+from wardlake.storage.lake import Lake, Source
 from wardlake.storage.scratch import materialize
 
 
@@ -50,10 +61,46 @@ def npi_city_search(
 ) -> DataFrame:
     """Select the first registry numbers that the newest crawl lists for one state and city."""
     searches = newest_load(read_input(spark, input_dir, "npi_search_responses"))
-    asked = (F.lower("search_state") == F.lower(F.lit(state))) & (F.lower("search_city") == F.lower(F.lit(city)))
-    first = npi_listings(searches.where(asked)).groupBy("npi").count().orderBy("npi").limit(limit)
+    first = npi_listings(in_city(searches, state, city)).groupBy("npi").count().orderBy("npi").limit(limit)
     return first.select(
         F.col("npi").alias("npi_id"),
         F.row_number().over(Window.orderBy("npi")).alias("list_position"),
         F.col("count").alias("times_listed"),
     )
+
+
+def npi_city_directory(
+    spark: SparkSession, input_dir: str, lake: Lake | None = None, *, state: str = "CA", city: str = "Los Angeles"
+) -> DataFrame:
+    """Build a city's provider directory: every number that a search there listed, with its newest known details.
+
+    Details come from any crawl, so one that failed on a number does not blank it. A number that never had any
+    keeps a row with ``result_no`` 0. Each city is a part of ``reporting.city_directory``, which is replaced unless
+    no number is listed.
+    """
+    searches = in_city(read_input(spark, input_dir, "npi_search_responses"), state, city)
+    crawled_on = F.col("load_ts").cast("date")
+    listings = npi_listings(searches).groupBy("npi")
+    listed = materialize(listings.agg(F.min(crawled_on).alias("first_listed"), F.max(crawled_on).alias("last_listed")))
+
+    # Only the responses for listed numbers are parsed.
+    asked = lookup(read_input(spark, input_dir, "npi_detail_responses"), listed, ["npi"], "left_semi")
+    newest = greatest_row(answers(asked, NPI_DETAIL).where(F.size("results") > 0), ["npi"], ["load_ts", "request_id"])
+    results = newest.select("*", F.posexplode("results").alias("index", "result")).select("*", "result.*")
+    details = results.select("npi", "index", *npi_fields(), crawled_on.alias("detail_date"))
+    directory = listed.join(details, "npi", "left").select(
+        F.upper(F.lit(state)).alias("state"),
+        F.upper(F.lit(city)).alias("city"),
+        F.col("npi").alias("listed_number"),
+        F.coalesce(F.col("index") + 1, F.lit(0)).alias("result_no"),
+        "first_listed",
+        "last_listed",
+        *NPI_COLUMNS,
+        "detail_date",
+    )
+    if not listed.isEmpty():
+        table = (lake or Lake.scratch(spark)).table("reporting.city_directory")
+        part = hashlib.sha256(repr((state.lower(), city.lower())).encode()).hexdigest()[:16]
+        table.put(directory, part)
+        directory = table.read([part])
+    return directory.drop("state", "city")

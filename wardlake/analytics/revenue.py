@@ -4,16 +4,19 @@ Dimensions may hold a key several times. Each attribute is then its smallest val
 lookup never multiplies fact rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.analytics.codes import icd_hierarchy_closure
 from wardlake.functions.keys import DATASOURCES, cpt_code
-from wardlake.functions.money import as_money, share, total
+from wardlake.functions.money import as_money, exact_sum, share, total
 from wardlake.functions.people import age_on, folded, gender_code
 from wardlake.operators.joins import lookup
+from wardlake.operators.loads import load_sizes
 from wardlake.operators.ranking import top_rows
-from wardlake.plans.star import FOREIGN_KEYS, read_gold, read_star
+from wardlake.plans.loading import applied_loads
+from wardlake.plans.star import FOREIGN_KEYS, read_gold, read_silver, read_star
+from wardlake.sources.extracts import read_entity
 from wardlake.storage.lake import Lake, Source
 
 # What the wide table takes from the dimension of each foreign key: new name, then the dimension's column.
@@ -67,6 +70,50 @@ def revenue_by_icd_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
     return lookup(by_code, ancestors, ["icdcode"], "inner").groupBy("node_url", "node_code").agg(*_revenue_measures())
 
 
+def revenue_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain how each load changed the charges reported for every hospital and month of service.
+
+    A month's ``closing`` is its ``opening`` plus what was ``added`` under new transactions and ``corrected`` under
+    known ones, less what was ``withdrawn`` because a transaction left the fact table. A charge that moves to
+    another month corrects both. All loads are read off the history at once, without rebuilding the fact table.
+    """
+    if isinstance(source, Lake):
+        loads = applied_loads(source.table("silver.transactions"))
+    else:
+        loads = load_sizes(read_entity(spark, source, "transactions"))
+    versions = read_silver(spark, source, "transactions").where("transactionid IS NOT NULL AND NOT is_quarantined")
+    stays = versions.groupBy(
+        "transactionid",
+        "datasource",
+        F.trunc("servicedate", "month").alias("service_month"),
+        F.col("audit_insertdate").alias("since"),
+        F.when(~F.col("is_current"), F.col("audit_modifieddate")).alias("until"),
+    ).agg(F.sum(as_money("amount")).alias("amount"))
+
+    # However many rows a transaction has, it is left with one for each month and pair of loads.
+    spans = F.collect_set(F.struct("since", "until")).over(Window.partitionBy("transactionid"))
+    is_new = F.expr("NOT exists(spans, other -> other.until <=> since)").alias("is_new")
+    is_last = F.expr("NOT exists(spans, other -> other.since <= until AND ifnull(other.until > until, true))")
+    pooled = (
+        stays.withColumn("spans", spans)
+        .groupBy("datasource", "service_month", "since", "until", is_new, is_last.alias("is_last"))
+        .agg(F.sum("amount").alias("amount"))
+        .withColumn("load_ts", F.explode(F.lit(list(loads)).cast("array<timestamp_ntz>")))
+        .where("load_ts BETWEEN since AND ifnull(until, load_ts)")
+    )
+
+    def amount_where(condition: Column) -> Column:
+        return exact_sum(F.when(condition, F.col("amount"))).cast("decimal(32,2)")
+
+    enters, leaves = F.col("since") == F.col("load_ts"), F.col("until").eqNullSafe(F.col("load_ts"))
+    opening, closing = amount_where(~enters), amount_where(~leaves)
+    added, withdrawn = amount_where(enters & F.col("is_new")), amount_where(leaves & F.col("is_last"))
+    corrected = closing - opening - added + withdrawn
+    figures = {"opening": opening, "added": added, "corrected": corrected, "withdrawn": withdrawn, "closing": closing}
+    months = pooled.groupBy("load_ts", "datasource", "service_month")
+    return months.agg(*(figure.cast("double").alias(name) for name, figure in figures.items()))
+
+
 def top_providers_by_department(spark: SparkSession, source: Source, *, top: int = 5) -> DataFrame:
     """Rank the providers who collect most in each department and year.
 

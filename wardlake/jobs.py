@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from wardlake.analytics import billing, care, claims, codes, identity, receivables, revenue, sketches, temporal
 from wardlake.models import anomalies, denials, forecast, linkage, payments, readmissions, segments
 from wardlake.plans import audit, bronze, gold, lakehouse, marts, recovery, refresh, silver, variants
+from wardlake.plans.claims import silver_claims
 from wardlake.quality import deliveries, dimensions, histories
 from wardlake.streaming import balances, ingest, matching, monitor
 
 Job = Callable[..., DataFrame]
 
 THEMES: dict[str, tuple[Job, ...]] = {
-    "Whole runs": (lakehouse.lakehouse_full_run,),
+    "Whole runs": (lakehouse.lakehouse_full_run, lakehouse.lakehouse_incremental_run),
     "Bronze and the load log": (
         bronze.bronze_emr_extracts,
         bronze.bronze_claims,
@@ -30,6 +31,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
         silver.silver_patients,
         silver.silver_encounters,
         silver.silver_transactions,
+        silver_claims,
         silver.silver_last_delivered,
         silver.silver_cpt_codes,
         silver.silver_icd_codes,
@@ -76,6 +78,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
     "Revenue and receivables": (
         revenue.star_wide_transactions,
         revenue.revenue_rollup,
+        revenue.revenue_restatements,
         revenue.top_providers_by_department,
         revenue.patient_mix,
         revenue.procedure_price_comparison,
@@ -102,6 +105,7 @@ THEMES: dict[str, tuple[Job, ...]] = {
         identity.patient_match_candidates,
         identity.patient_identity_clusters,
         codes.npi_city_search,
+        codes.npi_city_directory,
         codes.diagnosis_pairs,
         codes.icd_hierarchy_closure,
     ),
