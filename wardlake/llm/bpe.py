@@ -6,7 +6,7 @@ their Unicode tables are part of a tokenizer's definition.
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ from wardlake.llm.corpus import text_or_empty
 from wardlake.llm.prefix_encoding import BYTE_OF, PrefixEncoder, verify_model
 
 _MAY_BEGIN_SPACE = WHITE_SPACE | byte_set([0xC2, 0xE1, 0xE2, 0xE3])
-_CACHE_ENTRIES, _LONGEST_CACHED = 400_000, 64
+_CACHE_ENTRIES, _LONGEST_CACHED = 500_000, 32
 _ENCODED = "doc_id long, n_tokens long, token_ids binary"
 
 
@@ -81,7 +81,7 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._around_added = re.compile(f"({longest_first or '(?!)'})").split
-        self._cache: dict[str, bytes] = {}
+        self._cached_chunks, self._cached_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
         tokens = {number: token for token, number in (parsed["model"]["vocab"] | self._added).items()}
         self._spaced = parsed["decoder"] is None
@@ -96,7 +96,7 @@ class Codec:
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         chunks = from_bytes(data, cuts).dictionary_encode()
-        ids, starts = raw_bytes(self._look_up(chunks.dictionary.to_numpy(False).tolist()).take(chunks.indices))
+        ids, starts = raw_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return from_bytes(ids, starts[np.searchsorted(cuts, offsets)], pa.binary())
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -107,19 +107,19 @@ class Codec:
         joined = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _look_up(self, chunks: list[str]) -> pa.Array:
-        """The packed ids of each chunk, from the cache where it has them."""
-        packed = list(map(self._cache.get, chunks))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        if len(self._cache) > _CACHE_ENTRIES:
-            self._cache.clear()
-        for index, ids in zip(missing, self._encode_chunks([chunks[index] for index in missing])):
-            packed[index] = ids
-            if len(chunks[index]) <= _LONGEST_CACHED:
-                self._cache[chunks[index]] = ids
-        return pa.array(packed, pa.binary())
-
-    def _encode_chunks(self, chunks: list[str]) -> np.ndarray:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk. The cache keeps those met first, which include all the common ones."""
+        places = pc.index_in(chunks, self._cached_chunks)
+        new = chunks.filter(places.is_null())
+        new_ids = self._encode_chunks(new.to_numpy(False))
+        ids = pc.replace_with_mask(self._cached_ids.take(places), places.is_null(), new_ids)
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= _LONGEST_CACHED)
+        if len(admitted := short[: _CACHE_ENTRIES - len(self._cached_chunks)]):
+            self._cached_chunks = pa.concat_arrays([self._cached_chunks, new.take(admitted)])
+            self._cached_ids = pa.concat_arrays([self._cached_ids, new_ids.take(admitted)])
+        return ids
+
+    def _encode_chunks(self, chunks: Iterable[str]) -> pa.Array:
         words, bounds, added = [], [0], {}
         for chunk in chunks:
             for part in self._around_added(chunk):
@@ -133,7 +133,7 @@ class Codec:
         ids, counts = self._words.encode(words)
         offsets = offsets_of(counts)
         ids[offsets[list(added)]] = list(added.values())
-        return from_bytes(ids.astype("<u4").view(np.uint8), 4 * offsets[bounds], pa.binary()).to_numpy(False)
+        return from_bytes(ids.astype("<u4").view(np.uint8), 4 * offsets[bounds], pa.binary())
 
 
 def _token_bytes(token: str) -> bytes:
