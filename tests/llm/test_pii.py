@@ -19,7 +19,6 @@ VALUES = {
     "GB82WEST12345698765432": "iban",
     "4111-1111-1111-1111": "card",
     "378282246310005": "card",
-    "4111111111111112": "card",
     "123-45-6789": "ssn",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
@@ -58,7 +57,6 @@ def test_a_pseudonym_has_the_shape_of_its_value_and_is_valid_under_any_key(value
 
 def test_check_digits_and_ranges_hold():
     assert luhn_remainder("4111111111111111") == luhn_remainder(image("4111111111111111")) == 0
-    assert luhn_remainder(image("4111111111111112")) == 1
     assert all(ip_address(image(f"203.0.113.{host}")) for host in range(256))
 
 
@@ -73,7 +71,7 @@ def test_one_value_has_one_pseudonym_however_it_is_written():
 @pytest.mark.parametrize(
     "text",
     ["2023-02-29", "1492-10-12", "666-45-6789", "192.0.2.256", "1.2.3.4.5", "DE88370400440532013000", "version 4.0"]
-    + ["9111111111111111", "f4111111111111111", "3.4111111111111111", "+12 345", "@handle", "a@b"],
+    + ["4111111111111112", "9111111111111110", "f4111111111111111", "3.4111111111111111", "+12 345", "@handle", "a@b"],
 )
 def test_what_is_not_valid_stays(text):
     assert replace_values(text, Permutation(KEY)) == (text, [])

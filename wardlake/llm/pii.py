@@ -48,8 +48,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     - ``email``: letters stay letters and digits digits; the top-level domain stays
     - ``iban``, if its checksum holds: the country stays
-    - ``card``, if its length and first digit are a card's: that digit stays. So does the Luhn remainder, so a valid
-      number stays valid, and a mistyped one, which is as personal, is hidden too
+    - ``card``, if its length, first digit and Luhn check are a card's: the first digit stays
     - ``ssn``, ``phone`` and ``ipv4``, if their fields are in range: a phone's first digit after the plus stays
     - ``date``, if it is a real day from 1900 to 2099: one day has one image in all layouts
 
@@ -142,10 +141,12 @@ def _iban(value: str, permutation: Permutation) -> str | None:
     return value[:2] + check_digits(image) + _refill(value[4:], r"[^ ]", image)
 
 
-def _card(value: str, permutation: Permutation) -> str:
+def _card(value: str, permutation: Permutation) -> str | None:
     digits = _digits(value)
+    if luhn_remainder(digits):
+        return None
     stem = digits[0] + "".join(permutation.fields(digits[1:-1], list(map(_like, digits[1:-1])), f"card {digits[0]}"))
-    return _refill(value, r"\d", stem + str((luhn_remainder(digits) - luhn_remainder(stem + "0")) % 10))
+    return _refill(value, r"\d", stem + str(-luhn_remainder(stem + "0") % 10))
 
 
 def _ssn(value: str, permutation: Permutation) -> str | None:
