@@ -50,6 +50,7 @@ FEATURES = {
     "certain_density": 1,
     "lexicon_density": 1,
     "weighted_density": 1,
+    "density_beyond_one": 1,
     "second_person": 0,
     "second_person_proximity": 1,
     "capital_words": 0,
@@ -107,6 +108,7 @@ class Lexicon:
             "certain_density": density(hits, evidence[hit_ids] >= _CERTAIN_EVIDENCE),
             "lexicon_density": density(hits),
             "weighted_density": density(hits, np.log(evidence[hit_ids])),
+            "density_beyond_one": share(np.maximum(words.count(hits) - 1, 0), words.counts),
             "second_person": density(pronouns),
             "second_person_proximity": density(hits, _closeness(hits, pronouns, words.owner)),
             "capital_words": share(words.total(capitals), words.counts),
@@ -142,6 +144,8 @@ def fit_toxicity_model(
     Rows with a null id or label teach nothing. Without any toxic label, every score is nearly 0.
     """
     sample = labelled_sample(docs, labels, "toxic", sample_size)
+    # Copies count once, or every rare word of a much-copied toxic text would enter the lexicon.
+    sample = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
     sample = store(sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS))))
     *held_out_lexicons, lexicon = _learn_lexicons(sample, lexicon_size, list(given_words))
 
