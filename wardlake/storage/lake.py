@@ -111,9 +111,8 @@ class Table:
 
     def located(self, parts: Iterable[str] | None = None) -> DataFrame:
         """Like ``read``, with a further column from which ``parts_of`` tells where a row lies."""
-        rows = self.read(parts)
-        path = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
-        return rows.withColumn(_PART_COLUMN, path)
+        parts = list(self.parts if parts is None else parts)
+        return self.read(parts).withColumn(_PART_COLUMN, F.col("_metadata.file_path") if parts else F.lit(""))
 
     def parts_of(self, located: DataFrame) -> list[str]:
         """The parts that hold any of some ``located`` rows. Only the columns that chose the rows are read."""

@@ -1,12 +1,14 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.storage.files import Folder
@@ -17,9 +19,10 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the folder that the cluster shares, which lasts as long as the current ``scratch_scope``.
+    """An unused path in the folder that the cluster shares.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    It lasts as long as the current ``scratch_scope``, or else the process. Only a local session may do without
+    the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -27,7 +30,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         shared = _temporary_folder()
-    folder = f"{shared.rstrip('/')}/wardlake-{context.applicationId}/{purpose}-{uuid4().hex[:12]}"
+    folder = f"{_process_folder(spark, shared)}/{purpose}-{uuid4().hex[:12]}"
     when_scope_ends(lambda: Folder(spark, folder).remove())
     return folder
 
@@ -60,6 +63,20 @@ def when_scope_ends(cleanup: Callable[[], object]) -> None:
         cleanups.callback(cleanup)
 
 
+@cache
+def _process_folder(spark: SparkSession, shared: str) -> str:
+    """A new folder that this process deletes when it ends, unless Spark's own process has died before."""
+    path = f"{shared.rstrip('/')}/wardlake-{spark.sparkContext.applicationId}-{uuid4().hex[:8]}"
+    folder = Folder(spark, path)
+
+    @atexit.register
+    def discard() -> None:
+        with suppress(Py4JError, ConnectionError):
+            folder.remove()
+
+    return path
+
+
 @cache
 def _temporary_folder() -> str:
     return tempfile.mkdtemp(prefix="wardlake-")
