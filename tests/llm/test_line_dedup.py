@@ -21,7 +21,7 @@ def by_all_pairs(rows, threshold):
                     removed.append(number)
                 earlier.append(words)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
-        result.append((key, len(lines), len(removed), removed, kept if lines else None))
+        result.append((key, len(removed), removed, kept if lines else None))
     return result
 
 

@@ -9,12 +9,14 @@ verified on the words themselves.
 One earlier match settles a line, so groups of copies are never expanded into their pairs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.logic import any_of
 from wardlake.llm.corpus import attach, store, text_key
 from wardlake.operators.joins import lookup
 
@@ -22,8 +24,13 @@ from wardlake.operators.joins import lookup
 _SLOTS = 1 << 19
 # The bitmaps fill up on long lines. Those add a word to their prefix for every so many, and must share as many more.
 _WORDS_PER_EXTRA = 128
+# Lines of more words than this get a second bitmap, of half of their words.
+_WORDS_PER_BITMAP = 64
+# More lines than this on one word are a crowd.
+_CROWD = 8
+_WRITTEN_OUT = 80
 
-_SET = ["digest", "even_bits", "odd_bits"]
+_SET = ["digest", "bits"]
 _PLACE = ["doc_id", "text_key", "line"]
 
 
@@ -45,14 +52,12 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def report_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """What ``remove_similar_lines`` does to each row.
 
-    The columns are ``doc_id``, ``n_lines`` before, ``n_removed``, ``removed_lines`` numbered from 0, and the new
-    ``text``. A null text has no lines.
+    The columns are ``doc_id``, ``n_removed``, ``removed_lines`` numbered from 0, and the new ``text``.
     """
     marked, result = attach(docs.select("doc_id", "text"), _removals(docs, threshold))
     removed = F.col(result)["lines"]
     return marked.select(
         "doc_id",
-        F.coalesce(F.array_size(_lines()), F.lit(0)).alias("n_lines"),
         F.coalesce(F.array_size(removed), F.lit(0)).alias("n_removed"),
         F.coalesce(removed, F.array()).alias("removed_lines"),
         _without(removed).alias("text"),
@@ -70,20 +75,25 @@ class _Filters:
         return (F.floor(size.cast("long") * (self.below - self.above) / self.below) + 1 + _extra(size)).cast("int")
 
     def may_match(self) -> Column:
-        """The join condition between the prefix entries ``a`` and ``b``."""
+        """The join condition between the prefix entries ``a`` and ``b``, the most selective test first."""
         total = F.col("a.size").cast("long") + F.col("b.size")
         shorter, longer = F.least("a.size", "b.size").cast("long"), F.greatest("a.size", "b.size").cast("long")
-        differing = F.expr("bit_count(a.even_bits ^ b.even_bits) + bit_count(a.odd_bits ^ b.odd_bits)")
+        whole, half = "a.bits ^ b.bits", "coalesce(a.half_bits ^ b.half_bits, 0)"
+
+        def few_differ(words: str) -> Column:
+            return F.expr(words) * (self.above + self.below) <= total * (self.below - self.above)
+
         return (
             (F.col("a.word") == F.col("b.word"))
-            & (differing * (self.above + self.below) <= total * (self.below - self.above))
+            & few_differ(f"bit_count({whole})")
             & (shorter * self.below >= longer * self.above)
-            & (F.least("a.reach", "b.reach").cast("long") * (self.above + self.below) >= total * self.above)
+            & self.enough(F.least("a.reach", "b.reach"), total)
+            & few_differ(f"bit_count({half}) + bit_count({whole} ^ {half})")
         )
 
-    def similar(self, words: Column, others: Column) -> Column:
-        shared = F.size(F.array_intersect(words, others)).cast("long")
-        return shared * (self.above + self.below) >= (F.size(words).cast("long") + F.size(others)) * self.above
+    def enough(self, shared: Column, total_size: Column) -> Column:
+        """Whether two sets with so many words in common are similar."""
+        return shared.cast("long") * (self.above + self.below) >= total_size * self.above
 
 
 def _removals(docs: DataFrame, threshold: float) -> DataFrame:
@@ -91,126 +101,148 @@ def _removals(docs: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     filters = _Filters(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
-    docs = docs.select("doc_id", "text").dropna()
-    lines = store(_signatures(docs, filters))
+    docs = docs.select("doc_id", "text")
+    lines = store(_signatures(docs.dropna(), filters)).where("size > 0").withColumn("place", F.struct(*_PLACE))
 
     # Lines with the same words enter the join once, as the first of them.
-    sets = store(lines.groupBy(_SET).agg(F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("copies")))
-    copies = lookup(lines, sets.where("copies > 1"), _SET, "inner").where(F.struct(*_PLACE) != F.col("place"))
+    alike = [F.first(name).alias(name) for name in ("size", "half_bits", "prefix")]
+    sets = store(lines.groupBy(_SET).agg(F.min("place").alias("first"), F.count("*").alias("copies"), *alike))
+    copies = lookup(lines, sets.where("copies > 1").select(*_SET, "first"), _SET, "inner").where("place != first")
 
-    entries = store(lookup(_entries_with_partners(lines, filters), sets.drop("copies"), _SET, "inner"))
-    matched = _later_matches(entries, store(_words_at(docs, entries)), filters)
-    removed = copies.select(_PLACE).union(matched.select("place.*"))
-    return store(removed.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("lines")))
+    entries = store(_entries_with_partners(sets, filters)).withColumn("place", F.struct(*_PLACE))
+    # The rest is one plan with the rewriting of the texts, so that these are shuffled once for both.
+    matched = _later_matches(entries.drop(*_PLACE), _contents(docs, entries), filters)
+    return _by_document(copies.select("place").union(matched))
 
 
 def _signatures(docs: DataFrame, filters: _Filters) -> DataFrame:
-    """The place of each line with words, the ``size``, ``digest`` and bitmaps of its set, and its ``prefix``."""
-    keyed = docs.select("doc_id", text_key().alias("text_key"), "text")
-    lines = keyed.select("doc_id", "text_key", F.posexplode(_lines()).alias("line", "content"))
-    lines = lines.where(F.col("content").rlike(r"\S")).withColumn("words", _words(F.col("content")))
-    commonness = F.lit(_commonness(lines))
+    """The place of each line, the ``size``, ``digest`` and bitmaps of its set of words, and its ``prefix``."""
+    # As one string the table reaches Spark in one call, and is parsed once when the plan is optimised.
+    commonness = F.split(F.lit(",".join(map(str, _commonness(docs)))), ",").cast("array<long>")
 
-    def token(word: Column) -> Column:
+    def token(word_hash: Column) -> Column:
         """A number that stands for the word and sorts rare words first."""
-        level = F.ascii(F.substring(commonness, _slot(word) + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        level = F.coalesce(commonness[word_hash.bitwiseAND(_SLOTS - 1)], F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    tokens = F.sort_array(F.array_except(F.transform("words", token), F.array(token(F.lit("")))))
-    ordered = lines.select(*_PLACE, tokens.alias("tokens"))
-    prefix = F.slice("tokens", 1, filters.prefix_length(F.size("tokens")))
-    return ordered.select(
+    keyed = docs.select("doc_id", text_key().alias("text_key"), _plain_spaces(F.col("text")).alias("text"))
+    lines = keyed.select("doc_id", "text_key", F.posexplode(_lines()).alias("line", "content"))
+    hashes = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
+    size = F.size("tokens")
+    return lines.select(*_PLACE, tokens.alias("tokens")).select(
         *_PLACE,
-        F.size("tokens").alias("size"),
+        size.alias("size"),
         F.xxhash64("tokens").alias("digest"),
-        F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(~t & 1, int(t >> 1 & 63)))").alias("even_bits"),
-        F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(t & 1, int(t >> 1 & 63)))").alias("odd_bits"),
-        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
+        _parity("1L").alias("bits"),
+        F.when(size > _WORDS_PER_BITMAP, _parity("{token} >> 6 & 1")).alias("half_bits"),
+        F.transform(F.slice("tokens", 1, filters.prefix_length(size)), lambda word: F.hash(word)).alias("prefix"),
     )
 
 
-def _commonness(lines: DataFrame) -> bytes:
-    """For each slot, a level from 0 to 127 that grows with the logarithm of its words' uses in the whole corpus."""
-    uses = lines.select(F.explode_outer("words").alias("word")).groupBy(_slot(F.col("word")).alias("slot")).count()
-    level = F.least(F.floor(F.log2("count") * 3), F.lit(127))
-    packed = uses.groupBy(F.expr("slot DIV 8")).agg(F.sum(F.call_function("shiftleft", level, F.col("slot") % 8 * 8)))
-    levels = bytearray(_SLOTS)
-    for group, eight_levels in packed.collect():
-        levels[8 * group : 8 * group + 8] = eight_levels.to_bytes(8, "little")
-    return bytes(levels)
+def _commonness(docs: DataFrame) -> list[int]:
+    """For each slot, a level from 0 to 127 that grows with the logarithm of its words' uses in the whole corpus.
+
+    Eight slots share a row, which keeps a task's counts small enough for the processor's cache. Only spaces, tabs
+    and line feeds part words here: the rarer kinds of white space would hardly move a count.
+    """
+    words = F.split(F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\n"), F.lit(" ")), " ")
+    slots = docs.select(F.explode_outer(words)).select(F.xxhash64("col").bitwiseAND(_SLOTS - 1).alias("slot"))
+    uses = [F.count_if(F.col("slot").bitwiseAND(7) == place) for place in range(8)]
+    eight_levels = F.array(*(F.least(F.floor(F.log2(count + 1) * 3), F.lit(127)) for count in uses))
+    levels = [0] * _SLOTS
+    for row, values in slots.groupBy(F.shiftright("slot", 3)).agg(eight_levels).collect():
+        levels[8 * row : 8 * row + 8] = values
+    return levels
 
 
-def _entries_with_partners(lines: DataFrame, filters: _Filters) -> DataFrame:
+def _entries_with_partners(sets: DataFrame, filters: _Filters) -> DataFrame:
     """One row for each set and ``word`` of its prefix on which some other set passes all filters.
 
     ``reach`` bounds the overlap that the word can begin. The semi-join stops at the first partner and returns
     no pairs, and all that follows works on the few entries that it leaves.
     """
-    sets = lines.select(*_SET, "size", "prefix").distinct()
-    entries = sets.select(*_SET, "size", F.posexplode("prefix").alias("position", "word"))
-    reach = F.col("size") - F.col("position") + _extra(F.col("size"))
-    entries = entries.select(*_SET, "size", "word", reach.alias("reach"))
-    partnered = filters.may_match() & (F.col("a.digest") != F.col("b.digest"))
-    return entries.alias("a").join(entries.alias("b"), partnered, "left_semi")
+    entries = sets.select("first.*", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "word"))
+    entries = entries.withColumn("reach", F.col("size") - F.col("position") + _extra(F.col("size"))).drop("position")
+    elsewhere = any_of(F.col(f"a.{name}") != F.col(f"b.{name}") for name in _PLACE)
+    return entries.alias("a").join(entries.alias("b"), filters.may_match() & elsewhere, "left_semi")
 
 
-def _words_at(docs: DataFrame, entries: DataFrame) -> DataFrame:
+def _contents(docs: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``content`` of the line at each ``place`` that has an entry."""
-    wanted = entries.select("place.*").groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines"))
-    holders, result = attach(docs, wanted, "inner")
-    lines = holders.select(f"{result}.*", F.posexplode(_lines()).alias("line", "content"))
-    return lines.where(F.array_contains("lines", F.col("line"))).select(F.struct(*_PLACE).alias("place"), "content")
+    holders, result = attach(docs, _by_document(entries), "inner")
+    wanted = F.col(result)["lines"]
+    found = F.arrays_zip(wanted.alias("line"), _pick(lambda _: wanted).alias("content"))
+    lines = holders.select(f"{result}.doc_id", f"{result}.text_key", F.inline(found))
+    return lines.select(F.struct(*_PLACE).alias("place"), _plain_spaces(F.col("content")).alias("content"))
 
 
 def _later_matches(entries: DataFrame, contents: DataFrame, filters: _Filters) -> DataFrame:
-    """The ``place`` of each line that is similar to an earlier one.
+    """The ``place`` of each line that is similar to an earlier one, perhaps several times.
 
-    Lines first meet only the earliest line of each word, which settles most of a crowd of near copies. Those that
-    are left then meet all earlier lines.
+    Where many lines meet on a word, they are first compared with the earliest alone, which settles most of a crowd
+    of near copies. The lines that are left then meet all earlier ones.
     """
 
     def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
         met = later.alias("a").join(earlier.alias("b"), filters.may_match() & (F.col("b.place") < F.col("a.place")))
+        total = (F.col("a.size").cast("long") + F.col("b.size")).alias("total")
         extra = _extra(F.least("a.size", "b.size")).alias("extra")
-        pairs = met.groupBy("a.place", F.col("b.place").alias("other"), extra).count().where("count > extra")
+        pairs = met.groupBy("a.place", F.col("b.place").alias("other"), total, extra).count().where("count > extra")
         pairs = lookup(pairs, contents, ["place"], "inner")
         pairs = lookup(pairs, contents.toDF("other", "other_content"), ["other"], "inner")
-        words, others = (F.array_except(_words(F.col(name)), F.lit([""])) for name in ("content", "other_content"))
-        pairs = pairs.select("place", words.alias("words"), others.alias("others"))
-        verdicts = pairs.groupBy("place").agg(F.bool_or(filters.similar(F.col("words"), F.col("others"))).alias("any"))
-        return verdicts.where(F.col("any")).select("place")
-
-    carried = ["place", *(name for name in entries.columns if name not in ("place", "word"))]
-    earliest = entries.groupBy("word").agg(F.min(F.struct(*carried)).alias("entry")).select("word", "entry.*")
-    settled = store(matched(entries, store(earliest)))
+        shared = F.array_remove(F.array_intersect(F.split("content", " "), F.split("other_content", " ")), "")
+        return pairs.where(filters.enough(F.size(shared), F.col("total"))).select("place")
+
+    first = F.min(F.struct("place", *entries.drop("place", "word").columns)).alias("entry")
+    crowds = entries.groupBy("word").agg(first, F.count("*").alias("lines")).where(F.col("lines") > _CROWD)
+    earliest = store(crowds.select("word", "entry.*"))
+    if earliest.isEmpty():
+        return matched(entries, entries)
+    settled = matched(entries, earliest).distinct()
     return settled.union(matched(entries.join(settled, "place", "left_anti"), entries))
 
 
+def _by_document(lines: DataFrame) -> DataFrame:
+    """The numbers of the lines at each ``place``, gathered as ``lines`` for joining them to their documents."""
+    places = lines.select("place.*")
+    return places.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _words(line: Column) -> Column:
-    """The line's words, with empty strings where white space repeats. Splitting at a plain space is much faster."""
-    other_space = F.lit(False)
-    for character in "\t\v\f\r":
-        other_space |= line.contains(character)
-    return F.when(other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+def _plain_spaces(text: Column) -> Column:
+    """The text with a space for all white space but line feeds. Splitting at one character needs no pattern search."""
+    others = "\t\v\f\r"
+    return F.when(any_of(map(text.contains, others)), F.regexp_replace(text, f"[{others}]", " ")).otherwise(text)
+
 
+def _parity(flips: str) -> Column:
+    """64 bits, of which each of the ``tokens`` flips one if the SQL for it gives 1.
 
-def _slot(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(_SLOTS - 1)
+    Spark interprets a function of array elements, so the first terms are written out and compiled.
+    """
+    bit = f"shiftleft({flips}, int({{token}} & 63))"
+    first = " ^ ".join(f"coalesce({bit.format(token=f'get(tokens, {place})')}, 0)" for place in range(_WRITTEN_OUT))
+    rest = f"slice(tokens, {_WRITTEN_OUT + 1}, size(tokens))"
+    return F.expr(f"{first} ^ aggregate({rest}, 0L, (bits, token) -> bits ^ {bit.format(token='token')})")
 
 
 def _extra(size: Column) -> Column:
     return F.floor(size / _WORDS_PER_EXTRA).cast("int")
 
 
-def _without(removed: Column) -> Column:
-    """``text`` without the lines of these numbers, in time linear in its length."""
+def _pick(numbers: Callable[[Column], Column]) -> Column:
+    """Some lines of ``text``, which is split only once. Their ``numbers`` may depend on how many it has."""
 
-    def remainder(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    def picked(lines: Column) -> Column:
+        return F.transform(numbers(F.size(lines)), lambda number: lines[number])
 
-    return F.when(removed.isNull(), F.col("text")).otherwise(F.transform(F.array(_lines()), remainder)[0])
+    return F.transform(F.array(_lines()), picked)[0]
+
+
+def _without(removed: Column) -> Column:
+    kept = _pick(lambda count: F.array_except(F.sequence(F.lit(0), count - 1), removed))
+    return F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
