@@ -96,6 +96,13 @@ def test_a_further_file_replaces_its_own_set_and_no_other(spark, inputs, lake):
     assert [part[:4] for part, _ in before.parts.items() & after.parts.items()] == ["hosa"]
 
 
+def test_landing_folders_without_files_give_empty_tables(spark, inputs, lake):
+    for table in ("emr_departments", "claim_lines"):
+        inputs.add_file(landed(table, "_SUCCESS"), "")
+    assert bronze.copy_new_sets(spark, inputs.path, lake, extract=DEPARTMENTS).isEmpty()
+    assert bronze.bronze_claims(spark, inputs.path, lake).isEmpty()
+
+
 def test_fields_are_split_as_a_csv_writer_joins_them(spark, inputs):
     texts = [text for text in (*ODD_TEXTS, ",", '","', "\\", 'y"' * 50_000) if not {"\n", "\r"} & set(text)]
     records = [(first, "middle", last) for first in texts for last in texts[:9]]

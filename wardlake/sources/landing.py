@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wardlake.functions.quoting import literal
 from wardlake.operators.running import running_total
+from wardlake.operators.shaping import no_rows
 from wardlake.sources.schemas import EXTRACTS, INPUT_TABLES, ddl
 from wardlake.storage.files import Folder
 from wardlake.storage.scratch import materialize
@@ -74,6 +75,8 @@ def read_landed(reader: DataFrameReader | DataStreamReader, landing_dir: str, ta
 
 def read_landed_loads(spark: SparkSession, landing_dir: str, table: str, wanted: Column) -> DataFrame:
     """The ``wanted`` loads of ``read_landed`` as a batch: lines are numbered, and extracts read as each file needs."""
+    if _has_no_files(spark, f"{landing_dir}/{table}"):
+        return no_rows(spark, ddl(INPUT_TABLES[table]))
     rows = read_landed(spark.read, landing_dir, table).where(wanted)
     if table not in _EXTRACTS:
         return with_line_numbers(rows) if "line_text" in rows.columns else rows
@@ -97,9 +100,10 @@ def read_landed_loads(spark: SparkSession, landing_dir: str, table: str, wanted:
 
 def landed_files(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """The ``path`` and ``length`` of each delivered file, with what its folders say. No file is opened."""
-    layout = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-    reader = spark.read.format("binaryFile").schema(ddl(layout | _folder_columns(table)))
-    return reader.load(f"{landing_dir}/{table}").drop("content")
+    listed = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+    folder, layout = f"{landing_dir}/{table}", ddl(listed | _folder_columns(table))
+    files = no_rows(spark, layout) if _has_no_files(spark, folder) else spark.read.load(folder, "binaryFile", layout)
+    return files.drop("content")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
@@ -111,6 +115,11 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     return materialize(numbered.drop("position", "file_block_start"))
 
 
+def _has_no_files(spark: SparkSession, folder: str) -> bool:
+    """Without a file, Spark cannot tell which of the declared columns stand in the names of folders."""
+    return spark.read.load(folder, "binaryFile").select("path").isEmpty()
+
+
 def _folder_columns(table: str) -> dict[str, str]:
     return {name: kind for name, kind in INPUT_TABLES[table].items() if name in ("load_ts", "hospital")}
 
