@@ -18,7 +18,7 @@ def trained_on(view):
 
 def test_every_participant_gets_a_view_in_which_only_their_words_are_trained_on(spark):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "Ada", "Hi 😀"), (1, 2, "Bo Li", "Hello"), (1, 3, "Cy", "Hey")]
-    ada, bo, cy = rotated(spark, [*turns, (1, 4, "Ada", "Bye")]).collect()
+    ada, bo, cy = rotated(spark, [*turns, (1, 4_000, "Ada", "Bye")]).collect()
     assert ada.text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>assistant\nHi 😀<|im_end|>\n"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.corpus import text_or_empty
+from wardlake.llm.corpus import store, text_or_empty
 from wardlake.operators.joins import lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -18,9 +18,9 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", part_tu
     ``loss_spans``. A span has ``start`` and ``end`` in code points, end exclusive, and covers what the assistant
     says together with the end marker; everything else is masked. Markers inside a message are defused by a space.
 
-    A dialogue gives one row for every ``part_turns`` turn numbers, so none is ever gathered whole. If repeated
-    numbers put over twice as many messages there, each number gets rows of its own, told apart by ``shard``. In
-    the order of ``first_turn`` and ``shard``, the rows' texts add up to the whole dialogue.
+    A dialogue of over ``part_turns`` messages is never gathered whole, but gives a row for every so many turn
+    numbers. If repeated numbers put over twice as many messages there, each number gets rows of its own, told apart
+    by ``shard``. In the order of ``first_turn`` and ``shard``, the rows' texts add up to the whole dialogue.
 
     ``system`` keeps its role and is no participant; nor is a null speaker, who is a user without a name. A dialogue
     of only those gives no rows. A null text is empty, and no text is cut. Null turn numbers come first, equal ones
@@ -43,12 +43,14 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", part_tu
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """The ordered ``turns`` of each part of a dialogue."""
-    turns = turns.withColumn("stretch", F.floor(F.greatest("turn", F.lit(0)) / part_turns))
-    ties = turns.groupBy("conv_id", "stretch", "turn").count()
+    long = store(turns.groupBy("conv_id").agg((F.count("*") > part_turns).alias("is_long")).where("is_long"))
+    stretch = F.when(F.col("is_long"), F.floor(F.greatest("turn", F.lit(0)) / part_turns))
+    turns = lookup(turns, long, ["conv_id"], match_nulls=True).withColumn("stretch", stretch)
+    ties = turns.where("is_long").groupBy("conv_id", "stretch", "turn").count()
     sizes = ties.groupBy("conv_id", "stretch").agg(F.sum("count").alias("rows"), F.max("count").alias("ties"))
     shards = F.ceil(F.col("ties") / part_turns).alias("shards")
     crowded = sizes.where(F.col("rows") > 2 * part_turns).select("conv_id", "stretch", shards)
-    placed = lookup(turns, crowded, ["conv_id", "stretch"], match_nulls=True)
+    placed = lookup(turns, store(crowded), ["conv_id", "stretch"], match_nulls=True)
     return placed.groupBy(
         "conv_id",
         "stretch",
