@@ -28,6 +28,7 @@ _WORDS_PER_EXTRA = 128
 _WORDS_PER_BITMAP = 64
 # More lines than this on one word are a crowd.
 _CROWD = 8
+# Most lines have at most so many different words.
 _WRITTEN_OUT = 80
 
 _SET = ["digest", "bits"]
@@ -98,8 +99,8 @@ class _Filters:
 
 def _removals(docs: DataFrame, threshold: float) -> DataFrame:
     """Each ``doc_id`` and ``text_key`` that loses lines, with their numbers as ``lines``."""
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not 0.01 <= threshold <= 1:
+        raise ValueError("threshold must be from 0.01 to 1")
     filters = _Filters(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     docs = docs.select("doc_id", "text")
     lines = store(_signatures(docs.dropna(), filters)).where("size > 0").withColumn("place", F.struct(*_PLACE))
