@@ -80,3 +80,9 @@ def test_the_removed_bytes_are_those_that_all_windows_give(spark, tmp_path, wind
     docs = with_clashing_columns(documents(spark, rows))
     result = remove_repeated_passages(docs, window, Workspace(str(tmp_path), 1_000, 5_000), shard_bytes)
     assert_same_rows(result, list(by_all_windows(rows, window)))
+
+
+def test_very_long_texts_of_one_or_two_bytes_are_handled_whole(spark):
+    rows = [(1, "x" * 3_000_000), (2, f"<{'x' * 2_000_000}>"), (3, "ab" * 1_000_000), (4, "ba" * 1_000_000)]
+    result = remove_repeated_passages(documents(spark, rows)).select("doc_id", "spans")
+    assert_same_rows(result, [(1, []), (2, [(1, 2_000_001)]), (3, []), (4, [(0, 2_000_000)])])

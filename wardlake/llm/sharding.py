@@ -28,6 +28,8 @@ _COMBINED_BYTES = 8 << 20
 _HASHED_AT_ONCE = 1 << 15
 # Copies of one document are spread over a shard for every so many of its bytes.
 _STRETCH_BYTES = 1024
+# No run is longer, and no piece over twice as long, even where a text repeats one byte throughout.
+_LONGEST_RUN = 2048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # Of equal anchors in combined text, the first stands for all: it is marked if another document there has it too.
@@ -65,12 +67,13 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
     gram = window * 9 // 16 + 1
     found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
     borders = np.unique(np.concatenate([offsets, offsets - window + 1]))
-    for start in range(0, len(data) - window + 1, _HASHED_AT_ONCE - 1):
-        least = _gram_hashes(data[start : start + _HASHED_AT_ONCE + window - 2], gram)
+    for start in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
+        least = _gram_hashes(data[start : start + _HASHED_AT_ONCE + window - 1], gram)
         covered = 1
         while step := min(covered, window - gram + 1 - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         heads = run_heads(least)
+        heads[::_LONGEST_RUN] = True
         heads[borders[slice(*np.searchsorted(borders, [start, start + len(heads)]))] - start] = True
         firsts = np.flatnonzero(heads)
         found.append((least[firsts], start + firsts, np.diff(firsts, append=len(heads))))
@@ -153,7 +156,8 @@ def _cut_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         starts, windows, shards = (field.to_numpy().astype(np.int64) for field in rows["runs"].flatten().flatten())
         order = np.lexsort((starts, owner))
         owner, starts, ends, shards = owner[order], starts[order], (starts + windows)[order], shards[order]
-        firsts = np.flatnonzero(run_heads(owner, shards) | (starts != np.roll(ends, 1)))
+        heads = run_heads(owner, shards) | (starts != np.roll(ends, 1))
+        firsts = np.flatnonzero(heads | run_heads((starts - starts[heads][np.cumsum(heads) - 1]) // _LONGEST_RUN))
         # Runs may stem from a longer text under the same id.
         ends = np.minimum(np.maximum.reduceat(ends, firsts) + window - 1, np.diff(offsets)[owner[firsts]])
         lengths = ends - starts[firsts]

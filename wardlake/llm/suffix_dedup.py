@@ -30,7 +30,7 @@ _RESULT = "doc_id long, n_bytes long, kept binary, spans array<struct<start long
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, workspace: Workspace | None = None, shard_bytes: int = 1 << 30
+    docs: DataFrame, window: int = 50, workspace: Workspace | None = None, shard_bytes: int = 1 << 28
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``window`` bytes which a document with a smaller id has too.
 
@@ -64,7 +64,7 @@ def _repeated_spans(pieces: DataFrame, window: int, workspace: Workspace, shard_
 
     Equal pieces are sorted once, as part of the first document that has them; later documents lose them whole.
     """
-    pieces = store(pieces.withColumn("digest", F.unhex(F.sha2("piece", 256))))
+    pieces = store(pieces.withColumn("digest", F.expr("unhex(sha2(binary(shard || ':') || piece, 256))")))
     distinct = store(pieces.groupBy("shard", "digest", "piece").agg(F.min("doc_id").alias("doc_id")))
     found = _repeats_within(distinct, window, workspace, shard_bytes)
     found = found.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
@@ -115,7 +115,8 @@ class _Shard:
         self.ends, self.doc_ids = Spool(workspace, np.int64), Spool(workspace, np.int64)
 
     def add(self, rows: pa.RecordBatch) -> None:
-        data, offsets = raw_bytes(rows["piece"])
+        # A byte that UTF-8 lacks ends each piece. Induction would walk a run of one byte across pieces step by step.
+        data, offsets = raw_bytes(pc.binary_join_element_wise(rows["piece"], b"", b"\xff"))
         self.ends.append(len(self.text) + offsets[1:])
         self.text.append(data)
         self.doc_ids.append(rows["doc_id"].to_numpy())
@@ -148,7 +149,7 @@ class _Shard:
                 groups_before += np.count_nonzero(~joined[members])
                 positions = order[block][members]
                 pieces = np.searchsorted(ends, positions, side="right")
-                inside = np.flatnonzero(positions + window <= ends[pieces])
+                inside = np.flatnonzero(positions + window < ends[pieces])
                 yield positions[inside], self.doc_ids.values[pieces[inside]], groups[inside]
 
         earliest, repeated = workspace.zeros(len(order) // 2 + 1, np.int64), workspace.zeros(len(order), bool)
