@@ -72,6 +72,12 @@ def test_the_pivots_discard_every_pair_that_is_far_apart():
     assert (bound <= distance).all() and (bound**2 >= distance).all()
 
 
+def test_a_crowd_of_near_copies_gives_fewer_links_than_fingerprints():
+    crowd = np.unique([1 << first | 1 << second for first in range(60) for second in range(60)])
+    links = simhash._spanning_links(np.zeros(len(crowd), np.int64), crowd, 4).to_pydict()
+    assert links == {"high": crowd[1:].tolist(), "low": [1] * (len(crowd) - 1)}
+
+
 def test_the_first_document_of_each_group_stays_with_its_columns(spark):
     staying = [(1, prose(1)), (1, prose(1)), (2, None), (5, prose(2)), (None, prose(3))]
     going = [(3, ""), (4, prose(1).upper()), (5, prose(1)), (None, prose(2))]
