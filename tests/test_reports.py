@@ -16,7 +16,7 @@ from tests.rows import (
     provider,
     response,
 )
-from wardlake.analytics import billing, claims, codes, receivables, revenue
+from wardlake.analytics import billing, care, claims, codes, receivables, revenue
 from wardlake.plans import gold, marts
 from wardlake.quality import histories
 
@@ -66,6 +66,55 @@ def test_a_balance_changes_its_age_band_the_day_after_each_bound(spark, inputs):
     )
 
 
+def test_a_charge_counts_as_recent_for_ninety_days(spark, inputs):
+    inputs.add("emr_transactions", [charge("T1", servicedate="2024-01-01", paidamount="40", paiddate="2024-03-31")])
+    days = receivables.days_in_receivables(spark, inputs.path).orderBy("calendar_date").collect()
+    assert len(days) == 91
+    assert [day[-3:] for day in days[-2:]] == [(100.0, 100.0, 90.0), (60.0, 0.0, None)]
+
+
+def test_payment_delays_leave_out_unpaid_and_prepaid_charges(spark, inputs):
+    paid = [charge(f"T{day}", paidamount="60", paiddate=f"2024-01-{day:02}") for day in (9, *range(11, 21))]
+    report = receivables.payor_performance(spark, inputs.add("emr_transactions", [*paid, charge("unpaid")]))
+    assert_same_rows(report, [("PAY1", None, 12, 1200.0, 660.0, 0.55, 5, 9)])
+
+
+def test_a_month_collects_what_is_paid_by_its_last_day(spark, inputs):
+    payments = {"1": "2024-09-30", "2": "2024-11-30", "4": "2024-12-01", "8": None}
+    rows = [charge(paid, servicedate="2024-10-31", paidamount=paid, paiddate=day) for paid, day in payments.items()]
+    curve = receivables.collection_curve(spark, inputs.add("emr_transactions", rows))
+    assert_same_rows(curve.select("months_after", "collected"), [(0, 1.0), (1, 3.0), (2, 7.0)])
+
+
+def test_a_statement_books_the_charges_of_a_day_before_its_payments(spark, inputs):
+    inputs.add("emr_transactions", [charge("T1", paidamount="130", paiddate="2024-01-10"), charge("T2", amount="5")])
+    assert_same_rows(
+        receivables.patient_running_balance(spark, inputs.path).select("transactionid", "entry_type", "balance"),
+        [("T1", "charge", 100.0), ("T2", "charge", 105.0), ("T1", "payment", -25.0)],
+    )
+
+
+def test_a_service_is_billed_twice_only_under_another_id(spark, inputs):
+    rows = [charge("T1"), charge("T1", Q2), charge("T2", amount="100"), charge("T3", amount="100.01")]
+    repeats = billing.duplicate_charges(spark, inputs.add("emr_transactions", [*rows, charge("T4", hospital="hosb")]))
+    assert_same_rows(repeats.select("transactionid", "first_transactionid", "times_billed"), [("T2", "T1", 2)])
+
+
+def test_day_thirty_is_a_readmission_in_the_same_episode_and_day_thirty_one_is_not(spark, inputs):
+    days = ["2024-01-01", "2024-01-31", "2024-03-02"]
+    inputs.add("emr_encounters", [encounter(f"E{number}", encounterdate=day) for number, day in enumerate(days)])
+    readmissions = care.readmissions_30_days(spark, inputs.path).select("days_to_next", "readmitted")
+    assert_same_rows(readmissions, [(30, True), (31, False), (None, False)])
+    episodes = care.care_episodes(spark, inputs.add("emr_transactions", [charge("T1")]))
+    assert_same_rows(episodes.select("encounters", "charged"), [(2, 100.0), (1, 0.0)])
+
+
+def test_the_denial_rate_is_taken_among_decided_claims(spark, inputs):
+    records = ["C1,Paid,10", "C1,DENIED,10,late", "C2,Denied,5,coding", "C3,Paid,7", "C4,Pended,9"]
+    inputs.add("claim_lines", file_lines("hospital1", "Claim ID,Claim Status,Claim Amount,Denial Reason", *records))
+    assert_same_rows(claims.claim_denial_rates(spark, inputs.path), [(None, None, 4, 2, 1, 2 / 3, 15.0, "coding")])
+
+
 def test_an_outlier_needs_twenty_peers_and_over_three_times_the_median(spark, inputs):
     prices = {"enough": ["90", "90.01", "10", "9.99", *["30"] * 16], "too few": ["900", *["30"] * 18]}
     priced = [(code, amount) for code, amounts in prices.items() for amount in amounts]

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# For writes whose end is recorded elsewhere: a marker file would be one more request to the store.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder on shared storage. It need not exist yet."""

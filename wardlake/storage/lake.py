@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wardlake.operators.shaping import no_rows
 from wardlake.storage import catalog
-from wardlake.storage.files import Folder
+from wardlake.storage.files import WITHOUT_MARKER, Folder
 from wardlake.storage.scratch import new_folder, when_scope_ends
 
 # The folders of a lake that hold no tables: the progress of its runs and of its streams.
@@ -137,9 +137,9 @@ class Table:
         folder = f"data/{self._next_write()}"
         target = f"{self.path}/{folder}"
         if isinstance(part, str):
-            rows.write.parquet(target)
+            rows.write.options(**WITHOUT_MARKER).parquet(target)
             return Staged(rows.schema, {part: folder})
-        rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN).parquet(target)
+        rows.withColumn(_PART_COLUMN, part).write.options(**WITHOUT_MARKER).partitionBy(_PART_COLUMN).parquet(target)
         written = Folder(self.lake.spark, target).names()
         return Staged(rows.schema, {name.partition("=")[2]: f"{folder}/{name}" for name in written})
 

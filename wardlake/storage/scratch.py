@@ -11,7 +11,7 @@ from uuid import uuid4
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.storage.files import Folder
+from wardlake.storage.files import WITHOUT_MARKER, Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and later joins are planned from the real size instead of an estimate.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**WITHOUT_MARKER).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
