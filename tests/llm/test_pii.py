@@ -1,7 +1,7 @@
 """Pseudonyms keep their format, stay linked and can be reversed. All personal data here is made up."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
@@ -17,6 +17,7 @@ VALUES = {
     "Ada.Example+7@mail.example.com": "email",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "SC18 SSCB 1101 0000 0000 0000 1497 USD": "iban",
     "4111-1111-1111-1111": "card",
     "378282246310005": "card",
     "123-45-6789": "ssn",
@@ -26,6 +27,10 @@ VALUES = {
     "192.0.2.17": "ipv4",
     "1980-02-29": "date",
     "29.02.1980": "date",
+    "1980/02/29": "date",
+    "29/02/1980": "date",
+    "29-02-1980": "date",
+    "02-29-1980": "date",
 }
 
 
@@ -68,6 +73,19 @@ def test_one_value_has_one_pseudonym_however_it_is_written():
     assert image("ADA@EXAMPLE.COM").lower() == image("ada@example.com")
 
 
+@pytest.mark.parametrize("iban", ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"])
+@pytest.mark.parametrize("after", [" 100 EUR", " 2024", " BANK"])
+def test_an_iban_is_found_whatever_follows_it(iban, after):
+    assert image(iban + after) == image(iban) + after != iban + after
+
+
+def test_dates_written_day_first_and_month_first_never_share_a_pseudonym():
+    days = [date(1980, 1, 1) + timedelta(number) for number in range(3_000)]
+    texts = {day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")}
+    assert all(replace_values(image(text), Permutation(KEY, True)) == (text, [("date", 0, 10)]) for text in texts)
+    assert image("31/02/1980") == "31/02/1980"
+
+
 @pytest.mark.parametrize(
     "text",
     ["2023-02-29", "1492-10-12", "666-45-6789", "192.0.2.256", "1.2.3.4.5", "DE88370400440532013000", "version 4.0"]

@@ -27,9 +27,35 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # Social security numbers have none of the areas 000, 666 and 900 to 999.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The countries whose IBANs have each length, from the ISO 13616 registry.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _MONTH = "|".join(MONTHS)
 _DATE_LAYOUTS = {
     r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)": "{year}-{month:02}-{day:02}",
+    r"(?P<year>\d{4})/(?P<month>\d\d)/(?P<day>\d\d)": "{year}/{month:02}/{day:02}",
+    r"(?P<day>1[3-9]|[23]\d)-(?P<month>\d\d)-(?P<year>\d{4})": "{day}-{month:02}-{year}",
+    r"(?P<day>1[3-9]|[23]\d)/(?P<month>\d\d)/(?P<year>\d{4})": "{day}/{month:02}/{year}",
+    r"(?P<day>1[3-9]|[23]\d)/(?P<month>\d\d?)/(?P<year>\d{4})": "{day}/{month}/{year}",
+    r"(?P<month>\d\d)-(?P<day>\d\d)-(?P<year>\d{4})": "{month:02}-{day:02}-{year}",
     r"(?P<month>\d\d)/(?P<day>\d\d)/(?P<year>\d{4})": "{month:02}/{day:02}/{year}",
     r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})": "{month}/{day}/{year}",
     r"(?P<day>\d\d)\.(?P<month>\d\d)\.(?P<year>\d{4})": "{day:02}.{month:02}.{year}",
@@ -50,7 +76,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     - ``iban``, if its checksum holds: the country stays
     - ``card``, if its length, first digit and Luhn check are a card's: the first digit stays
     - ``ssn``, ``phone`` and ``ipv4``, if their fields are in range: a phone's first digit after the plus stays
-    - ``date``, if it is a real day from 1900 to 2099: one day has one image in all layouts
+    - ``date``, if it is a real day from 1900 to 2099: one day has one image in all layouts, with one exception.
+      05/06/1980 and 05-06-1980 are read month first. 17/05/1980 can only be read day first, and its image is a day
+      after the 12th again, so that it is never taken for another date's.
 
     Of overlapping candidates the leftmost is taken, and then the first in that list. A null text stays null, and
     others are read whole. Rows are treated alone, so ids may be null or repeated.
@@ -183,9 +211,23 @@ def _date(value: str, permutation: Permutation) -> str | None:
         return None
     if ordinal not in _DAYS:
         return None
-    image = date.fromordinal(*permutation.fields([ordinal], [_DAYS], "date"))
     layout = _DATE_LAYOUTS[pattern]
-    return layout.format(year=image.year, month=image.month, day=image.day, name=MONTHS[image.month - 1])
+    while True:
+        (ordinal,) = permutation.fields([ordinal], [_DAYS], "date")
+        image = date.fromordinal(ordinal)
+        written = layout.format(year=image.year, month=image.month, day=image.day, name=MONTHS[image.month - 1])
+        if re.fullmatch(pattern, written):
+            return written
+
+
+def _iban_pattern() -> str:
+    """An IBAN in groups of four ends where its country's length says, so that a number after it is no part of it."""
+    accounts = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups = "".join(rf" [A-Z\d]{{{min(4, length - start)}}}" for start in range(4, length, 4))
+        accounts.append(rf"(?<=(?:{'|'.join(countries.split())})\d\d){groups}")
+    accounts += [r"[A-Z\d]{11,30}", r"(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?"]
+    return rf"[A-Z]{{2}}\d\d(?:{'|'.join(accounts)})"
 
 
 def _standing_alone(pattern: str) -> str:
@@ -196,7 +238,7 @@ def _standing_alone(pattern: str) -> str:
 # Each kind with the pattern of its candidates, and the function that gives a valid one's image and otherwise None.
 _FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "email": (r"(?<![\w%+-])[\w%+-][\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
-    "iban": (_standing_alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"), _iban),
+    "iban": (_standing_alone(_iban_pattern()), _iban),
     "card": (_standing_alone(r"[2-6]\d{13,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"), _card),
     "ssn": (_standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     "phone": (
