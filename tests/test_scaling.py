@@ -21,6 +21,7 @@ from wardlake.operators.loads import in_loads
 from wardlake.operators.running import running_total
 from wardlake.operators.shaping import no_rows
 from wardlake.plans.bronze import copy_new_sets
+from wardlake.plans.loading import split_parts
 from wardlake.plans.silver import silver_last_delivered
 from wardlake.plans.star import read_gold, read_silver
 from wardlake.quality.histories import report_encounter_patient_counts
@@ -66,6 +67,22 @@ def largest_task_share(rows):
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 
+def rows_shuffled(rows, column):
+    """Run a frame, and count the rows that go through those of its shuffles that carry a column."""
+
+    def counted(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return counted(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return counted(plan.plan())
+        carries = plan.nodeName() == "Exchange" and column in plan.schema().json()
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(counted(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    rows.collect()
+    return counted(rows._jdf.queryExecution().executedPlan())
+
+
 def test_a_hot_key_is_split_even_when_it_is_looked_up_in_its_own_totals(skewed):
     assert largest_task_share(lookup(skewed, skewed.groupBy("key").count(), ["key"])) < 0.2
 
@@ -161,3 +178,24 @@ def test_a_claim_line_is_split_once_however_it_is_filtered(spark, inputs):
 def test_choosing_loads_is_pushed_down_to_the_files(spark, inputs):
     rows = read_entity(spark, inputs.add("emr_transactions", [charge("T1")]), "transactions")
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(load_ts", plan_of(rows.where(in_loads([str(Q2)]))))
+
+
+def test_a_load_with_too_many_keys_to_list_still_sets_the_other_stored_rows_aside(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 8_000)
+    table = lake.table("silver.numbers")
+    table.replace(spark.range(20_000))
+    _, touched, others = split_parts(table, spark.range(0, 20_000, 10), ["id"])
+    touched, others = ([row.id for row in rows.collect()] for rows in (touched, others))
+    assert sorted(touched + others) == list(range(20_000))
+    assert all(key % 10 for key in others)
+    assert len(touched) < 2_100
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2_000, joins.BROADCAST_BYTES], ids=["filtered", "listed"])
+def test_the_only_row_of_a_key_is_not_shuffled_in_a_history(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    load = F.when(F.col("amount") < 5_000, moment(LOADS[0])).otherwise(moment(Q2))
+    deliveries = spark.range(5_500).selectExpr("id % 5000 AS key", "id AS amount").withColumn("load_ts", load)
+    traced = trace_changes(materialize(deliveries), "key").select("amount", "is_version", "closed_at")
+    assert 1_000 <= rows_shuffled(traced, "amount") < 1_100
+    assert sorted(traced.collect()) == [(number, True, Q2 if number < 500 else None) for number in range(5_500)]

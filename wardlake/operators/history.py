@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import moment
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, repeated_hashes, sieve
 from wardlake.operators.shaping import packed, union_all
 from wardlake.storage.scratch import materialize
 
@@ -41,9 +41,19 @@ def trace_changes(
     no_key = F.lit(None).cast(deliveries.schema[key].dataType)
     traced = [unkeyed.withColumns({key: no_key, "is_version": F.lit(True), "closed_at": moment(None)})]
 
-    # Hashes are cheaper to count than keys, and a collision merely sends a small key the long way.
-    crowded = materialize(keyed.groupBy("_hash").count().where(F.col("count") > crowded_rows))
-    if not crowded.isEmpty():
+    # A collision of hashes merely sends a small key a longer way.
+    repeated = repeated_hashes(keyed, [key], min(1, crowded_rows))
+    is_crowded = F.col("count") > crowded_rows
+    repeated_keys, repeated_rows, crowded_keys = repeated.agg(
+        F.count("*"), F.coalesce(F.sum("count"), F.lit(0)), F.count_if(is_crowded)
+    ).first()
+    # A key's only row has nothing to be compared with. Where most are such, a second scan beats shuffling them.
+    if keyed.count() > 2 * repeated_rows:
+        keyed, alone = sieve(repeated.select("_hash"), [key], repeated_keys)(keyed)
+        verdict = {"is_version": F.col("load_ts").isNotNull(), "closed_at": moment(None)}
+        traced.append(alone.drop("_hash").withColumns(verdict))
+    if crowded_keys:
+        crowded = materialize(repeated.where(is_crowded))
         crowds = materialize(lookup(keyed, crowded, ["_hash"], "left_semi"))
         traced.append(_trace_crowded(crowds, key, values))
         keyed = lookup(keyed, crowded, ["_hash"], "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.history import History
-from wardlake.operators.joins import lookup, split_by_arrivals
+from wardlake.operators.joins import KeySet, lookup
 from wardlake.operators.loads import in_loads, load_checksums, load_sizes, month_label
 from wardlake.storage.lake import Lake, Source, Staged, Table
 from wardlake.storage.scratch import materialize
@@ -133,11 +133,9 @@ def split_parts(
     table: Table, incoming: DataFrame, keys: Sequence[str], among: Iterable[str] | None = None
 ) -> tuple[list[str], DataFrame, DataFrame]:
     """The parts that hold a key of ``incoming``, then their rows that may have one, and those that surely do not."""
-    named = materialize(incoming.select(*keys).dropna().distinct())
-    count = named.count()
-    located, _ = split_by_arrivals(table.located(among), named, keys, count)
-    parts = table.parts_of(lookup(located, named, keys, "left_semi"))
-    return parts, *split_by_arrivals(table.read(parts), named, keys, count)
+    named = KeySet(incoming, keys)
+    parts = table.parts_of(named.matching(table.located(among)))
+    return parts, *named.sift(table.read(parts))
 
 
 def _stage_retraced(table: Table, history: History, deliveries: DataFrame, pending: Marks) -> Staged:

@@ -25,18 +25,25 @@ from wardlake.storage.scratch import new_folder, when_scope_ends
 RUNS, CHECKPOINTS = "runs", "checkpoints"
 
 _PART_COLUMN = "lake_part"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
 
 
 class Lake:
     """The tables under one root folder, named ``layer.table``.
 
     Each is also registered in Spark's catalog as ``<catalog_prefix><layer>.<table>``.
+
+    Unless the session says otherwise, its tasks may from now on write several parts at once. They would else sort
+    their rows by part first, and spill them. The setting stays, since taking it back could break a write under way.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
         self.root = Folder(spark, root).path
         self.catalog_prefix = catalog_prefix
+        if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
