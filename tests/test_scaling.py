@@ -3,10 +3,12 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import LOADS, Q2, charge, encounter, file_lines, in_second_layout, patient
 from wardlake.analytics.identity import patient_match_candidates
 from wardlake.analytics.receivables import receivables_aging
@@ -22,12 +24,13 @@ from wardlake.operators.running import running_total
 from wardlake.operators.shaping import no_rows
 from wardlake.plans.bronze import copy_new_sets
 from wardlake.plans.loading import split_parts
-from wardlake.plans.silver import silver_last_delivered
+from wardlake.plans.silver import silver_last_delivered, silver_transactions
 from wardlake.plans.star import read_gold, read_silver
 from wardlake.quality.histories import report_encounter_patient_counts
 from wardlake.sources.claims import read_claims
 from wardlake.sources.extracts import read_charges, read_entity
 from wardlake.sources.schemas import TRANSACTIONS
+from wardlake.storage.lake import Table
 from wardlake.storage.scratch import materialize
 
 ROWS = 60_000
@@ -83,6 +86,13 @@ def rows_shuffled(rows, column):
     return counted(rows._jdf.queryExecution().executedPlan())
 
 
+def last_staged(job, *arguments):
+    """The frame that a job writes to its lake last, and what the job returns."""
+    with patch.object(Table, "stage", autospec=True, side_effect=Table.stage) as stage:
+        result = job(*arguments)
+    return stage.call_args.args[1], result
+
+
 def test_a_hot_key_is_split_even_when_it_is_looked_up_in_its_own_totals(skewed):
     assert largest_task_share(lookup(skewed, skewed.groupBy("key").count(), ["key"])) < 0.2
 
@@ -199,3 +209,20 @@ def test_the_only_row_of_a_key_is_not_shuffled_in_a_history(spark, monkeypatch,
     traced = trace_changes(materialize(deliveries), "key").select("amount", "is_version", "closed_at")
     assert 1_000 <= rows_shuffled(traced, "amount") < 1_100
     assert sorted(traced.collect()) == [(number, True, Q2 if number < 500 else None) for number in range(5_500)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 320, joins.BROADCAST_BYTES], ids=["none", "overfull", "listed"])
+def test_rows_are_split_exactly_however_many_pass_the_sieve(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(2_000).selectExpr("nullif(id % 1000, 0) AS key")
+    inside, outside = joins.KeySet(rows.where("key IS NULL OR key < 500"), ["key"]).split(rows)
+    assert_same_rows(inside, [(key,) for key in range(1, 500)] * 2)
+    assert_same_rows(outside, [(key,) for key in (None, *range(500, 1_000))] * 2)
+
+
+def test_a_late_file_shuffles_only_the_rows_of_its_keys(spark, inputs, lake):
+    silver_transactions(spark, inputs.add("emr_transactions", [charge(f"T{n}") for n in range(500)]), lake)
+    inputs.add("emr_transactions", [charge("T1", amount="7")])
+    staged, versions = last_staged(silver_transactions, spark, inputs.path, lake)
+    assert rows_shuffled(staged, "amount") == 2
+    assert_matches_sql(versions, "silver_transactions", inputs.path)

@@ -1,6 +1,7 @@
 """Joins in which one key, such as the house account for walk-in patients, may hold much of one side."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,6 +101,17 @@ class KeySet:
         """Just the rows that have one of the keys. Only those that may have one are shuffled."""
         return lookup(self.sift(rows)[0], self._members, self._keys, "left_semi")
 
+    def split(self, rows: DataFrame) -> Split:
+        """Just the rows that have one of the keys, and all others.
+
+        The few keys that pass the sieve by chance are found first, from the key columns alone. Whole rows are
+        then joined with those, which Spark can broadcast long after the set itself is too large.
+        """
+        passing, others = self.sift(rows)
+        strays = materialize(lookup(passing.select(*self._keys), self._members, self._keys, "left_anti").distinct())
+        by_strays = partial(lookup, passing, strays, self._keys, match_nulls=True)
+        return by_strays("left_anti"), others.unionByName(by_strays("left_semi"))
+
 
 def split_by_arrivals(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], incoming_rows: int) -> Split:
     """Split a table into the rows that may share a key with ``incoming`` and those that surely do not.

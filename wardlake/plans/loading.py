@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.history import History
-from wardlake.operators.joins import KeySet, lookup
+from wardlake.operators.joins import KeySet
 from wardlake.operators.loads import in_loads, load_checksums, load_sizes, month_label
 from wardlake.storage.lake import Lake, Source, Staged, Table
 from wardlake.storage.scratch import materialize
@@ -120,9 +120,10 @@ def fold_loads(
         rows, parts = fold(everything), list(table.parts)
     elif grown:
         keyless = F.col(keys[0]).isNull() & in_loads(pending, "first_load_ts")
-        named = materialize(incoming.select(*keys).dropna().distinct())
+        named = KeySet(incoming, keys)
         parts, others = _parts_without(table, named, keyless)
-        rows = fold(lookup(everything, named, keys, "left_semi").union(everything.where(keyless))).unionByName(others)
+        refolded, _ = named.split(everything)
+        rows = fold(refolded.union(everything.where(keyless))).unionByName(others)
     else:
         parts, touched, others = split_parts(table, incoming, keys)
         rows = fold(touched.unionByName(incoming.select(*touched.columns))).unionByName(others)
@@ -141,19 +142,20 @@ def split_parts(
 def _stage_retraced(table: Table, history: History, deliveries: DataFrame, pending: Marks) -> Staged:
     """Trace again, from their first delivery, the keys that the pending loads bring or have left a stamp on."""
     key, stamped = history.key, in_loads(pending, history.inserted) | in_loads(pending, history.modified)
-    named = deliveries.where(in_loads(pending)).select(key).union(table.read().where(stamped).select(key))
-    named = materialize(named.dropna().distinct())
+    affected = deliveries.where(in_loads(pending)).select(key).union(table.read().where(stamped).select(key))
+    named = KeySet(affected, [key])
     parts, others = _parts_without(table, named, stamped)
     kept = deliveries.where(in_loads(loads_after(table, pending)))
-    retraced = lookup(kept, named, [key], "left_semi").union(kept.where(F.col(key).isNull() & in_loads(pending)))
+    retraced = named.split(kept)[0].union(kept.where(F.col(key).isNull() & in_loads(pending)))
     return _stage_versions(table, history, history.build(materialize(retraced)).unionByName(others), parts)
 
 
-def _parts_without(table: Table, named: DataFrame, outdated: Column) -> tuple[list[str], DataFrame]:
+def _parts_without(table: Table, named: KeySet, outdated: Column) -> tuple[list[str], DataFrame]:
     """The parts with a row that has a ``named`` key or is ``outdated``, and their other rows."""
     located = table.located()
-    parts = table.parts_of(lookup(located, named, named.columns, "left_semi").union(located.where(outdated)))
-    return parts, lookup(table.read(parts).where(~outdated), named, named.columns, "left_anti")
+    parts = table.parts_of(named.matching(located).union(located.where(outdated)))
+    _, others = named.split(table.read(parts).where(~outdated))
+    return parts, others
 
 
 def _stage_versions(table: Table, history: History, versions: DataFrame, replacing: Iterable[str] = ()) -> Staged:

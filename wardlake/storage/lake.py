@@ -27,6 +27,7 @@ RUNS, CHECKPOINTS = "runs", "checkpoints"
 _PART_COLUMN = "lake_part"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 16
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 class Lake:
@@ -140,13 +141,17 @@ class Table:
         return self.publish(self.stage(rows, part), widen=widen, **notes)
 
     def stage(self, rows: DataFrame, part: str | Column) -> Staged:
-        """Write ``rows`` to a fresh folder as one part, or as one part per value of an expression."""
+        """Write ``rows`` to a fresh folder as one part, or as one part per value of an expression.
+
+        Every version of a part stays on disk, so files are packed with Zstandard unless the session names a codec.
+        """
+        options = WITHOUT_MARKER | {"compression": self.lake.spark.conf.get(_CODEC_SETTING, "zstd")}
         folder = f"data/{self._next_write()}"
         target = f"{self.path}/{folder}"
         if isinstance(part, str):
-            rows.write.options(**WITHOUT_MARKER).parquet(target)
+            rows.write.options(**options).parquet(target)
             return Staged(rows.schema, {part: folder})
-        rows.withColumn(_PART_COLUMN, part).write.options(**WITHOUT_MARKER).partitionBy(_PART_COLUMN).parquet(target)
+        rows.withColumn(_PART_COLUMN, part).write.options(**options).partitionBy(_PART_COLUMN).parquet(target)
         written = Folder(self.lake.spark, target).names()
         return Staged(rows.schema, {name.partition("=")[2]: f"{folder}/{name}" for name in written})
 
