@@ -26,6 +26,7 @@ from wardlake.plans.bronze import copy_new_sets
 from wardlake.plans.loading import split_parts
 from wardlake.plans.silver import silver_last_delivered, silver_transactions
 from wardlake.plans.star import read_gold, read_silver
+from wardlake.plans.variants import transactions_upsert_newest
 from wardlake.quality.histories import report_encounter_patient_counts
 from wardlake.sources.claims import read_claims
 from wardlake.sources.extracts import read_charges, read_entity
@@ -226,3 +227,10 @@ def test_a_late_file_shuffles_only_the_rows_of_its_keys(spark, inputs, lake):
     staged, versions = last_staged(silver_transactions, spark, inputs.path, lake)
     assert rows_shuffled(staged, "amount") == 2
     assert_matches_sql(versions, "silver_transactions", inputs.path)
+
+
+def test_an_upsert_shuffles_only_the_contested_transactions(spark, inputs, lake):
+    rows = [charge(f"T{n}") for n in range(300)] + [charge(f"T{n}", Q2, amount="7") for n in range(290, 600)]
+    staged, newest = last_staged(transactions_upsert_newest, spark, inputs.add("emr_transactions", rows), lake)
+    assert rows_shuffled(staged, "amount") == 20
+    assert_matches_sql(newest, "transactions_upsert_newest", inputs.path)

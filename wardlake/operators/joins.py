@@ -130,6 +130,12 @@ def repeated_hashes(rows: DataFrame, keys: Sequence[str], more_than: int = 1) ->
     return materialize(counts.where(F.col("count") > more_than))
 
 
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> Split:
+    """The rows that may share their key with another, and those that surely do not. Only hashes are shuffled."""
+    repeated = repeated_hashes(rows, keys).select("_hash")
+    return sieve(repeated, keys, repeated.count())(rows)
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], on: str, since: str) -> DataFrame:
     """Give each row the columns of its key's latest version that starts on or before the row's date.
 

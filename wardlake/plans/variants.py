@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import day, parse_date
 from wardlake.operators.history import trace_states
+from wardlake.operators.joins import split_by_repeats
 from wardlake.operators.loads import in_loads, load_label
 from wardlake.operators.shaping import packed
 from wardlake.operators.upserts import validity_periods
@@ -104,10 +105,12 @@ def transactions_upsert_newest(spark: SparkSession, source: Source, lake: Lake |
 
 
 def _newest_per_transaction(contenders: DataFrame) -> DataFrame:
+    """A transaction's only row wins as it is, so just the contested ones are shuffled and compared."""
     key, *others = TRANSACTIONS.columns
+    contested, unopposed = split_by_repeats(contenders, [key, "hospital"])
     precedence = F.struct(parse_date("modifieddate").alias("changed_on"), "load_ts", *others)
     merged = (
-        contenders.withColumn("winner", precedence)
+        contested.withColumn("winner", precedence)
         .groupBy(key, "hospital")
         .agg(
             F.max("winner").alias("winner"),
@@ -115,4 +118,4 @@ def _newest_per_transaction(contenders: DataFrame) -> DataFrame:
             F.sum("deliveries").alias("deliveries"),
         )
     )
-    return merged.select("*", "winner.*").select(*contenders.columns)
+    return merged.select("*", "winner.*").select(*contenders.columns).unionByName(unopposed)
