@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.rows import LOADS, Q2, charge, encounter, file_lines, in_second_layout, patient
+from tests.rows import LOADS, Q1, Q2, charge, encounter, file_lines, in_second_layout, patient
 from wardlake.analytics.identity import patient_match_candidates
 from wardlake.analytics.receivables import receivables_aging
 from wardlake.functions.logic import mapped
@@ -24,6 +24,7 @@ from wardlake.operators.running import running_total
 from wardlake.operators.shaping import no_rows
 from wardlake.plans.bronze import copy_new_sets
 from wardlake.plans.loading import split_parts
+from wardlake.plans.refresh import apply_changes
 from wardlake.plans.silver import silver_last_delivered, silver_transactions
 from wardlake.plans.star import read_gold, read_silver
 from wardlake.plans.variants import transactions_upsert_newest
@@ -234,3 +235,12 @@ def test_an_upsert_shuffles_only_the_contested_transactions(spark, inputs, lake)
     staged, newest = last_staged(transactions_upsert_newest, spark, inputs.add("emr_transactions", rows), lake)
     assert rows_shuffled(staged, "amount") == 20
     assert_matches_sql(newest, "transactions_upsert_newest", inputs.path)
+
+
+def test_changes_are_applied_without_shuffling_the_facts_that_they_do_not_name(spark):
+    fact = spark.range(1_000).selectExpr("string(id) AS transactionid", "id AS amount")
+    fact = materialize(fact.withColumn("refreshed_at", moment(Q1)))
+    changes = spark.createDataFrame([("0", 0, -1), ("0", 7, 1)], "transactionid string, amount long, copies long")
+    after = apply_changes(fact, changes, str(Q2))
+    assert rows_shuffled(after, "amount") < 10
+    assert_same_rows(after, [("0", 7, Q2), *((str(number), number, Q1) for number in range(1, 1_000))])

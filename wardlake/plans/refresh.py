@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import moment
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import KeySet
 from wardlake.operators.loads import month_label
 from wardlake.operators.shaping import fingerprint, net_changes, packed, repeat_rows, union_all
 from wardlake.plans import star
@@ -65,9 +65,8 @@ def fact_changes(versions: DataFrame, since: str | None) -> DataFrame:
 
 def apply_changes(fact: DataFrame, changes: DataFrame, run_time: str) -> DataFrame:
     """Fact rows after the changes. Transactions that they do not name keep their ``refreshed_at``."""
-    changed_ids = changes.select("transactionid").distinct()
+    named, untouched = KeySet(changes, ["transactionid"]).split(fact)
     columns = changes.drop("copies").columns
-    stored = lookup(fact, changed_ids, ["transactionid"], "left_semi").select(*columns, F.lit(1).alias("copies"))
+    stored = named.select(*columns, F.lit(1).alias("copies"))
     remaining = union_all([stored, changes]).groupBy(*columns).agg(F.sum("copies").alias("copies"))
-    untouched = lookup(fact, changed_ids, ["transactionid"], "left_anti")
     return untouched.unionByName(star.refreshed(repeat_rows(remaining, "copies"), run_time))
