@@ -28,10 +28,11 @@ from wardlake.plans.refresh import apply_changes
 from wardlake.plans.silver import silver_last_delivered, silver_transactions
 from wardlake.plans.star import read_gold, read_silver
 from wardlake.plans.variants import transactions_upsert_newest
+from wardlake.quality.deliveries import merge_source_conflicts
 from wardlake.quality.histories import report_encounter_patient_counts
 from wardlake.sources.claims import read_claims
 from wardlake.sources.extracts import read_charges, read_entity
-from wardlake.sources.schemas import TRANSACTIONS
+from wardlake.sources.schemas import INCREMENTAL_EXTRACTS, TRANSACTIONS
 from wardlake.storage.lake import Table
 from wardlake.storage.scratch import materialize
 
@@ -244,3 +245,13 @@ def test_changes_are_applied_without_shuffling_the_facts_that_they_do_not_name(s
     after = apply_changes(fact, changes, str(Q2))
     assert rows_shuffled(after, "amount") < 10
     assert_same_rows(after, [("0", 7, Q2), *((str(number), number, Q1) for number in range(1, 1_000))])
+
+
+def test_conflicts_are_found_without_shuffling_all_rows_even_through_a_full_filter(spark, inputs, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 80)
+    for extract in INCREMENTAL_EXTRACTS:
+        inputs.add(extract.table, [])
+    rows = [charge(f"T{n}") for n in range(2_000)] + [charge(f"T{n}", amount="7") for n in range(80)]
+    conflicts = merge_source_conflicts(spark, inputs.add("emr_transactions", rows))
+    assert rows_shuffled(conflicts, "paidamount") < 500
+    assert_same_rows(conflicts, [("transactions", "hosa", Q1, f"T{n}", 2, 2, "amount") for n in range(80)])

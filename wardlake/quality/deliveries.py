@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import parse_amount, parse_date, parse_integer
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, split_by_repeats
 from wardlake.operators.shaping import packed, union_all
 from wardlake.plans.conform import failed_checks, is_quarantined
 from wardlake.session import concurrently
@@ -156,14 +156,15 @@ def _repeated_ids(rows: DataFrame, extract: Extract) -> DataFrame:
     """Ids are counted first, so that only the few repeated ones have their other columns compared."""
     key, *others = extract.columns
     delivery = [key, *_LOAD]
-    repeated = rows.groupBy(*delivery).count().where(F.col("count") > 1).select(*delivery)
-    variants = lookup(rows, repeated, delivery, "left_semi").groupBy(*rows.columns).count()
+    suspects, _ = split_by_repeats(rows.dropna(subset=delivery), delivery)
+    variants = suspects.groupBy(*rows.columns).count()
     disagreements = [
         F.expr(f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
         for name in others
     ]
-    return variants.groupBy(F.lit(extract.entity).alias("tablename"), *_LOAD, F.col(key).alias("src_id")).agg(
+    compared = variants.groupBy(F.lit(extract.entity).alias("tablename"), *_LOAD, F.col(key).alias("src_id")).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         F.concat_ws(",", *disagreements).alias("differing_columns"),
     )
+    return compared.where(F.col("row_count") > 1)
