@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, passed_on, prose, with_clashing_columns
-from wardlake.llm.line_dedup import remove_similar_lines, report_similar_lines
+from wardlake.llm.line_dedup import _Filters, remove_similar_lines, report_similar_lines
 
 
 def by_all_pairs(rows, threshold):
@@ -59,3 +59,19 @@ def test_ties_chains_null_ids_and_repeated_rows(spark):
     ]
     docs = with_clashing_columns(documents(spark, [row[:2] for row in before_and_after]))
     assert_same_rows(remove_similar_lines(docs), passed_on(row[::2] for row in before_and_after))
+
+
+def test_a_line_meets_only_the_classes_of_sizes_that_it_can_match(spark):
+    cases = [(1, 1, [0]), (40, 40, [5]), (51, 51, [5]), (52, 52, [5, 6]), (52, 51, [5]), (64, 52, [6])]
+    entries = spark.createDataFrame([case[:2] for case in cases], "size int, reach int")
+    assert_same_rows(entries.select("*", _Filters(4, 5).size_classes(entries["size"], entries["reach"])), cases)
+
+
+def test_lines_just_at_the_threshold_match_across_classes_of_sizes(spark):
+    def line(key, size):
+        return " ".join(f"w{key}-{number}" for number in range(size))
+
+    sizes = [(size, size * 5 // 4)[::order] for size in [*range(4, 66), 103, 127, 205, 412] for order in (1, -1)]
+    rows = [(key, f"{line(key, first)}\n{line(key, second)}") for key, (first, second) in enumerate(sizes)]
+    report = report_similar_lines(documents(spark, rows)).select("doc_id", "removed_lines")
+    assert_same_rows(report, [(key, [1]) for key, _ in rows])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.logic import any_of
 from wardlake.llm.corpus import attach, store, text_key
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, split_by_repeats
 
 # Words are counted in this many hash slots. Any fixed order of words gives the same result; rarity only saves work.
 _SLOTS = 1 << 19
@@ -75,6 +75,13 @@ class _Filters:
     def prefix_length(self, size: Column) -> Column:
         return (F.floor(size.cast("long") * (self.below - self.above) / self.below) + 1 + _extra(size)).cast("int")
 
+    def size_classes(self, size: Column, reach: Column) -> Column:
+        """The classes, each twice as wide as the last, from a set's own to that of the largest that it may match."""
+        by_length = size.cast("long") * self.below
+        by_position = reach.cast("long") * (self.above + self.below) - size.cast("long") * self.above
+        largest = F.greatest(size, F.floor(F.least(by_length, by_position) / self.above))
+        return F.sequence(F.floor(F.log2(size + 0.5)), F.floor(F.log2(largest + 0.5)))
+
     def may_match(self) -> Column:
         """The join condition between the prefix entries ``a`` and ``b``, the most selective test first."""
         total = F.col("a.size").cast("long") + F.col("b.size")
@@ -106,9 +113,11 @@ def _removals(docs: DataFrame, threshold: float) -> DataFrame:
     lines = store(_signatures(docs.dropna(), filters)).where("size > 0").withColumn("place", F.struct(*_PLACE))
 
     # Lines with the same words enter the join once, as the first of them.
-    alike = [F.first(name).alias(name) for name in ("size", "half_bits", "prefix")]
-    sets = store(lines.groupBy(_SET).agg(F.min("place").alias("first"), F.count("*").alias("copies"), *alike))
-    copies = lookup(lines, sets.where("copies > 1").select(*_SET, "first"), _SET, "inner").where("place != first")
+    repeated, unique = split_by_repeats(lines.drop(*_PLACE), ["digest"])
+    alike = [F.first(name).alias(name) for name in ("serial", "size", "half_bits", "prefix")]
+    firsts = store(repeated.groupBy(_SET).agg(F.min("place").alias("first"), *alike))
+    copies = lookup(repeated, firsts.select(*_SET, "first"), _SET, "inner").where("place != first")
+    sets = firsts.unionByName(unique.withColumnRenamed("place", "first"))
 
     entries = store(_entries_with_partners(sets, filters)).withColumn("place", F.struct(*_PLACE))
     # The rest is one plan with the rewriting of the texts, so that these are shuffled once for both.
@@ -117,7 +126,7 @@ def _removals(docs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, filters: _Filters) -> DataFrame:
-    """The place of each line, the ``size``, ``digest`` and bitmaps of its set of words, and its ``prefix``."""
+    """Each line's place and unique ``serial``, and the ``size``, ``digest``, bitmaps and ``prefix`` of its words."""
     # As one string the table reaches Spark in one call, and is parsed once when the plan is optimised.
     commonness = F.split(F.lit(",".join(map(str, _commonness(docs)))), ",").cast("array<long>")
 
@@ -128,12 +137,14 @@ def _signatures(docs: DataFrame, filters: _Filters) -> DataFrame:
 
     keyed = docs.select("doc_id", text_key().alias("text_key"), _plain_spaces(F.col("text")).alias("text"))
     lines = keyed.select("doc_id", "text_key", F.posexplode(_lines()).alias("line", "content"))
-    hashes = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
-    size = F.size("tokens")
-    return lines.select(*_PLACE, tokens.alias("tokens")).select(
+    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    # Spark interprets whatever feeds a function of array elements. As a step of its own, this is compiled.
+    hashed = lines.select(*_PLACE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
+    tokens, size = F.sort_array(F.transform("hashes", token)), F.col("size")
+    return hashed.select(*_PLACE, F.size("hashes").alias("size"), tokens.alias("tokens")).select(
         *_PLACE,
-        size.alias("size"),
+        F.monotonically_increasing_id().alias("serial"),
+        size,
         F.xxhash64("tokens").alias("digest"),
         _parity("1L").alias("bits"),
         F.when(size > _WORDS_PER_BITMAP, _parity("{token} >> 6 & 1")).alias("half_bits"),
@@ -161,12 +172,17 @@ def _entries_with_partners(sets: DataFrame, filters: _Filters) -> DataFrame:
     """One row for each set and ``word`` of its prefix on which some other set passes all filters.
 
     ``reach`` bounds the overlap that the word can begin. The semi-join stops at the first partner and returns
-    no pairs, and all that follows works on the few entries that it leaves.
+    no pairs, and all that follows works on the few entries that it leaves. Only those are given their place.
+
+    ``word`` also stands for a class of sizes. Two sets meet in that of the larger, and those far apart never do.
     """
-    entries = sets.select("first.*", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "word"))
+    entries = sets.select("serial", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "word"))
     entries = entries.withColumn("reach", F.col("size") - F.col("position") + _extra(F.col("size"))).drop("position")
-    elsewhere = any_of(F.col(f"a.{name}") != F.col(f"b.{name}") for name in _PLACE)
-    return entries.alias("a").join(entries.alias("b"), filters.may_match() & elsewhere, "left_semi")
+    entries = entries.withColumn("size_class", F.explode_outer(filters.size_classes(F.col("size"), F.col("reach"))))
+    entries = entries.withColumn("word", F.hash("word", "size_class")).drop("size_class")
+    elsewhere = F.col("a.serial") != F.col("b.serial")
+    partnered = entries.alias("a").join(entries.alias("b"), filters.may_match() & elsewhere, "left_semi")
+    return partnered.join(sets.select("serial", "first.*"), "serial").drop("serial")
 
 
 def _contents(docs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -223,10 +239,12 @@ def _plain_spaces(text: Column) -> Column:
 def _parity(flips: str) -> Column:
     """64 bits, of which each of the ``tokens`` flips one if the SQL for it gives 1.
 
-    Spark interprets a function of array elements, so the first terms are written out and compiled.
+    Spark interprets a function of array elements, so the first terms are written out and compiled. They
+    read from one slice, which Spark computes once, instead of each unpacking the array from its row.
     """
     bit = f"shiftleft({flips}, int({{token}} & 63))"
-    first = " ^ ".join(f"coalesce({bit.format(token=f'get(tokens, {place})')}, 0)" for place in range(_WRITTEN_OUT))
+    head = f"slice(tokens, 1, {_WRITTEN_OUT})"
+    first = " ^ ".join(f"coalesce({bit.format(token=f'get({head}, {place})')}, 0)" for place in range(_WRITTEN_OUT))
     rest = f"slice(tokens, {_WRITTEN_OUT + 1}, size(tokens))"
     return F.expr(f"{first} ^ aggregate({rest}, 0L, (bits, token) -> bits ^ {bit.format(token='token')})")
 

@@ -16,7 +16,7 @@ TILE_ROWS = 1_000
 
 _BYTES_PER_KEY_HASH = 16
 # For more keys than this, a Bloom filter is quicker to build and to send than a table of their hashes.
-_LISTED_KEYS = 200_000
+_LISTED_KEYS = 20_000
 # A key sets one bit in each 64-bit word of its block. With 32 keys a block, about 0.1 % of other keys pass.
 _WORDS_PER_BLOCK = 8
 _BYTES_PER_BLOCK = 80
