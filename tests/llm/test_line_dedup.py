@@ -75,3 +75,20 @@ def test_lines_just_at_the_threshold_match_across_classes_of_sizes(spark):
     rows = [(key, f"{line(key, first)}\n{line(key, second)}") for key, (first, second) in enumerate(sizes)]
     report = report_similar_lines(documents(spark, rows)).select("doc_id", "removed_lines")
     assert_same_rows(report, [(key, [1]) for key, _ in rows])
+
+
+def test_one_pass_over_the_texts_finds_the_candidates_and_leaves_nothing_cached(spark):
+    context = spark.sparkContext
+    reads = context.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = [(1, "a b c d\nother words"), (2, "a b c d e\n\nother words"), (3, "end")]
+    docs = spark.createDataFrame(context.parallelize(rows, 2).map(counted), "doc_id long, text string")
+    cached = set(context._jsc.getPersistentRDDs())
+    report = report_similar_lines(docs)
+    assert reads.value == len(rows)
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    assert_same_rows(report, by_all_pairs(rows, Fraction(4, 5)))

@@ -1,5 +1,6 @@
 """What the operators share on the Spark side: document identity, training samples and stored steps."""
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +25,13 @@ def text_key() -> Column:
     return F.xxhash64(text_or_empty())
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a step to the shared folder and read it back. Its shuffle files are freed as soon as it is written."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, options)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

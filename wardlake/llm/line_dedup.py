@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ _WORDS_PER_EXTRA = 128
 _WORDS_PER_BITMAP = 64
 # More lines than this on one word are a crowd.
 _CROWD = 8
-# Most lines have at most so many different words.
-_WRITTEN_OUT = 80
+# Hashes seldom repeat, so Parquet would build a dictionary of them only to give it up.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
 _SET = ["digest", "bits"]
 _PLACE = ["doc_id", "text_key", "line"]
@@ -110,56 +111,70 @@ def _removals(docs: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("threshold must be from 0.01 to 1")
     filters = _Filters(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     docs = docs.select("doc_id", "text")
-    lines = store(_signatures(docs.dropna(), filters)).where("size > 0").withColumn("place", F.struct(*_PLACE))
+    lines = _stored_signatures(docs.dropna(), filters).withColumn("place", F.struct(*_PLACE))
 
     # Lines with the same words enter the join once, as the first of them.
     repeated, unique = split_by_repeats(lines.drop(*_PLACE), ["digest"])
     alike = [F.first(name).alias(name) for name in ("serial", "size", "half_bits", "prefix")]
-    firsts = store(repeated.groupBy(_SET).agg(F.min("place").alias("first"), *alike))
+    firsts = store(repeated.groupBy(_SET).agg(F.min("place").alias("first"), *alike), _NO_DICTIONARY)
     copies = lookup(repeated, firsts.select(*_SET, "first"), _SET, "inner").where("place != first")
     sets = firsts.unionByName(unique.withColumnRenamed("place", "first"))
 
-    entries = store(_entries_with_partners(sets, filters)).withColumn("place", F.struct(*_PLACE))
+    entries = store(_entries_with_partners(sets, filters), _NO_DICTIONARY).withColumn("place", F.struct(*_PLACE))
     # The rest is one plan with the rewriting of the texts, so that these are shuffled once for both.
     matched = _later_matches(entries.drop(*_PLACE), _contents(docs, entries), filters)
     return _by_document(copies.select("place").union(matched))
 
 
-def _signatures(docs: DataFrame, filters: _Filters) -> DataFrame:
+def _stored_signatures(docs: DataFrame, filters: _Filters) -> DataFrame:
+    """The signatures of all lines that have words.
+
+    All words are counted before any line's can be ordered. Cutting texts into words costs more than either, so it is
+    done once, and the hashes wait on the executors' disks in between. Spark computes them again if some are lost.
+    """
+    hashed = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        return store(_signatures(hashed.where(F.size("hashes") > 0), filters), _NO_DICTIONARY)
+    finally:
+        hashed.unpersist(blocking=True)
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line's place, and the ``hashes`` of its different words."""
+    keyed = docs.select("doc_id", text_key().alias("text_key"), _plain_spaces(F.col("text")).alias("text"))
+    lines = keyed.select("doc_id", "text_key", F.posexplode(_lines()).alias("line", "content"))
+    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    return lines.select(*_PLACE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
+
+
+def _signatures(hashed: DataFrame, filters: _Filters) -> DataFrame:
     """Each line's place and unique ``serial``, and the ``size``, ``digest``, bitmaps and ``prefix`` of its words."""
     # As one string the table reaches Spark in one call, and is parsed once when the plan is optimised.
-    commonness = F.split(F.lit(",".join(map(str, _commonness(docs)))), ",").cast("array<long>")
+    commonness = F.split(F.lit(",".join(map(str, _commonness(hashed)))), ",").cast("array<long>")
 
     def token(word_hash: Column) -> Column:
         """A number that stands for the word and sorts rare words first."""
         level = F.coalesce(commonness[word_hash.bitwiseAND(_SLOTS - 1)], F.lit(0))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    keyed = docs.select("doc_id", text_key().alias("text_key"), _plain_spaces(F.col("text")).alias("text"))
-    lines = keyed.select("doc_id", "text_key", F.posexplode(_lines()).alias("line", "content"))
-    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
-    # Spark interprets whatever feeds a function of array elements. As a step of its own, this is compiled.
-    hashed = lines.select(*_PLACE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
     tokens, size = F.sort_array(F.transform("hashes", token)), F.col("size")
     return hashed.select(*_PLACE, F.size("hashes").alias("size"), tokens.alias("tokens")).select(
         *_PLACE,
         F.monotonically_increasing_id().alias("serial"),
         size,
         F.xxhash64("tokens").alias("digest"),
-        _parity("1L").alias("bits"),
-        F.when(size > _WORDS_PER_BITMAP, _parity("{token} >> 6 & 1")).alias("half_bits"),
-        F.transform(F.slice("tokens", 1, filters.prefix_length(size)), lambda word: F.hash(word)).alias("prefix"),
+        _parity(one_in=1).alias("bits"),
+        F.when(size > _WORDS_PER_BITMAP, _parity(one_in=2)).alias("half_bits"),
+        F.slice("tokens", 1, filters.prefix_length(size)).alias("prefix"),
     )
 
 
-def _commonness(docs: DataFrame) -> list[int]:
-    """For each slot, a level from 0 to 127 that grows with the logarithm of its words' uses in the whole corpus.
+def _commonness(hashed: DataFrame) -> list[int]:
+    """For each slot, a level from 0 to 127 that grows with the logarithm of how many lines have its words.
 
-    Eight slots share a row, which keeps a task's counts small enough for the processor's cache. Only spaces, tabs
-    and line feeds part words here: the rarer kinds of white space would hardly move a count.
+    Eight slots share a row, which keeps a task's counts small enough for the processor's cache.
     """
-    words = F.split(F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\n"), F.lit(" ")), " ")
-    slots = docs.select(F.explode_outer(words)).select(F.xxhash64("col").bitwiseAND(_SLOTS - 1).alias("slot"))
+    slots = hashed.select(F.explode("hashes")).select(F.col("col").bitwiseAND(_SLOTS - 1).alias("slot"))
     uses = [F.count_if(F.col("slot").bitwiseAND(7) == place) for place in range(8)]
     eight_levels = F.array(*(F.least(F.floor(F.log2(count + 1) * 3), F.lit(127)) for count in uses))
     levels = [0] * _SLOTS
@@ -236,17 +251,14 @@ def _plain_spaces(text: Column) -> Column:
     return F.when(any_of(map(text.contains, others)), F.regexp_replace(text, f"[{others}]", " ")).otherwise(text)
 
 
-def _parity(flips: str) -> Column:
-    """64 bits, of which each of the ``tokens`` flips one if the SQL for it gives 1.
+def _parity(one_in: int) -> Column:
+    """64 bits, of which ``one_in`` so many ``tokens``, a power of two, each flip one.
 
-    Spark interprets a function of array elements, so the first terms are written out and compiled. They
-    read from one slice, which Spark computes once, instead of each unpacking the array from its row.
+    Spark interprets a function of array elements, where looking the bit up is quicker than computing it.
     """
-    bit = f"shiftleft({flips}, int({{token}} & 63))"
-    head = f"slice(tokens, 1, {_WRITTEN_OUT})"
-    first = " ^ ".join(f"coalesce({bit.format(token=f'get({head}, {place})')}, 0)" for place in range(_WRITTEN_OUT))
-    rest = f"slice(tokens, {_WRITTEN_OUT + 1}, size(tokens))"
-    return F.expr(f"{first} ^ aggregate({rest}, 0L, (bits, token) -> bits ^ {bit.format(token='token')})")
+    masks = ["0L"] * (64 * (one_in - 1)) + [f"shiftleft(1L, {place})" for place in range(64)]
+    bit = f"array({', '.join(masks)})[token & {len(masks) - 1}]"
+    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {bit})")
 
 
 def _extra(size: Column) -> Column:

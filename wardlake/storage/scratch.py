@@ -2,7 +2,7 @@
 
 import atexit
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
@@ -35,13 +35,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back. Any ``options`` go to the Parquet writer.
 
     This cuts the lineage, and later joins are planned from the real size instead of an estimate.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.options(**WITHOUT_MARKER).parquet(folder)
+    rows.write.options(**WITHOUT_MARKER, **(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
