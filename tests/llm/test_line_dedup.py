@@ -8,6 +8,8 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, passed_on, prose, with_clashing_columns
+from wardlake.llm import line_dedup
+from wardlake.llm.corpus import store
 from wardlake.llm.line_dedup import _Filters, remove_similar_lines, report_similar_lines
 
 
@@ -92,3 +94,23 @@ def test_one_pass_over_the_texts_finds_the_candidates_and_leaves_nothing_cached(
     assert reads.value == len(rows)
     assert set(context._jsc.getPersistentRDDs()) <= cached
     assert_same_rows(report, by_all_pairs(rows, Fraction(4, 5)))
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_copies_are_set_aside_without_storing_their_prefixes_again(spark, monkeypatch, broadcast):
+    steps = []
+
+    def recorded(rows, options=None):
+        steps.append(store(rows, options))
+        return steps[-1]
+
+    monkeypatch.setattr(line_dedup, "store", recorded)
+    if not broadcast:
+        monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", 0)
+    text = "\n".join(f"w{number} x{number}" for number in range(700))
+    mixed = "\n".join(f"x{number} w{number}" if number % 3 else f"new{number}" for number in range(700))
+    report = report_similar_lines(documents(spark, [(2, mixed), (1, text), (1, text)]))
+    copied = [number for number in range(700) if number % 3]
+    assert_same_rows(report.select("doc_id", "removed_lines"), [(1, []), (1, []), (2, copied)])
+    assert sum("prefix" in step.columns for step in steps) == 1
+    assert all(step.isEmpty() for step in steps if "word" in step.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.logic import any_of
 from wardlake.llm.corpus import attach, store, text_key
-from wardlake.operators.joins import lookup, split_by_repeats
+from wardlake.operators.joins import BROADCAST_BYTES, lookup, split_by_repeats
 
 # Words are counted in this many hash slots. Any fixed order of words gives the same result; rarity only saves work.
 _SLOTS = 1 << 19
@@ -29,10 +29,11 @@ _WORDS_PER_EXTRA = 128
 _WORDS_PER_BITMAP = 64
 # More lines than this on one word are a crowd.
 _CROWD = 8
+# What a block of 512 marked or unmarked lines takes in a broadcast.
+_BYTES_PER_BLOCK = 96
 # Hashes seldom repeat, so Parquet would build a dictionary of them only to give it up.
 _NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
-_SET = ["digest", "bits"]
 _PLACE = ["doc_id", "text_key", "line"]
 
 
@@ -111,19 +112,16 @@ def _removals(docs: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("threshold must be from 0.01 to 1")
     filters = _Filters(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     docs = docs.select("doc_id", "text")
-    lines = _stored_signatures(docs.dropna(), filters).withColumn("place", F.struct(*_PLACE))
+    lines = _stored_signatures(docs.dropna(), filters)
 
     # Lines with the same words enter the join once, as the first of them.
-    repeated, unique = split_by_repeats(lines.drop(*_PLACE), ["digest"])
-    alike = [F.first(name).alias(name) for name in ("serial", "size", "half_bits", "prefix")]
-    firsts = store(repeated.groupBy(_SET).agg(F.min("place").alias("first"), *alike), _NO_DICTIONARY)
-    copies = lookup(repeated, firsts.select(*_SET, "first"), _SET, "inner").where("place != first")
-    sets = firsts.unionByName(unique.withColumnRenamed("place", "first"))
+    copies = store(_copies(lines), _NO_DICTIONARY)
+    entries = store(_entries_with_partners(_all_but(lines, copies), filters), _NO_DICTIONARY)
 
-    entries = store(_entries_with_partners(sets, filters), _NO_DICTIONARY).withColumn("place", F.struct(*_PLACE))
     # The rest is one plan with the rewriting of the texts, so that these are shuffled once for both.
-    matched = _later_matches(entries.drop(*_PLACE), _contents(docs, entries), filters)
-    return _by_document(copies.select("place").union(matched))
+    contents = _contents(docs, entries)
+    matched = _later_matches(entries.withColumn("place", F.struct(*_PLACE)).drop(*_PLACE), contents, filters)
+    return _by_document(copies.where("later").select(_PLACE).union(matched.select("place.*")))
 
 
 def _stored_signatures(docs: DataFrame, filters: _Filters) -> DataFrame:
@@ -183,6 +181,36 @@ def _commonness(hashed: DataFrame) -> list[int]:
     return levels
 
 
+def _copies(lines: DataFrame) -> DataFrame:
+    """The ``serial`` and place of all but the first line with the same words. No prefix is read to find them.
+
+    They are ``later`` than that line, unless they are the line itself in a repeat of its row.
+    """
+    repeated, _ = split_by_repeats(lines.select("digest", "bits", "serial", *_PLACE), ["digest"])
+    first = F.min(F.struct(*_PLACE, "serial", "bits")).alias("first")
+    firsts = store(repeated.groupBy("digest").agg(first).select("digest", "first.*"), _NO_DICTIONARY)
+    # An equality would make the bitmap a second join key, and Spark sorts by one number much faster than by two.
+    same_words = "(a.bits ^ b.bits) = 0 AND a.serial != b.serial"
+    copies = repeated.alias("a").join(firsts.alias("b"), "digest").where(same_words)
+    own, earliest = ([f"{side}.{name}" for name in _PLACE] for side in "ab")
+    return copies.select("a.serial", *own, (F.struct(*own) > F.struct(*earliest)).alias("later"))
+
+
+def _all_but(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The lines whose ``serial`` is not unwanted. Serials come in long runs, so each is marked by one bit."""
+    block = F.shiftright("serial", 9)
+    bits = {
+        f"marks_{part}": F.expr(f"if((shiftright(serial, 6) & 7) = {part}, shiftleft(1L, int(serial & 63)), 0L)")
+        for part in range(8)
+    }
+    marks = unwanted.groupBy(block.alias("block")).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
+    marks = store(marks, _NO_DICTIONARY)
+    if marks.count() * _BYTES_PER_BLOCK <= BROADCAST_BYTES:
+        marks = F.broadcast(marks)
+    marked = any_of(bit.bitwiseAND(F.col(name)) != 0 for name, bit in bits.items())
+    return lines.join(marks, (block == F.col("block")) & marked, "left_anti")
+
+
 def _entries_with_partners(sets: DataFrame, filters: _Filters) -> DataFrame:
     """One row for each set and ``word`` of its prefix on which some other set passes all filters.
 
@@ -197,7 +225,7 @@ def _entries_with_partners(sets: DataFrame, filters: _Filters) -> DataFrame:
     entries = entries.withColumn("word", F.hash("word", "size_class")).drop("size_class")
     elsewhere = F.col("a.serial") != F.col("b.serial")
     partnered = entries.alias("a").join(entries.alias("b"), filters.may_match() & elsewhere, "left_semi")
-    return partnered.join(sets.select("serial", "first.*"), "serial").drop("serial")
+    return partnered.join(sets.select("serial", *_PLACE), "serial").drop("serial")
 
 
 def _contents(docs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -235,9 +263,8 @@ def _later_matches(entries: DataFrame, contents: DataFrame, filters: _Filters) -
     return settled.union(matched(entries.join(settled, "place", "left_anti"), entries))
 
 
-def _by_document(lines: DataFrame) -> DataFrame:
-    """The numbers of the lines at each ``place``, gathered as ``lines`` for joining them to their documents."""
-    places = lines.select("place.*")
+def _by_document(places: DataFrame) -> DataFrame:
+    """The numbers of the lines at some places, gathered as ``lines`` for joining them to their documents."""
     return places.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
@@ -248,7 +275,9 @@ def _lines() -> Column:
 def _plain_spaces(text: Column) -> Column:
     """The text with a space for all white space but line feeds. Splitting at one character needs no pattern search."""
     others = "\t\v\f\r"
-    return F.when(any_of(map(text.contains, others)), F.regexp_replace(text, f"[{others}]", " ")).otherwise(text)
+    # Spark searches bytes several times as fast as strings.
+    has_others = any_of(F.contains(text.cast("binary"), F.lit(other.encode())) for other in others)
+    return F.when(has_others, F.regexp_replace(text, f"[{others}]", " ")).otherwise(text)
 
 
 def _parity(one_in: int) -> Column:
